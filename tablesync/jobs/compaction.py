@@ -1,0 +1,42 @@
+"""Keeping the files of a frequently written table in shape."""
+
+import math
+from collections.abc import Sequence
+from contextlib import suppress
+
+from tablesync.errors import WriteConflict
+from tablesync.sources.files import Folder
+from tablesync.sources.layout import clustered
+from tablesync.sources.versioned import VersionedTable
+
+TARGET_FILE_BYTES = 128 << 20
+
+
+def compact(table: VersionedTable, keys: Sequence[str], tolerated: int = 24) -> None:
+    """Merge a table's small files into key-sorted ones once there are more than ``tolerated``.
+
+    The rows stay the same. If another writer comes first, the work is left for the next call.
+    Tables in daily folders need none, since their days are always written whole.
+    """
+    if not table.exists():
+        return
+    base = table.snapshot()
+    small = {path: size for path, size in base.files.items() if size < TARGET_FILE_BYTES // 4}
+    if len(small) > tolerated and not base.days:
+        files = math.ceil(sum(small.values()) / TARGET_FILE_BYTES)
+        with suppress(WriteConflict):
+            base.rewrite(small, clustered(base.read(small), keys, files))
+
+
+def superseded_files(table: VersionedTable, keep_versions: int, since_version: int = 1) -> set[str]:
+    """The table's own files that only versions before the last ``keep_versions`` use.
+
+    The library never removes them; this is the list for whoever reclaims the space. Adopted files
+    and those of writes still in progress are never on it.
+    """
+    oldest_kept = max(table.snapshot().version - max(keep_versions, 1) + 1, 1)
+    listed = {
+        path for version in range(since_version, oldest_kept) for path in table.snapshot(version).files
+    }
+    own = Folder(table.spark, f"{table.path}/data").qualified() + "/"
+    return {path for path in listed - table.snapshot(oldest_kept).files.keys() if path.startswith(own)}

@@ -1,0 +1,187 @@
+"""Parquet tables that can be changed all or nothing.
+
+Stock Spark can neither update a Parquet table nor safely overwrite one that it is reading. So a
+write puts ordinary Parquet files into a new folder and then publishes a *version*, the list of
+files that now make up the table::
+
+    <table>/data/write-<id>/part-*.parquet
+    <table>/_versions/v0000000007/files.json
+
+Files that a write does not affect are listed again, not copied, so its cost follows the change
+rather than the table. Readers see the old version or the new one, and of two writers that start
+from the same version only one succeeds. Published files are never changed or removed.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from tablesync.errors import TableSyncError, WriteConflict
+from tablesync.sources.files import Folder, OwnFolder, plain_path, without_globbing
+from tablesync.sources.layout import DailyFolders
+from tablesync.sources.typed import added_columns
+
+FILE = "_file"
+_LISTING = "files.json"
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A writable table at ``path``. The handle holds no state; everything is read from storage."""
+
+    spark: SparkSession
+    path: str
+
+    def latest_version(self) -> int | None:
+        name = Folder(self.spark, f"{without_globbing(self.path)}/_versions").last_name("v*")
+        return None if name is None else int(name[1:])
+
+    def exists(self) -> bool:
+        return self.latest_version() is not None
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The table as of a version, by default the latest."""
+        version = self.latest_version() if version is None else version
+        if version is None:
+            raise TableSyncError(f"There is no table at {self.path}")
+        listing = json.loads(self.version_folder(version).read_text(_LISTING))
+        return Snapshot(
+            table=self,
+            version=version,
+            schema=StructType.fromJson(listing["schema"]),
+            files=listing["files"],
+            days=DailyFolders(**listing["days"]) if listing["days"] else None,
+            progress=listing["progress"],
+        )
+
+    def read(self) -> DataFrame:
+        return self.snapshot().read()
+
+    def create(self, rows: DataFrame, days: DailyFolders | None = None) -> VersionedTable:
+        """Create the table from rows; a conflict if it exists."""
+        Snapshot(self, 0, rows.schema, days=days).append(rows)
+        return self
+
+    def create_empty(self, schema: StructType | str) -> VersionedTable:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        Snapshot(self, 1, schema).publish()
+        return self
+
+    def adopt(self, parquet_path: str) -> VersionedTable:
+        """Create the table from existing Parquet files, which stay where and as they are."""
+        folder = Folder(self.spark, parquet_path)
+        rows = self.spark.read.parquet(without_globbing(parquet_path))
+        rows = rows.toDF(*(name.lower() for name in rows.columns))
+        files, root = folder.data_files(), folder.qualified()
+        if any("=" in path.removeprefix(root) for path in files):
+            # Partition values live in folder names only, so such files cannot stand alone.
+            return self.create(rows)
+        Snapshot(self, 1, rows.schema, files).publish()
+        return self
+
+    def overwrite(self, rows: DataFrame) -> Snapshot:
+        """Make ``rows`` the table's whole content, creating it if need be."""
+        base = self.snapshot_or_empty(rows.schema)
+        return base.rewrite(base.files, rows)
+
+    def snapshot_or_empty(self, schema: StructType) -> Snapshot:
+        """The latest version, or an empty starting point whose first write creates the table."""
+        version = self.latest_version()
+        return Snapshot(self, 0, schema) if version is None else self.snapshot(version)
+
+    def version_folder(self, version: int) -> Folder:
+        return Folder(self.spark, f"{self.path}/_versions/v{version:010d}")
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a table, and the starting point for writing the next.
+
+    ``files`` maps paths to sizes. ``progress`` records how far each upstream (a stream, another
+    table) has been applied; it is published with the rows, which makes replays detectable.
+    """
+
+    table: VersionedTable
+    version: int
+    schema: StructType
+    files: Mapping[str, int] = field(default_factory=dict)
+    days: DailyFolders | None = None
+    progress: Mapping[str, int] = field(default_factory=dict)
+
+    def read(self, files: Collection[str] | None = None) -> DataFrame:
+        """The rows of some files, by default all. Columns that a file predates are null."""
+        paths = sorted(self.files if files is None else files)
+        spark = self.table.spark
+        if not paths:
+            return spark.range(0).select().to(self.schema.toNullable()).limit(0)
+        return spark.read.schema(self.schema).parquet(*map(without_globbing, paths))
+
+    def located(self) -> DataFrame:
+        """All rows, each with the file that holds it; see ``files_of``."""
+        source = F.col("_metadata.file_path") if self.files else F.lit("")
+        return self.read().withColumn(FILE, source)
+
+    def widened(self, columns: Iterable[StructField]) -> Snapshot:
+        """This version as if it also had those of ``columns`` that it lacks, filled with nulls."""
+        added = [column for column in columns if column.name not in self.schema.names]
+        return replace(self, schema=StructType([*self.schema, *added]))
+
+    def has_applied(self, upstream: str, position: int) -> bool:
+        return self.progress.get(upstream, -1) >= position
+
+    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> Snapshot:
+        return self.rewrite((), rows, progress)
+
+    def rewrite(
+        self, files: Collection[str], rows: DataFrame, progress: Mapping[str, int] | None = None
+    ) -> Snapshot:
+        """Publish the next version, in which ``rows`` take the place of ``files``.
+
+        ``rows`` may bring new columns. Raises ``WriteConflict`` if this is no longer the latest.
+        """
+        kept = {path: self.files[path] for path in self.files.keys() - set(files)}
+        if kept:
+            added_columns(self.schema, rows.schema)
+        folder = OwnFolder(self.table.spark, f"{self.table.path}/data", "write")
+        (self.days.writer(rows) if self.days else rows.write).parquet(folder.path)
+        successor = replace(
+            self,
+            version=self.version + 1,
+            schema=rows.schema,
+            files={**kept, **folder.data_files()},
+            progress={**self.progress, **(progress or {})},
+        )
+        try:
+            return successor.publish()
+        except WriteConflict:
+            folder.discard()
+            raise
+
+    def truncate(self) -> Snapshot:
+        """Publish a next version without rows."""
+        return replace(self, version=self.version + 1, files={}, progress={}).publish()
+
+    def publish(self) -> Snapshot:
+        listing = {
+            "schema": self.schema.toNullable().jsonValue(),
+            "files": self.files,
+            "days": vars(self.days) if self.days else None,
+            "progress": self.progress,
+        }
+        folder = self.table.version_folder(self.version)
+        if not folder.create_exclusively(_LISTING, json.dumps(listing)):
+            raise WriteConflict(
+                f"Another writer has published version {self.version} of {self.table.path}"
+            )
+        return self
+
+
+def files_of(located: DataFrame) -> set[str]:
+    """The files that hold some rows of ``Snapshot.located``. Only their paths are collected."""
+    return {plain_path(row[FILE]) for row in located.select(FILE).distinct().collect()}
