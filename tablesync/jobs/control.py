@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tablesync.errors import TableSyncError, WriteConflict
 from tablesync.functions.messages import FAILURE_MESSAGE, SUCCESS_MESSAGE, message_text
-from tablesync.functions.rows import literal
 from tablesync.functions.wallclock import utc_now
 from tablesync.jobs.merging import MergeResult
 from tablesync.operators.capture import next_run
@@ -165,11 +165,8 @@ class ControlTable:
         return run
 
     def _row(self, run: SyncRun) -> DataFrame:
-        values = (
-            literal(getattr(run, field.name)).cast(field.type).alias(field.name)
-            for field in SYNC_CONTROL.fields
-        )
-        return self.table.spark.range(1, numPartitions=1).select(*values)
+        row = F.from_json(F.lit(json.dumps(asdict(run), default=str)), SYNC_CONTROL.ddl)
+        return self.table.spark.range(1, numPartitions=1).select(F.inline(F.array(row)))
 
 
 def _require_same_watermark(control: Snapshot, run: SyncRun) -> None:

@@ -1,6 +1,6 @@
-"""Ready-made queries over an exported set of tables, each a function of ``(spark, data_dir)``.
+"""Ready-made queries over a deployment or an export, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds one ``<table>.parquet`` per table of ``tablesync.schemas``. It is never changed:
+``data_dir`` holds the tables of ``tablesync.schemas`` as a ``TableSet``, and is never changed:
 a plan that runs a job does so on writable copies in the shared checkpoint folder and returns what
 it reads back, which makes it a rehearsal of that job. Beside each module, ``<module>_sql`` states
 the same results in plain DuckDB SQL, for the tests to compare with.

@@ -35,7 +35,7 @@ def close_run_success(spark: SparkSession, data_dir: str, now: datetime = EXPORT
 
 
 def close_run_failure(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """The control table after a sync from the old, unkeyed table, which fails on its bad keys."""
+    """The control table after a sync from the old, unkeyed table; any bad key makes it fail."""
     data = Dataset(spark, data_dir)
     control = data.control(lambda: now)
     sync_once(data.pair(source=RUN_LOG_LEGACY), control)

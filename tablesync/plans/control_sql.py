@@ -7,6 +7,7 @@ from tablesync.plans.shared_sql import (
     NOW,
     WATERMARK,
     counters,
+    watermark_of,
 )
 
 INIT_CONTROL_SQL = f"""
@@ -28,13 +29,22 @@ SELECT {NEXT_RUN_ID}, 'run_log', {NOW}, {NOW}, *, 'SUCCESS', NULL FROM {NEXT_SYN
 """
 
 CLOSE_RUN_FAILURE_SQL = f"""
+WITH attempt AS (
+    SELECT {NEXT_RUN_ID} AS id, 'run_log_legacy' AS name, {NOW} AS started, {NOW} AS ended),
+outcome AS {counters("run_log_legacy", "run_log_replica", watermark_of("run_log_legacy"))},
+bad_keys AS (
+    SELECT count(*) - count(pipeline_run_id) AS absent,
+        count(pipeline_run_id) - count(DISTINCT pipeline_run_id) AS repeated
+    FROM run_log_legacy WHERE last_update_date > {watermark_of("run_log_legacy")})
 SELECT * FROM sync_control
 UNION ALL
-SELECT {NEXT_RUN_ID}, 'run_log_legacy', {NOW}, {NOW}, {NO_WATERMARK}, NULL, 0, 0, 0, 'FAILED',
-    'Of the changes to run_log_legacy, ' || (count(*) - count(pipeline_run_id))
-    || ' have a null key and ' || (count(pipeline_run_id) - count(DISTINCT pipeline_run_id))
-    || ' repeat a key'
-FROM run_log_legacy WHERE last_update_date > {NO_WATERMARK}
+SELECT attempt.*, watermark_from, NULL, 0, 0, 0, 'FAILED',
+    'Of the changes to run_log_legacy, ' || absent || ' have a null key and ' || repeated
+        || ' repeat a key'
+FROM attempt, outcome, bad_keys WHERE absent + repeated > 0
+UNION ALL
+SELECT attempt.*, outcome.*, 'SUCCESS', NULL
+FROM attempt, outcome, bad_keys WHERE absent + repeated = 0
 """
 
 APPLY_CONTROL_JOURNAL_SQL = """

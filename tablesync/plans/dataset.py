@@ -1,10 +1,10 @@
-"""An exported set of tables, and a private place for the jobs that are run on it."""
+"""A set of tables that is only read, and a private place for the jobs that are run on it."""
 
 from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from tablesync.functions.wallclock import utc_now
 from tablesync.jobs.control import ControlTable
@@ -13,7 +13,7 @@ from tablesync.operators.capture import last_watermark
 from tablesync.schemas import RUN_LOG, RUN_LOG_REPLICA, SYNC_CONTROL
 from tablesync.sources.feeds import replay_table
 from tablesync.sources.scratch import Scratch
-from tablesync.sources.typed import read_parquet
+from tablesync.sources.table_set import TableSet
 from tablesync.sources.versioned import VersionedTable
 from tablesync.spec import TableSpec
 from tablesync.streaming.sinks import StreamOptions
@@ -22,31 +22,24 @@ from tablesync.streaming.sinks import StreamOptions
 EXPORT_TIME = datetime(2024, 3, 18)
 
 
-class Dataset:
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
+class Dataset(TableSet):
     @cached_property
     def workspace(self) -> str:
         return Scratch(self.spark).path
 
-    def path(self, spec: TableSpec) -> str:
-        return f"{self.folder}/{spec.name}.parquet"
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        return read_parquet(self.spark, self.path(spec), spec)
-
     def watermark(self, spec: TableSpec = RUN_LOG) -> Column:
         return last_watermark(self.read(SYNC_CONTROL), spec.name)
 
     def new_table(self, name: str) -> VersionedTable:
-        """The place for a table that does not exist yet."""
+        """The place in the workspace for a table that does not exist yet."""
         return VersionedTable(self.spark, f"{self.workspace}/{name}")
 
     def writable(self, spec: TableSpec) -> VersionedTable:
         """A copy of a table. It shares the original's files until it is written."""
-        return self.new_table(spec.name).adopt(self.path(spec))
+        original, copy = self.table(spec.name), self.new_table(spec.name)
+        if original.exists():
+            return copy.clone(original.snapshot())
+        return copy.adopt(self.parquet_path(spec.name))
 
     def control(self, clock: Callable[[], datetime] = utc_now) -> ControlTable:
         return ControlTable(self.writable(SYNC_CONTROL), clock)
@@ -55,14 +48,10 @@ class Dataset:
         self, source: TableSpec = RUN_LOG, replica: TableSpec = RUN_LOG_REPLICA, **options: object
     ) -> TablePair:
         """A source as it is stored, with a writable copy of its replica."""
-        path = self.path(source)
-        return TablePair(
-            source, lambda: self.spark.read.parquet(path), self.writable(replica), **options
-        )
+        return TablePair(source, lambda: self.scan(source.name), self.writable(replica), **options)
 
     def stream(self, spec: TableSpec, batches: int = 3) -> DataFrame:
-        spool = f"{self.workspace}/spool/{spec.name}"
-        return replay_table(self.spark, self.path(spec), spec, batches, spool)
+        return replay_table(self, spec, batches, spool=f"{self.workspace}/spool/{spec.name}")
 
     @property
     def catch_up(self) -> StreamOptions:

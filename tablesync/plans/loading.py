@@ -18,33 +18,34 @@ from tablesync.sources.scratch import materialize
 from tablesync.sources.versioned import VersionedTable
 
 
-def _new_deployment(data: Dataset) -> list[VersionedTable]:
-    """Places for the source, the replica and the rejected rows."""
-    return [data.new_table(name) for name in (RUN_LOG.name, RUN_LOG_REPLICA.name, "rejects")]
+def _new_deployment(data: Dataset) -> tuple[str, VersionedTable, VersionedTable, VersionedTable]:
+    """The old table's path, and places for the source, the replica and the rejected rows."""
+    new_tables = map(data.new_table, (RUN_LOG.name, RUN_LOG_REPLICA.name, "rejects"))
+    return data.parquet_path(RUN_LOG_LEGACY.name), *new_tables
 
 
 def bootstrap_source(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The new source, filled from the old table without its duplicates and invalid rows."""
     data = Dataset(spark, data_dir)
-    source, replica, rejects = _new_deployment(data)
-    loading.bootstrap(data.path(RUN_LOG_LEGACY), source, replica, rejects, RUN_LOG, strict)
+    legacy, source, replica, rejects = _new_deployment(data)
+    loading.bootstrap(legacy, source, replica, rejects, RUN_LOG, strict)
     return source.read()
 
 
 def bootstrap_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the old table that set-up leaves out and someone has to decide on, and why."""
     data = Dataset(spark, data_dir)
-    source, replica, rejects = _new_deployment(data)
-    loading.bootstrap(data.path(RUN_LOG_LEGACY), source, replica, rejects, RUN_LOG)
+    legacy, source, replica, rejects = _new_deployment(data)
+    loading.bootstrap(legacy, source, replica, rejects, RUN_LOG)
     return rejects.read()
 
 
 def install_and_first_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first control row of a whole deployment, with the sizes of source and replica."""
     data = Dataset(spark, data_dir)
-    source, replica, rejects = _new_deployment(data)
+    legacy, source, replica, rejects = _new_deployment(data)
     control = data.new_table(SYNC_CONTROL.name)
-    loading.install(data.path(RUN_LOG_LEGACY), source, replica, rejects, control, RUN_LOG)
+    loading.install(legacy, source, replica, rejects, control, RUN_LOG)
     return control.read().select(
         "sync_run_id",
         "table_name",

@@ -37,8 +37,9 @@ def stream_load_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per failed attempt in the journal, addressed to the table's team."""
     data = Dataset(spark, data_dir)
-    journal, tasks, alerts = data.stream(SYNC_JOURNAL), data.read(SYNC_TASKS), data.new_table("alerts")
-    attempts.raise_failure_alerts(journal, tasks, alerts, data.catch_up).awaitTermination()
+    journal, tasks = data.stream(SYNC_JOURNAL), data.read(SYNC_TASKS)
+    alerts = data.new_table("alerts")
+    attempts.raise_failure_alerts(journal, lambda: tasks, alerts, data.catch_up).awaitTermination()
     return alerts.read()
 
 
@@ -81,5 +82,6 @@ def stream_late_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     feed, control = data.stream(RUN_LOG_CHANGES), data.read(SYNC_CONTROL)
     flagged = data.new_table("late_stamps")
-    writes.flag_late_stamps(feed, control, flagged, RUN_LOG, data.catch_up).awaitTermination()
+    query = writes.flag_late_stamps(feed, lambda: control, flagged, RUN_LOG, data.catch_up)
+    query.awaitTermination()
     return flagged.read()

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.sources.files import Folder
-from tablesync.sources.typed import read_parquet
+from tablesync.sources.table_set import TableSet
 from tablesync.spec import TableSpec
 
 _REPLAY_ROWS_PER_FILE = 100_000
@@ -21,18 +21,16 @@ def read_feed(
     return reader.parquet(path)
 
 
-def replay_table(
-    spark: SparkSession, path: str, spec: TableSpec, batches: int, spool: str
-) -> DataFrame:
+def replay_table(tables: TableSet, spec: TableSpec, batches: int, spool: str) -> DataFrame:
     """Stream a stored table in about ``batches`` batches, to backfill a streaming job.
 
-    Batches consist of whole files. A table with enough of them is streamed where it lies; any
-    other is first cut into more files, rows unchanged and in order, in the new folder ``spool``.
+    Batches consist of whole files. A plain table with enough of them is streamed where it lies;
+    any other is first cut into files, rows unchanged and in order, in the new folder ``spool``.
     """
-    rows = read_parquet(spark, path, spec)
-    files = len(Folder(spark, path).data_files())
-    if files < batches:
+    rows, path = tables.read(spec), tables.parquet_path(spec.name)
+    files = len(rows.inputFiles())
+    if files < max(batches, 2) or tables.table(spec.name).exists():
         rows_per_file = min(math.ceil(rows.count() / batches), _REPLAY_ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(spool)
-        path, files = spool, len(Folder(spark, spool).data_files())
-    return read_feed(spark, path, spec, files_per_batch=math.ceil(files / batches))
+        path, files = spool, len(Folder(tables.spark, spool).data_files())
+    return read_feed(tables.spark, path, spec, files_per_batch=math.ceil(files / batches))

@@ -85,6 +85,11 @@ class VersionedTable:
         Snapshot(self, 1, rows.schema, files).publish()
         return self
 
+    def clone(self, original: Snapshot) -> VersionedTable:
+        """Create the table from a version of another, sharing its files."""
+        replace(original, table=self, version=1).publish()
+        return self
+
     def overwrite(self, rows: DataFrame) -> Snapshot:
         """Make ``rows`` the table's whole content, creating it if need be."""
         base = self.snapshot_or_empty(rows.schema)

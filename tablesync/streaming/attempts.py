@@ -1,5 +1,6 @@
 """Watching sync attempts as they are logged: alerts, overdue attempts, incidents, daily figures."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,10 @@ def track_daily_stats(
 
 
 def raise_failure_alerts(
-    journal: DataFrame, tasks: DataFrame, alerts: VersionedTable, options: StreamOptions
+    journal: DataFrame,
+    read_tasks: Callable[[], DataFrame],
+    alerts: VersionedTable,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Keep exactly one alert per failed attempt, addressed to the team that owns its table.
 
@@ -47,7 +51,7 @@ def raise_failure_alerts(
 
     def address(failures: DataFrame) -> DataFrame:
         return (
-            lookup(failures, tasks.select("table_name", "owner_team"), ["table_name"])
+            lookup(failures, read_tasks().select("table_name", "owner_team"), ["table_name"])
             .fillna({"owner_team": UNASSIGNED, "error_message": ""})
             .select(
                 "sync_run_id",

@@ -1,10 +1,11 @@
 """Starting a streaming job, and the sink that most of them share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.jobs.compaction import compact
@@ -12,6 +13,14 @@ from tablesync.jobs.editing import replace_keys
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.versioned import Snapshot, VersionedTable
 
+# State is never evicted, so it must not live on the heap or be uploaded whole after each batch.
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -83,4 +92,18 @@ def keep_current(
             replace_keys(table.snapshot_or_empty(rows.schema), updated.select(*keys), rows)
         compact(table, keys)
 
-    return for_each_batch(aggregate, replace_groups, options)
+    with _state_on_disk(aggregate.sparkSession):
+        return for_each_batch(aggregate, replace_groups, options)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started meanwhile keep their state in RocksDB, unless the session says otherwise."""
+    unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,5 +1,7 @@
 """Watching the feed of writes: how many there are, and which of them polling will miss."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from tablesync.streaming.sinks import Batch, StreamOptions, for_each_batch
 
 def flag_late_stamps(
     feed: DataFrame,
-    control: DataFrame,
+    read_control: Callable[[], DataFrame],
     flagged: VersionedTable,
     spec: TableSpec,
     options: StreamOptions,
@@ -26,10 +28,12 @@ def flag_late_stamps(
 
     def flag(batch: Batch) -> None:
         with Scratch(flagged.spark) as scratch:
-            append_new(flagged, scratch.keep(late_stamps(batch.rows, control, spec)), "change_id")
+            late = scratch.keep(late_stamps(batch.rows, read_control(), spec))
+            append_new(flagged, late, "change_id")
         compact(flagged, ["change_id"])
 
-    return for_each_batch(feed.select("change_id", "committed_at", *spec.keys, spec.stamp), flag, options)
+    stamps = feed.select("change_id", "committed_at", *spec.keys, spec.stamp)
+    return for_each_batch(stamps, flag, options)
 
 
 def track_change_volume(

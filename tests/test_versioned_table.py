@@ -1,0 +1,125 @@
+"""Writable tables: atomic versions, conflicts, adoption, compaction."""
+
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tablesync import SchemaMismatch, TableSyncError, VersionedTable, WriteConflict
+from tablesync.jobs.compaction import compact, superseded_files
+from tablesync.jobs.editing import append_new, files_holding, replace_keys
+from tablesync.sources.files import Folder
+from tablesync.sources.scratch import Scratch, shared_folder
+from tablesync.sources.versioned import files_of
+
+
+def ids(rows):
+    return sorted(row.id for row in rows.collect())
+
+
+def one_file(spark, start, end):
+    return spark.range(start, end, numPartitions=1)
+
+
+def test_a_missing_table_is_an_error(new_table):
+    with pytest.raises(TableSyncError, match="no table"):
+        new_table("absent").read()
+
+
+def test_a_table_can_be_overwritten_from_itself_and_old_readers_are_undisturbed(spark, new_table):
+    table = new_table("t").create(spark.range(3))
+    old = table.read()
+    table.overwrite(old.select((F.col("id") + 10).alias("id")))
+    assert (ids(old), ids(table.read())) == ([0, 1, 2], [10, 11, 12])
+
+
+def test_a_failed_write_publishes_nothing(spark, new_table):
+    table = new_table("t").create(spark.range(3))
+    with pytest.raises(PySparkException):
+        table.overwrite(spark.range(8).selectExpr("if(id = 7, raise_error('no'), id) AS id"))
+    assert ids(table.read()) == [0, 1, 2]
+
+
+def test_the_second_writer_from_one_version_loses_and_leaves_no_files(spark, new_table):
+    table = new_table("t").create_empty("id bigint")
+    base = table.snapshot()
+    base.append(spark.range(1))
+    with pytest.raises(WriteConflict):
+        base.append(spark.range(5, 6))
+    assert ids(table.read()) == [0]
+    assert len(list(Path(table.path, "data").iterdir())) == 1
+
+
+def test_exactly_one_of_many_racing_creators_wins(spark, tmp_path):
+    for race in range(5):
+        folder = Folder(spark, str(tmp_path / f"race-{race}"))
+        with ThreadPoolExecutor(8) as pool:
+            won = list(pool.map(folder.create_exclusively, ["name"] * 8, map(str, range(8))))
+        assert won.count(True) == 1
+        assert folder.read_text("name") == str(won.index(True))
+
+
+def test_a_write_may_add_columns_but_not_drop_or_retype_those_of_kept_files(spark, new_table):
+    base = new_table("t").create(spark.range(1)).snapshot()
+    with pytest.raises(SchemaMismatch):
+        base.append(spark.range(1).selectExpr("string(id) AS id"))
+    grown = base.append(spark.range(1, 2).withColumn("note", F.lit("new")))
+    assert sorted(grown.read().collect()) == [(0, None), (1, "new")]
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_adopted_files_stay_untouched(spark, new_table, tmp_path, partitioned):
+    old = tmp_path / "old"
+    writer = spark.range(4).selectExpr("id AS ID", "int(id % 2) AS half").write
+    (writer.partitionBy("half") if partitioned else writer).parquet(str(old))
+    before = {path: path.read_bytes() for path in old.rglob("*.parquet")}
+
+    table = new_table("t").adopt(str(old))
+    table.overwrite(table.read().where("half = 1"))
+    assert ids(table.read()) == [1, 3]
+    assert {path: path.read_bytes() for path in old.rglob("*.parquet")} == before
+
+
+def test_paths_may_hold_spaces_percent_signs_and_pattern_characters(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "a b%20+ü[1]{x}")).create(one_file(spark, 0, 2))
+    base = table.snapshot()
+    assert files_of(base.located()) == set(base.files)
+
+
+def test_edits_of_a_large_table_touch_only_the_files_that_hold_the_keys(spark, new_table):
+    rows = spark.range(200_000, numPartitions=4).withColumn("filler", F.xxhash64("id"))
+    table = new_table("t").create(rows)
+    base, keys = table.snapshot(), spark.range(10, 12)
+    assert len(files_holding(base, keys)) == 1
+
+    replace_keys(base, keys, spark.range(10, 11))
+    assert len(table.snapshot().files.keys() & base.files.keys()) == 3
+    for _ in range(2):
+        append_new(table, rows.where("id BETWEEN 9 AND 12"), "id")
+    assert table.read().count() == 200_000
+    assert ids(table.read().where("filler IS NULL")) == [10]
+
+
+def test_compaction_keeps_the_rows_and_reports_the_files_it_replaced(spark, new_table):
+    table = new_table("t").create_empty("id bigint")
+    for number in range(4):
+        table.snapshot().append(one_file(spark, number, number + 1))
+    small = set(table.snapshot().files)
+
+    compact(table, ["id"], tolerated=4)
+    assert set(table.snapshot().files) == small
+    compact(table, ["id"], tolerated=3)
+    assert (len(table.snapshot().files), ids(table.read())) == (1, [0, 1, 2, 3])
+    assert superseded_files(table, keep_versions=2) == set()
+    assert superseded_files(table, keep_versions=1) == small
+
+
+def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
+    neighbour = Scratch(spark).keep(spark.range(2))
+    with Scratch(spark) as scratch:
+        assert ids(scratch.keep(spark.range(3))) == [0, 1, 2]
+        assert scratch.path.startswith(shared_folder(spark))
+    assert not scratch.exists()
+    assert ids(neighbour) == [0, 1]
