@@ -1,19 +1,22 @@
 """Strict reading of JSON objects with Spark's own parser.
 
 By itself ``from_json`` is too forgiving for validation: it reads ``1`` and ``"1"`` alike as text,
-cannot tell an absent field from a null one, and ignores whatever follows the first value. So
-every JSON string gets a mark behind its opening quote before the object is read as a map of
-*tokens*. A token with the mark was a string, a null token was ``null``, and any other token is
-the JSON text of a number, boolean, array or object.
+cannot tell an absent field from a null one, and ignores whatever follows the first value. So the
+text is marked first: every string gets a tilde behind its opening quote, and ``null`` becomes the
+string ``null~``. Each field is then read as a text *token* that shows which type it had.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablesync.functions.rows import first_label
+from tablesync.functions.rows import first_label, let
 
 _MARK = "~"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+NULL_TOKEN = "null" + _MARK
+
+_STRING_OR_NULL = r'"((?:[^"\\]++|\\.)*+)"|(null)(?!\s*:)'
 
 _UNLIMITED = str(2**31 - 1)
 _STRICT = {
@@ -24,53 +27,70 @@ _STRICT = {
     "maxStringLen": _UNLIMITED,
 }
 
-# The tokens that a column of each type accepts. Strings are recognised by their mark alone.
-_INTEGER = r"-?[0-9]+"
-_NUMBER = r"-?[0-9][0-9.eE+-]*"
-_DATE = _MARK + r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ACCEPTED = {
-    "bigint": _INTEGER,
-    "int": _INTEGER,
-    "decimal": _NUMBER,
-    "double": _NUMBER,
-    "boolean": "true|false",
-    "date": _DATE,
-    "timestamp_ntz": _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?",
+# Spark's casts to numbers are strict enough. Those to these types accept more than JSON should.
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_FORMS = {
+    "boolean": "(true|false)",
+    "date": f"{_MARK}({_DATE})",
+    "timestamp_ntz": _MARK + "(" + _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)",
 }
+_NUMBERS = ("bigint", "int", "smallint", "tinyint", "decimal", "double", "float")
 
 
-def object_tokens(text: Column) -> Column:
-    """A map from name token to value token, repeats included; null unless ``text`` is one object.
+def named_tokens(text: Column, names: Sequence[str]) -> Column:
+    """A struct with the token of each named field, null if absent; of repeats the last counts.
 
-    The text is parsed with a second object behind it. That one's field name has no mark, so the
-    text cannot imitate it, and finding it in second place proves that nothing else was there.
+    The struct is null unless ``text`` is exactly one JSON object. See ``token_named``.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1"')
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":null}]}'))
-    parsed = F.from_json(wrapped, "items array<map<string,string>>, broken string", _STRICT)
+    fields = ", ".join(f"`{_MARK}{name}`: string" for name in names)
+    return _only_object(text, f"struct<{fields}, `end`: string>")
+
+
+def token_named(tokens: Column, name: str) -> Column:
+    return tokens[_MARK + name]
 
-    def only_object(result: Column) -> Column:
-        items = result["items"]
-        complete = result["broken"].isNull() & F.map_contains_key(F.get(items, 1), "end")
-        return F.when(complete, F.get(items, 0))
 
-    # Binding the result to a lambda variable makes Spark parse once, not once per use.
-    return F.get(F.transform(F.array(parsed), only_object), 0)
+def all_tokens(text: Column) -> Column:
+    """An array with the ``name`` and ``token`` of every field; of repeats the last counts.
+
+    The array is null unless ``text`` is exactly one JSON object.
+    """
+
+    def backwards(fields: Column) -> Column:
+        return F.array(F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields)))
 
+    def first_of_each(columns: Column) -> Column:
+        names, tokens = columns[0], columns[1]
 
-def name_token(name: str) -> str:
-    return _MARK + name
+        def entry(name: Column) -> Column:
+            token = F.element_at(tokens, F.array_position(names, name).cast("int"))
+            return F.struct(token_value(name, "string").alias("name"), token.alias("token"))
+
+        return F.transform(F.array_distinct(names), entry)
+
+    return let(let(_only_object(text, "map<string, string>"), backwards), first_of_each)
+
+
+def _only_object(text: Column, object_type: str) -> Column:
+    """Parse the marked text with a second object behind it.
+
+    That one's field name has no mark, so the text cannot imitate it, and finding it in second
+    place proves that the text held one value and nothing else.
+    """
+    marked = F.regexp_replace(text, _STRING_OR_NULL, f'"$2{_MARK}$1"')
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":1}]}'))
 
+    def first_item(parsed: Column) -> Column:
+        complete = parsed["broken"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
+        return F.when(complete, F.get(parsed["items"], 0))
 
-def token_text(token: Column) -> Column:
-    """The text of a string token; null for any other."""
-    return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
+    return let(F.from_json(wrapped, f"items array<{object_type}>, broken string", _STRICT), first_item)
 
 
 def token_type(token: Column) -> Column:
     """The JSON type's name."""
     kinds = {
-        "null": token.isNull(),
+        "null": token == NULL_TOKEN,
         "string": token.startswith(_MARK),
         "object": token.startswith("{"),
         "array": token.startswith("["),
@@ -82,9 +102,10 @@ def token_type(token: Column) -> Column:
 def token_value(token: Column, sql_type: str) -> Column:
     """The token as a value of ``sql_type``; null if it is null, of another type or out of range."""
     if sql_type == "string":
-        return token_text(token)
-    pattern = _ACCEPTED.get(sql_type.partition("(")[0])
-    if pattern is None:
-        raise ValueError(f"Columns of type {sql_type} cannot be read from JSON payloads")
-    text = token_text(token) if pattern.startswith(_MARK) else token
-    return F.when(token.rlike(rf"\A(?:{pattern})\z"), text.try_cast(sql_type))
+        return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
+    if sql_type in _FORMS:
+        text = F.regexp_extract(token, rf"\A{_FORMS[sql_type]}\z", 1)
+        return F.when(token != NULL_TOKEN, text.try_cast(sql_type))
+    if sql_type.partition("(")[0] in _NUMBERS:
+        return F.when(token != NULL_TOKEN, token.try_cast(sql_type))
+    raise ValueError(f"Columns of type {sql_type} cannot be read from JSON payloads")

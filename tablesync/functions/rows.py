@@ -1,7 +1,7 @@
 """Expressions over whole rows and keys."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -16,6 +16,11 @@ def literal(value: object) -> Column:
     return ntz(value) if isinstance(value, datetime) else F.lit(value)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

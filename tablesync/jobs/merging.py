@@ -11,8 +11,8 @@ from pyspark.sql.types import StructField
 from tablesync.errors import ConstraintViolation
 from tablesync.functions.rows import literal
 from tablesync.operators.constraints import has_key
-from tablesync.operators.merge import CHANGE, OverwriteRule, always, merge_upsert, with_change
-from tablesync.operators.skew import fits_broadcast
+from tablesync.operators.merge import OVERWRITTEN, match_changes, merge_upsert
+from tablesync.operators.skew import fits_broadcast, without_keys
 from tablesync.sources.files import plain_path
 from tablesync.sources.layout import clustered
 from tablesync.sources.scratch import Scratch
@@ -47,7 +47,7 @@ def merge_into(
     replica: Snapshot,
     changes: DataFrame,
     spec: TableSpec,
-    overwrites: OverwriteRule = always,
+    newer_by: Sequence[str] = (),
     amendments: Sequence[Amendment] = (),
 ) -> MergeResult:
     """Upsert ``changes``, rewriting only the files that hold one of their keys.
@@ -58,24 +58,54 @@ def merge_into(
     base = replica.widened(column for amendment in amendments for column in amendment.columns)
     with Scratch(base.table.spark) as scratch:
         changes = scratch.keep(changes)
-        result, files = _plan(base, changes, spec, overwrites)
+        result, files = _plan(base, changes, spec, newer_by)
         outdated = {path for amendment in amendments for path in amendment.outdated_files(base)}
         if not (result.rows_processed or outdated or base.schema != replica.schema):
             return result
 
         files = _whole_days(base, files | outdated, changes) if base.days else files | outdated
-        rows = merge_upsert(base.read(files), changes, spec, overwrites)
+        if fits_broadcast(changes):
+            rows = merge_upsert(base.read(files), changes, spec, newer_by)
+        else:
+            rows = _merge_in_bulk(base.read(files), changes, spec, newer_by, scratch)
         for amendment in amendments:
             rows = amendment.apply(rows).select(*base.schema.names)
-        if not base.days and not fits_broadcast(changes):
-            # The join has scattered the keys; left so, every later merge would touch every file.
-            rows = clustered(rows, spec.keys)
         base.rewrite(files, rows)
     return result
 
 
+def _merge_in_bulk(
+    stored: DataFrame, changes: DataFrame, spec: TableSpec, newer_by: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """``merge_upsert`` for changes too many to broadcast, joining keys instead of whole rows.
+
+    Nearly every change is an insert or replaces exactly one row. Those are written as they are,
+    and the rows they replace are dropped by key. Only the remaining ones are really merged.
+    """
+    irregular_keys = scratch.keep(
+        _matches(stored, changes, spec, newer_by)
+        .groupBy(*spec.keys)
+        .agg(((F.count("*") == 1) & F.bool_and(OVERWRITTEN)).alias("regular"))
+        .where("NOT regular")
+    )
+    regular = changes.join(irregular_keys, list(spec.keys), "left_anti")
+    irregular = scratch.keep(changes.join(irregular_keys, list(spec.keys), "left_semi"))
+    replaced_keys = regular.select(*spec.keys)
+    rest = merge_upsert(without_keys(stored, replaced_keys), irregular, spec, newer_by)
+    if not fits_broadcast(replaced_keys):
+        # The join has scattered the rows; left so, every later merge would touch all their files.
+        rest = clustered(rest, spec.keys)
+    return rest.unionByName(regular, allowMissingColumns=True)
+
+
+def _matches(
+    stored: DataFrame, changes: DataFrame, spec: TableSpec, newer_by: Sequence[str]
+) -> DataFrame:
+    return match_changes(stored, changes.select(*spec.keys, *newer_by), spec.keys, newer_by, "inner")
+
+
 def _plan(
-    base: Snapshot, changes: DataFrame, spec: TableSpec, overwrites: OverwriteRule
+    base: Snapshot, changes: DataFrame, spec: TableSpec, newer_by: Sequence[str]
 ) -> tuple[MergeResult, set[str]]:
     """What the merge will do and to which files, from one scan of the replica's keys."""
     profile = _checked_profile(changes, spec)
@@ -85,9 +115,9 @@ def _plan(
     in_range = F.col(spec.keys[0]).between(literal(profile.low), literal(profile.high))
     is_key, overwritten = F.isnull(FILE), F.col("overwritten")
     matches = (
-        with_change(base.located().where(in_range), changes, spec.keys, "inner")
+        _matches(base.located().where(in_range), changes, spec, newer_by)
         .groupingSets([spec.keys, [FILE]], *spec.keys, FILE)
-        .agg(F.count_if(overwrites(F.col(CHANGE))).alias("overwritten"))
+        .agg(F.count_if(OVERWRITTEN).alias("overwritten"))
         .agg(
             F.count_if(is_key).alias("known_keys"),
             F.count_if(is_key & (overwritten > 0)).alias("updated_keys"),

@@ -10,7 +10,7 @@ from tablesync.jobs.loading import load_keyed
 from tablesync.operators.capture import last_watermark
 from tablesync.operators.constraints import has_real_key
 from tablesync.operators.history import latest_writes, state_as_of
-from tablesync.operators.skew import lookup
+from tablesync.operators.skew import without_keys
 from tablesync.sources.files import Folder
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.typed import typed_scan
@@ -51,13 +51,12 @@ def restore_and_roll_forward(
     unsynced = feed.where(F.col("committed_at") > last_watermark(control, spec.name))
     saved = typed_scan(replica.read(), spec).where(has_real_key(spec))
     with Scratch(source.spark) as scratch:
-        replayed = scratch.keep(latest_writes(unsynced, spec)).withColumn("origin", F.lit("feed"))
-        untouched = (
-            lookup(saved, replayed.select(*spec.keys, "origin"), spec.keys)
-            .where("origin IS NULL")
-            .withColumn("origin", F.lit("replica"))
+        replayed = scratch.keep(latest_writes(unsynced, spec))
+        untouched = without_keys(saved, replayed.select(*spec.keys))
+        rows = replayed.withColumn("origin", F.lit("feed")).unionByName(
+            untouched.withColumn("origin", F.lit("replica"))
         )
-        load_keyed(replayed.unionByName(untouched), source, rejects, spec, strict)
+        load_keyed(rows, source, rejects, spec, strict)
 
 
 def restore_point_in_time(

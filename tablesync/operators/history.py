@@ -1,8 +1,4 @@
-"""What the change feed knows and the replica has forgotten: earlier states and who changed them.
-
-Deliveries with one ``change_id`` are copies, so ``distinct`` leaves each write once, and it does
-most of that before the shuffle.
-"""
+"""What the change feed knows and the replica has forgotten: earlier states and who changed them."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -10,8 +6,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.rows import all_labels
 from tablesync.functions.wallclock import micro_text, micros_between, ntz
-from tablesync.operators.ordered import OrderedRows, in_order, largest, nearest, total
+from tablesync.operators.ordered import OrderedRows, adjacent, in_order, largest, total
+from tablesync.operators.skew import thin_out_copies
 from tablesync.spec import Field, TableSpec
 
 
@@ -31,8 +29,9 @@ def state_as_of(feed: DataFrame, spec: TableSpec, moment: datetime) -> DataFrame
     return latest_writes(feed.where(F.col("committed_at") <= ntz(moment)), spec)
 
 
-def _writes_in_order(feed: DataFrame, spec: TableSpec) -> OrderedRows:
-    return in_order(feed.distinct(), spec.keys, ["change_id"], like=feed)
+def _deliveries_in_order(feed: DataFrame, spec: TableSpec) -> OrderedRows:
+    """Repeated deliveries end up side by side, where they can be skipped without another shuffle."""
+    return in_order(thin_out_copies(feed, "change_id"), spec.keys, ["change_id"])
 
 
 def _content(spec: TableSpec) -> list[Field]:
@@ -41,20 +40,24 @@ def _content(spec: TableSpec) -> list[Field]:
     return [field for field in spec.fields if field.name not in bookkeeping]
 
 
+def _transitions(feed: DataFrame, spec: TableSpec) -> OrderedRows:
+    """The writes that changed content, from the struct ``before`` (null at first) to ``after``."""
+    names = [field.name for field in _content(spec)]
+    packed = feed.withColumn("after", F.struct(*names)).drop(*names)
+    writes = _deliveries_in_order(packed, spec).looking_back(before=adjacent(F.col("after")))
+    return writes.where(~F.col("after").eqNullSafe(F.col("before")))
+
+
 def row_version_history(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Every version of every row with its period of validity; the current one has no end.
 
     A write that changes only the stamp or the writer starts no version.
     """
-    content = F.struct(*(field.name for field in _content(spec)))
-    versions = (
-        _writes_in_order(feed, spec)
-        .looking_back(before=nearest(content))
-        .where(~content.eqNullSafe(F.col("before")))
-        .looking_back(earlier_versions=total(F.lit(1)))
-        .looking_ahead(valid_to=nearest(F.col("committed_at")))
+    versions = _transitions(feed, spec).scan(
+        back={"earlier_versions": total(F.lit(1))},
+        ahead={"valid_to": adjacent(F.col("committed_at"))},
     )
-    return versions.rows.select(
+    return versions.rows.select("*", "after.*").select(
         *spec.columns,
         (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
         F.col("committed_at").alias("valid_from"),
@@ -64,32 +67,30 @@ def row_version_history(feed: DataFrame, spec: TableSpec) -> DataFrame:
 
 def change_field_audit(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per write and column that it changed, with the old and the new value as text."""
+    fields = _content(spec)
+    before, after = F.col("before"), F.col("after")
+    changed = all_labels({f.name: ~before[f.name].eqNullSafe(after[f.name]) for f in fields})
 
-    def change(field: Field) -> Column:
-        old, new = F.col("before")[field.name], F.col(field.name)
-        as_text = micro_text if field.type == "timestamp_ntz" else lambda v: v.cast("string")
-        described = F.struct(
-            F.lit(field.name).alias("column_name"),
-            as_text(old).alias("old_value"),
-            as_text(new).alias("new_value"),
-        )
-        return F.when(~old.eqNullSafe(new), described)
+    def text_in(row: Column) -> Column:
+        def as_text(field: Field) -> Column:
+            value = row[field.name]
+            return micro_text(value) if field.type == "timestamp_ntz" else value.cast("string")
+
+        return F.coalesce(*(F.when(F.col("column_name") == f.name, as_text(f)) for f in fields))
 
-    fields = _content(spec)
-    content = F.struct(*(field.name for field in fields))
-    writes = _writes_in_order(feed, spec).looking_back(before=nearest(content)).rows
     return (
-        writes.where("before IS NOT NULL")
-        .withColumn("change", F.explode(F.array(*map(change, fields))))
-        .where("change IS NOT NULL")
+        _transitions(feed, spec)
+        .rows.where(before.isNotNull())
+        .withColumn("changed", changed)
+        .withColumn("column_name", F.explode_outer("changed"))
         .select(
             "change_id",
-            "change.column_name",
+            "column_name",
             *spec.keys,
             "committed_at",
             writer_of(spec).alias("changed_by"),
-            "change.old_value",
-            "change.new_value",
+            text_in(before).alias("old_value"),
+            text_in(after).alias("new_value"),
         )
     )
 
@@ -114,9 +115,11 @@ def stamp_reliability(
     """
     stamp, delay = F.col(spec.stamp), F.col("delay")
     stamped = feed.select(writer_of(spec), *spec.keys, "change_id", "committed_at", stamp)
-    writes = _writes_in_order(stamped, spec).looking_back(earlier_stamp=largest(stamp)).rows
     return (
-        writes.withColumn("delay", stamp_delay(spec))
+        _deliveries_in_order(stamped, spec)
+        .looking_back(earlier_stamp=largest(stamp), previous_id=adjacent(F.col("change_id")))
+        .rows.where("change_id IS DISTINCT FROM previous_id")
+        .withColumn("delay", stamp_delay(spec))
         .groupBy(stamped.columns[0])
         .agg(
             F.count("*").alias("writes"),

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.rows import first_label
 from tablesync.functions.wallclock import ntz, plus_hours, seconds_between
+from tablesync.operators.as_of import AsOfJoin
 from tablesync.operators.capture import or_initial, successful_runs
 from tablesync.operators.intervals import coverage
-from tablesync.operators.ordered import AsOfJoin, in_order, largest, nearest, smallest, total
-from tablesync.operators.ordered import with_count_below
+from tablesync.operators.ordered import in_order, largest, smallest, total, with_count_below
+from tablesync.operators.skew import thin_out_copies
+from tablesync.sources.scratch import materialize
 from tablesync.spec import TableSpec
 
 _START = "sync_start_timestamp"
@@ -22,11 +24,11 @@ def row_sync_attribution(source: DataFrame, control: DataFrame, spec: TableSpec)
     ranges = successful_runs(control, spec.name).selectExpr(
         "sync_run_id AS id", "watermark_from AS low", "watermark_to AS high"
     )
-    timeline = coverage(ranges).select(
+    timeline = materialize(coverage(ranges)).select(
         F.col("bound").alias(spec.stamp), F.struct("lowest_id", "intervals").alias("cover")
     )
     rows = source.select(*spec.keys, spec.stamp)
-    covered = AsOfJoin(rows, timeline, spec.stamp, spec.keys).strictly_before(nearest)
+    covered = AsOfJoin(rows, timeline, spec.stamp, spec.keys).last_strictly_before()
     return covered.select(
         *rows.columns,
         F.col("cover.lowest_id").alias("sync_run_id"),
@@ -46,7 +48,7 @@ def replication_lag_daily(feed: DataFrame, control: DataFrame, spec: TableSpec)
     writes = AsOfJoin(deliveries.distinct(), syncs, "committed_at", ["change_id"], like=deliveries)
     lag = F.col("lag")
     return (
-        writes.at_or_after(nearest)
+        writes.first_at_or_after()
         .withColumn("lag", seconds_between(F.col("committed_at"), F.col("synced_at")))
         .groupBy(F.col("committed_at").cast("date").alias("commit_date"))
         .agg(
@@ -59,23 +61,35 @@ def replication_lag_daily(feed: DataFrame, control: DataFrame, spec: TableSpec)
     )
 
 
-def late_stamps(feed: DataFrame, control: DataFrame, spec: TableSpec) -> DataFrame:
-    """Writes whose stamp was not beyond the watermark when they committed: polling misses them."""
-    watermarks = (
+def watermark_history(control: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table's ``watermark`` as raised by the successful syncs that started up to ``since``."""
+    reached = (
         successful_runs(control, spec.name)
-        .where(F.isnotnull(_START))
-        .groupBy(F.col(_START).alias("committed_at"))
-        .agg(F.max("watermark_to").alias("watermark"))
+        .dropna(subset=[_START, "watermark_to"])
+        .select(F.col(_START).alias("since"), "watermark_to")
+    )
+    per_start = reached.groupBy("since").agg(F.max("watermark_to").alias("watermark"))
+    return (
+        in_order(per_start, [], ["since"], like=reached)
+        .looking_back(earlier=largest(F.col("watermark")))
+        .rows.where("earlier IS NULL OR watermark > earlier")
+        .drop("earlier")
     )
+
+
+def late_stamps(feed: DataFrame, watermarks: DataFrame, spec: TableSpec) -> DataFrame:
+    """Writes whose stamp was not beyond the ``watermark_history`` at commit: polling misses them."""
     deliveries = feed.select("change_id", *spec.keys, "committed_at", spec.stamp)
-    writes = AsOfJoin(deliveries.distinct(), watermarks, "committed_at", ["change_id"], deliveries)
+    events = watermarks.withColumnRenamed("since", "committed_at")
     stamp, watermark = F.col(spec.stamp), F.col("watermark")
     causes = {"null_stamp": stamp.isNull(), "tie": stamp == watermark, "late": stamp < watermark}
     return (
-        writes.strictly_before(largest)
+        AsOfJoin(thin_out_copies(deliveries, "change_id"), events, "committed_at", ["change_id"])
+        .last_strictly_before()
         .withColumn("watermark", or_initial(watermark))
         .withColumn("cause", first_label(causes))
         .where("cause IS NOT NULL")
+        .distinct()
     )
 
 

@@ -4,7 +4,7 @@ A change set has one row per key. A replica promises nothing: its keys may be nu
 any number of times, so it is reduced to one row per key before a join, or the join is salted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,51 +12,40 @@ from pyspark.sql import functions as F
 from tablesync.operators.skew import lookup
 from tablesync.spec import TableSpec
 
-CHANGE = "_change"
-
-# Decides whether a change, given as a struct, overwrites the replica row at hand.
-OverwriteRule = Callable[[Column], Column]
-
-
-def always(change: Column) -> Column:
-    """The source is always right, even with nulls or an older stamp."""
-    return F.lit(True)
+OVERWRITTEN = "_overwritten"
+_CHANGE = "_change"
 
 
 def copies_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies"))
 
 
-def with_change(
-    replica: DataFrame, changes: DataFrame, keys: Sequence[str], how: str = "left"
+def match_changes(
+    replica: DataFrame, changes: DataFrame, keys: Sequence[str], newer_by: Sequence[str], how: str
 ) -> DataFrame:
-    """Give each replica row the change with its key, as the struct ``CHANGE``."""
-    packed = changes.select(*keys, F.struct(*changes.columns).alias(CHANGE))
-    return lookup(replica, packed, keys, how)
+    """Join replica rows to the change with their key, noting whether they are ``OVERWRITTEN``."""
+    change = F.col(_CHANGE)
+    overwritten = change.isNotNull()
+    if newer_by:
+        rank = F.struct(*(change[name].alias(name) for name in newer_by))
+        overwritten &= rank > F.struct(*newer_by)
+    packed = changes.select(*keys, F.struct(*changes.columns).alias(_CHANGE))
+    return lookup(replica, packed, keys, how).withColumn(OVERWRITTEN, overwritten)
 
 
 def merge_upsert(
-    replica: DataFrame, changes: DataFrame, spec: TableSpec, overwrites: OverwriteRule = always
+    replica: DataFrame, changes: DataFrame, spec: TableSpec, newer_by: Sequence[str] = ()
 ) -> DataFrame:
     """The replica after the changes: each overwrites every row with its key, or is inserted.
 
-    Rows are overwritten whole, so a null in a change replaces a value. Columns that only the
-    replica has keep their values, and are null in inserted rows. Nothing is ever deleted.
+    Rows are overwritten whole, even with nulls or an older stamp; columns that the changes lack
+    become null. With ``newer_by``, a change overwrites only rows that sort before it by those
+    columns, null first. Nothing is ever deleted.
     """
-    change = F.col(CHANGE)
-    replaced = set(changes.columns) - set(spec.keys)
-    values = [
-        f"if(_overwritten, {CHANGE}.`{name}`, `{name}`) AS `{name}`"
-        if name in replaced
-        else f"`{name}`"
-        for name in replica.columns
-    ]
-    return (
-        with_change(replica, changes, spec.keys)
-        .withColumn("_overwritten", change.isNotNull() & overwrites(change))
-        .selectExpr(*values)
-        .unionByName(inserts(changes, replica, spec), allowMissingColumns=True)
-    )
+    changes = changes.to(replica.schema.toNullable())
+    values = [f"if({OVERWRITTEN}, {_CHANGE}.`{name}`, `{name}`) AS `{name}`" for name in changes.columns]
+    matched = match_changes(replica, changes, spec.keys, newer_by, "left")
+    return matched.selectExpr(*values).unionByName(inserts(changes, replica, spec))
 
 
 def inserts(changes: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals, neighbours and as-of joins over groups of any size.
+"""Running totals and neighbouring values over groups of any size.
 
 A plain window sends a whole group to one task, which fails when one table owns a third of the
 control rows or when there is no group at all. Here a group larger than a share (see ``skew``) is
@@ -8,49 +8,86 @@ contribute is added from a summary with one row per block. Results are exact whe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablesync.operators.skew import SAMPLED_PER_SHARE, join_null_safe, share_sample
-from tablesync.sources.scratch import materialize
+from tablesync.operators.skew import (
+    SAMPLED_PER_SHARE,
+    join_null_safe,
+    max_shares,
+    settled,
+    share_sample,
+)
 
 _BLOCK = "_block"
 _CUTS = "_cuts"
-_IS_EVENT = "_is_event"
+_FAR = "_far"
+
+
+@dataclass(frozen=True)
+class _Direction:
+    """How a scan passes through a group: its sort order, and the aggregate for "passed last"."""
+
+    sort: Callable[[str], Column]
+    last_by: Callable[[Column, Column], Column]
+
+    def window(self, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy(*map(self.sort, order))
+
+
+_BACK = _Direction(F.asc, F.max_by)
+_AHEAD = _Direction(F.desc, F.min_by)
 
 
 @dataclass(frozen=True)
 class Fold:
     """A way to condense ``value`` over a stretch of rows, skipping nulls.
 
-    ``combine(near, far)`` joins the results of two adjacent stretches.
+    ``combine(near, far)`` joins the results of two adjacent stretches. Without an ``aggregate``,
+    the nearest value is taken.
     """
 
     value: Column
-    aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    depends_on_order: bool = False
+    aggregate: Callable[[Column], Column] | None = None
+    never_null: bool = False
+
+    def over_rows_passed(self, value: Column, window: WindowSpec) -> Column:
+        if self.never_null:
+            return F.lag(value).over(window)
+        folded = self.aggregate(value) if self.aggregate else F.last(value, ignorenulls=True)
+        return folded.over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def over_block(self, direction: _Direction, position: Column) -> Column:
+        if self.aggregate:
+            return self.aggregate(self.value)
+        return direction.last_by(self.value, F.when(self.value.isNotNull(), position))
 
 
 def largest(value: Column) -> Fold:
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, F.greatest, F.max)
 
 
 def smallest(value: Column) -> Fold:
-    return Fold(value, F.min, F.least)
+    return Fold(value, F.least, F.min)
 
 
 def total(value: Column) -> Fold:
     """The sum, which is 0 over no rows."""
-    return Fold(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return Fold(value, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), F.sum)
 
 
 def nearest(value: Column) -> Fold:
     """The value of the closest row that has one."""
-    return Fold(value, lambda v: F.last(v, ignorenulls=True), F.coalesce, depends_on_order=True)
+    return Fold(value, F.coalesce)
+
+
+def adjacent(value: Column) -> Fold:
+    """The neighbouring row's value: a faster ``nearest`` for values that are never null."""
+    return Fold(value, F.coalesce, never_null=True)
 
 
 @dataclass(frozen=True)
@@ -71,84 +108,74 @@ class OrderedRows:
 
     def looking_back(self, **folds: Fold) -> OrderedRows:
         """Add columns that condense the earlier rows of the group, without the row itself."""
-        return self._scan(folds, F.asc, F.max_by)
+        return self.scan(back=folds, ahead={})
 
     def looking_ahead(self, **folds: Fold) -> OrderedRows:
         """Add columns that condense the later rows of the group, without the row itself."""
-        return self._scan(folds, F.desc, F.min_by)
+        return self.scan(back={}, ahead=folds)
 
-    def _scan(self, folds: dict[str, Fold], direction: Callable, last_by: Callable) -> OrderedRows:
+    def scan(self, back: Mapping[str, Fold], ahead: Mapping[str, Fold]) -> OrderedRows:
+        """Look both ways at once, which summarises the blocks only once."""
+        scans = [(name, fold, _BACK) for name, fold in back.items()]
+        scans += [(name, fold, _AHEAD) for name, fold in ahead.items()]
         blocks = [*self._group, _BLOCK] if self._has_blocks else self._group
-        passed = _rows_passed(blocks, self._order, direction)
         scanned = self._rows.withColumns(
-            {name: fold.aggregate(fold.value).over(passed) for name, fold in folds.items()}
+            {
+                name: fold.over_rows_passed(fold.value, direction.window(blocks, self._order))
+                for name, fold, direction in scans
+            }
         )
-        far = {f"_far_{name}": fold for name, fold in folds.items()}
         if self._has_blocks:
-            others = F.broadcast(self._other_blocks(far, direction, last_by))
-            scanned = join_null_safe(scanned, others, blocks, "left")
-        else:
-            scanned = scanned.withColumns(dict.fromkeys(far, F.lit(None)))
-        scanned = scanned.withColumns(
-            {name: fold.combine(F.col(name), F.col(f"_far_{name}")) for name, fold in folds.items()}
-        )
-        return replace(self, _rows=scanned.drop(*far))
-
-    def _other_blocks(
-        self, folds: dict[str, Fold], direction: Callable, last_by: Callable
-    ) -> DataFrame:
-        """What the blocks passed so far contribute to each block: at most two rows per cut."""
+            scanned = join_null_safe(scanned, F.broadcast(self._other_blocks(scans)), blocks, "left")
+        for name, fold, _ in scans:
+            far = F.col(_FAR)[name] if self._has_blocks else F.lit(None)
+            scanned = scanned.withColumn(name, fold.combine(F.col(name), far))
+        return replace(self, _rows=scanned.drop(_FAR))
+
+    def _other_blocks(self, scans: Sequence[tuple[str, Fold, _Direction]]) -> DataFrame:
+        """What the other blocks contribute to each block: at most two rows per cut."""
         position = F.struct(*self._order)
-
-        def whole_block(fold: Fold) -> Column:
-            if fold.depends_on_order:
-                return last_by(fold.value, F.when(fold.value.isNotNull(), position))
-            return fold.aggregate(fold.value)
-
-        passed = _rows_passed(self._group, [_BLOCK], direction)
+        summaries = (fold.over_block(way, position).alias(name) for name, fold, way in scans)
+        contributions = (
+            fold.over_rows_passed(F.col(name), way.window(self._group, [_BLOCK])).alias(name)
+            for name, fold, way in scans
+        )
         return (
-            self._rows.where(F.col(_BLOCK).isNotNull())
+            self._rows.where(F.isnotnull(_BLOCK))
             .groupBy(*self._group, _BLOCK)
-            .agg(*(whole_block(fold).alias(name) for name, fold in folds.items()))
-            .withColumns(
-                {name: fold.aggregate(F.col(name)).over(passed) for name, fold in folds.items()}
-            )
+            .agg(*summaries)
+            .select(*self._group, _BLOCK, F.struct(*contributions).alias(_FAR))
         )
 
 
-def _rows_passed(group: Sequence[str], order: Sequence[str], direction: Callable) -> WindowSpec:
-    ordered = Window.partitionBy(*group).orderBy(*map(direction, order))
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def in_order(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], like: DataFrame | None = None
 ) -> OrderedRows:
-    """Prepare rows for scans. ``order`` must be unique within a group; ``group`` may be empty.
+    """Prepare rows for scans. Only identical rows may tie in ``order``; ``group`` may be empty.
 
     The input is counted and sampled at once. ``like`` may name rows that are cheaper to read and
     similarly distributed, such as a feed before its repeated deliveries are removed.
     """
     sample = share_sample((rows if like is None else like).select(*group, *order))
     cuts = None if sample is None else _cuts(sample, group, order)
-    most_cuts = None if cuts is None else cuts.agg(F.max(F.size(_CUTS))).first()[0]
-    if not most_cuts:
+    if cuts is None:
         return OrderedRows(rows, group, order, False)
 
     if group:
-        rows = join_null_safe(rows, F.broadcast(cuts), group, "left")
+        rows = join_null_safe(rows, cuts, group, "left")
     else:
         rows = rows.withColumn(_CUTS, cuts.scalar())
+    most_cuts = max_shares(rows.sparkSession)
     rows = with_count_below(rows, _BLOCK, F.col(_CUTS), F.struct(*order), most_cuts)
     rows = rows.withColumn(_BLOCK, F.when(F.col(_CUTS).isNotNull(), F.col(_BLOCK))).drop(_CUTS)
     return OrderedRows(rows, group, order, True)
 
 
-def _cuts(sample: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _cuts(sample: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """For each large group, the positions at which a share ends; bounded like the sample."""
     positions = F.sort_array(F.collect_list(F.struct(*order)))
     ends = F.filter(positions, lambda _, index: (index + 1) % SAMPLED_PER_SHARE == 0)
-    return materialize(sample.groupBy(*group).agg(ends.alias(_CUTS)).where(F.size(_CUTS) > 0))
+    return settled(sample.groupBy(*group).agg(ends.alias(_CUTS)).where(F.size(_CUTS) > 0))
 
 
 def with_count_below(
@@ -167,37 +194,3 @@ def with_count_below(
         rows = rows.withColumn(name, F.when(is_below, further).otherwise(count))
     # A filter cannot be pushed past a generator. Pushed through the steps, it would triple in each.
     return rows.withColumn(name, F.explode(F.array(count)))
-
-
-@dataclass(frozen=True)
-class AsOfJoin:
-    """Relates rows to the events around them in time, by sorting both together; no pairs are made.
-
-    Both sides have the column ``time``; ``events`` has at most one row per time and one further
-    column, which the result gains. ``row_id`` lets rows that share a time spread over tasks.
-    """
-
-    rows: DataFrame
-    events: DataFrame
-    time: str
-    row_id: Sequence[str]
-    like: DataFrame | None = None
-
-    def at_or_after(self, fold: Callable[[Column], Fold]) -> DataFrame:
-        return self._join(OrderedRows.looking_ahead, fold)
-
-    def strictly_before(self, fold: Callable[[Column], Fold]) -> DataFrame:
-        return self._join(OrderedRows.looking_back, fold)
-
-    def _join(self, scan: Callable[..., OrderedRows], fold: Callable[[Column], Fold]) -> DataFrame:
-        (value,) = set(self.events.columns) - {self.time}
-        like = None if self.like is None else self._with_events(self.like)
-        order = [self.time, _IS_EVENT, *self.row_id]
-        merged = in_order(self._with_events(self.rows), [], order, like)
-        found = scan(merged, _found=fold(F.col(value))).rows.where(~F.col(_IS_EVENT))
-        return found.select(*self.rows.columns, F.col("_found").alias(value))
-
-    def _with_events(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_IS_EVENT, F.lit(False)).unionByName(
-            self.events.withColumn(_IS_EVENT, F.lit(True)), allowMissingColumns=True
-        )

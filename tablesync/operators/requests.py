@@ -1,6 +1,6 @@
 """Raw insert requests: reading their JSON payloads as typed rows, and deciding which may enter."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import json_fields
@@ -9,7 +9,7 @@ from tablesync.operators.constraints import broken_row_rule
 from tablesync.operators.skew import lookup
 from tablesync.schemas import INSERT_REQUESTS
 from tablesync.sources.typed import default_of
-from tablesync.spec import TableSpec
+from tablesync.spec import Field, TableSpec
 
 UNREADABLE = "unreadable"
 KEY_EXISTS = "key_exists"
@@ -18,21 +18,8 @@ KEY_REPEATED = "key_repeated"
 REJECTION_COLUMNS = ("request_id", "submitted_by", "reason", "payload")
 
 
-def _with_fields(requests: DataFrame) -> DataFrame:
-    """One row per request, with the tokens of its payload's ``_names`` and ``_values``.
-
-    The arrays run from the last field to the first, so a search finds the last of repeated names.
-    """
-    return (
-        requests.select(*INSERT_REQUESTS.columns)
-        .distinct()
-        .withColumn("_fields", json_fields.object_tokens(F.col("payload")))
-        .select(
-            *INSERT_REQUESTS.columns,
-            F.reverse(F.map_keys("_fields")).alias("_names"),
-            F.reverse(F.map_values("_fields")).alias("_values"),
-        )
-    )
+def _once_each(requests: DataFrame) -> DataFrame:
+    return requests.select(*INSERT_REQUESTS.columns).distinct()
 
 
 def parse_requests(requests: DataFrame, spec: TableSpec) -> DataFrame:
@@ -42,25 +29,22 @@ def parse_requests(requests: DataFrame, spec: TableSpec) -> DataFrame:
     Absent fields get their default, with the submitter as the user and the time of receipt as
     now; explicit nulls stay null.
     """
-    positions = {
-        f"_at_{name}": F.array_position("_names", json_fields.name_token(name)).cast("int")
-        for name in spec.columns
-    }
-    tokens = {name: F.expr(f"get(_values, `_at_{name}` - 1)") for name in spec.columns}
-    values = {}
-    for field in spec.fields:
-        value = json_fields.token_value(tokens[field.name], field.type)
-        if field.default is not None:
-            default = default_of(field, F.col("received_at"), F.col("submitted_by"))
-            value = F.when(F.col(f"_at_{field.name}") == 0, default).otherwise(value)
-        values[field.name] = value
-
-    mistyped = any_of(token.isNotNull() & F.isnull(name) for name, token in tokens.items())
-    reason = F.when(F.isnull("_names") | mistyped, UNREADABLE).otherwise(broken_row_rule(spec))
+    tokens = {name: json_fields.token_named(F.col("_tokens"), name) for name in spec.columns}
+
+    def value(field: Field) -> Column:
+        token = tokens[field.name]
+        given = json_fields.token_value(token, field.type)
+        if field.default is None:
+            return given
+        default = default_of(field, F.col("received_at"), F.col("submitted_by"))
+        return F.when(token.isNull(), default).otherwise(given)
+
+    mistyped = any_of(F.isnull(name) & (tokens[name] != json_fields.NULL_TOKEN) for name in tokens)
+    reason = F.when(F.isnull("_tokens") | mistyped, UNREADABLE).otherwise(broken_row_rule(spec))
     return (
-        _with_fields(requests)
-        .withColumns(positions)
-        .withColumns(values)
+        _once_each(requests)
+        .withColumn("_tokens", json_fields.named_tokens(F.col("payload"), spec.columns))
+        .withColumns({field.name: value(field) for field in spec.fields})
         .withColumn("reason", reason)
         .select(*REJECTION_COLUMNS, *spec.columns)
     )
@@ -89,23 +73,14 @@ def rejections(requests: DataFrame) -> DataFrame:
 
 def payload_schema_drift(requests: DataFrame, spec: TableSpec) -> DataFrame:
     """Which top-level fields each account sends, in which JSON types, how often and since when."""
-    names = F.col("_names")
-    fields = F.transform(
-        F.array_distinct(names),
-        lambda name: F.struct(
-            name.alias("name"),
-            F.element_at("_values", F.array_position(names, name).cast("int")).alias("value"),
-        ),
-    )
-    field_name = json_fields.token_text(F.col("name"))
     return (
-        _with_fields(requests)
-        .select("submitted_by", "received_at", F.inline(fields))
+        _once_each(requests)
+        .select("submitted_by", "received_at", F.inline(json_fields.all_tokens(F.col("payload"))))
         .groupBy(
             "submitted_by",
-            field_name.alias("field_name"),
-            json_fields.token_type(F.col("value")).alias("json_type"),
-            field_name.isin(spec.columns).alias("declared"),
+            F.col("name").alias("field_name"),
+            json_fields.token_type(F.col("token")).alias("json_type"),
+            F.col("name").isin(spec.columns).alias("declared"),
         )
         .agg(
             F.count("*").alias("n_requests"),

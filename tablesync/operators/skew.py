@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.rows import all_of
-from tablesync.sources.scratch import materialize
 
 MIN_SHARE_SETTING = "spark.tablesync.minShareRows"
 SAMPLED_PER_SHARE = 8
@@ -21,6 +20,10 @@ _SALT = "_salt"
 _SHARES = "_shares"
 
 
+def min_share(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SHARE_SETTING, _DEFAULT_MIN_SHARE))
+
+
 def max_shares(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -31,11 +34,21 @@ def share_sample(rows: DataFrame) -> DataFrame | None:
     The sample's size depends on the number of shuffle partitions, not on the input's size.
     """
     spark, total = rows.sparkSession, rows.count()
-    least = int(spark.conf.get(MIN_SHARE_SETTING, _DEFAULT_MIN_SHARE))
-    share = max(least, total // max_shares(spark), SAMPLED_PER_SHARE)
+    share = max(min_share(spark), total // max_shares(spark), SAMPLED_PER_SHARE)
     return rows.sample(SAMPLED_PER_SHARE / share, seed=0) if total > share else None
 
 
+def settled(findings: DataFrame) -> DataFrame | None:
+    """Fix what a sample revealed, at most an entry per share, for broadcast; None if it is nothing.
+
+    Every use then sees the same findings, even where the sample itself would come out differently.
+    """
+    table = findings.toArrow()
+    if not table.num_rows:
+        return None
+    return F.broadcast(findings.sparkSession.createDataFrame(table, findings.schema))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the size up to which Spark broadcasts one side of a join."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -76,11 +89,28 @@ def lookup(
     return divided.drop(_SHARES).join(copied.drop(_SHARES), [*keys, _SALT], how).drop(_SALT)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join with distinct ``keys``, salted like ``lookup``."""
+    marked = lookup(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
+    return marked.where(F.isnull("_listed")).select(*rows.columns)
+
+
+def thin_out_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Where rows with one id are copies, reduce those repeated so often as to be hot to one.
+
+    Other rows are not shuffled, and their copies remain.
+    """
+    hot = _hot_keys(rows, [row_id])
+    if hot is None:
+        return rows
+    once = join_null_safe(rows, hot, [row_id], "left_semi").distinct()
+    return join_null_safe(rows, hot, [row_id], "left_anti").union(once)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that fill two shares or more. They are fewer than ``max_shares``, so broadcast."""
+    """The keys that fill two shares or more, with their number of shares."""
     sample = share_sample(rows.select(*keys))
     if sample is None:
         return None
     shares = (F.count("*") / SAMPLED_PER_SHARE).cast("int").alias(_SHARES)
-    hot = materialize(sample.groupBy(*keys).agg(shares).where(F.col(_SHARES) > 1))
-    return None if hot.isEmpty() else F.broadcast(hot)
+    return settled(sample.groupBy(*keys).agg(shares).where(F.col(_SHARES) > 1))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,16 +32,12 @@ def sync_stream(
     """
     order = [spec.stamp, "change_id"]
 
-    def is_newer(change: Column) -> Column:
-        # In a struct null sorts first, so unstamped rows and rows from before the stream give way.
-        return F.struct(*(change[name].alias(name) for name in order)) > F.struct(*order)
-
     def upsert(batch: Batch) -> None:
         def merge(_: datetime) -> MergeResult:
             stamped = batch.rows.where(F.isnotnull(spec.stamp)).select(*spec.columns, "change_id")
             base = replica.snapshot().widened([feed.schema["change_id"]])
             added_columns(stamped.schema, base.schema)
-            return merge_into(base, greatest_per_key(stamped, spec.keys, order), spec, is_newer)
+            return merge_into(base, greatest_per_key(stamped, spec.keys, order), spec, order)
 
         control.audited(spec.name, merge, raise_on_error=True)
         compact(replica, spec.keys)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablesync.functions.wallclock import hour_start
 from tablesync.jobs.compaction import compact
 from tablesync.jobs.editing import append_new, files_holding, rows_near
-from tablesync.operators.lag import late_stamps
+from tablesync.operators.lag import late_stamps, watermark_history
 from tablesync.operators.skew import join_null_safe
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.versioned import VersionedTable
@@ -28,7 +28,8 @@ def flag_late_stamps(
 
     def flag(batch: Batch) -> None:
         with Scratch(flagged.spark) as scratch:
-            late = scratch.keep(late_stamps(batch.rows, read_control(), spec))
+            watermarks = scratch.keep(watermark_history(read_control(), spec))
+            late = scratch.keep(late_stamps(batch.rows, watermarks, spec))
             append_new(flagged, late, "change_id")
         compact(flagged, ["change_id"])
 

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tablesync.operators.as_of import AsOfJoin
 from tablesync.operators.graphs import follow_parents, shortest_paths
 from tablesync.operators.intervals import coverage
-from tablesync.operators.ordered import AsOfJoin, in_order, largest, nearest, smallest, total
+from tablesync.operators.ordered import adjacent, in_order, largest, nearest, smallest, total
 from tablesync.operators.skew import MIN_SHARE_SETTING, lookup
 from tests.support import bag
 
@@ -29,14 +30,16 @@ def test_scans_equal_a_plain_loop(session, group):
     scanned = (
         in_order(session.createDataFrame(rows, "group string, n int, value int"), group, ["n"])
         .looking_back(most=largest(value), sum=total(value), previous=nearest(value))
-        .looking_ahead(least=smallest(value), next=nearest(value))
+        .looking_ahead(least=smallest(value), next=nearest(value), neighbour=adjacent(F.col("n")))
     )
 
     def by_hand(row):
-        peers = sorted(r[1:] for r in rows if r[2] is not None and (not group or r[0] == row[0]))
-        before, after = [v for n, v in peers if n < row[1]], [v for n, v in peers if n > row[1]]
+        peers = sorted(other[1:] for other in rows if not group or other[0] == row[0])
+        before = [v for n, v in peers if n < row[1] and v is not None]
+        after = [v for n, v in peers if n > row[1] and v is not None]
+        neighbour = min((n for n, _ in peers if n > row[1]), default=None)
         back = max(before, default=None), sum(before), before[-1] if before else None
-        return *row, *back, min(after, default=None), after[0] if after else None
+        return *row, *back, min(after, default=None), after[0] if after else None, neighbour
 
     assert bag(scanned.rows) == Counter(map(by_hand, rows))
 
@@ -49,8 +52,8 @@ def test_as_of_joins_treat_ties_and_nulls_exactly(session):
     following = {None: 9, 0: 9, 5: 9, 10: 1, 11: 2, 20: 2, 21: None}
     preceding = {None: None, 0: None, 5: None, 10: 9, 11: 1, 20: 1, 21: 2}
     for result, expected in (
-        (join.at_or_after(nearest), following),
-        (join.strictly_before(nearest), preceding),
+        (join.first_at_or_after(), following),
+        (join.last_strictly_before(), preceding),
     ):
         assert bag(result, "time", "value") == Counter((time, expected[time]) for time in times)
 
