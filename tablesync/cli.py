@@ -6,9 +6,10 @@ import json
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.errors import TableSyncError
@@ -29,7 +30,9 @@ from tablesync.schemas import (
 from tablesync.sources.feeds import read_feed
 from tablesync.sources.table_set import TableSet
 from tablesync.sources.typed import read_parquet
+from tablesync.sources.versioned import VersionedTable
 from tablesync.spec import TableSpec
+from tablesync.streaming import attempts
 from tablesync.streaming.replication import sync_stream
 from tablesync.streaming.sinks import StreamOptions
 
@@ -43,7 +46,17 @@ class Deployment(TableSet):
         self.source = self.table(spec.name)
         self.replica = self.table(f"{spec.name}_replica")
         self.rejects = self.table(f"{spec.name}_rejects")
-        self.control = ControlTable(self.table(SYNC_CONTROL.name))
+        self.control = ControlTable(self.table(SYNC_CONTROL.name), feed_path=f"{folder}/attempts")
+
+    def tasks(self, path: str | None) -> DataFrame:
+        if path is None:
+            return self.spark.createDataFrame([], SYNC_TASKS.ddl).limit(0)
+        return read_parquet(self.spark, path, SYNC_TASKS)
+
+
+def _stream_options(target: VersionedTable, args: argparse.Namespace) -> StreamOptions:
+    interval = None if args.catch_up else timedelta(seconds=args.every)
+    return StreamOptions(f"{target.path}/stream-progress", interval)
 
 
 def _print_runs(runs: Iterable[SyncRun]) -> int:
@@ -74,15 +87,14 @@ def _sync(site: Deployment, args: argparse.Namespace) -> int:
         lambda: site.spark.read.parquet(args.source) if args.source else site.scan(site.spec.name),
         site.replica,
         lookback=timedelta(minutes=args.lookback_minutes),
+        settle=None if args.settle_seconds is None else timedelta(seconds=args.settle_seconds),
         mark_deletes=args.mark_deletes,
         add_columns=args.add_columns,
     )
 
     def is_suspended() -> bool:
-        if not args.tasks:
-            return False
         own = (F.col("table_name") == site.spec.name) & (F.col("task_state") == SUSPENDED)
-        return not read_parquet(site.spark, args.tasks, SYNC_TASKS).where(own).isEmpty()
+        return not site.tasks(args.tasks).where(own).isEmpty()
 
     if args.batches:
         return _print_runs(sync.sync_in_batches(pair, site.control, args.batches).values())
@@ -93,11 +105,32 @@ def _sync(site: Deployment, args: argparse.Namespace) -> int:
 def _stream(site: Deployment, args: argparse.Namespace) -> None:
     """Keep the replica current from a folder in which the feed of writes arrives."""
     feed = read_feed(site.spark, args.feed, change_feed_of(site.spec), args.files_per_batch)
-    interval = None if args.catch_up else timedelta(seconds=args.every)
-    options = StreamOptions(f"{site.replica.path}/_stream", interval)
+    options = _stream_options(site.replica, args)
     sync_stream(feed, site.replica, site.control, site.spec, options).awaitTermination()
 
 
+def _watch(site: Deployment, args: argparse.Namespace) -> None:
+    """Keep tables of alerts, overdue attempts, incidents and daily figures current."""
+    journal, rows = (
+        read_feed(site.spark, f"{site.control.feed_path}/*", spec)
+        for spec in (SYNC_JOURNAL, SYNC_CONTROL)
+    )
+    watchers = {
+        "alerts": partial(attempts.raise_failure_alerts, journal, lambda: site.tasks(args.tasks)),
+        "overdue_runs": partial(attempts.track_overdue_runs, journal),
+        "incidents": partial(attempts.track_failure_bursts, rows),
+        "daily_stats": partial(attempts.track_daily_stats, rows),
+    }
+    site.spark.streams.resetTerminated()
+    queries = [
+        start(site.table(name), _stream_options(site.table(name), args))
+        for name, start in watchers.items()
+    ]
+    site.spark.streams.awaitAnyTermination()
+    for query in queries:
+        query.awaitTermination()
+
+
 def _load(site: Deployment, args: argparse.Namespace) -> None:
     """Append valid insert requests to the source and set the others aside."""
     requests = read_parquet(site.spark, args.requests, INSERT_REQUESTS)
@@ -176,6 +209,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--spec", type=_spec_file, default=RUN_LOG, help="JSON table declaration")
         return sub
 
+    def streaming_command(run: Callable) -> argparse.ArgumentParser:
+        sub = command(run)
+        sub.add_argument("--every", type=float, default=60, metavar="SECONDS", help="batch pace")
+        sub.add_argument("--catch-up", action="store_true", help="stop when all input is done")
+        return sub
+
     strict = {"action": "store_true", "help": "abort instead of rejecting invalid rows"}
     feed_help = "Parquet folder with the feed of writes"
 
@@ -189,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_sync)
     sub.add_argument("--source", help="Parquet files of a source that is not under ROOT")
     sub.add_argument("--lookback-minutes", type=float, default=0, help="overlap to read again")
+    sub.add_argument("--settle-seconds", type=float, help="copy only stamps at least this old")
     sub.add_argument("--mark-deletes", action="store_true", help="maintain the column is_deleted")
     sub.add_argument("--add-columns", action="store_true", help="copy columns new to the source")
     sub.add_argument("--tasks", help="Parquet table of tasks; a suspended one is not synced")
@@ -196,12 +236,13 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--every", type=float, metavar="SECONDS", help="keep syncing")
     pace.add_argument("--batches", type=int, help="divide the backlog into this many syncs")
 
-    sub = command(_stream)
+    sub = streaming_command(_stream)
     sub.add_argument("--feed", required=True, help=feed_help)
-    sub.add_argument("--every", type=float, default=60, metavar="SECONDS", help="batch interval")
-    sub.add_argument("--catch-up", action="store_true", help="stop when the feed is worked off")
     sub.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
 
+    sub = streaming_command(_watch)
+    sub.add_argument("--tasks", help="Parquet table of tasks, for the teams that get the alerts")
+
     sub = command(_load)
     sub.add_argument("--requests", required=True, help="Parquet files of insert requests")
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,10 +78,15 @@ def init_control(
 
 @dataclass(frozen=True)
 class ControlTable:
-    """Opens and closes attempts. Any number of threads and applications may share the table."""
+    """Opens and closes attempts. Any number of threads and applications may share the table.
+
+    With ``feed_path``, every open and close is also dropped into a folder of its own there. The
+    streams that watch attempts can read ``<feed_path>/*`` as a journal or as control rows.
+    """
 
     table: VersionedTable
     clock: Callable[[], datetime] = utc_now
+    feed_path: str | None = None
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -102,13 +108,16 @@ class ControlTable:
         An error is recorded and returned as a failed run; with ``raise_on_error`` it is raised too.
         """
         attempt = self.open_run(table_name)
+        self._announce(attempt.run)
         try:
-            return self.close_run_success(attempt, work(attempt.run.watermark_from))
+            run = self.close_run_success(attempt, work(attempt.run.watermark_from))
         except Exception as error:
-            failed = self.close_run_failure(attempt, str(error) or type(error).__name__)
+            run = self.close_run_failure(attempt, str(error) or type(error).__name__)
             if raise_on_error:
+                self._announce(run)
                 raise
-            return failed
+        self._announce(run)
+        return run
 
     def open_run(self, table_name: str) -> OpenRun:
         """Add a running attempt. Its id is unique, since it is taken and written in one step."""
@@ -164,6 +173,14 @@ class ControlTable:
         self.update(write)
         return run
 
+    def _announce(self, run: SyncRun) -> None:
+        if self.feed_path:
+            entry = {
+                "entry_id": 2 * F.col("sync_run_id") + int(run.sync_status != RUNNING),
+                "written_at": F.coalesce("sync_end_timestamp", "sync_start_timestamp"),
+            }
+            self._row(run).withColumns(entry).write.parquet(f"{self.feed_path}/{uuid4().hex}")
+
     def _row(self, run: SyncRun) -> DataFrame:
         row = F.from_json(F.lit(json.dumps(asdict(run), default=str)), SYNC_CONTROL.ddl)
         return self.table.spark.range(1, numPartitions=1).select(F.inline(F.array(row)))

@@ -31,15 +31,18 @@ class TablePair:
     """A source and its replica. ``read_source`` is called once per attempt, for a fresh state.
 
     ``lookback`` reads that far before the watermark again, to catch changes that clock skew, ties
-    or long transactions hid. ``mark_deletes`` compares all keys and keeps the replica's column
-    ``is_deleted`` current. ``add_columns`` extends the replica by columns that the source gained;
-    otherwise only the declared columns are copied.
+    or long transactions hid. ``settle`` leaves changes for a later sync until their stamp is that
+    old, so that one fast clock cannot push the watermark past everybody else's writes.
+    ``mark_deletes`` compares all keys and keeps the replica's column ``is_deleted`` current.
+    ``add_columns`` extends the replica by columns that the source gained; otherwise only the
+    declared columns are copied.
     """
 
     spec: TableSpec
     read_source: Callable[[], DataFrame]
     replica: VersionedTable
     lookback: timedelta = timedelta(0)
+    settle: timedelta | None = None
     mark_deletes: bool = False
     add_columns: bool = False
 
@@ -68,8 +71,9 @@ def sync_once(
         replica = pair.replica.snapshot(version)
         source, amendments = _read_source(pair, replica)
         changes = changed_rows(source, pair.spec, ntz(watermark - pair.lookback))
-        if until is not None:
-            changes = changes.where(F.col(pair.spec.stamp) <= ntz(until))
+        settled = None if pair.settle is None else control.clock() - pair.settle
+        for limit in filter(None, (until, settled)):
+            changes = changes.where(F.col(pair.spec.stamp) <= ntz(limit))
         return merge_into(replica, changes, pair.spec, amendments=amendments)
 
     return control.audited(pair.spec.name, copy_changes, raise_on_error)

@@ -1,5 +1,6 @@
 """Relating writes to the syncs around them: which sync took them, how late, and what was left."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.rows import first_label
 from tablesync.functions.wallclock import ntz, plus_hours, seconds_between
 from tablesync.operators.as_of import AsOfJoin
-from tablesync.operators.capture import or_initial, successful_runs
+from tablesync.operators.capture import last_watermark, or_initial, successful_runs
 from tablesync.operators.intervals import coverage
 from tablesync.operators.ordered import in_order, largest, smallest, total, with_count_below
 from tablesync.operators.skew import thin_out_copies
@@ -93,6 +94,34 @@ def late_stamps(feed: DataFrame, watermarks: DataFrame, spec: TableSpec) -> Data
     )
 
 
+def lookback_tradeoff(
+    feed: DataFrame, source: DataFrame, control: DataFrame, spec: TableSpec, minutes: Sequence[int]
+) -> DataFrame:
+    """For each candidate look-back, what it would have gained and what it costs.
+
+    The gain is the late and tied writes that it reaches; the cost is the source rows that the next
+    sync would read again. Writes without a stamp are beyond any look-back.
+    """
+    stamp, watermark = F.col(spec.stamp), last_watermark(control, spec.name)
+    overlaps = [F.lit(timedelta(minutes=length)) for length in minutes]
+
+    def rows_within(reached: Column) -> Column:
+        return F.array(*(F.count_if(stamp > reached - overlap) for overlap in overlaps))
+
+    rereads = source.where(stamp <= watermark).agg(rows_within(watermark)).scalar()
+    late = late_stamps(feed, materialize(watermark_history(control, spec)), spec)
+    return (
+        late.agg(F.count("*").alias("late"), rows_within(F.col("watermark")).alias("caught"))
+        .select("late", F.posexplode("caught").alias("choice", "writes_caught"))
+        .select(
+            F.get(F.lit(list(minutes)), "choice").alias("lookback_minutes"),
+            "writes_caught",
+            (F.col("late") - F.col("writes_caught")).alias("writes_missed"),
+            F.get(rereads, "choice").alias("rows_read_again"),
+        )
+    )
+
+
 def hours_from(spark: SparkSession, first: datetime, count: int, name: str) -> DataFrame:
     """``count`` consecutive wall-clock hours: their number, ``hour``, and their time."""
     return spark.range(count).select(

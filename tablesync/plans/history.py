@@ -1,5 +1,6 @@
 """What the feed of writes tells about the runs, their stamps and the syncs that copied them."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,15 @@ def replication_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.replication_lag_daily(data.read(RUN_LOG_CHANGES), data.read(SYNC_CONTROL), RUN_LOG)
 
 
+def lookback_tradeoff(
+    spark: SparkSession, data_dir: str, minutes: Sequence[int] = (0, 1, 10, 60, 360, 1440, 10080)
+) -> DataFrame:
+    """For look-backs up to a week: the late writes that each catches and the rows it rereads."""
+    data = Dataset(spark, data_dir)
+    feed, source, control = map(data.read, (RUN_LOG_CHANGES, RUN_LOG, SYNC_CONTROL))
+    return lag.lookback_tradeoff(feed, source, control, RUN_LOG, minutes)
+
+
 def backlog_timeline(
     spark: SparkSession,
     data_dir: str,

@@ -6,8 +6,10 @@ from tablesync.plans.shared_sql import (
     RUN_COLUMN_NAMES,
     RUN_COLUMNS,
     RUN_LOG_SYNCS,
+    WATERMARK,
     WRITES,
 )
+from tablesync.plans.streams_sql import STREAM_LATE_STAMPS_SQL
 
 _CONTENT = [c for c in RUN_COLUMN_NAMES if c not in ("last_update_date", "last_updated_by")]
 _RUN = "WINDOW run AS (PARTITION BY pipeline_run_id ORDER BY change_id)"
@@ -68,6 +70,17 @@ SELECT committed_at::DATE AS commit_date, count(*) AS writes,
 FROM lags GROUP BY ALL
 """
 
+LOOKBACK_TRADEOFF_SQL = f"""
+SELECT minutes AS lookback_minutes,
+    count(*) FILTER (late.last_update_date > watermark - to_minutes(minutes)) AS writes_caught,
+    count(change_id) - writes_caught AS writes_missed,
+    (SELECT count(*) FROM run_log s WHERE s.last_update_date <= {WATERMARK}
+        AND s.last_update_date > {WATERMARK} - to_minutes(minutes)) AS rows_read_again
+FROM unnest([0, 1, 10, 60, 360, 1440, 10080]) AS choices(minutes)
+LEFT JOIN ({STREAM_LATE_STAMPS_SQL}) late ON true
+GROUP BY minutes
+"""
+
 BACKLOG_TIMELINE_SQL = f"""
 WITH hours AS (
     SELECT as_of, coalesce(max(watermark_to), {NO_WATERMARK}) AS watermark

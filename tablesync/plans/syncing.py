@@ -1,7 +1,7 @@
 """The incremental sync and its variants, run on copies of the replica and the control table."""
 
 from collections.abc import Iterable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tablesync.jobs.control import ControlTable, SyncRun, init_control
 from tablesync.jobs.summary import refresh_summary
 from tablesync.operators.capture import has_status, last_watermark
 from tablesync.operators.monitoring import with_message
-from tablesync.plans.dataset import Dataset
+from tablesync.plans.dataset import EXPORT_TIME, Dataset
 from tablesync.schemas import (
     COUNTERS,
     RUN_LOG,
@@ -55,6 +55,14 @@ def sync_with_lookback(
     return _synced(data, data.pair(lookback=lookback))
 
 
+def sync_up_to_now(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """The replica after a sync that leaves rows stamped in the future for when their time comes."""
+    data = Dataset(spark, data_dir)
+    pair = data.pair(settle=timedelta(0))
+    sync.sync_once(pair, data.control(lambda: now), raise_on_error=True)
+    return pair.replica.read()
+
+
 def sync_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica after a sync that marks the rows which the source no longer has."""
     data = Dataset(spark, data_dir)

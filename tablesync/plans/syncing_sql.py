@@ -5,6 +5,7 @@ from tablesync.plans.shared_sql import (
     NEXT_RUN_ID,
     NEXT_SYNC,
     NO_WATERMARK,
+    NOW,
     SUCCESS_TEXT,
     WATERMARK,
     changes_after,
@@ -17,6 +18,8 @@ SYNC_ONCE_SQL = merged(CHANGES)
 
 SYNC_WITH_LOOKBACK_SQL = merged(changes_after(f"{WATERMARK} - INTERVAL 6 HOUR"))
 
+SYNC_UP_TO_NOW_SQL = merged(f"(SELECT * FROM {CHANGES} WHERE last_update_date <= {NOW})")
+
 SYNC_WITH_DELETES_SQL = f"""
 SELECT *,
     coalesce(pipeline_run_id <> 0, false)

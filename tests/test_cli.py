@@ -76,3 +76,13 @@ def test_any_declared_table_can_be_synced_unless_it_is_suspended(call, site, tmp
     assert "Sync failed. Run ID: 1." in call("sync", *spec, "--source", tasks, status=1)
     assert "Sync completed. Run ID: 2." in call("sync", *spec, "--source", source, "--batches", 2)
     assert bag(site.scan("prices_replica")) == {("a", at("10:00")): 1}
+
+
+def test_watching_turns_a_failed_sync_into_an_alert_and_an_incident(call, site):
+    call("init")
+    told = call("sync", status=1)
+    call("watch", "--catch-up")
+    assert bag(site.scan("alerts"), "owner_team", "message") == {("unassigned", told.strip()): 1}
+    assert bag(site.scan("incidents"), "failures") == {(1,): 1}
+    assert bag(site.scan("daily_stats"), "total_runs", "failed_count") == {(1, 1): 1}
+    assert site.scan("overdue_runs").where("finding = 'unclosed'").isEmpty()

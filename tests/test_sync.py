@@ -161,6 +161,16 @@ def test_lookback_catches_late_rows_and_never_lowers_the_watermark(site):
     assert states(site.replica.read()) == Counter([(2, "A"), (3, "A")])
 
 
+def test_with_settling_a_fast_clock_does_not_hide_later_writes(site):
+    site = site()
+    site.rows = [run(1, "fast clock", "15:00")]
+    pair = replace(site.pair, settle=timedelta(minutes=1))
+    sync.sync_once(pair, replace(site.control, clock=lambda: at("10:00")))
+    site.rows.append(run(2, "honest", "11:00"))
+    sync.sync_once(pair, replace(site.control, clock=lambda: at("15:01")))
+    assert states(site.replica.read()) == Counter([(1, "fast clock"), (2, "honest")])
+
+
 def test_delete_marks_follow_the_source_even_without_changes(site):
     site = site(run(0), run(None), run(1), run(2), run(2, "B"))
 
