@@ -1,4 +1,4 @@
-"""The command line: ``python -m tablesync COMMAND ROOT``, where ROOT holds a deployment's tables."""
+"""The command line: ``python -m tablesync COMMAND ROOT``, for the tables in the folder ROOT."""
 
 import argparse
 import inspect
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablesync.errors import TableSyncError
 from tablesync.functions.wallclock import utc_now
 from tablesync.jobs import control_upkeep, loading, recovery, repair, sync
-from tablesync.jobs.compaction import compact, superseded_files
+from tablesync.jobs.compaction import compact, superseded_paths
 from tablesync.jobs.control import ControlTable, SyncRun, init_control
 from tablesync.plans.catalog import all_plans
 from tablesync.schemas import (
@@ -135,7 +135,8 @@ def _load(site: Deployment, args: argparse.Namespace) -> None:
     """Append valid insert requests to the source and set the others aside."""
     requests = read_parquet(site.spark, args.requests, INSERT_REQUESTS)
     rejects = site.table(f"{site.spec.name}_rejected_requests")
-    print(f"Rows inserted: {loading.load_requests(requests, site.source, rejects, site.spec).count()}")
+    inserted = loading.load_requests(requests, site.source, rejects, site.spec)
+    print(f"Rows inserted: {inserted.count()}")
 
 
 def _restore(site: Deployment, args: argparse.Namespace) -> None:
@@ -178,8 +179,8 @@ def _upkeep(site: Deployment, args: argparse.Namespace) -> None:
 
 
 def _superseded(site: Deployment, args: argparse.Namespace) -> None:
-    """List the files of a table that its latest versions no longer use."""
-    for path in sorted(superseded_files(site.table(args.table), args.keep_versions)):
+    """List the files and folders of a table that its latest versions no longer use."""
+    for path in sorted(superseded_paths(site.table(args.table), args.keep_versions)):
         print(path)
 
 

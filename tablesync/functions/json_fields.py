@@ -84,7 +84,8 @@ def _only_object(text: Column, object_type: str) -> Column:
         complete = parsed["broken"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
         return F.when(complete, F.get(parsed["items"], 0))
 
-    return let(F.from_json(wrapped, f"items array<{object_type}>, broken string", _STRICT), first_item)
+    schema = f"items array<{object_type}>, broken string"
+    return let(F.from_json(wrapped, schema, _STRICT), first_item)
 
 
 def token_type(token: Column) -> Column:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from contextlib import suppress
+from itertools import takewhile
 
 from tablesync.errors import WriteConflict
 from tablesync.sources.files import Folder
@@ -28,15 +29,19 @@ def compact(table: VersionedTable, keys: Sequence[str], tolerated: int = 24) ->
             base.rewrite(small, clustered(base.read(small), keys, files))
 
 
-def superseded_files(table: VersionedTable, keep_versions: int, since_version: int = 1) -> set[str]:
-    """The table's own files that only versions before the last ``keep_versions`` use.
+def superseded_paths(table: VersionedTable, keep_versions: int) -> set[str]:
+    """The versions before the last ``keep_versions``, and the table's files that only they use.
 
     The library never removes them; this is the list for whoever reclaims the space. Adopted files
     and those of writes still in progress are never on it.
     """
-    oldest_kept = max(table.snapshot().version - max(keep_versions, 1) + 1, 1)
-    listed = {
-        path for version in range(since_version, oldest_kept) for path in table.snapshot(version).files
-    }
+    if keep_versions < 1:
+        raise ValueError("The latest version must be kept")
+    oldest_kept = table.snapshot().version - keep_versions + 1
+    older = list(takewhile(table.has_version, range(oldest_kept - 1, 0, -1)))
+    if not older:
+        return set()
     own = Folder(table.spark, f"{table.path}/data").qualified() + "/"
-    return {path for path in listed - table.snapshot(oldest_kept).files.keys() if path.startswith(own)}
+    files = {path for version in older for path in table.snapshot(version).files}
+    unused = {path for path in files if path.startswith(own)} - {*table.snapshot(oldest_kept).files}
+    return unused | {table.version_folder(version).qualified() for version in older}

@@ -131,7 +131,7 @@ class ControlTable:
                 watermark_from=watermark,
             )
             written = base.append(self._row(run))
-            return OpenRun(run, written.version, frozenset(written.files.keys() - base.files.keys()))
+            return OpenRun(run, written.version, frozenset(written.files) - set(base.files))
 
         return self.update(write)
 
@@ -164,7 +164,8 @@ class ControlTable:
                 return base.rewrite(attempt.files, self._row(run))
             if run.succeeded:
                 _require_same_watermark(base, run)
-            is_own = (F.col("sync_run_id") == run.sync_run_id) & (F.col("table_name") == run.table_name)
+            is_own = F.col("sync_run_id") == run.sync_run_id
+            is_own &= F.col("table_name") == run.table_name
             files = files_of(base.located().where(is_own))
             if not files:
                 raise TableSyncError(f"Attempt {run.sync_run_id} is gone from the control table")
@@ -189,4 +190,4 @@ class ControlTable:
 def _require_same_watermark(control: Snapshot, run: SyncRun) -> None:
     watermark = next_run(control.read(), run.table_name).first().watermark
     if watermark != run.watermark_from:
-        raise TableSyncError(f"Another sync has moved the watermark of {run.table_name} to {watermark}")
+        raise TableSyncError(f"Another sync has moved the watermark to {watermark}")

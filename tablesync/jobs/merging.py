@@ -75,7 +75,11 @@ def merge_into(
 
 
 def _merge_in_bulk(
-    stored: DataFrame, changes: DataFrame, spec: TableSpec, newer_by: Sequence[str], scratch: Scratch
+    stored: DataFrame,
+    changes: DataFrame,
+    spec: TableSpec,
+    newer_by: Sequence[str],
+    scratch: Scratch,
 ) -> DataFrame:
     """``merge_upsert`` for changes too many to broadcast, joining keys instead of whole rows.
 
@@ -101,7 +105,8 @@ def _merge_in_bulk(
 def _matches(
     stored: DataFrame, changes: DataFrame, spec: TableSpec, newer_by: Sequence[str]
 ) -> DataFrame:
-    return match_changes(stored, changes.select(*spec.keys, *newer_by), spec.keys, newer_by, "inner")
+    narrow = changes.select(*spec.keys, *newer_by)
+    return match_changes(stored, narrow, spec.keys, newer_by, "inner")
 
 
 def _plan(

@@ -7,7 +7,7 @@ from tablesync.functions.rows import first_label
 from tablesync.jobs.editing import replace_keys
 from tablesync.operators.constraints import has_real_key
 from tablesync.operators.history import greatest_per_key
-from tablesync.operators.merge import copies_per_key
+from tablesync.operators.merge import COPIES, copies_per_key
 from tablesync.operators.reconcile import with_copies
 from tablesync.operators.skew import lookup
 from tablesync.sources.scratch import Scratch, materialize
@@ -18,28 +18,28 @@ from tablesync.spec import TableSpec
 def deduplicate_replica(replica: VersionedTable, removed: VersionedTable, spec: TableSpec) -> None:
     """Leave one whole row per real key: the latest by stamp, and of equals the greatest.
 
-    Each distinct row that goes is first added to ``removed``, with how many ``copies`` of it did.
+    Each distinct row that goes is first added to ``removed``, with its ``removed_copies``.
     Only the rows of repeated keys are compared, and only their files are rewritten.
     """
     base = replica.snapshot()
     columns, is_real = base.schema.names, has_real_key(spec)
-    in_question = ~is_real | F.isnotnull("copies")
+    in_question = ~is_real | F.isnotnull(COPIES)
     with Scratch(replica.spark) as scratch:
         counts = copies_per_key(base.read().where(is_real), spec.keys)
-        repeated = scratch.keep(counts.where("copies > 1"))
+        repeated = scratch.keep(counts.where(F.col(COPIES) > 1))
         files = files_of(lookup(base.located(), repeated, spec.keys).where(in_question))
         if not files:
             return
         rows = lookup(base.read(files), repeated, spec.keys)
         variants = scratch.keep(copies_per_key(rows.where(in_question), columns))
-        candidates = variants.where(is_real).drop("copies")
+        candidates = variants.where(is_real).drop(COPIES)
         winners = greatest_per_key(candidates, spec.keys, [spec.stamp, *columns])
 
         aside = removed.snapshot_or_empty(variants.schema)
         if not aside.has_applied(replica.path, base.version):
-            balance = variants.unionByName(winners.withColumn("copies", F.lit(-1)))
-            surplus = balance.groupBy(*columns).agg(F.sum("copies").alias("copies"))
-            aside.append(surplus.where("copies > 0"), {replica.path: base.version})
+            balance = variants.unionByName(winners.withColumn(COPIES, F.lit(-1)))
+            surplus = balance.groupBy(*columns).agg(F.sum(COPIES).alias("removed_copies"))
+            aside.append(surplus.where("removed_copies > 0"), {replica.path: base.version})
         base.rewrite(files, rows.where(~in_question).select(*columns).unionByName(winners))
 
 
@@ -50,8 +50,8 @@ def repair_replica(source: DataFrame, replica: VersionedTable, spec: TableSpec)
     """
     base = replica.snapshot()
     repairs = {
-        "inserted": F.col("copies") == 0,
-        "collapsed": F.col("copies") > 1,
+        "inserted": F.col(COPIES) == 0,
+        "collapsed": F.col(COPIES) > 1,
         "updated": ~F.col("is_healthy"),
     }
     repair = first_label(repairs, otherwise="none").alias("repair")

@@ -39,7 +39,7 @@ def refresh_summary(replica: VersionedTable, summary: VersionedTable) -> None:
     everything = summarise(current.read())
     base = summary.snapshot_or_empty(everything.schema)
     reflected, progress = base.progress.get(replica.path), {replica.path: current.version}
-    if reflected is None:
+    if reflected is None or not replica.has_version(reflected):
         base.rewrite(base.files, everything, progress)
     elif reflected < current.version:
         with Scratch(summary.spark) as scratch:

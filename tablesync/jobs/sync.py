@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -17,7 +18,7 @@ from tablesync.jobs.merging import Amendment, MergeResult, merge_into
 from tablesync.operators.batching import batch_ends
 from tablesync.operators.capture import changed_rows, next_run
 from tablesync.operators.constraints import has_real_key
-from tablesync.operators.merge import copies_per_key
+from tablesync.operators.merge import COPIES, copies_per_key
 from tablesync.operators.skew import lookup
 from tablesync.sources.typed import added_columns, typed_scan
 from tablesync.sources.versioned import Snapshot, VersionedTable
@@ -108,7 +109,7 @@ def _backfill(source: DataFrame, spec: TableSpec, columns: Sequence[str]) -> Ame
 def _delete_marks(source: DataFrame, spec: TableSpec) -> Amendment:
     """Rows without a real key were never in the source, so they do not count as deleted."""
     present = copies_per_key(source, spec.keys)
-    deleted = has_real_key(spec) & F.isnull("copies")
+    deleted = has_real_key(spec) & F.isnull(COPIES)
     return Amendment(
         [StructField(IS_DELETED, BooleanType())],
         lambda rows: lookup(rows, present, spec.keys).withColumn(IS_DELETED, deleted),
@@ -117,8 +118,10 @@ def _delete_marks(source: DataFrame, spec: TableSpec) -> Amendment:
 
 def sync_many(pairs: Sequence[TablePair], control: ControlTable, at_once: int = 4) -> list[SyncRun]:
     """Sync several pairs side by side under one control table. One's failure stops no other."""
+    as_part_of_this_job = inheritable_thread_target(control.table.spark)
     with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(lambda pair: sync_once(pair, control), pairs))
+        calls = [pool.submit(as_part_of_this_job(sync_once), pair, control) for pair in pairs]
+    return [call.result() for call in calls]
 
 
 def sync_in_batches(

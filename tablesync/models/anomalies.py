@@ -12,8 +12,8 @@ _MIN_SLOT_RUNS = 5
 _MIN_TABLE_RUNS = 12
 # The median absolute deviation times this is the standard deviation of normal data.
 _DEVIATION_SCALE = 1.4826
-# However regular a table is, a departure of this much on the log scale counts as one deviation.
-_MIN_SPREAD = 0.2
+# The least deviation on the log scale, so that a quiet weekend is no anomaly in a regular table.
+_MIN_SPREAD = 0.3
 
 
 def sync_anomalies(control: DataFrame, threshold: float = 4.0) -> DataFrame:

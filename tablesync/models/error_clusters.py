@@ -12,7 +12,8 @@ from tablesync.sources.scratch import materialize
 _QUOTED = r"""(?<!\p{L})'[^'\n]*+'|"[^"\n]*+"|„[^“\n]*+“"""
 _PARTICULAR = r"(?<![!-~\p{IsLatin}])(?=[!-~\p{IsLatin}]*?(?:[0-9_/\\]|\.\p{L}))[!-~\p{IsLatin}]++"
 _FILLER_WORDS = (
-    "a an and are as at be by for from has have in is it its of on or that the to was were with"
+    "a after an and are as at be by for from has have in is it its of on or out such that the to "
+    "up was were while with"
 )
 _MIN_SHARED_WORDS = 2
 

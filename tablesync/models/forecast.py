@@ -49,7 +49,8 @@ def forecast_hourly_writes(feed: DataFrame, first_day: date, days: int = 7) -> D
     )
     hours = training.groupBy("hour").agg(exact_sum("weighted").alias("in_hour"))
     share = F.try_divide("in_hour", training.agg(exact_sum("weighted")).scalar())
-    horizon = hours_from(feed.sparkSession, datetime.combine(first_day, time.min), 24 * days, "hour_start")
+    first_hour = datetime.combine(first_day, time.min)
+    horizon = hours_from(feed.sparkSession, first_hour, 24 * days, "hour_start")
     return (
         horizon.withColumns(calendar)
         .join(weekdays, "weekday", "left")

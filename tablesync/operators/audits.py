@@ -6,12 +6,16 @@ table, so they use ``ordered`` rather than a window per table.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.rows import all_labels, any_of, first_label
-from tablesync.functions.wallclock import MICROS_PER_SECOND, micros_between, ntz
-from tablesync.functions.wallclock import whole_seconds_between
+from tablesync.functions.wallclock import (
+    MICROS_PER_SECOND,
+    micros_between,
+    ntz,
+    whole_seconds_between,
+)
 from tablesync.operators.capture import has_status, or_initial, successful_runs
 from tablesync.operators.ordered import OrderedRows, in_order, largest, nearest, total
 from tablesync.operators.skew import lookup
@@ -65,13 +69,14 @@ def overlapping_syncs(control: DataFrame) -> DataFrame:
     A sweep over starts (+1) and ends (-1) counts the open attempts without pairing them. At equal
     times ends come first, so touching is not overlapping. Attempts without an end are never open.
     """
-    lasts = f"{_END} > {_START}"
-    starts = control.where(F.isnotnull(_START)).selectExpr(
-        "table_name", "sync_run_id", _END, f"{_START} AS time", "true AS is_start", f"if({lasts}, 1, 0) AS step"
-    )
-    ends = control.where(lasts).selectExpr(
-        "table_name", "sync_run_id", _END, f"{_END} AS time", "false AS is_start", "-1 AS step"
-    )
+
+    def events(rows: DataFrame, time: str, step: Column) -> DataFrame:
+        event = {"time": F.col(time), "is_start": F.lit(time == _START), "step": step}
+        return rows.withColumns(event).select("table_name", "sync_run_id", _END, *event)
+
+    takes_time = F.col(_END) > F.col(_START)
+    starts = events(control.where(F.isnotnull(_START)), _START, F.when(takes_time, 1))
+    ends = events(control.where(takes_time), _END, F.lit(-1))
     sweep = in_order(starts.union(ends), ["table_name"], ["time", "is_start", "sync_run_id"])
     swept = sweep.looking_back(open_attempts=total(F.col("step")), busy_until=largest(F.col(_END)))
     return swept.rows.where("is_start AND open_attempts > 0").select(
@@ -108,7 +113,7 @@ def schedule_gaps(control: DataFrame, tasks: DataFrame, now: datetime) -> DataFr
 
     For a task that is started, the time from its last start until ``now`` is an ``ongoing`` gap.
     """
-    starts = control.where(F.isnotnull(_START)).select("table_name", F.col(_START).alias("gap_start"))
+    starts = control.where(F.isnotnull(_START)).selectExpr("table_name", f"{_START} AS gap_start")
     ticks = in_order(starts.distinct(), ["table_name"], ["gap_start"], like=starts)
     neighbours = ticks.looking_ahead(next_start=nearest(F.col("gap_start"))).rows
     schedules = tasks.where("schedule_minutes > 0").select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.rows import all_of, any_of, first_label
-from tablesync.operators.merge import copies_per_key
+from tablesync.operators.merge import COPIES, copies_per_key
 from tablesync.operators.skew import lookup
 from tablesync.sources.scratch import Scratch
 from tablesync.spec import TableSpec
@@ -88,15 +88,17 @@ def screen(rows: DataFrame, spec: TableSpec, scratch: Scratch) -> Screened:
     """
     keys, columns = spec.keys, rows.columns
     keyed = rows.where(has_real_key(spec))
-    repeated = scratch.keep(copies_per_key(keyed, keys).where("copies > 1"))
-    marked = lookup(keyed, repeated, keys).withColumn("reason", broken_row_rule(spec))
-    is_suspect = F.col("copies").isNotNull() | F.col("reason").isNotNull()
-
-    suspects = scratch.keep(marked.where(is_suspect).select(*columns, "reason").distinct())
-    reason = F.when(F.col("copies") > 1, UNIQUE).otherwise(F.col("reason")).alias("reason")
-    judged = lookup(suspects, copies_per_key(suspects, keys), keys).select(*columns, reason)
-    cleared = judged.where("reason IS NULL").drop("reason")
+    is_repeated, reason = F.col(COPIES) > 1, F.col("_reason")
+    repeated = scratch.keep(copies_per_key(keyed, keys).where(is_repeated))
+    marked = lookup(keyed, repeated, keys).withColumn("_reason", broken_row_rule(spec))
+    is_suspect = F.isnotnull(COPIES) | reason.isNotNull()
+
+    suspects = scratch.keep(marked.where(is_suspect).select(*columns, reason).distinct())
+    judged = lookup(suspects, copies_per_key(suspects, keys), keys).withColumn(
+        "_reason", F.when(is_repeated, UNIQUE).otherwise(reason)
+    )
+    cleared = judged.where(reason.isNull()).select(*columns)
     return Screened(
-        accepted=marked.where(~is_suspect).select(*columns).unionByName(cleared),
-        rejected=judged.where("reason IS NOT NULL"),
+        accepted=marked.where(~is_suspect).select(*columns).union(cleared),
+        rejected=judged.where(reason.isNotNull()).select(*columns, reason.alias("reason")),
     )

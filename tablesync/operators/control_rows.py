@@ -1,4 +1,4 @@
-"""Bulk changes to control rows: applying a journal, closing abandoned attempts, expiring old ones."""
+"""Bulk changes to control rows: a journal's writes, abandoned attempts, expired ones."""
 
 from datetime import datetime, timedelta
 

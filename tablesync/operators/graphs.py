@@ -1,7 +1,7 @@
 """Walks of any length over links between rows.
 
-Every pass doubles the distance covered, so a chain of a million links takes twenty passes. Each
-pass is written to the shared checkpoint folder, which keeps plans short and survives lost
+Every pass at least doubles the distance covered, so a chain of a million links takes twenty passes
+at most. Each is written to the shared checkpoint folder, which keeps plans short and survives lost
 executors.
 """
 
@@ -10,9 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.skew import lookup
+from tablesync.operators.skew import fits_broadcast, lookup
 from tablesync.sources.scratch import Scratch
 
+# Joins to a broadcast table shuffle nothing and cost less than passes, so a pass makes several.
+_BROADCAST_JOINS_PER_PASS = 7
+
 
 def follow_parents(links: DataFrame) -> DataFrame:
     """Walk from every node to the end of its chain of parents.
@@ -36,35 +39,39 @@ def follow_parents(links: DataFrame) -> DataFrame:
     while True:
         known = reduce(DataFrame.union, arrived, walks.select(*columns))
         arrived.append(walks.where("arrived").select(*columns))
-        walks = scratch.keep(_doubled(walks.where("NOT arrived"), known))
-        targets, lowered = (
-            walks.where("NOT arrived").agg(F.count_distinct("target"), F.count_if("lowered")).first()
-        )
+        walks = scratch.keep(_extended(walks.where("NOT arrived"), known))
+        still_open = walks.where("NOT arrived")
+        targets, lowered = still_open.agg(
+            F.count_distinct("target"), F.count_if(F.col("lowest") < F.col("lowest_before"))
+        ).first()
         # Open walks end on ever fewer nodes until all stand on rings, which only rotate them.
         if targets == 0 or (targets == open_targets and lowered == 0):
             break
         open_targets = targets
 
     rooted = reduce(DataFrame.union, arrived, walks.where("arrived").select(*columns))
-    circling = walks.where("NOT arrived").select("node", F.col("lowest_ahead").alias("ring"))
+    circling = still_open.select("node", F.col("lowest_ahead").alias("ring"))
     return rooted.select("node", F.col("target").alias("root"), "depth", "label").unionByName(
         circling, allowMissingColumns=True
     )
 
 
-def _doubled(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each walk by the walk that starts where it stands."""
+def _extended(walks: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each walk by the known walk that starts where it stands."""
     onward = known.select(F.col("node").alias("target"), F.struct(*known.columns[1:]).alias("next"))
-    return lookup(walks, onward, ["target"], "inner").selectExpr(
-        "node",
-        "next.target",
-        "depth + next.depth AS depth",
-        "next.arrived",
-        "next.label",
-        "least(lowest, next.lowest) AS lowest",
-        "next.lowest AS lowest_ahead",
-        "next.lowest < lowest AS lowered",
-    )
+    walks = walks.withColumn("lowest_before", F.col("lowest"))
+    for _ in range(_BROADCAST_JOINS_PER_PASS if fits_broadcast(onward) else 1):
+        walks = lookup(walks, onward, ["target"]).selectExpr(
+            "node",
+            "next.target",
+            "depth + next.depth AS depth",
+            "next.arrived",
+            "next.label",
+            "least(lowest, next.lowest) AS lowest",
+            "next.lowest AS lowest_ahead",
+            "lowest_before",
+        )
+    return walks
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def state_as_of(feed: DataFrame, spec: TableSpec, moment: datetime) -> DataFrame
 
 
 def _deliveries_in_order(feed: DataFrame, spec: TableSpec) -> OrderedRows:
-    """Repeated deliveries end up side by side, where they can be skipped without another shuffle."""
+    """Repeated deliveries end up side by side, so skipping them needs no further shuffle."""
     return in_order(thin_out_copies(feed, "change_id"), spec.keys, ["change_id"])
 
 

@@ -79,7 +79,7 @@ def watermark_history(control: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def late_stamps(feed: DataFrame, watermarks: DataFrame, spec: TableSpec) -> DataFrame:
-    """Writes whose stamp was not beyond the ``watermark_history`` at commit: polling misses them."""
+    """Writes that polling misses: at commit, the ``watermark_history`` had passed their stamp."""
     deliveries = feed.select("change_id", *spec.keys, "committed_at", spec.stamp)
     events = watermarks.withColumnRenamed("since", "committed_at")
     stamp, watermark = F.col(spec.stamp), F.col("watermark")

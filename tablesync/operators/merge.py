@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tablesync.operators.skew import lookup
 from tablesync.spec import TableSpec
 
+COPIES = "_copies"
 OVERWRITTEN = "_overwritten"
 _CHANGE = "_change"
 
 
 def copies_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*keys).agg(F.count("*").alias(COPIES))
 
 
 def match_changes(
@@ -43,19 +44,21 @@ def merge_upsert(
     columns, null first. Nothing is ever deleted.
     """
     changes = changes.to(replica.schema.toNullable())
-    values = [f"if({OVERWRITTEN}, {_CHANGE}.`{name}`, `{name}`) AS `{name}`" for name in changes.columns]
+    values = [f"if({OVERWRITTEN}, {_CHANGE}.`{c}`, `{c}`) AS `{c}`" for c in changes.columns]
     matched = match_changes(replica, changes, spec.keys, newer_by, "left")
-    return matched.selectExpr(*values).unionByName(inserts(changes, replica, spec))
+    known_keys = matched.where(F.isnotnull(_CHANGE)).select(*spec.keys).distinct()
+    inserted = changes.join(known_keys, list(spec.keys), "left_anti")
+    return matched.selectExpr(*values).unionByName(inserted)
 
 
 def inserts(changes: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes whose key the replica lacks."""
-    return changes.join(replica.select(*spec.keys).distinct(), list(spec.keys), "left_anti")
+    return _join_copies(changes, replica, spec, "left_anti")
 
 
 def updates(changes: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes whose key the replica has, whether or not a value differs."""
-    return changes.join(replica.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
+    return _join_copies(changes, replica, spec, "left_semi")
 
 
 def count_inserts(changes: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
@@ -68,8 +71,8 @@ def count_updates(changes: DataFrame, replica: DataFrame, spec: TableSpec) -> Da
 
 def with_action(changes: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
     """Mark each change as an ``insert`` or an ``update``."""
-    action = F.when(F.col("copies").isNull(), "insert").otherwise("update")
-    return _with_copies(changes, replica, spec).select(*changes.columns, action.alias("action"))
+    action = F.when(F.col(COPIES).isNull(), "insert").otherwise("update")
+    return _join_copies(changes, replica, spec).select(*changes.columns, action.alias("action"))
 
 
 def merge_metrics(
@@ -80,8 +83,8 @@ def merge_metrics(
     ``rows_processed`` counts every overwritten copy, so with repeated replica keys it exceeds
     ``rows_inserted + rows_updated``.
     """
-    copies = F.col("copies")
-    return _with_copies(changes, replica, spec).agg(
+    copies = F.col(COPIES)
+    return _join_copies(changes, replica, spec).agg(
         watermark.alias("watermark_from"),
         F.greatest(F.max(spec.stamp), watermark).alias("watermark_to"),
         F.count_if(copies.isNull()).alias("rows_inserted"),
@@ -90,5 +93,14 @@ def merge_metrics(
     )
 
 
-def _with_copies(changes: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
-    return changes.join(copies_per_key(replica, spec.keys), list(spec.keys), "left")
+def _join_copies(
+    changes: DataFrame, replica: DataFrame, spec: TableSpec, how: str = "left"
+) -> DataFrame:
+    """Join the changes to the number of replica rows per key.
+
+    Keys tend to rise with time and changes to be recent, so the lowest changed key, which Spark
+    pushes into the scan, skips most of the replica.
+    """
+    lowest = changes.agg(F.min(spec.keys[0])).scalar()
+    within_reach = replica.where(F.col(spec.keys[0]) >= lowest)
+    return changes.join(copies_per_key(within_reach, spec.keys), list(spec.keys), how)

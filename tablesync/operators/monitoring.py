@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import messages
@@ -131,28 +131,26 @@ def error_signatures(control: DataFrame) -> DataFrame:
 
 def sync_health(control: DataFrame, tasks: DataFrame, now: datetime) -> DataFrame:
     """One status line per table that has a task or an attempt."""
+
+    def largest_success(column: str) -> Column:
+        return F.max(F.when(has_status(SUCCESS), F.col(column)))
+
     attempts = control.groupBy("table_name").agg(
         F.count("*").alias("attempts"),
         F.max_by("sync_status", "sync_run_id").alias("last_status"),
+        largest_success("sync_run_id").alias("last_success_id"),
+        largest_success("sync_end_timestamp").alias("last_success_at"),
+        largest_success("watermark_to").alias("watermark"),
     )
-    successes = (
-        successful_runs(control)
-        .groupBy("table_name")
-        .agg(
-            F.max("sync_run_id").alias("last_success_id"),
-            F.max("sync_end_timestamp").alias("last_success_at"),
-            F.max("watermark_to").alias("watermark"),
-        )
-    )
+    last_successes = attempts.select("table_name", "last_success_id")
     unrecovered = (
-        lookup(control.where(has_status(FAILED)), successes, ["table_name"])
+        lookup(control.where(has_status(FAILED)), last_successes, ["table_name"])
         .where("last_success_id IS NULL OR sync_run_id > last_success_id")
         .groupBy("table_name")
         .agg(F.count("*").alias("failures_since"))
     )
     return (
-        attempts.join(successes, "table_name", "left")
-        .join(unrecovered, "table_name", "left")
+        attempts.join(unrecovered, "table_name", "left")
         .join(tasks, "table_name", "full")
         .select(
             "table_name",

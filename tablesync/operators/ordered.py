@@ -126,7 +126,8 @@ class OrderedRows:
             }
         )
         if self._has_blocks:
-            scanned = join_null_safe(scanned, F.broadcast(self._other_blocks(scans)), blocks, "left")
+            others = F.broadcast(self._other_blocks(scans))
+            scanned = join_null_safe(scanned, others, blocks, "left")
         for name, fold, _ in scans:
             far = F.col(_FAR)[name] if self._has_blocks else F.lit(None)
             scanned = scanned.withColumn(name, fold.combine(F.col(name), far))
@@ -184,7 +185,7 @@ def with_count_below(
     """Add the number of elements of a sorted array that are strictly less than ``value``.
 
     This is a binary search, one projection per step so that it stays in generated code.
-    ``length`` is at least the array's size.
+    Elements beyond the first ``length`` may go uncounted.
     """
     count = F.col(name)
     rows = rows.withColumn(name, F.lit(0))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.rows import all_labels, fingerprint, first_label
+from tablesync.operators.merge import COPIES
 from tablesync.operators.ordered import in_order, nearest
 from tablesync.operators.skew import lookup
 from tablesync.spec import TableSpec
@@ -32,7 +33,7 @@ def with_equal_copy(source: DataFrame, replica: DataFrame, spec: TableSpec) -> D
 def with_copies(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
     """Add what the replica holds under each source row's key.
 
-    That is ``copies``, their latest ``replica_stamp``, and ``is_healthy``: whether there is
+    That is the ``COPIES``, their latest ``replica_stamp``, and ``is_healthy``: whether there is
     exactly one copy and it equals the source row. Unused ones cost nothing.
     """
     digest = fingerprint(spec.columns).alias(_FINGERPRINT)
@@ -40,19 +41,19 @@ def with_copies(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataF
         replica.select(*spec.keys, spec.stamp, digest)
         .groupBy(*spec.keys)
         .agg(
-            F.count("*").alias("copies"),
+            F.count("*").alias(COPIES),
             F.max(spec.stamp).alias("replica_stamp"),
             F.max(f"{_FINGERPRINT}.high").alias("_high"),
             F.max(f"{_FINGERPRINT}.low").alias("_low"),
         )
     )
-    is_healthy = f"copies <=> 1 AND _high = {_FINGERPRINT}.high AND _low = {_FINGERPRINT}.low"
+    is_healthy = f"{COPIES} <=> 1 AND _high = {_FINGERPRINT}.high AND _low = {_FINGERPRINT}.low"
     return (
         source.select("*", digest)
         .join(per_key, list(spec.keys), "left")
         .select(
             *source.columns,
-            F.zeroifnull("copies").alias("copies"),
+            F.zeroifnull(COPIES).alias(COPIES),
             "replica_stamp",
             F.expr(is_healthy).alias("is_healthy"),
         )
@@ -150,7 +151,7 @@ def unhealthy_key_ranges(source: DataFrame, replica: DataFrame, spec: TableSpec)
     Unhealthy rows belong to one range exactly when the same healthy row precedes them.
     """
     key = spec.key
-    states = with_copies(source, replica, spec).select(key, "copies", "is_healthy")
+    states = with_copies(source, replica, spec).select(key, COPIES, "is_healthy")
     healthy_key = F.when(F.col("is_healthy"), F.col(key))
     marked = in_order(states, [], [key], like=source).looking_back(follows=nearest(healthy_key))
     return (
@@ -160,7 +161,7 @@ def unhealthy_key_ranges(source: DataFrame, replica: DataFrame, spec: TableSpec)
             F.min(key).alias("first_key"),
             F.max(key).alias("last_key"),
             F.count("*").alias("n_rows"),
-            F.count_if(F.col("copies") == 0).alias("missing_rows"),
+            F.count_if(F.col(COPIES) == 0).alias("missing_rows"),
         )
         .drop("follows")
     )
@@ -180,7 +181,7 @@ def missed_changes(
     }
     return with_copies(missed, replica, spec).select(
         *source.columns,
-        (F.col("copies") > 0).alias("in_replica"),
+        (F.col(COPIES) > 0).alias("in_replica"),
         "replica_stamp",
         first_label(causes, otherwise="late").alias("cause"),
     )
@@ -197,8 +198,8 @@ def failover_loss(
         .groupBy(*by)
         .agg(
             F.count("*").alias("source_rows"),
-            F.count_if(F.col("copies") == 0).alias("lost_rows"),
-            F.count_if(unsaved & (F.col("copies") > 0)).alias("outdated_rows"),
+            F.count_if(F.col(COPIES) == 0).alias("lost_rows"),
+            F.count_if(unsaved & (F.col(COPIES) > 0)).alias("outdated_rows"),
             F.count_distinct(F.when(unsaved, F.col(job))).alias("jobs_affected"),
             F.min(unsaved_stamp).alias("oldest_unsaved"),
             F.max(unsaved_stamp).alias("newest_unsaved"),

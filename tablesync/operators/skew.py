@@ -69,7 +69,7 @@ def lookup(
     how: str = "left",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table that has at most one row per key, salting the keys that are hot.
+    """A left or inner join to a table with one row per key, or few, salting keys that are hot.
 
     A hot key's rows are divided among as many tasks as it has shares, and its row in ``one`` is
     copied to each. ``like`` may name cheaper rows with the same keys to look for hot ones in.

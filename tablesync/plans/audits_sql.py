@@ -69,11 +69,11 @@ WITH points AS (
     WHERE task_state = 'started' GROUP BY table_name HAVING max(sync_start_timestamp) < {NOW}),
 gaps AS (
     SELECT *, lag(point) OVER (PARTITION BY table_name ORDER BY point) AS gap_start,
-        (epoch_us(point) - epoch_us(gap_start)) / (schedule_minutes * 60e6) AS intervals
+        epoch_us(point) - epoch_us(gap_start) AS gap, schedule_minutes * 60000000::BIGINT AS tick
     FROM points JOIN sync_tasks USING (table_name) WHERE schedule_minutes > 0)
-SELECT table_name, gap_start, point AS gap_end, floor(intervals + 0.5)::BIGINT - 1 AS missed_ticks,
+SELECT table_name, gap_start, point AS gap_end, (gap + tick // 2) // tick - 1 AS missed_ticks,
     ongoing
-FROM gaps WHERE intervals > 1.5
+FROM gaps WHERE gap > tick + tick // 2
 """
 
 STALLED_WATERMARKS_SQL = """

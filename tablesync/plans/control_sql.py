@@ -79,10 +79,12 @@ LEFT JOIN closes f ON f.sync_run_id = o.sync_run_id AND f.sync_status = 'FAILED'
 CLOSE_ABANDONED_RUNS_SQL = f"""
 WITH abandoned AS (
     SELECT * FROM sync_control
-    WHERE sync_status = 'RUNNING' AND coalesce(sync_start_timestamp < {NOW} - INTERVAL 1 HOUR, true))
+    WHERE sync_status = 'RUNNING'
+        AND coalesce(sync_start_timestamp < {NOW} - INTERVAL 1 HOUR, true))
 SELECT * FROM sync_control ANTI JOIN abandoned USING (sync_run_id)
 UNION ALL
-SELECT * REPLACE ({NOW} AS sync_end_timestamp, 'FAILED' AS sync_status, 'abandoned' AS error_message)
+SELECT * REPLACE (
+    {NOW} AS sync_end_timestamp, 'FAILED' AS sync_status, 'abandoned' AS error_message)
 FROM abandoned
 """
 

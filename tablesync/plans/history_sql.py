@@ -25,7 +25,9 @@ FROM starts {_RUN}
 
 
 def _as_text(name: str) -> str:
-    return f"strftime({name}, '%Y-%m-%d %H:%M:%S.%f')" if name.endswith("_dt") else f"{name}::VARCHAR"
+    if name.endswith("_dt"):
+        return f"strftime({name}, '%Y-%m-%d %H:%M:%S.%f')"
+    return f"{name}::VARCHAR"
 
 
 CHANGE_FIELD_AUDIT_SQL = f"WITH writes AS {WRITES}\n" + "\nUNION ALL\n".join(
@@ -52,7 +54,8 @@ ROW_SYNC_ATTRIBUTION_SQL = f"""
 SELECT pipeline_run_id, last_update_date,
     min(s.sync_run_id) AS sync_run_id, count(s.sync_run_id) AS covering_syncs
 FROM run_log
-LEFT JOIN {RUN_LOG_SYNCS} s ON last_update_date > watermark_from AND last_update_date <= watermark_to
+LEFT JOIN {RUN_LOG_SYNCS} s
+    ON last_update_date > watermark_from AND last_update_date <= watermark_to
 GROUP BY ALL
 """
 

@@ -7,7 +7,8 @@ _ANCESTRY = """
 links AS (
     SELECT pipeline_run_id AS run, parent_orchestration_pipeline_run_cd AS code,
         (SELECT min(p.pipeline_run_id) FROM run_log p
-            WHERE p.orchestration_pipeline_run_cd = c.parent_orchestration_pipeline_run_cd) AS parent
+            WHERE p.orchestration_pipeline_run_cd = c.parent_orchestration_pipeline_run_cd)
+            AS parent
     FROM run_log c),
 ancestry AS (
     SELECT run, run AS ancestor FROM links

@@ -41,7 +41,8 @@ CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 _REQUESTS = """
 requests AS (
     SELECT DISTINCT *,
-        CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*\\{') THEN payload END AS doc
+        CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*\\{')
+            THEN payload END AS doc
     FROM run_log_inserts),
 fields AS (
     SELECT request_id, submitted_by, received_at, f.key AS name, f.type, f.value

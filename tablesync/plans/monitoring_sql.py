@@ -13,7 +13,9 @@ SELECT * FROM sync_control WHERE sync_start_timestamp > {NOW} - INTERVAL 24 HOUR
 ORDER BY sync_run_id DESC
 """
 
-FAILED_RUNS_SQL = "SELECT * FROM sync_control WHERE sync_status = 'FAILED' ORDER BY sync_run_id DESC"
+FAILED_RUNS_SQL = """
+SELECT * FROM sync_control WHERE sync_status = 'FAILED' ORDER BY sync_run_id DESC
+"""
 
 FAILURE_MESSAGES_SQL = f"SELECT sync_run_id, error_message FROM ({FAILED_RUNS_SQL})"
 
@@ -63,7 +65,8 @@ ERROR_SIGNATURES_SQL = rf"""
 WITH masked AS (
     SELECT *,
         split_part(split_part(coalesce(error_message, ''), chr(10), 1), chr(13), 1) AS headline,
-        regexp_replace(regexp_replace(headline, '''.*?''', '?', 'g'), '[0-9]+', '#', 'g') AS general,
+        regexp_replace(headline, '''.*?''', '?', 'g') AS nameless,
+        regexp_replace(nameless, '[0-9]+', '#', 'g') AS general,
         translate(general, '{ascii_uppercase}', '{ascii_lowercase}') AS lowered
     FROM sync_control WHERE sync_status = 'FAILED')
 SELECT trim(regexp_replace(lowered, '[ \t]+', ' ', 'g'), ' ') AS signature,

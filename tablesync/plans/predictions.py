@@ -13,7 +13,9 @@ _HELD_OUT = timedelta(weeks=2)
 _FORECAST_DAYS = 7
 
 
-def sync_duration_model(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+def sync_duration_model(
+    spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
+) -> DataFrame:
     """The actual and the predicted duration of each successful sync of the last two weeks."""
     control = Dataset(spark, data_dir).read(SYNC_CONTROL)
     return duration.predict_sync_durations(control, trained_until=now - _HELD_OUT)
@@ -46,14 +48,14 @@ def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     syncs = (
         data.read(SYNC_CONTROL)
         .where(has_status(FAILED))
-        .selectExpr("'sync_control' AS origin", "sync_run_id AS record_id", "error_message AS message")
+        .selectExpr("'sync_control'", "sync_run_id", "error_message")
     )
     runs = (
         data.read(RUN_LOG)
         .where("pipeline_exception_desc IS NOT NULL")
         .selectExpr("'run_log'", "pipeline_run_id", "pipeline_exception_desc")
     )
-    return error_clusters.cluster_errors(syncs.union(runs))
+    return error_clusters.cluster_errors(syncs.union(runs).toDF("origin", "record_id", "message"))
 
 
 def sync_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

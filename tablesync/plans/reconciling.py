@@ -38,7 +38,8 @@ def reconcile_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose current state the replica lacks and no later sync will copy, with the cause."""
-    missed = reconcile.missed_changes(*_sides(spark, data_dir), Dataset(spark, data_dir).watermark())
+    watermark = Dataset(spark, data_dir).watermark()
+    missed = reconcile.missed_changes(*_sides(spark, data_dir), watermark)
     return missed.select(
         RUN_LOG.key, RUN_LOG.stamp, RUN_LOG.writer, "in_replica", "replica_stamp", "cause"
     )

@@ -18,7 +18,8 @@ WITH per_key AS (
     GROUP BY run_id)
 SELECT run_id AS pipeline_run_id,
     CASE WHEN replica_rows = 0 THEN 'missing' WHEN NOT in_source THEN 'extra'
-        WHEN differing <> '' THEN 'different' WHEN replica_rows > 1 THEN 'duplicated' END AS finding,
+        WHEN differing <> '' THEN 'different'
+        WHEN replica_rows > 1 THEN 'duplicated' END AS finding,
     replica_rows, if(finding = 'different', differing, NULL) AS differing_columns
 FROM per_key WHERE finding IS NOT NULL
 """

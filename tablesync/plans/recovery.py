@@ -20,7 +20,7 @@ def restore_after_failover(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 
 def restore_and_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source rebuilt from the replica and the writes that were committed after its last sync."""
+    """The source rebuilt from the replica and the writes committed after its last sync."""
     data = Dataset(spark, data_dir)
     source = data.new_table(RUN_LOG.name)
     recovery.restore_and_roll_forward(
@@ -48,9 +48,9 @@ def replica_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica reduced to one row per key, each with the number of ``copies`` the key had."""
     data = Dataset(spark, data_dir)
     replica = data.writable(RUN_LOG_REPLICA)
-    removed = data.new_table("removed").create_empty(f"{RUN_LOG.ddl}, copies bigint")
+    removed = data.new_table("removed").create_empty(f"{RUN_LOG.ddl}, removed_copies bigint")
     repair.deduplicate_replica(replica, removed, RUN_LOG)
-    had = removed.read().groupBy(RUN_LOG.key).agg((F.sum("copies") + 1).alias("copies"))
+    had = removed.read().groupBy(RUN_LOG.key).agg((F.sum("removed_copies") + 1).alias("copies"))
     return replica.read().join(had, RUN_LOG.key, "left").fillna({"copies": 1})
 
 

@@ -76,7 +76,11 @@ def merged(changes: str) -> str:
 
 
 def counters(
-    source: str, replica: str, watermark: str, keys: str = "pipeline_run_id", stamp: str = "last_update_date"
+    source: str,
+    replica: str,
+    watermark: str,
+    keys: str = "pipeline_run_id",
+    stamp: str = "last_update_date",
 ) -> str:
     """The watermarks and counters of one sync."""
     return f"""(

@@ -35,7 +35,8 @@ class DailyFolders:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gathers each day in few files, and splits a day too large for one task."""
-        return rows.select("*", self.day()).hint("rebalance", self.name).write.partitionBy(self.name)
+        by_day = rows.select("*", self.day()).hint("rebalance", self.name)
+        return by_day.write.partitionBy(self.name)
 
     def day_of_file(self, path: str) -> date | None:
         value = path.rsplit("/", 2)[1].partition("=")[2]

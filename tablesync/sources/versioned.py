@@ -45,6 +45,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.latest_version() is not None
 
+    def has_version(self, version: int) -> bool:
+        return self.version_folder(version).exists()
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The table as of a version, by default the latest."""
         version = self.latest_version() if version is None else version

@@ -63,7 +63,7 @@ def for_each_batch(
     if options.interval is None:
         trigger = {"availableNow": True}
     else:
-        trigger = {"processingTime": f"{options.interval // timedelta(milliseconds=1)} milliseconds"}
+        trigger = {"processingTime": f"{options.interval.total_seconds():.3f} seconds"}
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(deliver)

@@ -88,4 +88,5 @@ def track_change_volume(
         compact(ledger, groups)
 
     hour = hour_start(F.col("committed_at")).alias("hour_start")
-    return for_each_batch(feed.select("change_id", hour, by, *spec.keys, spec.stamp), count, options)
+    needed = feed.select("change_id", hour, by, *spec.keys, spec.stamp)
+    return for_each_batch(needed, count, options)

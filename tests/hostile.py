@@ -30,11 +30,18 @@ _ANCHORS = [
     datetime(2024, 3, 18),
 ]
 _OFFSETS = [timedelta(seconds=s) for s in (0, 0, 0, -1e-6, 1e-6, 0.9, 1.1, 60, 90, 150, 1800, 3600)]
-_EXTREME_TIMES = [datetime(1899, 12, 31, 23, 59, 59, 500000), datetime(1900, 1, 1)]
-_TEXTS = [None, None, "", "a", "A", "a ", "NULL", "é", "é", "￿", "🛑", 'x,"y"\\\r\nz']
+_EXTREME_TIMES = [datetime.min, datetime(1899, 12, 31, 23, 59, 59, 500000), datetime(1900, 1, 1)]
+_TEXTS = [None, None, "", "a", "A", "a ", "NULL", "é", "e\u0301", "\uffff", "🛑", 'x,"y"\\\r\nz']
 _ERRORS = [None, "", " Lock\t 12 on 'T1' won't É", "lock 7 on 'x\ny' go", "a\rb", "''"]
 _STATUSES = ["SUCCESS"] * 8 + ["FAILED"] * 4 + ["RUNNING", "success", None]
 _TABLES = ["run_log"] * 4 + ["run_steps", "RUN_LOG", "run_log ", "", "idle", "idle"]
+_TASKS = [
+    ("run_log", 1, "started", "a"),
+    ("run_steps", 20, "suspended", None),
+    ("RUN_LOG", 0, "started", ""),
+    ("idle", 2**31 - 1, "Started", None),
+    ("never ran", None, "started", None),
+]
 
 
 class _Maker:
@@ -57,6 +64,9 @@ class _Maker:
     def key(self) -> int:
         return self.pick([7, self.random.randint(-5, 160), self.random.randint(-5, 160)])
 
+    def job(self) -> str:
+        return f"job {self.random.randint(0, 60)}"
+
     def redelivered(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.random.choices(rows, k=len(rows) // 5) + rows[:1] * (len(rows) // 3)
         self.random.shuffle(rows)
@@ -74,8 +84,8 @@ class _Maker:
             "pipeline_start_dt": self.stamp(),
             "pipeline_end_dt": self.stamp(),
             "last_update_date": self.stamp(),
-            "orchestration_pipeline_nm": self.maybe(f"job {self.random.randint(0, 60)}"),
-            "parent_orchestration_pipeline_nm": self.maybe(f"job {self.random.randint(0, 60)}", 0.6),
+            "orchestration_pipeline_nm": self.maybe(self.job()),
+            "parent_orchestration_pipeline_nm": self.maybe(self.job(), 0.6),
             "orchestration_pipeline_run_cd": self.maybe(f"c{self.random.randint(0, 90)}"),
             "parent_orchestration_pipeline_run_cd": self.maybe(f"c{self.key() % 90}", 0.95),
         }
@@ -151,13 +161,6 @@ class _Maker:
 def hostile_tables(seed: int) -> dict[TableSpec, list[dict]]:
     make = _Maker(seed)
     runs = [make.run(key) for key in range(-3, 140)]
-    tasks = [
-        {"table_name": "run_log", "schedule_minutes": 1, "task_state": "started", "owner_team": "a"},
-        {"table_name": "run_steps", "schedule_minutes": 20, "task_state": "suspended"},
-        {"table_name": "RUN_LOG", "schedule_minutes": 0, "task_state": "started", "owner_team": ""},
-        {"table_name": "idle", "schedule_minutes": 2**31 - 1, "task_state": "Started"},
-        {"table_name": "never ran", "task_state": "started"},
-    ]
     return {
         schemas.RUN_LOG: runs,
         schemas.RUN_LOG_REPLICA: make.unkeyed_copy(runs),
@@ -168,7 +171,7 @@ def hostile_tables(seed: int) -> dict[TableSpec, list[dict]]:
         schemas.RUN_STEPS_REPLICA: make.steps(),
         schemas.SYNC_CONTROL: [make.attempt(i) for i in make.random.sample(range(-20, 300), 300)],
         schemas.SYNC_JOURNAL: make.redelivered([make.entry(i) for i in range(400)]),
-        schemas.SYNC_TASKS: tasks,
+        schemas.SYNC_TASKS: [dict(zip(schemas.SYNC_TASKS.columns, task)) for task in _TASKS],
     }
 
 

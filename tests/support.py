@@ -50,6 +50,12 @@ def attempt(run_id: int, status: str | None, start: str | None = None, **others)
     return {**row, "sync_start_timestamp": at(start), **others}
 
 
+def request(request_id: int, payload: str, submitter: str = "me") -> dict:
+    """An insert request, received at ten o'clock."""
+    envelope = {"request_id": request_id, "received_at": at("10:00"), "submitted_by": submitter}
+    return {**envelope, "payload": payload}
+
+
 def arrow_table(rows: Iterable[dict], spec: TableSpec) -> pa.Table:
     schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in spec.fields])
     return pa.Table.from_pylist(list(rows), schema)
@@ -75,7 +81,7 @@ def states(rows: DataFrame) -> Counter:
     return bag(rows, "pipeline_run_id", "pipeline_run_status")
 
 
-def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
+def _connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table in a folder."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
@@ -84,6 +90,11 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, folder: str | Path) -> list[tuple]:
+    with _connect(folder) as connection:
+        return connection.execute(sql).fetchall()
+
+
 class Result:
     """A collected DataFrame."""
 
@@ -98,7 +109,7 @@ def assert_matches_sql(result: Result, sql: str, folder: str | Path) -> None:
     def sort_key(row: tuple) -> str:
         return repr([value for value in row if not isinstance(value, float)])
 
-    with connect(folder) as connection:
+    with _connect(folder) as connection:
         relation = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert result.types == list(zip(relation.columns, types))

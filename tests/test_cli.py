@@ -8,7 +8,7 @@ import pytest
 from tablesync import TableSpec, schemas
 from tablesync.cli import main
 from tablesync.sources.table_set import TableSet
-from tests.support import at, bag, run, save, states, write
+from tests.support import at, bag, request, run, save, states, write
 
 
 @pytest.fixture
@@ -27,9 +27,8 @@ def call(site, capsys):
 
 def test_install_load_sync_report_and_restore(call, site, tmp_path):
     legacy = save([run(0), run(1, "A", "10:00")], tmp_path / "legacy.parquet")
-    request = {"request_id": 1, "received_at": at("11:00"), "submitted_by": "me"}
-    request["payload"] = json.dumps(run(2, "B", "11:00"), default=str)
-    requests = save([request], tmp_path / "requests.parquet", schemas.INSERT_REQUESTS)
+    sent = request(1, json.dumps(run(2, "B", "11:00"), default=str))
+    requests = save([sent], tmp_path / "requests.parquet", schemas.INSERT_REQUESTS)
 
     assert "Run ID: 1. Rows inserted: 0. Rows updated: 1." in call("install", "--legacy", legacy)
     assert "Rows inserted: 1" in call("load", "--requests", requests)

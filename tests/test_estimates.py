@@ -10,7 +10,7 @@ import pytest
 from tablesync.plans import estimates, reconciling, reconciling_sql
 from tablesync.schemas import INITIAL_WATERMARK, RUN_LOG
 from tests.hostile import write_empty_tables, write_hostile_tables
-from tests.support import connect
+from tests.support import sql_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.1", "hostile", "empty"])
@@ -94,7 +94,7 @@ def test_column_profile(spark, folder):
 
 
 def test_sampled_reconciliation(spark, folder):
-    exact = connect(folder).execute(reconciling_sql.EXACT_UNMATCHED_SHARES_SQL).fetchall()
+    exact = sql_rows(reconciling_sql.EXACT_UNMATCHED_SHARES_SQL, folder)
     rows = sorted(reconciling.sampled_reconciliation(spark, folder).collect())
     assert rows == sorted(reconciling.sampled_reconciliation(spark, folder).collect())
     for row, (domain, size, share) in zip(rows, sorted(exact), strict=True):

@@ -1,4 +1,4 @@
-"""Filling, restoring and repairing tables: what gets in, what is set aside, what stays untouched."""
+"""Filling, restoring and repairing tables: what gets in, what is set aside, what stays."""
 
 import json
 from collections import Counter
@@ -8,7 +8,7 @@ import pytest
 from tablesync import ConstraintViolation, TableSyncError, VersionedTable
 from tablesync.jobs import loading, recovery, repair
 from tablesync.schemas import INSERT_REQUESTS, RUN_LOG, RUN_LOG_CHANGES, SYNC_CONTROL
-from tests.support import at, attempt, bag, frame, run, save, states, write
+from tests.support import at, attempt, bag, frame, request, run, save, states, write
 
 UNKEYED = [
     run(0),
@@ -89,7 +89,8 @@ def test_rolling_forward_prefers_writes_committed_after_the_watermark(spark, leg
     ]
     feed = frame(spark, writes, RUN_LOG_CHANGES)
     control = frame(spark, [attempt(1, "SUCCESS", watermark_to=at("10:00"))], SYNC_CONTROL)
-    recovery.restore_and_roll_forward(replica.adopt(legacy), feed, control, source, rejects, RUN_LOG)
+    replica.adopt(legacy)
+    recovery.restore_and_roll_forward(replica, feed, control, source, rejects, RUN_LOG)
     rebuilt = bag(source.read(), "pipeline_run_id", "pipeline_run_status", "origin")
     assert rebuilt == Counter([(1, "A", "replica"), (3, "last", "feed")])
     assert bag(rejects.read(), "pipeline_run_id") == Counter([(2,), (4,), (5,)])
@@ -105,14 +106,11 @@ def test_a_point_in_time_restore_needs_a_new_location(spark, new_table):
 
 
 def test_each_new_key_is_loaded_from_its_first_valid_request(spark, tables):
-    def request(number, row):
-        envelope = {"request_id": number, "received_at": at("10:00"), "submitted_by": "me"}
-        return {**envelope, "payload": json.dumps(row)}
-
     source, _, rejects = tables
     source.create(frame(spark, [run(1, "old")]))
     rows = [run(1, "new"), run(2, domain_id=None), run(2, "first"), run(2, "second"), []]
-    requests = frame(spark, [request(*entry) for entry in enumerate(rows)] * 2, INSERT_REQUESTS)
+    sent = [request(number, json.dumps(row)) for number, row in enumerate(rows)]
+    requests = frame(spark, sent * 2, INSERT_REQUESTS)
 
     assert states(loading.load_requests(requests, source, rejects, RUN_LOG)) == {(2, "first"): 1}
     assert dict(rejects.read().select("request_id", "reason").collect()) == {
@@ -130,7 +128,7 @@ def test_deduplication_accounts_for_every_row_it_removes(legacy, new_table):
     for _ in range(2):
         repair.deduplicate_replica(replica, removed, RUN_LOG)
     assert states(replica.read()) == Counter([(1, "A"), (2, "A"), (3, "a"), (4, "A"), (5, "A")])
-    aside = bag(removed.read(), "pipeline_run_id", "pipeline_run_status", "copies")
+    aside = bag(removed.read(), "pipeline_run_id", "pipeline_run_status", "removed_copies")
     assert aside == Counter([(0, "A", 2), (None, "A", 1), (2, "A", 1), (3, "A", 1)])
 
 

@@ -17,10 +17,10 @@ from tablesync.plans.catalog import all_plans
 from tablesync.schemas import RUN_LOG, RUN_LOG_CHANGES, SYNC_CONTROL
 from tablesync.sources.table_set import TableSet
 from tests.hostile import write_empty_tables, write_hostile_tables
-from tests.support import attempt, bag, connect, frame, run_side_by_side
+from tests.support import attempt, bag, frame, run_side_by_side, sql_rows
 
 CUTOFF = datetime(2024, 3, 4)
-MODELS = {name: plan for name, plan in all_plans().items() if plan.__module__ == predictions.__name__}
+MODELS = {name: plan for name, plan in all_plans().items() if hasattr(predictions, name)}
 
 
 @pytest.fixture(scope="module")
@@ -36,14 +36,16 @@ def tables(spark, data_root):
 
 def area_under_curve(rows) -> float:
     sound = sorted(row.risk for row in rows if not row.failed)
-    ranks = (bisect_left(sound, row.risk) + bisect_right(sound, row.risk) for row in rows if row.failed)
+    failing = [row.risk for row in rows if row.failed]
+    ranks = (bisect_left(sound, value) + bisect_right(sound, value) for value in failing)
     return mean(ranks) / 2 / len(sound)
 
 
 def test_durations_are_predicted_far_better_than_by_the_median(held_out, data_root):
-    (usual,) = connect(data_root / "sf0.1").execute(f"""
+    sql = f"""
         SELECT median(epoch(sync_end_timestamp - sync_start_timestamp)) FROM sync_control
-        WHERE sync_status = 'SUCCESS' AND sync_start_timestamp < '{CUTOFF}'""").fetchone()
+        WHERE sync_status = 'SUCCESS' AND sync_start_timestamp < '{CUTOFF}'"""
+    ((usual,),) = sql_rows(sql, data_root / "sf0.1")
     rows = held_out("sync_duration_model")
     error = mean(abs(math.log(row.predicted_sec / row.actual_sec)) for row in rows)
     assert error < 0.5 * mean(abs(math.log(usual / row.actual_sec)) for row in rows)
@@ -55,9 +57,10 @@ def test_failures_get_the_higher_risk(held_out):
 
 
 def test_the_forecast_is_far_better_than_the_mean(held_out, data_root):
-    (usual,) = connect(data_root / "sf0.1").execute("""
+    sql = """
         SELECT count(DISTINCT change_id) / (42 * 24) FROM run_log_changes
-        WHERE committed_at < '2024-03-11'""").fetchone()
+        WHERE committed_at < '2024-03-11'"""
+    ((usual,),) = sql_rows(sql, data_root / "sf0.1")
     rows = held_out("change_volume_forecast")
     error = median(abs(row.predicted_writes - row.actual_writes) for row in rows)
     assert error < 0.6 * median(abs(usual - row.actual_writes) for row in rows)
@@ -94,7 +97,9 @@ def test_sync_risk_ignores_own_and_later_outcomes(tables):
 def test_run_risk_ignores_the_held_out_outcomes(tables):
     runs = tables.read(RUN_LOG).where("pipeline_run_status IN ('SUCCESS', 'FAILED')")
     ruined = changed_from(runs, "pipeline_start_dt", CUTOFF, pipeline_run_status=" failed ")
-    first, second = (risk.predict_run_failures(rows, CUTOFF) for rows in (runs, ruined.repartition(5)))
+    first, second = (
+        risk.predict_run_failures(rows, CUTOFF) for rows in (runs, ruined.repartition(5))
+    )
     assert bag(first.drop("failed")) == bag(second.drop("failed"))
 
 
@@ -118,7 +123,8 @@ def test_odd_tables_give_finite_predictions(strained_spark, tmp_path, write_tabl
 
 
 def timed(run_id, start, seconds, rows, **others):
-    times = {"sync_start_timestamp": start, "sync_end_timestamp": start + timedelta(seconds=seconds)}
+    end = start + timedelta(seconds=seconds)
+    times = {"sync_start_timestamp": start, "sync_end_timestamp": end}
     return attempt(run_id, "SUCCESS", rows_inserted=rows, rows_updated=0, **times, **others)
 
 

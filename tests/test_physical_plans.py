@@ -1,5 +1,6 @@
-"""What Spark makes of the reports: filters and columns reach the scan, and no join pairs all rows."""
+"""What Spark makes of the reports: filters and columns reach the scan; no join pairs all rows."""
 
+import inspect
 import re
 
 import pytest
@@ -12,8 +13,8 @@ from tablesync.schemas import RUN_LOG
 from tablesync.sources.table_set import TableSet
 from tests.support import at
 
-_REPORT_MODULES = {m.__name__ for m in (audits, estimates, history, monitoring, previews, reconciling)}
-REPORTS = {name: plan for name, plan in all_plans().items() if plan.__module__ in _REPORT_MODULES}
+_MODULES = audits, estimates, history, monitoring, previews, reconciling
+REPORTS = {name: plan for name, plan in all_plans().items() if inspect.getmodule(plan) in _MODULES}
 
 
 @pytest.fixture
@@ -50,9 +51,10 @@ def test_the_latest_attempts_need_no_full_sort(spark, folder, explained):
 
 
 @pytest.mark.parametrize(
-    "report", ["failover_loss_report", "missed_changes", "reconcile_key_ranges", "sampled_reconciliation"]
+    "report",
+    ["failover_loss_report", "missed_changes", "reconcile_key_ranges", "sampled_reconciliation"],
 )
-def test_comparisons_shuffle_fingerprints_instead_of_rows(strained_spark, folder, explained, report):
+def test_comparisons_shuffle_no_whole_rows(strained_spark, folder, explained, report):
     plan = explained(REPORTS[report](strained_spark, folder))
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert shuffled and not any("pipeline_exception_desc" in columns for columns in shuffled)

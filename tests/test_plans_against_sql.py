@@ -8,7 +8,7 @@ import pytest
 from tablesync.plans import monitoring, reconciling, reconciling_sql, syncing, syncing_sql
 from tablesync.plans.catalog import all_plans
 from tests.hostile import write_empty_tables, write_hostile_tables
-from tests.support import Result, assert_matches_sql, connect, run_side_by_side
+from tests.support import Result, assert_matches_sql, run_side_by_side, sql_rows
 
 
 def _statement(plan) -> str | None:
@@ -73,5 +73,5 @@ def test_digests_agree_exactly_where_the_rows_do(setting):
 )
 def test_reports_come_newest_first(plan, spark, data_root):
     folder = str(data_root / "sf0.01")
-    expected = [row[0] for row in connect(folder).execute(_statement(plan)).fetchall()]
+    expected = [row[0] for row in sql_rows(_statement(plan), folder)]
     assert [row[0] for row in plan(spark, folder).collect()] == expected

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablesync.functions import json_fields
 from tablesync.operators.requests import parse_requests, payload_schema_drift
 from tablesync.schemas import INSERT_REQUESTS, RUN_LOG
-from tests.support import at, frame
+from tests.support import at, frame, request
 
 IDS = '"pipeline_run_id": 1, "pipeline_id": 1, "domain_id": 1, "provider_source_id": 1'
 
@@ -60,10 +60,7 @@ CASES = [
 
 
 def requests_of(spark, payloads, submitter=str):
-    rows = (
-        {"request_id": n, "received_at": at("10:00"), "submitted_by": submitter(n), "payload": text}
-        for n, text in enumerate(payloads)
-    )
+    rows = (request(number, text, submitter(number)) for number, text in enumerate(payloads))
     return frame(spark, rows, INSERT_REQUESTS)
 
 
@@ -94,7 +91,7 @@ def types_by_python(payload: str) -> dict[str, str]:
 
 
 def test_damaged_payloads_are_judged_as_python_judges_them(spark):
-    sound = '{"a": -1.5e3, "b\\"": "x\\\\", "a": [1, {"c": null, "c": 2}], "": true, "d": {}, "e": null}'
+    sound = '{"a": -1.5e3, "b\\"": "x\\\\", "a": [1,{"c":null,"c":2}], "":true, "d":{}, "e":null}'
     chance = random.Random(0)
 
     def damaged() -> str:
@@ -108,7 +105,8 @@ def test_damaged_payloads_are_judged_as_python_judges_them(spark):
     payloads = [
         *(damaged() for _ in range(4000)),
         *(sound + tail for tail in ("", " \n", " x", ",{}", "]}", ',{"end":null}]}', sound)),
-        *('{"a": NaN}', '{"a": -Infinity}', "null", "", "1", '"{}"', f"[{sound}]", "﻿" + sound),
+        *('{"a": NaN}', '{"a": -Infinity}', "null", "", "1", '"{}"', f"[{sound}]"),
+        "\ufeff" + sound,
         '{"huge": %s, "tiny": 1e-999, "vast": 1e999}' % ("9" * 3000),
         '{"long": "%s"}' % ("\\n" * 300_000),
     ]

@@ -21,9 +21,9 @@ def session(request):
 
 @pytest.mark.parametrize("group", [["group"], []])
 def test_scans_equal_a_plain_loop(session, group):
-    chance = random.Random(1)
+    chance, groups = random.Random(1), ["hot", "hot", None, None, "a"]
     rows = [
-        (chance.choice(["hot", "hot", None, None, "a", str(n)]), n, chance.choice([None] * 9 + [n % 7]))
+        (chance.choice([*groups, str(n)]), n, chance.choice([None] * 9 + [n % 7]))
         for n in chance.sample(range(-500, 500), 600)
     ]
     value = F.col("value")

@@ -15,7 +15,7 @@ from tablesync.sources.versioned import Snapshot
 from tablesync.streaming import attempts, requests, writes
 from tablesync.streaming.replication import sync_stream
 from tablesync.streaming.sinks import StreamOptions
-from tests.support import at, attempt, bag, frame, run, save, states, write
+from tests.support import at, attempt, bag, frame, request, run, save, states, write
 
 
 class Inbox:
@@ -64,17 +64,23 @@ def test_the_replica_ends_the_same_whatever_the_order_and_a_failed_batch_is_redo
         schemas.RUN_LOG_CHANGES,
         lambda rows, options: sync_stream(rows, replica, control, RUN_LOG, options),
     )
-    feed.deliver(write(9, "10:00", run(1, "winner", "10:00")), write(10, "10:00", run(3, "no stamp")))
+    feed.deliver(
+        write(9, "10:00", run(1, "winner", "10:00")), write(10, "10:00", run(3, "no stamp"))
+    )
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(ControlTable, "close_run_success", lambda *_: 1 / 0)
-        feed.deliver(write(8, "10:00", run(1, "tie", "10:00")), write(7, "09:00", run(2, "B", "09:00")))
+        feed.deliver(
+            write(8, "10:00", run(1, "tie", "10:00")), write(7, "09:00", run(2, "B", "09:00"))
+        )
     feed.deliver()
-    feed.deliver(write(1, "01:00", run(1, "late", "01:00")), write(2, "01:00", run(4, "A", "01:00")))
+    feed.deliver(
+        write(1, "01:00", run(1, "late", "01:00")), write(2, "01:00", run(4, "A", "01:00"))
+    )
 
     assert states(replica.read()) == Counter([(1, "winner"), (2, "B"), (2, "ahead"), (4, "A")])
-    log = control.read().orderBy("sync_run_id").select("sync_status", "watermark_to", "rows_inserted")
-    assert log.collect() == [
+    log = control.read().orderBy("sync_run_id")
+    assert log.select("sync_status", "watermark_to", "rows_inserted").collect() == [
         ("SUCCESS", at("10:00"), 1),
         ("FAILED", None, 0),
         ("SUCCESS", at("10:00"), 0),
@@ -84,7 +90,8 @@ def test_the_replica_ends_the_same_whatever_the_order_and_a_failed_batch_is_redo
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, new_table):
     replica = new_table("replica").create_empty(RUN_LOG.ddl)
-    save([write(1, "10:00", run(1, "A", "10:00"))], tmp_path / "in/1.parquet", schemas.RUN_LOG_CHANGES)
+    first = write(1, "10:00", run(1, "A", "10:00"))
+    save([first], tmp_path / "in/1.parquet", schemas.RUN_LOG_CHANGES)
     feed = read_feed(spark, str(tmp_path / "in"), schemas.RUN_LOG_CHANGES)
     options = StreamOptions(str(tmp_path / "progress"), timedelta(milliseconds=200))
     query = sync_stream(feed, replica, init_control(new_table("control")), RUN_LOG, options)
@@ -96,9 +103,6 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, new_table):
 
 
 def test_requests_are_staged_or_quarantined_once(inbox, new_table):
-    def request(number, payload):
-        return {"request_id": number, "received_at": at("10:00"), "submitted_by": "me", "payload": payload}
-
     staging, quarantine = new_table("staging"), new_table("quarantine")
     feed = inbox(
         schemas.INSERT_REQUESTS,
@@ -132,7 +136,8 @@ def test_an_attempt_has_one_alert_from_its_earliest_failure(spark, inbox, new_ta
 def test_a_timely_close_takes_an_attempt_off_the_overdue_list(inbox, new_table):
     overdue = new_table("overdue")
     feed = inbox(
-        schemas.SYNC_JOURNAL, lambda rows, options: attempts.track_overdue_runs(rows, overdue, options)
+        schemas.SYNC_JOURNAL,
+        lambda rows, options: attempts.track_overdue_runs(rows, overdue, options),
     )
     feed.deliver(entry(1, 1, "RUNNING", "10:00"), entry(4, 2, "FAILED", "10:01:00.000001"))
     assert bag(overdue.read(), "sync_run_id", "finding") == {(1, "unclosed"): 1}
@@ -155,7 +160,8 @@ def test_a_late_failure_joins_two_incidents(inbox, new_table):
 def test_daily_stats_count_nothing_twice(inbox, new_table):
     report = new_table("report")
     feed = inbox(
-        schemas.SYNC_CONTROL, lambda rows, options: attempts.track_daily_stats(rows, report, options)
+        schemas.SYNC_CONTROL,
+        lambda rows, options: attempts.track_daily_stats(rows, report, options),
     )
     feed.deliver(attempt(1, "SUCCESS", rows_inserted=2))
     feed.deliver_twice(attempt(2, "FAILED", rows_inserted=3))
@@ -177,7 +183,8 @@ def test_change_volume_counts_each_write_and_each_run_once(inbox, new_table):
 
 def test_a_late_stamp_is_flagged_once(spark, inbox, new_table):
     flagged = new_table("flagged")
-    control = frame(spark, [attempt(1, "SUCCESS", "10:00", watermark_to=at("09:00"))], schemas.SYNC_CONTROL)
+    synced = attempt(1, "SUCCESS", "10:00", watermark_to=at("09:00"))
+    control = frame(spark, [synced], schemas.SYNC_CONTROL)
 
     def start(rows, options):
         return writes.flag_late_stamps(rows, lambda: control, flagged, RUN_LOG, options)

@@ -25,7 +25,8 @@ class Site:
 
     def __init__(self, spark, folder, replica=(), watermark=None, days=None):
         self.spark, self.rows = spark, []
-        self.replica = VersionedTable(spark, f"{folder}/replica").create(frame(spark, replica), days)
+        self.replica = VersionedTable(spark, f"{folder}/replica")
+        self.replica.create(frame(spark, replica), days)
         history = [attempt(1, "SUCCESS", watermark_to=at(watermark))] if watermark else []
         control = VersionedTable(spark, f"{folder}/control")
         self.control = ControlTable(control.create(frame(spark, history, SYNC_CONTROL)))
@@ -194,7 +195,8 @@ def test_added_columns_are_accepted_but_lost_or_retyped_ones_are_not(site):
         return site.sync(read_source=lambda: source, add_columns=True)
 
     assert sync_with(Cost=F.lit(5)).succeeded
-    assert bag(site.replica.read(), "pipeline_run_id", "cost") == Counter([(1, 5), (2, None), (3, 5)])
+    costs = bag(site.replica.read(), "pipeline_run_id", "cost")
+    assert costs == Counter([(1, 5), (2, None), (3, 5)])
     assert "cost should be int but is missing" in sync_with().error_message
     assert "cost should be int but is string" in sync_with(cost=F.lit("5")).error_message
 
@@ -233,7 +235,8 @@ def test_the_control_table_is_replaced_only_on_request(site):
     assert init_control(site.control.table).read().count() == 1
     assert init_control(site.control.table, replace=True).read().columns == SYNC_CONTROL.columns
     full = site.sync(run(2, "A", "09:00"))
-    assert (full.sync_run_id, full.watermark_from, counts(full)) == (1, INITIAL_WATERMARK, (1, 0, 1))
+    assert (full.sync_run_id, full.watermark_from) == (1, INITIAL_WATERMARK)
+    assert counts(full) == (1, 0, 1)
     assert site.replica.read().count() == 2
 
 

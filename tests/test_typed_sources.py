@@ -27,7 +27,7 @@ def test_columns_are_matched_by_name_and_cast(spark):
 def test_defaults_fill_absent_columns_but_not_explicit_nulls(spark):
     partial = spark.sql("SELECT 1 AS sync_run_id, 't' AS table_name, NULL AS rows_updated")
     filled = apply_defaults(partial, SYNC_CONTROL, now=ntz(at("10:00")))
-    assert filled.collect() == [(1, "t", at("10:00"), None, None, None, 0, None, 0, "RUNNING", None)]
+    assert filled.first() == (1, "t", at("10:00"), None, None, None, 0, None, 0, "RUNNING", None)
 
 
 def test_generated_defaults_come_from_the_session(spark):
@@ -55,7 +55,7 @@ def test_a_spec_is_read_from_json_and_checked():
 def test_csv_keeps_every_value(spark, tmp_path):
     # Made-up noise from the characters that CSV readers stumble over.
     chance = random.Random(0)
-    alphabet = ['"', '"', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "\x00", "#", "a", "🛑", "﻿"]
+    alphabet = ['"', '"', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "\x00", "#", "a", "🛑", "\ufeff"]
     texts = ["".join(chance.choices(alphabet, k=chance.randint(0, 5))) for _ in range(3000)]
     texts += [None, "", "NULL", "null", '""', "\\N", "x" * 200_000]
     times = [None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime.max]

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tablesync import SchemaMismatch, TableSyncError, VersionedTable, WriteConflict
-from tablesync.jobs.compaction import compact, superseded_files
+from tablesync.jobs.compaction import compact, superseded_paths
 from tablesync.jobs.editing import append_new, files_holding, replace_keys
 from tablesync.sources.files import Folder
 from tablesync.sources.scratch import Scratch, shared_folder
@@ -112,8 +112,10 @@ def test_compaction_keeps_the_rows_and_reports_the_files_it_replaced(spark, new_
     assert set(table.snapshot().files) == small
     compact(table, ["id"], tolerated=3)
     assert (len(table.snapshot().files), ids(table.read())) == (1, [0, 1, 2, 3])
-    assert superseded_files(table, keep_versions=2) == set()
-    assert superseded_files(table, keep_versions=1) == small
+    versions = [table.version_folder(number).qualified() for number in range(1, 6)]
+    assert superseded_paths(table, keep_versions=100) == set()
+    assert superseded_paths(table, keep_versions=2) == set(versions[:4])
+    assert superseded_paths(table, keep_versions=1) == small | set(versions)
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
