@@ -9,24 +9,26 @@ from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tablesync.errors import TableSyncError
 from tablesync.functions.wallclock import utc_now
 from tablesync.jobs import control_upkeep, loading, recovery, repair, sync
 from tablesync.jobs.compaction import compact, superseded_paths
 from tablesync.jobs.control import ControlTable, SyncRun, init_control
+from tablesync.jobs.tasks import alter_task, read_task
 from tablesync.plans.catalog import all_plans
 from tablesync.schemas import (
     INSERT_REQUESTS,
     RUN_LOG,
+    STARTED,
     SUSPENDED,
     SYNC_CONTROL,
     SYNC_JOURNAL,
     SYNC_TASKS,
     change_feed_of,
 )
+from tablesync.session import session_builder
 from tablesync.sources.feeds import read_feed
 from tablesync.sources.table_set import TableSet
 from tablesync.sources.typed import read_parquet
@@ -47,11 +49,7 @@ class Deployment(TableSet):
         self.replica = self.table(f"{spec.name}_replica")
         self.rejects = self.table(f"{spec.name}_rejects")
         self.control = ControlTable(self.table(SYNC_CONTROL.name), feed_path=f"{folder}/attempts")
-
-    def tasks(self, path: str | None) -> DataFrame:
-        if path is None:
-            return self.spark.createDataFrame([], SYNC_TASKS.ddl).limit(0)
-        return read_parquet(self.spark, path, SYNC_TASKS)
+        self.tasks = self.table(SYNC_TASKS.name)
 
 
 def _stream_options(target: VersionedTable, args: argparse.Namespace) -> StreamOptions:
@@ -69,15 +67,18 @@ def _print_runs(runs: Iterable[SyncRun]) -> int:
 
 def _install(site: Deployment, args: argparse.Namespace) -> int:
     """Make an old table the replica, fill a keyed source from it and run the first sync."""
-    tables = site.source, site.replica, site.rejects, site.control.table
-    return _print_runs([loading.install(args.legacy, *tables, site.spec, args.strict)])
+    tables = site.source, site.replica, site.rejects, site.control
+    first_run = loading.install(args.legacy, *tables, site.spec, args.strict)
+    alter_task(site.tasks, site.spec.name)
+    return _print_runs([first_run])
 
 
 def _init(site: Deployment, args: argparse.Namespace) -> None:
-    """Create an empty replica and an empty control table, where they are missing."""
+    """Create an empty replica, an empty control table and the task, where they are missing."""
     if not site.replica.exists():
         site.replica.create_empty(site.spec.ddl)
     init_control(site.control.table, replace=args.reset_control)
+    alter_task(site.tasks, site.spec.name)
 
 
 def _sync(site: Deployment, args: argparse.Namespace) -> int:
@@ -91,15 +92,23 @@ def _sync(site: Deployment, args: argparse.Namespace) -> int:
         mark_deletes=args.mark_deletes,
         add_columns=args.add_columns,
     )
-
-    def is_suspended() -> bool:
-        own = (F.col("table_name") == site.spec.name) & (F.col("task_state") == SUSPENDED)
-        return not site.tasks(args.tasks).where(own).isEmpty()
-
     if args.batches:
         return _print_runs(sync.sync_in_batches(pair, site.control, args.batches).values())
-    ticks = sync.every(timedelta(seconds=args.every)) if args.every else range(1)
-    return _print_runs(sync.sync_on_schedule(pair, site.control, ticks, is_suspended))
+    if not args.scheduled:
+        return _print_runs([sync.sync_once(pair, site.control)])
+
+    task = partial(read_task, site.tasks, site.spec.name)
+    minutes = task().schedule_minutes
+    ticks = sync.every(timedelta(minutes=minutes)) if minutes else range(1)
+    runs = sync.sync_on_schedule(pair, site.control, ticks, lambda: task().is_suspended)
+    return _print_runs(runs)
+
+
+def _task(site: Deployment, args: argparse.Namespace) -> None:
+    """Show the sync task, or suspend it, resume it, or change its schedule or owner."""
+    given = {name: getattr(args, name) for name in SYNC_TASKS.value_columns if name in args}
+    name = site.spec.name
+    print(alter_task(site.tasks, name, **given) if given else read_task(site.tasks, name))
 
 
 def _stream(site: Deployment, args: argparse.Namespace) -> None:
@@ -116,7 +125,7 @@ def _watch(site: Deployment, args: argparse.Namespace) -> None:
         for spec in (SYNC_JOURNAL, SYNC_CONTROL)
     )
     watchers = {
-        "alerts": partial(attempts.raise_failure_alerts, journal, lambda: site.tasks(args.tasks)),
+        "alerts": partial(attempts.raise_failure_alerts, journal, site.tasks.read),
         "overdue_runs": partial(attempts.track_overdue_runs, journal),
         "incidents": partial(attempts.track_failure_bursts, rows),
         "daily_stats": partial(attempts.track_daily_stats, rows),
@@ -176,6 +185,8 @@ def _upkeep(site: Deployment, args: argparse.Namespace) -> None:
     control_upkeep.archive_old_runs(site.control, archive, timedelta(days=args.keep_days))
     for table in (site.control.table, archive):
         compact(table, SYNC_CONTROL.keys)
+    for table in (site.source, site.replica):
+        compact(table, site.spec.keys)
 
 
 def _superseded(site: Deployment, args: argparse.Namespace) -> None:
@@ -232,17 +243,22 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--settle-seconds", type=float, help="copy only stamps at least this old")
     sub.add_argument("--mark-deletes", action="store_true", help="maintain the column is_deleted")
     sub.add_argument("--add-columns", action="store_true", help="copy columns new to the source")
-    sub.add_argument("--tasks", help="Parquet table of tasks; a suspended one is not synced")
     pace = sub.add_mutually_exclusive_group()
-    pace.add_argument("--every", type=float, metavar="SECONDS", help="keep syncing")
+    pace.add_argument("--scheduled", action="store_true", help="sync as and while the task says")
     pace.add_argument("--batches", type=int, help="divide the backlog into this many syncs")
 
+    sub = command(_task)
+    change = partial(sub.add_argument, default=argparse.SUPPRESS)
+    change("--suspend", dest="task_state", action="store_const", const=SUSPENDED)
+    change("--resume", dest="task_state", action="store_const", const=STARTED)
+    change("--schedule-minutes", type=int, help="0 if an outside scheduler makes each call")
+    change("--owner-team", help="who gets the alerts")
+
     sub = streaming_command(_stream)
     sub.add_argument("--feed", required=True, help=feed_help)
     sub.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
 
-    sub = streaming_command(_watch)
-    sub.add_argument("--tasks", help="Parquet table of tasks, for the teams that get the alerts")
+    streaming_command(_watch)
 
     sub = command(_load)
     sub.add_argument("--requests", required=True, help="Parquet files of insert requests")
@@ -279,8 +295,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a job refused its input or a sync failed."""
     args = _parser().parse_args(arguments)
-    builder = SparkSession.builder.appName("tablesync").config("spark.ui.enabled", "false")
-    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         return args.run(Deployment(spark, args.root, args.spec), args) or 0
     except TableSyncError as error:

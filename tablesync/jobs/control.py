@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -18,6 +17,7 @@ from tablesync.functions.wallclock import utc_now
 from tablesync.jobs.merging import MergeResult
 from tablesync.operators.capture import next_run
 from tablesync.schemas import FAILED, RUNNING, SUCCESS, SYNC_CONTROL
+from tablesync.sources.typed import single_row
 from tablesync.sources.versioned import Snapshot, VersionedTable, files_of
 
 T = TypeVar("T")
@@ -176,6 +176,7 @@ class ControlTable:
 
     def _announce(self, run: SyncRun) -> None:
         if self.feed_path:
+            # An attempt's close gets a higher entry id than its open.
             entry = {
                 "entry_id": 2 * F.col("sync_run_id") + int(run.sync_status != RUNNING),
                 "written_at": F.coalesce("sync_end_timestamp", "sync_start_timestamp"),
@@ -183,8 +184,7 @@ class ControlTable:
             self._row(run).withColumns(entry).write.parquet(f"{self.feed_path}/{uuid4().hex}")
 
     def _row(self, run: SyncRun) -> DataFrame:
-        row = F.from_json(F.lit(json.dumps(asdict(run), default=str)), SYNC_CONTROL.ddl)
-        return self.table.spark.range(1, numPartitions=1).select(F.inline(F.array(row)))
+        return single_row(self.table.spark, asdict(run), SYNC_CONTROL)
 
 
 def _require_same_watermark(control: Snapshot, run: SyncRun) -> None:

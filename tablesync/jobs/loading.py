@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tablesync.errors import ConstraintViolation, TableSyncError
-from tablesync.jobs.control import SyncRun, init_control
+from tablesync.jobs.control import ControlTable, SyncRun, init_control
 from tablesync.jobs.editing import append_new
 from tablesync.jobs.sync import TablePair, sync_once
 from tablesync.operators.constraints import screen
@@ -55,7 +55,7 @@ def install(
     source: VersionedTable,
     replica: VersionedTable,
     rejects: VersionedTable,
-    control: VersionedTable,
+    control: ControlTable,
     spec: TableSpec,
     strict: bool = False,
 ) -> SyncRun:
@@ -66,7 +66,8 @@ def install(
     """
     if not source.exists():
         bootstrap(legacy_path, source, replica, rejects, spec, strict)
-    return sync_once(TablePair(spec, source.read, replica), init_control(control))
+    init_control(control.table)
+    return sync_once(TablePair(spec, source.read, replica), control)
 
 
 def load_requests(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.jobs import loading
+from tablesync.jobs.control import ControlTable
 from tablesync.operators import constraints, requests
 from tablesync.plans.dataset import Dataset
 from tablesync.plans.syncing import OUTCOME_COLUMNS, row_count
@@ -44,7 +45,7 @@ def install_and_first_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first control row of a whole deployment, with the sizes of source and replica."""
     data = Dataset(spark, data_dir)
     legacy, source, replica, rejects = _new_deployment(data)
-    control = data.new_table(SYNC_CONTROL.name)
+    control = ControlTable(data.new_table(SYNC_CONTROL.name))
     loading.install(legacy, source, replica, rejects, control, RUN_LOG)
     return control.read().select(
         "sync_run_id",

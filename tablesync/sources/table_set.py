@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesync.sources.files import without_globbing
+from tablesync.errors import TableSyncError
+from tablesync.sources.files import Folder, without_globbing
 from tablesync.sources.typed import typed_scan
 from tablesync.sources.versioned import VersionedTable
 from tablesync.spec import TableSpec
@@ -23,10 +24,12 @@ class TableSet:
 
     def scan(self, name: str) -> DataFrame:
         """A table's current rows, with whatever columns it has."""
-        table = self.table(name)
+        table, path = self.table(name), self.parquet_path(name)
         if table.exists():
             return table.read()
-        return self.spark.read.parquet(without_globbing(self.parquet_path(name)))
+        if not Folder(self.spark, path).exists():
+            raise TableSyncError(f"There is no table {name} in {self.folder}")
+        return self.spark.read.parquet(without_globbing(path))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return typed_scan(self.scan(spec.name), spec)

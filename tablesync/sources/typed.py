@@ -1,5 +1,8 @@
 """Reading tables by their declared schema."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +31,12 @@ def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return typed_scan(spark.read.parquet(path), spec)
 
 
+def single_row(spark: SparkSession, values: Mapping[str, object], spec: TableSpec) -> DataFrame:
+    """One row of a table. Unlike ``createDataFrame`` this starts no Python worker."""
+    row = F.from_json(F.lit(json.dumps(values, default=str)), spec.ddl, {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(row)))
+
+
 def default_of(field: Field, now: Column, user: Column) -> Column:
     """The value that a column gets when an insert leaves it out."""
     generated = {Generated.CURRENT_TIME: now, Generated.CURRENT_USER: user}

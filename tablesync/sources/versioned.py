@@ -72,8 +72,7 @@ class VersionedTable:
         return self
 
     def create_empty(self, schema: StructType | str) -> VersionedTable:
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        Snapshot(self, 1, schema).publish()
+        Snapshot(self, 1, _struct(schema)).publish()
         return self
 
     def adopt(self, parquet_path: str) -> VersionedTable:
@@ -98,10 +97,10 @@ class VersionedTable:
         base = self.snapshot_or_empty(rows.schema)
         return base.rewrite(base.files, rows)
 
-    def snapshot_or_empty(self, schema: StructType) -> Snapshot:
+    def snapshot_or_empty(self, schema: StructType | str) -> Snapshot:
         """The latest version, or an empty starting point whose first write creates the table."""
         version = self.latest_version()
-        return Snapshot(self, 0, schema) if version is None else self.snapshot(version)
+        return Snapshot(self, 0, _struct(schema)) if version is None else self.snapshot(version)
 
     def version_folder(self, version: int) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions/v{version:010d}")
@@ -190,6 +189,10 @@ class Snapshot:
         return self
 
 
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def files_of(located: DataFrame) -> set[str]:
     """The files that hold some rows of ``Snapshot.located``. Only their paths are collected."""
     return {plain_path(row[FILE]) for row in located.select(FILE).distinct().collect()}

@@ -37,6 +37,8 @@ def test_install_load_sync_report_and_restore(call, site, tmp_path):
     assert "Run ID: 2. Rows inserted: 1." in call("sync")
     assert "Run ID: 2. Rows inserted: 1." in call("query", "run_summary")
     assert "SUCCESS" in call("query", "runs_since")
+    assert "started" in call("query", "sync_health")
+    assert "no table run_log_changes" in call("query", "stamp_reliability", status=1)
 
     for command in ("restore", "repair", "deduplicate", "upkeep"):
         call(command)
@@ -66,22 +68,25 @@ def test_any_declared_table_can_be_synced_unless_it_is_suspended(call, site, tmp
     spec = "--spec", tmp_path / "prices.json"
     rows = [{"sku": "a", "changed": at("10:00")}]
     source = save(rows, tmp_path / "prices.parquet", TableSpec.from_dict(declaration))
-    task = {"table_name": "prices", "task_state": "suspended"}
-    tasks = save([task], tmp_path / "tasks.parquet", schemas.SYNC_TASKS)
+    wrong_source = save([], tmp_path / "runs.parquet")
 
     assert "no table" in call("sync", *spec, "--source", source, status=1)
     call("init", *spec)
-    assert call("sync", *spec, "--source", source, "--tasks", tasks) == ""
-    assert "Sync failed. Run ID: 1." in call("sync", *spec, "--source", tasks, status=1)
+    call("task", *spec, "--suspend", "--schedule-minutes", 0)
+    assert call("sync", *spec, "--source", source, "--scheduled") == ""
+    assert "Sync failed. Run ID: 1." in call("sync", *spec, "--source", wrong_source, status=1)
     assert "Sync completed. Run ID: 2." in call("sync", *spec, "--source", source, "--batches", 2)
+    assert "schedule_minutes=0, task_state='started'" in call("task", *spec, "--resume")
+    assert "Sync completed. Run ID: 3." in call("sync", *spec, "--source", source, "--scheduled")
     assert bag(site.scan("prices_replica")) == {("a", at("10:00")): 1}
 
 
 def test_watching_turns_a_failed_sync_into_an_alert_and_an_incident(call, site):
     call("init")
+    call("task", "--owner-team", "ops")
     told = call("sync", status=1)
     call("watch", "--catch-up")
-    assert bag(site.scan("alerts"), "owner_team", "message") == {("unassigned", told.strip()): 1}
+    assert bag(site.scan("alerts"), "owner_team", "message") == {("ops", told.strip()): 1}
     assert bag(site.scan("incidents"), "failures") == {(1,): 1}
     assert bag(site.scan("daily_stats"), "total_runs", "failed_count") == {(1, 1): 1}
     assert site.scan("overdue_runs").where("finding = 'unclosed'").isEmpty()
