@@ -16,7 +16,8 @@ from tablesync.functions.rows import first_label, let
 _MARK = "~"
 NULL_TOKEN = "null" + _MARK
 
-_STRING_OR_NULL = r'"((?:[^"\\]++|\\.)*+)"|(null)(?!\s*:)'
+# A cut-off string matches too; otherwise each escaped quote in it would start another search.
+_STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.?)*+)"?|(null)(?!\s*:)'
 
 _UNLIMITED = str(2**31 - 1)
 _STRICT = {

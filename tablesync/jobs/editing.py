@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.rows import literal
-from tablesync.operators.skew import join_null_safe
-from tablesync.sources.versioned import Snapshot, VersionedTable, files_of
+from tablesync.operators.skew import fits_broadcast, join_null_safe
+from tablesync.sources.versioned import FILE, Snapshot, VersionedTable, files_of
 
 # Up to this size, handling a whole table is cheaper than a job that finds the part that matters.
 _TINY_TABLE_BYTES = 1 << 20
@@ -17,23 +17,29 @@ def _is_tiny(base: Snapshot) -> bool:
     return sum(base.files.values()) <= _TINY_TABLE_BYTES
 
 
-def rows_near(base: Snapshot, wanted: DataFrame, column: str) -> DataFrame:
-    """``base.located()`` without rows outside the range that ``column`` spans in ``wanted``.
+def _within_range(base: Snapshot, keys: DataFrame) -> DataFrame:
+    """``base.located()`` within the range that the first of the key columns spans.
 
     The range goes to the Parquet reader, which skips most of a table that grows in that order.
     """
+    column = F.col(keys.columns[0])
+    low, high = map(literal, keys.agg(F.min(column), F.max(column)).first())
+    return base.located().where(column.between(low, high) | column.isNull())
+
+
+def rows_near(base: Snapshot, keys: DataFrame) -> DataFrame:
+    """All rows with one of these keys, and as few others as can be had without a shuffle."""
     if _is_tiny(base):
-        return base.located()
-    low, high = map(literal, wanted.agg(F.min(column), F.max(column)).first())
-    return base.located().where(F.col(column).between(low, high) | F.isnull(column))
+        return base.read()
+    rows = _within_range(base, keys).drop(FILE)
+    return join_null_safe(rows, keys, keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
 def files_holding(base: Snapshot, keys: DataFrame) -> set[str]:
     """Files that between them hold every row with one of these keys; null matches null."""
     if _is_tiny(base) and not base.days:
         return set(base.files)
-    near = rows_near(base, keys, keys.columns[0])
-    return files_of(join_null_safe(near, keys, keys.columns, "left_semi"))
+    return files_of(join_null_safe(_within_range(base, keys), keys, keys.columns, "left_semi"))
 
 
 def replace_keys(
@@ -48,5 +54,5 @@ def replace_keys(
 def append_new(table: VersionedTable, rows: DataFrame, key: str) -> None:
     """Append the rows whose key the table lacks, so that doing it again adds nothing."""
     base = table.snapshot_or_empty(rows.schema)
-    unseen = rows.join(rows_near(base, rows, key), key, "left_anti")
+    unseen = rows.join(rows_near(base, rows.select(key)), key, "left_anti")
     base.append(unseen.select(*rows.columns))

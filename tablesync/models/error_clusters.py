@@ -9,7 +9,7 @@ from tablesync.sources.scratch import materialize
 
 # What differs between occurrences of one cause: quoted values, and any run of non-space characters
 # that looks like a number, identifier, path or host name.
-_QUOTED = r"""(?<!\p{L})'[^'\n]*+'|"[^"\n]*+"|„[^“\n]*+“"""
+_QUOTED = r"""(?<!\p{L})'[^'\n]*+'|"[^"\n]*+"|„[^„“\n]*+“"""
 _PARTICULAR = r"(?<![!-~\p{IsLatin}])(?=[!-~\p{IsLatin}]*?(?:[0-9_/\\]|\.\p{L}))[!-~\p{IsLatin}]++"
 _FILLER_WORDS = (
     "a after an and are as at be by for from has have in is it its of on or out such that the to "

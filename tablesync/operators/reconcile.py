@@ -9,14 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.rows import all_labels, fingerprint, first_label
+from tablesync.functions.rows import all_labels, all_of, fingerprint, first_label
 from tablesync.operators.merge import COPIES
 from tablesync.operators.ordered import in_order, nearest
-from tablesync.operators.skew import lookup
+from tablesync.operators.skew import fits_broadcast, lookup
+from tablesync.sources.scratch import materialize
 from tablesync.spec import TableSpec
 
 _SOURCE = "_source"
 _FINGERPRINT = "_fingerprint"
+_ALL_EQUAL = "_all_equal"
 
 
 def with_equal_copy(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
@@ -30,71 +32,80 @@ def with_equal_copy(source: DataFrame, replica: DataFrame, spec: TableSpec) -> D
     )
 
 
-def with_copies(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add what the replica holds under each source row's key.
+def _by_key(source: DataFrame, replica: DataFrame, spec: TableSpec, how: str) -> DataFrame:
+    """Source rows joined to a summary of the replica rows with their key.
 
-    That is the ``COPIES``, their latest ``replica_stamp``, and ``is_healthy``: whether there is
-    exactly one copy and it equals the source row. Unused ones cost nothing.
+    ``_ALL_EQUAL`` tells whether each of those equals the source row; it is null without a partner.
     """
     digest = fingerprint(spec.columns).alias(_FINGERPRINT)
+    bounds = {
+        f"_{bound.__name__}_{half}": (bound, F.col(_FINGERPRINT)[half])
+        for bound in (F.min, F.max)
+        for half in ("high", "low")
+    }
     per_key = (
         replica.select(*spec.keys, spec.stamp, digest)
         .groupBy(*spec.keys)
         .agg(
             F.count("*").alias(COPIES),
             F.max(spec.stamp).alias("replica_stamp"),
-            F.max(f"{_FINGERPRINT}.high").alias("_high"),
-            F.max(f"{_FINGERPRINT}.low").alias("_low"),
+            *(bound(half).alias(name) for name, (bound, half) in bounds.items()),
         )
     )
-    is_healthy = f"{COPIES} <=> 1 AND _high = {_FINGERPRINT}.high AND _low = {_FINGERPRINT}.low"
-    return (
-        source.select("*", digest)
-        .join(per_key, list(spec.keys), "left")
-        .select(
-            *source.columns,
-            F.zeroifnull(COPIES).alias(COPIES),
-            "replica_stamp",
-            F.expr(is_healthy).alias("is_healthy"),
-        )
+    all_equal = all_of(F.col(name) == half for name, (_, half) in bounds.items())
+    joined = source.select("*", digest).join(per_key, list(spec.keys), how)
+    return joined.withColumns({_ALL_EQUAL: all_equal, COPIES: F.zeroifnull(COPIES)})
+
+
+def with_copies(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add what the replica holds under each source row's key.
+
+    That is the ``COPIES``, their latest ``replica_stamp``, and ``is_healthy``: whether there is
+    exactly one copy and it equals the source row. Unused ones cost nothing.
+    """
+    is_healthy = (F.col(COPIES) == 1) & F.col(_ALL_EQUAL)
+    return _by_key(source, replica, spec, "left").select(
+        *source.columns, COPIES, "replica_stamp", is_healthy.alias("is_healthy")
     )
 
 
-def _paired(source: DataFrame, replica: DataFrame, spec: TableSpec, how: str) -> DataFrame:
-    """Each replica row with the source row of its key as the struct ``_SOURCE``."""
-    packed = source.select(*spec.keys, F.struct(*spec.value_columns).alias(_SOURCE))
-    return lookup(replica, packed, spec.keys, how)
+def _paired(source: DataFrame, replica: DataFrame, spec: TableSpec, keys: DataFrame) -> DataFrame:
+    """The replica rows with one of ``keys``, each with its source row as the struct ``_SOURCE``.
+
+    A replica in fair shape differs in few keys, and then only their rows are shuffled.
+    """
+    chosen = source.join(keys, list(spec.keys), "left_semi")
+    if fits_broadcast(keys):
+        replica = replica.join(keys, list(spec.keys), "left_semi")
+    packed = chosen.select(*spec.keys, F.struct(*spec.value_columns).alias(_SOURCE))
+    return lookup(replica, packed, spec.keys, "inner")
 
 
 def reconcile_rows(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key on which the two sides disagree; all null keys count as one."""
-    differs = {name: f"_differs_{name}" for name in spec.value_columns}
-    per_key = (
-        _paired(source, replica, spec, "left")
-        .groupBy(*spec.keys)
-        .agg(
-            F.count("*").alias("replica_rows"),
-            F.bool_or(F.isnull(_SOURCE)).alias("_extra"),
-            *(
-                F.expr(f"bool_or(NOT `{name}` <=> {_SOURCE}.`{name}`) AS `{flag}`")
-                for name, flag in differs.items()
-            ),
-        )
-        .withColumn("_columns", all_labels({name: F.col(flag) for name, flag in differs.items()}))
-    )
-    findings = {
-        "extra": F.col("_extra"),
-        "different": F.greatest(F.lit(False), *differs.values()),
-        "duplicated": F.col("replica_rows") > 1,
+    """One row per key on which the two sides disagree; all null keys count as one.
+
+    Fingerprints find the keys. Values are compared only for those that turn out different.
+    """
+    verdicts = {
+        "missing": F.col(COPIES) == 0,
+        "extra": F.isnull(_FINGERPRINT),
+        "different": ~F.col(_ALL_EQUAL),
+        "duplicated": F.col(COPIES) > 1,
     }
-    differing = F.when(F.col("finding") == "different", F.array_join("_columns", ","))
-    in_replica = (
-        per_key.withColumn("finding", first_label(findings))
+    findings = materialize(
+        _by_key(source, replica, spec, "full")
+        .select(*spec.keys, first_label(verdicts).alias("finding"), COPIES)
+        .withColumnRenamed(COPIES, "replica_rows")
         .where("finding IS NOT NULL")
-        .select(*spec.keys, "finding", "replica_rows", differing.alias("differing_columns"))
     )
-    missing = source.join(replica.select(*spec.keys).distinct(), list(spec.keys), "left_anti")
-    return in_replica.union(missing.select(*spec.keys, F.lit("missing"), F.lit(0), F.lit(None)))
+    different = findings.where(F.col("finding") == "different").select(*spec.keys)
+    differs = {c: F.expr(f"bool_or(NOT `{c}` <=> {_SOURCE}.`{c}`)") for c in spec.value_columns}
+    details = (
+        _paired(source, replica, spec, different)
+        .groupBy(*spec.keys)
+        .agg(F.array_join(all_labels(differs), ",").alias("differing_columns"))
+    )
+    return findings.join(details, list(spec.keys), "left")
 
 
 def reconcile_columns(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
@@ -104,14 +115,20 @@ def reconcile_columns(source: DataFrame, replica: DataFrame, spec: TableSpec) ->
         ours, theirs = f"{_SOURCE}.`{name}`", f"`{name}`"
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.expr("count(*) AS pairs"),
             F.expr(f"count_if({ours} IS NULL AND {theirs} IS NOT NULL) AS null_in_source"),
             F.expr(f"count_if({ours} IS NOT NULL AND {theirs} IS NULL) AS null_in_replica"),
             F.expr(f"count_if({ours} != {theirs}) AS values_differ"),
         )
 
-    lines = F.array(*map(line, spec.value_columns)).alias("lines")
-    return _paired(source, replica, spec, "inner").agg(lines).select(F.inline("lines"))
+    shared = _by_key(source, replica, spec, "inner")
+    pairs = shared.agg(F.zeroifnull(F.sum(COPIES))).scalar().alias("pairs")
+    different = materialize(shared.where(~F.col(_ALL_EQUAL)).select(*spec.keys))
+    return (
+        _paired(source, replica, spec, different)
+        .agg(F.array(*map(line, spec.value_columns)).alias("lines"))
+        .select(F.inline("lines"))
+        .select("column_name", pairs, "null_in_source", "null_in_replica", "values_differ")
+    )
 
 
 def reconcile_digests(

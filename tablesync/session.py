@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    # One sync generates more classes than the default cache holds, so each would compile anew.
+    # Room for the generated code of every job, so that the next call need not compile it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation takes several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -75,7 +75,7 @@ def track_change_volume(
 
     def count(batch: Batch) -> None:
         counted = ledger.snapshot_or_empty(batch.rows.schema)
-        known = rows_near(counted, batch.rows, "hour_start")
+        known = rows_near(counted, batch.rows.select(*row_in_group))
         with Scratch(report.spark) as scratch:
             fresh = scratch.keep(batch.rows.distinct().join(known, "change_id", "left_anti"))
             gain = figures(fresh, known)

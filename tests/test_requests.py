@@ -109,6 +109,8 @@ def test_damaged_payloads_are_judged_as_python_judges_them(spark):
         "\ufeff" + sound,
         '{"huge": %s, "tiny": 1e-999, "vast": 1e999}' % ("9" * 3000),
         '{"long": "%s"}' % ("\\n" * 300_000),
+        '{"long and cut off": "%s' % ('\\"' * 300_000),
+        *(sound[:length] for length in range(len(sound))),
     ]
     seen = payload_schema_drift(requests_of(spark, payloads), RUN_LOG).collect()
     assert {(payloads[int(row.submitted_by)], row.field_name, row.json_type) for row in seen} == {
