@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import json_fields
-from tablesync.functions.rows import any_of, first_label
+from tablesync.functions.rows import first_label
 from tablesync.operators.constraints import broken_row_rule
 from tablesync.operators.skew import lookup
 from tablesync.schemas import INSERT_REQUESTS
@@ -39,7 +39,9 @@ def parse_requests(requests: DataFrame, spec: TableSpec) -> DataFrame:
         default = default_of(field, F.col("received_at"), F.col("submitted_by"))
         return F.when(token.isNull(), default).otherwise(given)
 
-    mistyped = any_of(F.isnull(name) & (tokens[name] != json_fields.NULL_TOKEN) for name in tokens)
+    lost = (F.isnull(name) & (token != json_fields.NULL_TOKEN) for name, token in tokens.items())
+    # A chain of ORs would be generated into one method with the values, too long for the JIT.
+    mistyped = F.exists(F.array(*lost), lambda is_lost: is_lost)
     reason = F.when(F.isnull("_tokens") | mistyped, UNREADABLE).otherwise(broken_row_rule(spec))
     return (
         _once_each(requests)
