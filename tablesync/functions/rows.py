@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column
@@ -12,8 +12,10 @@ from tablesync.functions.wallclock import ntz
 
 
 def literal(value: object) -> Column:
-    """``lit`` that keeps a ``datetime`` a wall-clock value."""
-    return ntz(value) if isinstance(value, datetime) else F.lit(value)
+    """``lit`` that lets no time zone or historic calendar shift a time or a date."""
+    if isinstance(value, datetime):
+        return ntz(value)
+    return F.lit(value.isoformat()).cast("date") if isinstance(value, date) else F.lit(value)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -18,7 +18,7 @@ from tablesync.jobs.merging import MergeResult
 from tablesync.operators.capture import next_run
 from tablesync.schemas import FAILED, RUNNING, SUCCESS, SYNC_CONTROL
 from tablesync.sources.typed import single_row
-from tablesync.sources.versioned import Snapshot, VersionedTable, files_of
+from tablesync.sources.versioned import Snapshot, VersionedTable
 
 T = TypeVar("T")
 
@@ -166,7 +166,7 @@ class ControlTable:
                 _require_same_watermark(base, run)
             is_own = F.col("sync_run_id") == run.sync_run_id
             is_own &= F.col("table_name") == run.table_name
-            files = files_of(base.located().where(is_own))
+            files = base.files_of(base.located().where(is_own))
             if not files:
                 raise TableSyncError(f"Attempt {run.sync_run_id} is gone from the control table")
             return base.rewrite(files, base.read(files).where(~is_own).unionByName(self._row(run)))

@@ -8,7 +8,7 @@ from tablesync.jobs.control import ControlTable
 from tablesync.jobs.editing import append_new, files_holding
 from tablesync.operators import control_rows
 from tablesync.sources.scratch import Scratch
-from tablesync.sources.versioned import FILE, Snapshot, VersionedTable, files_of
+from tablesync.sources.versioned import FILE, Snapshot, VersionedTable
 
 
 def apply_control_journal(control: ControlTable, journal: DataFrame) -> None:
@@ -28,7 +28,7 @@ def close_abandoned_runs(control: ControlTable, patience: timedelta = timedelta(
     now = control.clock()
 
     def write(base: Snapshot) -> None:
-        if files := files_of(base.located().where(control_rows.is_abandoned(now, patience))):
+        if files := base.files_of(base.located().where(control_rows.is_abandoned(now, patience))):
             base.rewrite(files, control_rows.close_abandoned(base.read(files), now, patience))
 
     control.update(write)
@@ -46,7 +46,7 @@ def archive_old_runs(
     def write(base: Snapshot) -> None:
         with Scratch(control.table.spark) as scratch:
             expired = scratch.keep(control_rows.expired_runs(base.located(), cutoff))
-            if files := files_of(expired):
+            if files := base.files_of(expired):
                 append_new(archive, expired.drop(FILE), "sync_run_id")
                 base.rewrite(files, base.read(files).join(expired, "sync_run_id", "left_anti"))
 

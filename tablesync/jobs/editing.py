@@ -3,11 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablesync.functions.rows import literal
 from tablesync.operators.skew import fits_broadcast, join_null_safe
-from tablesync.sources.versioned import FILE, Snapshot, VersionedTable, files_of
+from tablesync.sources.key_ranges import KeyRange, rows_within, with_key_ranges
+from tablesync.sources.versioned import FILE, Snapshot, VersionedTable
 
 # Up to this size, handling a whole table is cheaper than a job that finds the part that matters.
 _TINY_TABLE_BYTES = 1 << 20
@@ -18,13 +17,8 @@ def _is_tiny(base: Snapshot) -> bool:
 
 
 def _within_range(base: Snapshot, keys: DataFrame) -> DataFrame:
-    """``base.located()`` within the range that the first of the key columns spans.
-
-    The range goes to the Parquet reader, which skips most of a table that grows in that order.
-    """
-    column = F.col(keys.columns[0])
-    low, high = map(literal, keys.agg(F.min(column), F.max(column)).first())
-    return base.located().where(column.between(low, high) | column.isNull())
+    leading = keys.columns[0]
+    return rows_within(base, leading, KeyRange.of(keys, leading))
 
 
 def rows_near(base: Snapshot, keys: DataFrame) -> DataFrame:
@@ -39,13 +33,14 @@ def files_holding(base: Snapshot, keys: DataFrame) -> set[str]:
     """Files that between them hold every row with one of these keys; null matches null."""
     if _is_tiny(base) and not base.days:
         return set(base.files)
-    return files_of(join_null_safe(_within_range(base, keys), keys, keys.columns, "left_semi"))
+    return base.files_of(join_null_safe(_within_range(base, keys), keys, keys.columns, "left_semi"))
 
 
 def replace_keys(
     base: Snapshot, keys: DataFrame, rows: DataFrame, progress: Mapping[str, int] | None = None
 ) -> None:
     """In one write, remove all rows with one of the distinct ``keys`` and add ``rows``."""
+    base = with_key_ranges(base, keys.columns[0])
     files = files_holding(base, keys)
     others = join_null_safe(base.read(files), keys, keys.columns, "left_anti")
     base.rewrite(files, others.unionByName(rows, allowMissingColumns=True), progress)
@@ -53,6 +48,6 @@ def replace_keys(
 
 def append_new(table: VersionedTable, rows: DataFrame, key: str) -> None:
     """Append the rows whose key the table lacks, so that doing it again adds nothing."""
-    base = table.snapshot_or_empty(rows.schema)
+    base = with_key_ranges(table.snapshot_or_empty(rows.schema), key)
     unseen = rows.join(rows_near(base, rows.select(key)), key, "left_anti")
     base.append(unseen.select(*rows.columns))

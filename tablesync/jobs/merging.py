@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tablesync.errors import ConstraintViolation
-from tablesync.functions.rows import literal
 from tablesync.operators.constraints import has_key
 from tablesync.operators.merge import OVERWRITTEN, match_changes, merge_upsert
 from tablesync.operators.skew import fits_broadcast, without_keys
-from tablesync.sources.files import plain_path
+from tablesync.sources.key_ranges import KeyRange, rows_within, with_key_ranges
 from tablesync.sources.layout import clustered
 from tablesync.sources.scratch import Scratch
-from tablesync.sources.versioned import FILE, Snapshot, files_of
+from tablesync.sources.versioned import FILE, Snapshot
 from tablesync.spec import TableSpec
 
 
@@ -40,7 +39,7 @@ class Amendment:
     def outdated_files(self, base: Snapshot) -> set[str]:
         values = F.struct(*(column.name for column in self.columns))
         amended = self.apply(base.located().withColumn("_stored", values))
-        return files_of(amended.where(~values.eqNullSafe(F.col("_stored"))))
+        return base.files_of(amended.where(~values.eqNullSafe(F.col("_stored"))))
 
 
 def merge_into(
@@ -58,7 +57,10 @@ def merge_into(
     base = replica.widened(column for amendment in amendments for column in amendment.columns)
     with Scratch(base.table.spark) as scratch:
         changes = scratch.keep(changes)
-        result, files = _plan(base, changes, spec, newer_by)
+        profile = _checked_profile(changes, spec)
+        if profile.rows:
+            base = with_key_ranges(base, spec.keys[0])
+        result, files = _plan(base, changes, profile, spec, newer_by)
         outdated = {path for amendment in amendments for path in amendment.outdated_files(base)}
         if not (result.rows_processed or outdated or base.schema != replica.schema):
             return result
@@ -110,17 +112,16 @@ def _matches(
 
 
 def _plan(
-    base: Snapshot, changes: DataFrame, spec: TableSpec, newer_by: Sequence[str]
+    base: Snapshot, changes: DataFrame, profile: Row, spec: TableSpec, newer_by: Sequence[str]
 ) -> tuple[MergeResult, set[str]]:
     """What the merge will do and to which files, from one scan of the replica's keys."""
-    profile = _checked_profile(changes, spec)
     if not profile.rows or not base.files:
         return MergeResult(profile.rows, 0, profile.rows, profile.latest_stamp), set()
 
-    in_range = F.col(spec.keys[0]).between(literal(profile.low), literal(profile.high))
+    in_range = rows_within(base, spec.keys[0], KeyRange(*profile.key_range))
     is_key, overwritten = F.isnull(FILE), F.col("overwritten")
     matches = (
-        _matches(base.located().where(in_range), changes, spec, newer_by)
+        _matches(in_range, changes, spec, newer_by)
         .groupingSets([spec.keys, [FILE]], *spec.keys, FILE)
         .agg(F.count_if(OVERWRITTEN).alias("overwritten"))
         .agg(
@@ -134,16 +135,16 @@ def _plan(
     inserted = profile.rows - matches.known_keys
     processed = inserted + matches.updated_rows
     result = MergeResult(inserted, matches.updated_keys, processed, profile.latest_stamp)
-    return result, set(map(plain_path, matches.files))
+    return result, set(map(base.listed_path, matches.files))
 
 
 def _checked_profile(changes: DataFrame, spec: TableSpec) -> Row:
+    """The changes' number, key range and latest stamp. Null or repeated keys are an error."""
     profile = changes.agg(
         F.count("*").alias("rows"),
         F.count_if(has_key(spec)).alias("keyed"),
         F.count_distinct(*spec.keys).alias("distinct"),
-        F.min(spec.keys[0]).alias("low"),
-        F.max(spec.keys[0]).alias("high"),
+        KeyRange.aggregate(spec.keys[0]).alias("key_range"),
         F.max(spec.stamp).alias("latest_stamp"),
     ).first()
     if profile.distinct < profile.rows:

@@ -11,7 +11,7 @@ from tablesync.operators.merge import COPIES, copies_per_key
 from tablesync.operators.reconcile import with_copies
 from tablesync.operators.skew import lookup
 from tablesync.sources.scratch import Scratch, materialize
-from tablesync.sources.versioned import VersionedTable, files_of
+from tablesync.sources.versioned import VersionedTable
 from tablesync.spec import TableSpec
 
 
@@ -27,7 +27,7 @@ def deduplicate_replica(replica: VersionedTable, removed: VersionedTable, spec:
     with Scratch(replica.spark) as scratch:
         counts = copies_per_key(base.read().where(is_real), spec.keys)
         repeated = scratch.keep(counts.where(F.col(COPIES) > 1))
-        files = files_of(lookup(base.located(), repeated, spec.keys).where(in_question))
+        files = base.files_of(lookup(base.located(), repeated, spec.keys).where(in_question))
         if not files:
             return
         rows = lookup(base.read(files), repeated, spec.keys)

@@ -61,6 +61,7 @@ class VersionedTable:
             files=listing["files"],
             days=DailyFolders(**listing["days"]) if listing["days"] else None,
             progress=listing["progress"],
+            key_ranges=listing["key_ranges"],
         )
 
     def read(self) -> DataFrame:
@@ -112,6 +113,7 @@ class Snapshot:
 
     ``files`` maps paths to sizes. ``progress`` records how far each upstream (a stream, another
     table) has been applied; it is published with the rows, which makes replays detectable.
+    ``key_ranges`` holds, by column and file, what the module of that name has measured.
     """
 
     table: VersionedTable
@@ -120,6 +122,7 @@ class Snapshot:
     files: Mapping[str, int] = field(default_factory=dict)
     days: DailyFolders | None = None
     progress: Mapping[str, int] = field(default_factory=dict)
+    key_ranges: Mapping[str, Mapping[str, list]] = field(default_factory=dict)
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of some files, by default all. Columns that a file predates are null."""
@@ -129,10 +132,22 @@ class Snapshot:
             return spark.range(0).select().to(self.schema.toNullable()).limit(0)
         return spark.read.schema(self.schema).parquet(*map(without_globbing, paths))
 
-    def located(self) -> DataFrame:
-        """All rows, each with the file that holds it; see ``files_of``."""
-        source = F.col("_metadata.file_path") if self.files else F.lit("")
-        return self.read().withColumn(FILE, source)
+    def located(self, files: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with the file that holds each row; see ``files_of``."""
+        files = self.files if files is None else files
+        source = F.col("_metadata.file_path") if files else F.lit("")
+        return self.read(files).withColumn(FILE, source)
+
+    def files_of(self, located: DataFrame) -> set[str]:
+        """The files that hold some rows of ``located``. Only their paths are collected."""
+        return {self.listed_path(row[FILE]) for row in located.select(FILE).distinct().collect()}
+
+    def listed_path(self, uri: str) -> str:
+        """The entry of ``files`` for a value of the column ``FILE``."""
+        path = plain_path(uri)
+        if path not in self.files:
+            raise TableSyncError(f"Spark has read {uri}, which {self.table.path} does not list")
+        return path
 
     def widened(self, columns: Iterable[StructField]) -> Snapshot:
         """This version as if it also had those of ``columns`` that it lacks, filled with nulls."""
@@ -180,6 +195,10 @@ class Snapshot:
             "files": self.files,
             "days": vars(self.days) if self.days else None,
             "progress": self.progress,
+            "key_ranges": {
+                column: {path: bounds for path, bounds in ranges.items() if path in self.files}
+                for column, ranges in self.key_ranges.items()
+            },
         }
         folder = self.table.version_folder(self.version)
         if not folder.create_exclusively(_LISTING, json.dumps(listing)):
@@ -191,8 +210,3 @@ class Snapshot:
 
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def files_of(located: DataFrame) -> set[str]:
-    """The files that hold some rows of ``Snapshot.located``. Only their paths are collected."""
-    return {plain_path(row[FILE]) for row in located.select(FILE).distinct().collect()}

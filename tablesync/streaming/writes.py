@@ -11,6 +11,7 @@ from tablesync.jobs.compaction import compact
 from tablesync.jobs.editing import append_new, files_holding, rows_near
 from tablesync.operators.lag import late_stamps, watermark_history
 from tablesync.operators.skew import join_null_safe
+from tablesync.sources.key_ranges import with_key_ranges
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.versioned import VersionedTable
 from tablesync.spec import TableSpec
@@ -74,7 +75,7 @@ def track_change_volume(
         return parts.groupBy(*groups).agg(*sums, F.max("latest_stamp").alias("latest_stamp"))
 
     def count(batch: Batch) -> None:
-        counted = ledger.snapshot_or_empty(batch.rows.schema)
+        counted = with_key_ranges(ledger.snapshot_or_empty(batch.rows.schema), "hour_start")
         known = rows_near(counted, batch.rows.select(*row_in_group))
         with Scratch(report.spark) as scratch:
             fresh = scratch.keep(batch.rows.distinct().join(known, "change_id", "left_anti"))

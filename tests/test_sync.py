@@ -154,6 +154,16 @@ def test_only_files_with_changed_keys_are_rewritten(site):
     assert with_second.files.keys() & site.replica.snapshot().files.keys() == before.files.keys()
 
 
+def test_a_replica_of_many_files_is_merged_through_its_key_ranges(site):
+    site = site()
+    rows = frame(site.spark, map(run, range(1, 201))).repartitionByRange(40, "pipeline_run_id")
+    site.replica.overwrite(rows)
+    assert counts(site.sync(run(200, "B", "10:00"))) == (0, 1, 1)
+    assert len(site.replica.snapshot().key_ranges["pipeline_run_id"]) == 39
+    assert counts(site.sync(*(run(key, "C", "11:00") for key in (150, 200, 201)))) == (1, 2, 3)
+    assert bag(site.replica.read(), "pipeline_run_status") == {("A",): 198, ("C",): 3}
+
+
 def test_lookback_catches_late_rows_and_never_lowers_the_watermark(site):
     site = site(watermark="10:00")
     rows = run(1, "A", "09:00"), run(2, "A", "09:00:00.000001"), run(3, "A", "09:30")

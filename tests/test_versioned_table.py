@@ -11,8 +11,8 @@ from tablesync import SchemaMismatch, TableSyncError, VersionedTable, WriteConfl
 from tablesync.jobs.compaction import compact, superseded_paths
 from tablesync.jobs.editing import append_new, files_holding, replace_keys
 from tablesync.sources.files import Folder
+from tablesync.sources.key_ranges import KeyRange, rows_within, with_key_ranges
 from tablesync.sources.scratch import Scratch, shared_folder
-from tablesync.sources.versioned import files_of
 
 
 def ids(rows):
@@ -85,7 +85,7 @@ def test_adopted_files_stay_untouched(spark, new_table, tmp_path, partitioned):
 def test_paths_may_hold_spaces_percent_signs_and_pattern_characters(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "a b%20+ü[1]{x}")).create(one_file(spark, 0, 2))
     base = table.snapshot()
-    assert files_of(base.located()) == set(base.files)
+    assert base.files_of(base.located()) == set(base.files)
 
 
 def test_edits_of_a_large_table_touch_only_the_files_that_hold_the_keys(spark, new_table):
@@ -102,6 +102,26 @@ def test_edits_of_a_large_table_touch_only_the_files_that_hold_the_keys(spark, n
     assert ids(table.read().where("filler IS NULL")) == [10]
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "id - 100",
+        "lpad(id, 3, '0')",
+        "date_add(DATE '0999-06-01', int(id))",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id * 0.25)",
+    ],
+)
+def test_measured_key_ranges_spare_opening_other_files(spark, new_table, key):
+    rows = spark.range(400, numPartitions=40).selectExpr("id", f"if(id = 0, NULL, {key}) AS key")
+    table = new_table("t").create(rows)
+    with_key_ranges(table.snapshot(), "key").append(rows.where("id = 399").coalesce(1))
+
+    wanted = KeyRange.of(rows.where("id IN (0, 209, 220)"), "key")
+    found = rows_within(table.snapshot(), "key", wanted)
+    assert ids(found) == [0, *range(209, 221)]
+    assert len(found.inputFiles()) == 5
+
+
 def test_compaction_keeps_the_rows_and_reports_the_files_it_replaced(spark, new_table):
     table = new_table("t").create_empty("id bigint")
     for number in range(4):
