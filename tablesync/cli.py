@@ -85,7 +85,7 @@ def _sync(site: Deployment, args: argparse.Namespace) -> int:
     """Copy the source's new and changed rows into the replica, once or on a schedule."""
     pair = sync.TablePair(
         site.spec,
-        lambda: site.spark.read.parquet(args.source) if args.source else site.scan(site.spec.name),
+        args.source or site.find(site.spec.name),
         site.replica,
         lookback=timedelta(minutes=args.lookback_minutes),
         settle=None if args.settle_seconds is None else timedelta(seconds=args.settle_seconds),
@@ -152,16 +152,14 @@ def _restore(site: Deployment, args: argparse.Namespace) -> None:
     """Reload the source from the replica after a failover, and from the feed if one is given."""
     target = site.source, site.rejects, site.spec, args.strict
     if args.feed:
-        feed = read_parquet(site.spark, args.feed, change_feed_of(site.spec))
-        recovery.restore_and_roll_forward(site.replica, feed, site.control.read(), *target)
+        recovery.restore_and_roll_forward(site.replica, args.feed, site.control.read(), *target)
     else:
         recovery.restore(site.replica, *target)
 
 
 def _rewind(site: Deployment, args: argparse.Namespace) -> None:
     """Rebuild the source as it stood at a moment, from the feed, as a new table."""
-    feed = read_parquet(site.spark, args.feed, change_feed_of(site.spec))
-    recovery.restore_point_in_time(feed, site.table(args.into), site.spec, args.moment)
+    recovery.restore_point_in_time(args.feed, site.table(args.into), site.spec, args.moment)
 
 
 def _repair(site: Deployment, args: argparse.Namespace) -> None:

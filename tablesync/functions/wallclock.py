@@ -19,7 +19,7 @@ def utc_now() -> datetime:
 
 
 def ntz(moment: datetime) -> Column:
-    """A wall-clock literal. Spark folds it to a constant, so filters on it reach the scan."""
+    """A wall-clock literal."""
     if moment.tzinfo is not None:
         raise ValueError(f"Expected a wall-clock time without a zone, got {moment}")
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from tablesync.errors import TableSyncError, WriteConflict
 from tablesync.functions.messages import FAILURE_MESSAGE, SUCCESS_MESSAGE, message_text
 from tablesync.functions.wallclock import utc_now
 from tablesync.jobs.merging import MergeResult
-from tablesync.operators.capture import next_run
+from tablesync.operators.capture import last_watermark, next_run
 from tablesync.schemas import FAILED, RUNNING, SUCCESS, SYNC_CONTROL
 from tablesync.sources.typed import single_row
 from tablesync.sources.versioned import Snapshot, VersionedTable
@@ -188,6 +188,6 @@ class ControlTable:
 
 
 def _require_same_watermark(control: Snapshot, run: SyncRun) -> None:
-    watermark = next_run(control.read(), run.table_name).first().watermark
+    watermark = last_watermark(control.read(), run.table_name)
     if watermark != run.watermark_from:
         raise TableSyncError(f"Another sync has moved the watermark to {watermark}")

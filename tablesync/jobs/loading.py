@@ -67,7 +67,7 @@ def install(
     if not source.exists():
         bootstrap(legacy_path, source, replica, rejects, spec, strict)
     init_control(control.table)
-    return sync_once(TablePair(spec, source.read, replica), control)
+    return sync_once(TablePair(spec, source, replica), control)
 
 
 def load_requests(

@@ -2,17 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.errors import TableSyncError
+from tablesync.functions.wallclock import ntz
 from tablesync.jobs.loading import load_keyed
 from tablesync.operators.capture import last_watermark
 from tablesync.operators.constraints import has_real_key
 from tablesync.operators.history import latest_writes, state_as_of
 from tablesync.operators.skew import without_keys
+from tablesync.schemas import change_feed_of
 from tablesync.sources.files import Folder
 from tablesync.sources.scratch import Scratch
+from tablesync.sources.table_set import Stored, scan
+from tablesync.sources.time_window import TimeWindow
 from tablesync.sources.typed import typed_scan
 from tablesync.sources.versioned import VersionedTable
 from tablesync.spec import TableSpec
@@ -36,7 +40,7 @@ def restore(
 
 def restore_and_roll_forward(
     replica: VersionedTable,
-    feed: DataFrame,
+    feed: Stored,
     control: DataFrame,
     source: VersionedTable,
     rejects: VersionedTable,
@@ -48,7 +52,9 @@ def restore_and_roll_forward(
     The rebuilt source has one more column, ``origin``, which is ``feed`` or ``replica``.
     """
     _require_apart(replica, source, rejects)
-    unsynced = feed.where(F.col("committed_at") > last_watermark(control, spec.name))
+    watermark = last_watermark(control, spec.name)
+    recent = _writes(source.spark, feed, spec, TimeWindow("committed_at", first=watermark))
+    unsynced = recent.where(F.col("committed_at") > ntz(watermark))
     saved = typed_scan(replica.read(), spec).where(has_real_key(spec))
     with Scratch(source.spark) as scratch:
         replayed = scratch.keep(latest_writes(unsynced, spec))
@@ -60,12 +66,17 @@ def restore_and_roll_forward(
 
 
 def restore_point_in_time(
-    feed: DataFrame, target: VersionedTable, spec: TableSpec, moment: datetime
+    feed: Stored, target: VersionedTable, spec: TableSpec, moment: datetime
 ) -> None:
     """Write the table as it stood at ``moment`` to ``target``, which must not exist yet."""
     if target.exists():
         raise TableSyncError(f"There is a table at {target.path} already")
-    target.create(state_as_of(feed, spec, moment))
+    earlier = _writes(target.spark, feed, spec, TimeWindow("committed_at", last=moment))
+    target.create(state_as_of(earlier, spec, moment))
+
+
+def _writes(spark: SparkSession, feed: Stored, spec: TableSpec, window: TimeWindow) -> DataFrame:
+    return typed_scan(scan(spark, feed, window), change_feed_of(spec))
 
 
 def _require_apart(replica: VersionedTable, *written: VersionedTable) -> None:

@@ -1,15 +1,16 @@
 """A daily summary of the run log's replica, kept current without summarising all of it again."""
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.wallclock import ntz
 from tablesync.jobs.editing import replace_keys
 from tablesync.operators.skew import join_null_safe
 from tablesync.schemas import RUN_LOG
+from tablesync.sources.key_ranges import KeyRange
 from tablesync.sources.scratch import Scratch
+from tablesync.sources.time_window import TimeWindow
 from tablesync.sources.versioned import Snapshot, VersionedTable
 
 _GROUPS = ("start_date", "domain_id", "pipeline_run_status")
@@ -44,7 +45,7 @@ def refresh_summary(replica: VersionedTable, summary: VersionedTable) -> None:
     elif reflected < current.version:
         with Scratch(summary.spark) as scratch:
             affected = scratch.keep(_affected_groups(replica.snapshot(reflected), current))
-            nearby = summarise(current.read().where(_within_days(affected)))
+            nearby = summarise(current.read(window=_days_of(affected)))
             recounted = join_null_safe(nearby, affected, _GROUPS, "left_semi")
             replace_keys(base, affected, recounted, progress)
 
@@ -57,10 +58,8 @@ def _affected_groups(old: Snapshot, new: Snapshot) -> DataFrame:
     return unmatched.select(*_GROUPS).distinct()
 
 
-def _within_days(groups: DataFrame) -> Column:
-    """A filter that the Parquet reader can use to skip runs outside these groups' dates."""
-    first, last = groups.agg(F.min("start_date"), F.max("start_date")).first()
-    if first is None:
-        return F.isnull(_START)
-    bounds = ntz(datetime.combine(first, time.min)), ntz(datetime.combine(last, time.max))
-    return F.isnull(_START) | F.col(_START).between(*bounds)
+def _days_of(groups: DataFrame) -> TimeWindow:
+    days = KeyRange.of(groups, "start_date")
+    first = datetime.combine(days.low or date.min, time.min)
+    last = datetime.combine(days.high or date.min, time.max)
+    return TimeWindow(_START, first, last, days.has_null)

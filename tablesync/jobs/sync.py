@@ -16,10 +16,12 @@ from tablesync.jobs.compaction import compact
 from tablesync.jobs.control import ControlTable, SyncRun
 from tablesync.jobs.merging import Amendment, MergeResult, merge_into
 from tablesync.operators.batching import batch_ends
-from tablesync.operators.capture import changed_rows, next_run
+from tablesync.operators.capture import changed_rows, last_watermark
 from tablesync.operators.constraints import has_real_key
 from tablesync.operators.merge import COPIES, copies_per_key
 from tablesync.operators.skew import lookup
+from tablesync.sources.table_set import Stored, scan
+from tablesync.sources.time_window import TimeWindow
 from tablesync.sources.typed import added_columns, typed_scan
 from tablesync.sources.versioned import Snapshot, VersionedTable
 from tablesync.spec import TableSpec
@@ -29,7 +31,7 @@ IS_DELETED = "is_deleted"
 
 @dataclass(frozen=True)
 class TablePair:
-    """A source and its replica. ``read_source`` is called once per attempt, for a fresh state.
+    """A replica and its source: a stored table, or a function that reads its current state.
 
     ``lookback`` reads that far before the watermark again, to catch changes that clock skew, ties
     or long transactions hid. ``settle`` leaves changes for a later sync until their stamp is that
@@ -40,7 +42,7 @@ class TablePair:
     """
 
     spec: TableSpec
-    read_source: Callable[[], DataFrame]
+    source: Stored | Callable[[], DataFrame]
     replica: VersionedTable
     lookback: timedelta = timedelta(0)
     settle: timedelta | None = None
@@ -53,6 +55,13 @@ class TablePair:
         if self.lookback < timedelta(0):
             raise ValueError("A negative look-back would skip changes")
 
+    def read_source(self, since: datetime | None = None) -> DataFrame:
+        """The source as it is now. Rows stamped before ``since``, or not at all, may be skipped."""
+        if callable(self.source):
+            return self.source()
+        window = None if since is None else TimeWindow(self.spec.stamp, first=since)
+        return scan(self.replica.spark, self.source, window)
+
 
 def sync_once(
     pair: TablePair,
@@ -70,8 +79,9 @@ def sync_once(
 
     def copy_changes(watermark: datetime) -> MergeResult:
         replica = pair.replica.snapshot(version)
-        source, amendments = _read_source(pair, replica)
-        changes = changed_rows(source, pair.spec, ntz(watermark - pair.lookback))
+        since = watermark - pair.lookback
+        source, amendments = _read_source(pair, replica, since)
+        changes = changed_rows(source, pair.spec, ntz(since))
         settled = None if pair.settle is None else control.clock() - pair.settle
         for limit in filter(None, (until, settled)):
             changes = changes.where(F.col(pair.spec.stamp) <= ntz(limit))
@@ -80,9 +90,12 @@ def sync_once(
     return control.audited(pair.spec.name, copy_changes, raise_on_error)
 
 
-def _read_source(pair: TablePair, replica: Snapshot) -> tuple[DataFrame, list[Amendment]]:
+def _read_source(
+    pair: TablePair, replica: Snapshot, since: datetime
+) -> tuple[DataFrame, list[Amendment]]:
     """The source columns to copy, checked against the replica's, and what else is to be set."""
-    found = pair.read_source()
+    needs_all_rows = pair.add_columns or pair.mark_deletes
+    found = pair.read_source(None if needs_all_rows else since)
     source = typed_scan(found, pair.spec)
     amendments = []
     if pair.add_columns:
@@ -132,8 +145,9 @@ def sync_in_batches(
     Each batch is a sync of its own and moves the watermark. The job stops at the first failure,
     and the next call divides up only what is left.
     """
-    watermark = next_run(control.read(), pair.spec.name).first().watermark
-    backlog = changed_rows(typed_scan(pair.read_source(), pair.spec), pair.spec, ntz(watermark))
+    watermark = last_watermark(control.read(), pair.spec.name)
+    source = typed_scan(pair.read_source(since=watermark), pair.spec)
+    backlog = changed_rows(source, pair.spec, ntz(watermark))
     runs = {}
     for number, until in sorted(batch_ends(backlog, pair.spec, batches).collect()):
         runs[number] = sync_once(pair, control, until, raise_on_error)

@@ -15,6 +15,8 @@ from tablesync.operators.capture import successful_runs
 # cost, large ones follow a power law.
 _BENDS = (0.0, 2.5, 5.0)
 _PRIOR_ROWS = 3
+# Far outside the volumes it was fitted to, the curve can run off to zero or infinity.
+_SHORTEST_SEC, _LONGEST_SEC = 1e-6, 1e9
 
 
 def timed_syncs(control: DataFrame) -> DataFrame:
@@ -44,8 +46,9 @@ def predict_sync_durations(control: DataFrame, trained_until: datetime) -> DataF
     is_training = F.col("sync_start_timestamp") < ntz(trained_until)
     scored = syncs.withColumn("score", _volume_curve(syncs.where(is_training)))
     tables = fit_effects(scored.where(is_training), [["table_name"]], IDENTITY, _PRIOR_ROWS)
+    predicted = F.least(F.greatest(F.exp("score"), F.lit(_SHORTEST_SEC)), F.lit(_LONGEST_SEC))
     return apply_effects(scored.where(~is_training), tables).select(
-        "sync_run_id", "table_name", "actual_sec", F.exp("score").alias("predicted_sec")
+        "sync_run_id", "table_name", "actual_sec", predicted.alias("predicted_sec")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.wallclock import hour_start
 from tablesync.models.effects import exact_sum
-from tablesync.operators.lag import hours_from
+from tablesync.operators.backlog import hours_from
 from tablesync.sources.scratch import materialize
 
 _HALF_LIFE_DAYS = 21

@@ -1,5 +1,7 @@
 """Change capture: the stored watermark, and the source rows that lie beyond it."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,9 @@ def last_watermarks(control: DataFrame) -> DataFrame:
     return control.groupBy("table_name").agg(_watermark_among(has_status(SUCCESS)))
 
 
-def last_watermark(control: DataFrame, table_name: str) -> Column:
-    """One table's watermark as a scalar subquery, which Spark pushes into Parquet scans."""
-    return successful_runs(control, table_name).agg(_watermark_among(F.lit(True))).scalar()
+def last_watermark(control: DataFrame, table_name: str) -> datetime:
+    """One table's watermark. It is fetched, since it decides which part of a source is read."""
+    return successful_runs(control, table_name).agg(_watermark_among(F.lit(True))).first()[0]
 
 
 def next_run_id(control: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
-"""Relating writes to the syncs around them: which sync took them, how late, and what was left."""
+"""Relating writes to the syncs around them: which sync took them, how late, or why none did."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.rows import first_label
-from tablesync.functions.wallclock import ntz, plus_hours, seconds_between
+from tablesync.functions.wallclock import ntz, seconds_between
 from tablesync.operators.as_of import AsOfJoin
 from tablesync.operators.capture import last_watermark, or_initial, successful_runs
 from tablesync.operators.intervals import coverage
-from tablesync.operators.ordered import in_order, largest, smallest, total, with_count_below
+from tablesync.operators.ordered import in_order, largest
 from tablesync.operators.skew import thin_out_copies
 from tablesync.sources.scratch import materialize
 from tablesync.spec import TableSpec
@@ -102,7 +102,7 @@ def lookback_tradeoff(
     The gain is the late and tied writes that it reaches; the cost is the source rows that the next
     sync would read again. Writes without a stamp are beyond any look-back.
     """
-    stamp, watermark = F.col(spec.stamp), last_watermark(control, spec.name)
+    stamp, watermark = F.col(spec.stamp), ntz(last_watermark(control, spec.name))
     overlaps = [F.lit(timedelta(minutes=length)) for length in minutes]
 
     def rows_within(reached: Column) -> Column:
@@ -120,69 +120,3 @@ def lookback_tradeoff(
             F.get(rereads, "choice").alias("rows_read_again"),
         )
     )
-
-
-def hours_from(spark: SparkSession, first: datetime, count: int, name: str) -> DataFrame:
-    """``count`` consecutive wall-clock hours: their number, ``hour``, and their time."""
-    return spark.range(count).select(
-        F.col("id").cast("int").alias("hour"), plus_hours(ntz(first), F.col("id")).alias(name)
-    )
-
-
-def backlog_timeline(
-    feed: DataFrame, control: DataFrame, spec: TableSpec, first: datetime, last: datetime
-) -> DataFrame:
-    """For every hour from ``first`` to ``last``, the watermark and the writes that stood beyond it.
-
-    The watermark never falls, so a write is pending for one unbroken series of hours: from its
-    commit until the watermark reaches its stamp. Writes are therefore counted where they enter
-    and where they leave, and never joined to the hours in between.
-    """
-    count = (last - first) // timedelta(hours=1) + 1
-    hours = hours_from(feed.sparkSession, first, count, "as_of")
-
-    def hour_at_or_after(time: str) -> Column:
-        elapsed = F.ceil(seconds_between(ntz(first), F.col(time)) / 3600)
-        return F.greatest(elapsed, F.lit(0)).cast("int").alias("hour")
-
-    reached = (
-        successful_runs(control, spec.name)
-        .where(F.col(_END) <= ntz(last))
-        .groupBy(hour_at_or_after(_END))
-        .agg(F.max("watermark_to").alias("reached"))
-    )
-    timeline = in_order(hours.join(reached, "hour", "left"), [], ["hour"], like=hours)
-    watermarks = timeline.looking_back(earlier=largest(F.col("reached"))).rows.select(
-        "hour", "as_of", or_initial(F.greatest("reached", "earlier")).alias("watermark")
-    )
-
-    # One element per hour of the report, however large the tables are.
-    ladder = watermarks.agg(F.sort_array(F.collect_list("watermark"))).scalar()
-    writes = (
-        feed.where(F.isnotnull(spec.stamp) & (F.col("committed_at") <= ntz(last)))
-        .select("change_id", "committed_at", spec.stamp, hour_at_or_after("committed_at"))
-        .withColumn("ladder", ladder)
-    )
-    waits = (
-        with_count_below(writes, "leaves", F.col("ladder"), F.col(spec.stamp), count)
-        .where("hour < leaves")
-        .groupBy("hour", "leaves")
-        .agg(F.count_distinct("change_id").alias("writes"), F.min("committed_at").alias("oldest"))
-    )
-    steps = (
-        waits.selectExpr("stack(2, hour, writes, NULL, leaves, -writes, oldest)")
-        .toDF("hour", "step", "oldest_leaving")
-        .groupBy("hour")
-        .agg(F.sum("step").alias("step"), F.min("oldest_leaving").alias("oldest_leaving"))
-    )
-    swept = (
-        in_order(watermarks.join(steps, "hour", "full"), [], ["hour"], like=hours)
-        .looking_back(earlier=total(F.col("step")))
-        .looking_ahead(oldest=smallest(F.col("oldest_leaving")))
-    )
-    return swept.rows.where("as_of IS NOT NULL").select(
-        "as_of",
-        "watermark",
-        (F.col("earlier") + F.zeroifnull("step")).alias("pending_writes"),
-        F.when(F.col("oldest") <= F.col("as_of"), F.col("oldest")).alias("oldest_pending"),
-    )

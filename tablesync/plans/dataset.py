@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tablesync.functions.wallclock import utc_now
 from tablesync.jobs.control import ControlTable
@@ -27,7 +27,7 @@ class Dataset(TableSet):
     def workspace(self) -> str:
         return Scratch(self.spark).path
 
-    def watermark(self, spec: TableSpec = RUN_LOG) -> Column:
+    def watermark(self, spec: TableSpec = RUN_LOG) -> datetime:
         return last_watermark(self.read(SYNC_CONTROL), spec.name)
 
     def new_table(self, name: str) -> VersionedTable:
@@ -48,7 +48,7 @@ class Dataset(TableSet):
         self, source: TableSpec = RUN_LOG, replica: TableSpec = RUN_LOG_REPLICA, **options: object
     ) -> TablePair:
         """A source as it is stored, with a writable copy of its replica."""
-        return TablePair(source, lambda: self.scan(source.name), self.writable(replica), **options)
+        return TablePair(source, self.find(source.name), self.writable(replica), **options)
 
     def stream(self, spec: TableSpec, batches: int = 3) -> DataFrame:
         return replay_table(self, spec, batches, spool=f"{self.workspace}/spool/{spec.name}")

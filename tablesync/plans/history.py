@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesync.operators import history, lag
+from tablesync.operators import backlog, history, lag
 from tablesync.plans.dataset import EXPORT_TIME, Dataset
 from tablesync.schemas import RUN_LOG, RUN_LOG_CHANGES, SYNC_CONTROL
 
@@ -57,4 +57,4 @@ def backlog_timeline(
     """Hour by hour over the ``period`` up to now, how many writes stood beyond the watermark."""
     data = Dataset(spark, data_dir)
     feed, control = data.read(RUN_LOG_CHANGES), data.read(SYNC_CONTROL)
-    return lag.backlog_timeline(feed, control, RUN_LOG, now - period, now)
+    return backlog.backlog_timeline(feed, control, RUN_LOG, now - period, now)

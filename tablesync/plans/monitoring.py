@@ -1,12 +1,13 @@
 """Everyday reports on the syncs."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.operators import monitoring
 from tablesync.plans.dataset import EXPORT_TIME, Dataset
 from tablesync.schemas import RUN_LOG, SYNC_CONTROL, SYNC_TASKS
+from tablesync.sources.time_window import TimeWindow
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,9 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runs_since(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """The attempts of the last 24 hours, newest first."""
-    return monitoring.runs_since(Dataset(spark, data_dir).read(SYNC_CONTROL), now)
+    period = timedelta(hours=24)
+    recent = TimeWindow("sync_start_timestamp", first=now - period)
+    return monitoring.runs_since(Dataset(spark, data_dir).read(SYNC_CONTROL, recent), now, period)
 
 
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:

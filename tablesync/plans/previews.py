@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesync.functions.wallclock import ntz
 from tablesync.operators import capture, merge
 from tablesync.plans.dataset import Dataset
 from tablesync.schemas import RUN_LOG, RUN_LOG_REPLICA, SYNC_CONTROL
+from tablesync.sources.time_window import TimeWindow
 
 
 class _NextSync:
@@ -12,8 +14,9 @@ class _NextSync:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         data = Dataset(spark, data_dir)
-        self.watermark = data.watermark()
-        self.changes = capture.changed_rows(data.read(RUN_LOG), RUN_LOG, self.watermark)
+        unsynced = TimeWindow(RUN_LOG.stamp, first=data.watermark())
+        self.watermark = ntz(unsynced.first)
+        self.changes = capture.changed_rows(data.read(RUN_LOG, unsynced), RUN_LOG, self.watermark)
         self.replica = data.read(RUN_LOG_REPLICA)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.functions.wallclock import ntz
 from tablesync.operators import reconcile
 from tablesync.plans.dataset import Dataset
 from tablesync.schemas import RUN_LOG, RUN_LOG_REPLICA, RUN_STEPS_REPLICA
@@ -38,7 +39,7 @@ def reconcile_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose current state the replica lacks and no later sync will copy, with the cause."""
-    watermark = Dataset(spark, data_dir).watermark()
+    watermark = ntz(Dataset(spark, data_dir).watermark())
     missed = reconcile.missed_changes(*_sides(spark, data_dir), watermark)
     return missed.select(
         RUN_LOG.key, RUN_LOG.stamp, RUN_LOG.writer, "in_replica", "replica_stamp", "cause"
@@ -65,4 +66,4 @@ def replica_orphan_steps(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_steps"), F.max(RUN_STEPS_REPLICA.stamp).alias("latest_step"))
     )
     replica, source = data.read(RUN_LOG_REPLICA), data.read(RUN_LOG)
-    return reconcile.orphans(steps, replica, source, RUN_LOG, data.watermark())
+    return reconcile.orphans(steps, replica, source, RUN_LOG, ntz(data.watermark()))

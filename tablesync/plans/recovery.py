@@ -25,7 +25,7 @@ def restore_and_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     source = data.new_table(RUN_LOG.name)
     recovery.restore_and_roll_forward(
         replica=data.writable(RUN_LOG_REPLICA),
-        feed=data.read(RUN_LOG_CHANGES),
+        feed=data.find(RUN_LOG_CHANGES.name),
         control=data.read(SYNC_CONTROL),
         source=source,
         rejects=data.new_table("rejects"),
@@ -40,7 +40,7 @@ def restore_point_in_time(
     """The run log as it stood at ``moment``, rebuilt from the feed in a new place."""
     data = Dataset(spark, data_dir)
     restored = data.new_table("run_log_restored")
-    recovery.restore_point_in_time(data.read(RUN_LOG_CHANGES), restored, RUN_LOG, moment)
+    recovery.restore_point_in_time(data.find(RUN_LOG_CHANGES.name), restored, RUN_LOG, moment)
     return restored.read()
 
 

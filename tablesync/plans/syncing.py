@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.functions.wallclock import ntz
 from tablesync.jobs import sync
 from tablesync.jobs.control import ControlTable, SyncRun, init_control
 from tablesync.jobs.summary import refresh_summary
@@ -120,7 +121,7 @@ def sync_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_rows(control, runs).agg(
         F.count_distinct("sync_run_id").alias("new_run_ids"),
         F.count_if(has_status(RUNNING)).alias("still_running"),
-        last_watermark(control.read(), RUN_LOG.name).alias("watermark_to"),
+        ntz(last_watermark(control.read(), RUN_LOG.name)).alias("watermark_to"),
         *(F.sum(name).alias(name) for name in COUNTERS),
         row_count(pair.replica).alias("replica_rows"),
     )
@@ -132,7 +133,7 @@ def sync_partitioned_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     days = DailyFolders(time="pipeline_start_dt", name="start_date")
     replica = data.new_table(RUN_LOG_REPLICA.name).create(data.read(RUN_LOG_REPLICA), days)
     before = replica.snapshot()
-    pair = sync.TablePair(RUN_LOG, lambda: data.read(RUN_LOG), replica)
+    pair = sync.TablePair(RUN_LOG, data.find(RUN_LOG.name), replica)
     sync.sync_once(pair, data.control(), raise_on_error=True)
 
     old, new = (

@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesync.errors import TableSyncError
 from tablesync.sources.files import Folder, without_globbing
+from tablesync.sources.time_window import TimeWindow, scan_parquet
 from tablesync.sources.typed import typed_scan
 from tablesync.sources.versioned import VersionedTable
 from tablesync.spec import TableSpec
 
+# A writable table, or the path of plain Parquet files.
+Stored = VersionedTable | str
+
+
+def scan(spark: SparkSession, table: Stored, window: TimeWindow | None = None) -> DataFrame:
+    return scan_parquet(spark, table, window) if isinstance(table, str) else table.read(window)
+
 
 class TableSet:
     """A table is either writable, in ``<folder>/<name>``, or plain, in ``<name>.parquet``."""
@@ -22,14 +29,15 @@ class TableSet:
     def parquet_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def scan(self, name: str) -> DataFrame:
-        """A table's current rows, with whatever columns it has."""
+    def find(self, name: str) -> Stored:
         table, path = self.table(name), self.parquet_path(name)
-        if table.exists():
-            return table.read()
-        if not Folder(self.spark, path).exists():
-            raise TableSyncError(f"There is no table {name} in {self.folder}")
-        return self.spark.read.parquet(without_globbing(path))
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        return typed_scan(self.scan(spec.name), spec)
+        if not table.exists() and Folder(self.spark, path).exists():
+            return without_globbing(path)
+        return table
+
+    def scan(self, name: str, window: TimeWindow | None = None) -> DataFrame:
+        """A table's current rows, with whatever columns it has."""
+        return scan(self.spark, self.find(name), window)
+
+    def read(self, spec: TableSpec, window: TimeWindow | None = None) -> DataFrame:
+        return typed_scan(self.scan(spec.name, window), spec)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.errors import SchemaMismatch
+from tablesync.sources.time_window import TimeWindow, scan_parquet
 from tablesync.spec import Field, Generated, TableSpec
 
 
@@ -27,8 +28,10 @@ def typed_scan(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    return typed_scan(spark.read.parquet(path), spec)
+def read_parquet(
+    spark: SparkSession, path: str, spec: TableSpec, window: TimeWindow | None = None
+) -> DataFrame:
+    return typed_scan(scan_parquet(spark, path, window), spec)
 
 
 def single_row(spark: SparkSession, values: Mapping[str, object], spec: TableSpec) -> DataFrame:

@@ -20,11 +20,12 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tablesync.errors import TableSyncError, WriteConflict
 from tablesync.sources.files import Folder, OwnFolder, plain_path, without_globbing
 from tablesync.sources.layout import DailyFolders
+from tablesync.sources.time_window import TimeWindow
 from tablesync.sources.typed import added_columns
 
 FILE = "_file"
@@ -64,8 +65,8 @@ class VersionedTable:
             key_ranges=listing["key_ranges"],
         )
 
-    def read(self) -> DataFrame:
-        return self.snapshot().read()
+    def read(self, window: TimeWindow | None = None) -> DataFrame:
+        return self.snapshot().read(window=window)
 
     def create(self, rows: DataFrame, days: DailyFolders | None = None) -> VersionedTable:
         """Create the table from rows; a conflict if it exists."""
@@ -77,13 +78,17 @@ class VersionedTable:
         return self
 
     def adopt(self, parquet_path: str) -> VersionedTable:
-        """Create the table from existing Parquet files, which stay where and as they are."""
+        """Create the table from existing Parquet files, which stay where and as they are.
+
+        They are copied only if they cannot stand beside the table's own: if values live in folder
+        names, or if column names are in mixed case, which a ``TimeWindow`` would not find.
+        """
         folder = Folder(self.spark, parquet_path)
         rows = self.spark.read.parquet(without_globbing(parquet_path))
+        is_mixed_case = any(name not in (name.lower(), name.upper()) for name in rows.columns)
         rows = rows.toDF(*(name.lower() for name in rows.columns))
         files, root = folder.data_files(), folder.qualified()
-        if any("=" in path.removeprefix(root) for path in files):
-            # Partition values live in folder names only, so such files cannot stand alone.
+        if is_mixed_case or any("=" in path.removeprefix(root) for path in files):
             return self.create(rows)
         Snapshot(self, 1, rows.schema, files).publish()
         return self
@@ -124,13 +129,18 @@ class Snapshot:
     progress: Mapping[str, int] = field(default_factory=dict)
     key_ranges: Mapping[str, Mapping[str, list]] = field(default_factory=dict)
 
-    def read(self, files: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, files: Collection[str] | None = None, window: TimeWindow | None = None
+    ) -> DataFrame:
         """The rows of some files, by default all. Columns that a file predates are null."""
         paths = sorted(self.files if files is None else files)
         spark = self.table.spark
         if not paths:
             return spark.range(0).select().to(self.schema.toNullable()).limit(0)
-        return spark.read.schema(self.schema).parquet(*map(without_globbing, paths))
+        reader = spark.read.schema(self.schema)
+        if window and StructField(window.column, TimestampNTZType()) in self.schema:
+            reader = reader.options(**window.reader_options(spark))
+        return reader.parquet(*map(without_globbing, paths))
 
     def located(self, files: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, with the file that holds each row; see ``files_of``."""

@@ -38,7 +38,7 @@ def test_install_load_sync_report_and_restore(call, site, tmp_path):
     assert "Run ID: 2. Rows inserted: 1." in call("query", "run_summary")
     assert "SUCCESS" in call("query", "runs_since")
     assert "started" in call("query", "sync_health")
-    assert "no table run_log_changes" in call("query", "stamp_reliability", status=1)
+    assert "There is no table" in call("query", "stamp_reliability", status=1)
 
     for command in ("restore", "repair", "deduplicate", "upkeep"):
         call(command)

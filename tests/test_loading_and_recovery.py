@@ -79,7 +79,9 @@ def test_restore_refuses_the_location_of_the_replica(spark, legacy, tables, spel
         recovery.restore(replica, same_place, rejects, RUN_LOG)
 
 
-def test_rolling_forward_prefers_writes_committed_after_the_watermark(spark, legacy, tables):
+def test_rolling_forward_prefers_writes_committed_after_the_watermark(
+    spark, legacy, tables, tmp_path
+):
     source, replica, rejects = tables
     writes = [
         write(1, "10:00", run(1, "synced already")),
@@ -87,7 +89,7 @@ def test_rolling_forward_prefers_writes_committed_after_the_watermark(spark, leg
         write(2, "10:02", run(3, "not last", "23:00")),
         write(4, "10:03", run(2, calendar_fl="too long")),
     ]
-    feed = frame(spark, writes, RUN_LOG_CHANGES)
+    feed = save(writes, tmp_path / "feed.parquet", RUN_LOG_CHANGES)
     control = frame(spark, [attempt(1, "SUCCESS", watermark_to=at("10:00"))], SYNC_CONTROL)
     replica.adopt(legacy)
     recovery.restore_and_roll_forward(replica, feed, control, source, rejects, RUN_LOG)
@@ -96,9 +98,9 @@ def test_rolling_forward_prefers_writes_committed_after_the_watermark(spark, leg
     assert bag(rejects.read(), "pipeline_run_id") == Counter([(2,), (4,), (5,)])
 
 
-def test_a_point_in_time_restore_needs_a_new_location(spark, new_table):
+def test_a_point_in_time_restore_needs_a_new_location(new_table, tmp_path):
     writes = [write(1, "10:00", run(1, "then")), write(2, "10:00:00.000001", run(1, "later"))]
-    feed, target = frame(spark, writes, RUN_LOG_CHANGES), new_table("restored")
+    feed, target = save(writes, tmp_path / "feed.parquet", RUN_LOG_CHANGES), new_table("restored")
     recovery.restore_point_in_time(feed, target, RUN_LOG, at("10:00"))
     with pytest.raises(TableSyncError, match="already"):
         recovery.restore_point_in_time(feed, target, RUN_LOG, at("11:00"))

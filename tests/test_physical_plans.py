@@ -1,17 +1,12 @@
-"""What Spark makes of the reports: filters and columns reach the scan; no join pairs all rows."""
+"""What Spark makes of the reports: few columns are read and moved; no join pairs all rows."""
 
 import inspect
 import re
 
 import pytest
 
-from tablesync.functions.wallclock import ntz
-from tablesync.operators.capture import changed_rows
 from tablesync.plans import audits, estimates, history, monitoring, previews, reconciling
 from tablesync.plans.catalog import all_plans
-from tablesync.schemas import RUN_LOG
-from tablesync.sources.table_set import TableSet
-from tests.support import at
 
 _MODULES = audits, estimates, history, monitoring, previews, reconciling
 REPORTS = {name: plan for name, plan in all_plans().items() if inspect.getmodule(plan) in _MODULES}
@@ -37,11 +32,6 @@ def test_no_report_pairs_all_rows_or_leaves_the_jvm(strained_spark, folder, expl
     assert not re.search("Cartesian|NestedLoop|Python|InPandas", plan)
 
 
-def test_the_watermark_reaches_the_parquet_reader(spark, folder, explained):
-    changes = changed_rows(TableSet(spark, folder).read(RUN_LOG), RUN_LOG, ntz(at("10:00")))
-    assert "GreaterThan(last_update_date,2024-01-01T10:00)" in explained(changes)
-
-
 def test_counting_a_merge_reads_only_keys_and_stamps(spark, folder, explained):
     assert "pipeline_run_status" not in explained(previews.merge_metrics(spark, folder))
 

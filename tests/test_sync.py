@@ -103,7 +103,7 @@ def test_bad_keys_among_the_changes_fail_the_sync_and_change_nothing(site, keys)
 
 def test_a_missing_column_is_logged_and_raised_only_on_request(site):
     site = site()
-    narrow = replace(site.pair, read_source=lambda: site.pair.read_source().drop("version_nm"))
+    narrow = replace(site.pair, source=lambda: site.pair.read_source().drop("version_nm"))
     assert "version_nm" in sync.sync_once(narrow, site.control).error_message
     with pytest.raises(SchemaMismatch):
         sync.sync_once(narrow, site.control, raise_on_error=True)
@@ -129,7 +129,7 @@ def test_of_overlapping_calls_exactly_one_merges(site):
         all_open.wait()
         return frame(site.spark, [run(1, "B", "11:00"), run(2, "B", "11:00")])
 
-    runs = sync.sync_many([replace(site.pair, read_source=read_together)] * 3, site.control)
+    runs = sync.sync_many([replace(site.pair, source=read_together)] * 3, site.control)
     assert sorted(result.sync_run_id for result in runs) == [1, 2, 3]
     assert sorted(map(counts, runs)) == [(0, 0, 0), (0, 0, 0), (1, 1, 2)]
     assert bag(site.control.read(), "sync_status") == {("SUCCESS",): 1, ("FAILED",): 2}
@@ -202,7 +202,7 @@ def test_added_columns_are_accepted_but_lost_or_retyped_ones_are_not(site):
 
     def sync_with(**columns):
         source = frame(site.spark, [run(1), run(3, "A", "11:00"), run(4)]).withColumns(columns)
-        return site.sync(read_source=lambda: source, add_columns=True)
+        return site.sync(source=lambda: source, add_columns=True)
 
     assert sync_with(Cost=F.lit(5)).succeeded
     costs = bag(site.replica.read(), "pipeline_run_id", "cost")
@@ -221,7 +221,7 @@ def test_batches_keep_equal_stamps_together_and_resume_behind_the_finished_ones(
             raise OSError("source unreachable")
         return site.pair.read_source()
 
-    flaky = replace(site.pair, read_source=failing_after_two_rows)
+    flaky = replace(site.pair, source=failing_after_two_rows)
     stopped = sync.sync_in_batches(flaky, site.control, batches=4)
     assert {n: result.sync_status for n, result in stopped.items()} == {1: "SUCCESS", 3: "FAILED"}
     resumed = sync.sync_in_batches(site.pair, site.control, batches=4)
