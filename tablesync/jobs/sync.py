@@ -24,7 +24,7 @@ from tablesync.sources.table_set import Stored, scan
 from tablesync.sources.time_window import TimeWindow
 from tablesync.sources.typed import added_columns, typed_scan
 from tablesync.sources.versioned import Snapshot, VersionedTable
-from tablesync.spec import TableSpec
+from tablesync.spec import Field, TableSpec
 
 IS_DELETED = "is_deleted"
 
@@ -38,7 +38,7 @@ class TablePair:
     old, so that one fast clock cannot push the watermark past everybody else's writes.
     ``mark_deletes`` compares all keys and keeps the replica's column ``is_deleted`` current.
     ``add_columns`` extends the replica by columns that the source gained; otherwise only the
-    declared columns are copied.
+    columns that the replica has are copied.
     """
 
     spec: TableSpec
@@ -96,12 +96,18 @@ def _read_source(
     """The source columns to copy, checked against the replica's, and what else is to be set."""
     needs_all_rows = pair.add_columns or pair.mark_deletes
     found = pair.read_source(None if needs_all_rows else since)
-    source = typed_scan(found, pair.spec)
+    offered = {column.name.lower(): column.dataType.simpleString() for column in found.schema}
+    undeclared = tuple(
+        Field(name, sql_type)
+        for name, sql_type in offered.items()
+        if name not in pair.spec.columns and (pair.add_columns or name in replica.schema.names)
+    )
+    source = typed_scan(found, replace(pair.spec, fields=pair.spec.fields + undeclared))
+
     amendments = []
     if pair.add_columns:
-        source = found.toDF(*(name.lower() for name in found.columns))
         copied = StructType([column for column in replica.schema if column.name != IS_DELETED])
-        if gained := added_columns(copied, source.schema):
+        if gained := added_columns(copied, found.schema):
             amendments.append(_backfill(source, pair.spec, gained))
     else:
         added_columns(source.schema, replica.schema)

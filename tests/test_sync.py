@@ -210,6 +210,10 @@ def test_added_columns_are_accepted_but_lost_or_retyped_ones_are_not(site):
     assert "cost should be int but is missing" in sync_with().error_message
     assert "cost should be int but is string" in sync_with(cost=F.lit("5")).error_message
 
+    later = frame(site.spark, [run(3, "B", "12:00")]).selectExpr("*", "6 AS cost", "0 AS unwanted")
+    site.sync(source=lambda: later)
+    assert site.replica.read().where("pipeline_run_id = 3").first()[len(RUN_LOG.fields) :] == (6,)
+
 
 def test_batches_keep_equal_stamps_together_and_resume_behind_the_finished_ones(site):
     site = site()
