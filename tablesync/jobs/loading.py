@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from tablesync.errors import ConstraintViolation, TableSyncError
 from tablesync.jobs.control import ControlTable, SyncRun, init_control
-from tablesync.jobs.editing import append_new
+from tablesync.jobs.editing import append_new, rows_near
 from tablesync.jobs.sync import TablePair, sync_once
 from tablesync.operators.constraints import screen
-from tablesync.operators.requests import check_request_keys, parse_requests, rejections
+from tablesync.operators.requests import parse_requests, rejected_requests
+from tablesync.sources.key_ranges import with_key_ranges
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.typed import typed_scan
 from tablesync.sources.versioned import VersionedTable
@@ -78,10 +79,12 @@ def load_requests(
     All other requests go to ``rejects`` with their reason. Existing rows never change, and if the
     source is written meanwhile the load fails rather than risk a repeated key.
     """
-    base = source.snapshot()
+    base = with_key_ranges(source.snapshot(), spec.keys[0])
     with Scratch(source.spark) as scratch:
         parsed = scratch.keep(parse_requests(requests, spec))
-        checked = check_request_keys(parsed, base.read(), spec)
-        append_new(rejects, rejections(checked), "request_id")
-        loaded = base.append(checked.where("reason IS NULL").select(*spec.columns).to(base.schema))
+        existing = rows_near(base, parsed.where("reason IS NULL").select(*spec.keys))
+        rejected = scratch.keep(rejected_requests(parsed, existing, spec))
+        append_new(rejects, rejected, "request_id")
+        accepted = parsed.join(rejected, "request_id", "left_anti").select(*spec.columns)
+        loaded = base.append(accepted.to(base.schema))
     return loaded.read(loaded.files.keys() - base.files.keys())

@@ -20,9 +20,10 @@ from tablesync.operators.capture import changed_rows, last_watermark
 from tablesync.operators.constraints import has_real_key
 from tablesync.operators.merge import COPIES, copies_per_key
 from tablesync.operators.skew import lookup
+from tablesync.sources.scratch import Scratch
 from tablesync.sources.table_set import Stored, scan
 from tablesync.sources.time_window import TimeWindow
-from tablesync.sources.typed import added_columns, typed_scan
+from tablesync.sources.typed import column_types, require_columns, typed_scan
 from tablesync.sources.versioned import Snapshot, VersionedTable
 from tablesync.spec import Field, TableSpec
 
@@ -80,40 +81,37 @@ def sync_once(
     def copy_changes(watermark: datetime) -> MergeResult:
         replica = pair.replica.snapshot(version)
         since = watermark - pair.lookback
-        source, amendments = _read_source(pair, replica, since)
+        source = _read_source(pair, replica, since)
         changes = changed_rows(source, pair.spec, ntz(since))
         settled = None if pair.settle is None else control.clock() - pair.settle
         for limit in filter(None, (until, settled)):
             changes = changes.where(F.col(pair.spec.stamp) <= ntz(limit))
-        return merge_into(replica, changes, pair.spec, amendments=amendments)
+        gained = [name for name in source.columns if name not in replica.schema.names]
+        with Scratch(source.sparkSession) as scratch:
+            amendments = [_backfill(source, pair.spec, gained)] if gained else []
+            if pair.mark_deletes:
+                amendments.append(_delete_marks(source, replica, pair.spec, scratch))
+            return merge_into(replica, changes, pair.spec, amendments=amendments)
 
     return control.audited(pair.spec.name, copy_changes, raise_on_error)
 
 
-def _read_source(
-    pair: TablePair, replica: Snapshot, since: datetime
-) -> tuple[DataFrame, list[Amendment]]:
-    """The source columns to copy, checked against the replica's, and what else is to be set."""
+def _read_source(pair: TablePair, replica: Snapshot, since: datetime) -> DataFrame:
+    """The source columns to copy, checked against the replica's."""
     needs_all_rows = pair.add_columns or pair.mark_deletes
     found = pair.read_source(None if needs_all_rows else since)
-    offered = {column.name.lower(): column.dataType.simpleString() for column in found.schema}
     undeclared = tuple(
         Field(name, sql_type)
-        for name, sql_type in offered.items()
+        for name, sql_type in column_types(found.schema).items()
         if name not in pair.spec.columns and (pair.add_columns or name in replica.schema.names)
     )
     source = typed_scan(found, replace(pair.spec, fields=pair.spec.fields + undeclared))
-
-    amendments = []
     if pair.add_columns:
         copied = StructType([column for column in replica.schema if column.name != IS_DELETED])
-        if gained := added_columns(copied, found.schema):
-            amendments.append(_backfill(source, pair.spec, gained))
+        require_columns(copied, found.schema)
     else:
-        added_columns(source.schema, replica.schema)
-    if pair.mark_deletes:
-        amendments.append(_delete_marks(source, pair.spec))
-    return source, amendments
+        require_columns(source.schema, replica.schema)
+    return source
 
 
 def _backfill(source: DataFrame, spec: TableSpec, columns: Sequence[str]) -> Amendment:
@@ -125,13 +123,18 @@ def _backfill(source: DataFrame, spec: TableSpec, columns: Sequence[str]) -> Ame
     )
 
 
-def _delete_marks(source: DataFrame, spec: TableSpec) -> Amendment:
-    """Rows without a real key were never in the source, so they do not count as deleted."""
-    present = copies_per_key(source, spec.keys)
-    deleted = has_real_key(spec) & F.isnull(COPIES)
+def _delete_marks(
+    source: DataFrame, replica: Snapshot, spec: TableSpec, scratch: Scratch
+) -> Amendment:
+    """Keys are compared once; rows are then marked from the short list of the deleted ones.
+
+    Rows without a real key were never in the source, so they do not count as deleted.
+    """
+    replicated = copies_per_key(replica.read().where(has_real_key(spec)), spec.keys)
+    deleted = scratch.keep(replicated.join(source, list(spec.keys), "left_anti"))
     return Amendment(
         [StructField(IS_DELETED, BooleanType())],
-        lambda rows: lookup(rows, present, spec.keys).withColumn(IS_DELETED, deleted),
+        lambda rows: lookup(rows, deleted, spec.keys).withColumn(IS_DELETED, F.isnotnull(COPIES)),
     )
 
 

@@ -52,25 +52,22 @@ def parse_requests(requests: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def check_request_keys(parsed: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give a ``reason`` also to valid requests whose key is taken, by a row or an earlier request.
+def invalid_requests(parsed: DataFrame) -> DataFrame:
+    """What submitters are told about the parsed requests that have a ``reason``."""
+    return parsed.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)
+
 
-    ``parsed`` is read twice, so it should be a stored result of ``parse_requests``.
+def rejected_requests(parsed: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:
+    """The invalid requests, and the valid ones whose key a row or an earlier request has taken.
+
+    ``parsed`` is read several times, so it should be a stored result of ``parse_requests``.
     """
     valid = parsed.where("reason IS NULL")
-    winners = (
-        valid.groupBy(*spec.keys)
-        .agg(F.min("request_id").alias("_winner"))
-        .join(existing.select(*spec.keys), list(spec.keys), "left_anti")
-    )
+    earliest = valid.groupBy(*spec.keys).agg(F.min("request_id").alias("_winner"))
+    winners = earliest.join(existing.select(*spec.keys), list(spec.keys), "left_anti")
     taken = {KEY_EXISTS: F.isnull("_winner"), KEY_REPEATED: F.col("request_id") > F.col("_winner")}
     checked = lookup(valid, winners, spec.keys).withColumn("reason", first_label(taken))
-    return parsed.where("reason IS NOT NULL").unionByName(checked.drop("_winner"))
-
-
-def rejections(requests: DataFrame) -> DataFrame:
-    """What submitters are told about the parsed requests that have a ``reason``."""
-    return requests.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)
+    return invalid_requests(parsed).union(invalid_requests(checked))
 
 
 def payload_schema_drift(requests: DataFrame, spec: TableSpec) -> DataFrame:

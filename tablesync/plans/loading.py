@@ -81,7 +81,7 @@ def rejected_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     parsed = requests.parse_requests(data.read(INSERT_REQUESTS), RUN_LOG)
     verdicts = materialize(parsed.select(*requests.REJECTION_COLUMNS, *RUN_LOG.keys))
-    return requests.rejections(requests.check_request_keys(verdicts, data.read(RUN_LOG), RUN_LOG))
+    return requests.rejected_requests(verdicts, data.read(RUN_LOG), RUN_LOG)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

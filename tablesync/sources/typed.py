@@ -62,17 +62,17 @@ def apply_defaults(
     return typed_scan(rows.select("*", *defaults), spec)
 
 
-def added_columns(old: StructType, new: StructType) -> list[str]:
-    """The columns that ``new`` has beyond ``old``. Missing or retyped ones are an error."""
-    old_types, new_types = (
-        {field.name.lower(): field.dataType.simpleString() for field in schema}
-        for schema in (old, new)
-    )
+def column_types(schema: StructType) -> dict[str, str]:
+    return {field.name.lower(): field.dataType.simpleString() for field in schema}
+
+
+def require_columns(needed: StructType, found: StructType) -> None:
+    """Fail unless ``found`` has every column of ``needed``, in the same type."""
+    types = column_types(found)
     faults = [
-        f"{name} should be {sql_type} but is {new_types.get(name, 'missing')}"
-        for name, sql_type in old_types.items()
-        if new_types.get(name) != sql_type
+        f"{name} should be {sql_type} but is {types.get(name, 'missing')}"
+        for name, sql_type in column_types(needed).items()
+        if types.get(name) != sql_type
     ]
     if faults:
         raise SchemaMismatch(f"Schemas do not match: {'; '.join(faults)}")
-    return [name for name in new_types if name not in old_types]

@@ -26,7 +26,7 @@ from tablesync.errors import TableSyncError, WriteConflict
 from tablesync.sources.files import Folder, OwnFolder, plain_path, without_globbing
 from tablesync.sources.layout import DailyFolders
 from tablesync.sources.time_window import TimeWindow
-from tablesync.sources.typed import added_columns
+from tablesync.sources.typed import require_columns
 
 FILE = "_file"
 _LISTING = "files.json"
@@ -179,7 +179,7 @@ class Snapshot:
         """
         kept = {path: self.files[path] for path in self.files.keys() - set(files)}
         if kept:
-            added_columns(self.schema, rows.schema)
+            require_columns(self.schema, rows.schema)
         folder = OwnFolder(self.table.spark, f"{self.table.path}/data", "write")
         (self.days.writer(rows) if self.days else rows.write).parquet(folder.path)
         successor = replace(

@@ -10,7 +10,7 @@ from tablesync.jobs.compaction import compact
 from tablesync.jobs.control import ControlTable
 from tablesync.jobs.merging import MergeResult, merge_into
 from tablesync.operators.history import greatest_per_key
-from tablesync.sources.typed import added_columns
+from tablesync.sources.typed import require_columns
 from tablesync.sources.versioned import VersionedTable
 from tablesync.spec import TableSpec
 from tablesync.streaming.sinks import Batch, StreamOptions, for_each_batch
@@ -36,7 +36,7 @@ def sync_stream(
         def merge(_: datetime) -> MergeResult:
             stamped = batch.rows.where(F.isnotnull(spec.stamp)).select(*spec.columns, "change_id")
             base = replica.snapshot().widened([feed.schema["change_id"]])
-            added_columns(stamped.schema, base.schema)
+            require_columns(stamped.schema, base.schema)
             return merge_into(base, greatest_per_key(stamped, spec.keys, order), spec, order)
 
         control.audited(spec.name, merge, raise_on_error=True)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.jobs.compaction import compact
 from tablesync.jobs.editing import append_new
-from tablesync.operators.requests import parse_requests, rejections
+from tablesync.operators.requests import invalid_requests, parse_requests
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.versioned import VersionedTable
 from tablesync.spec import TableSpec
@@ -28,7 +28,7 @@ def stage_requests(
         with Scratch(staging.spark) as scratch:
             parsed = scratch.keep(parse_requests(batch.rows, spec))
             valid = parsed.where("reason IS NULL").select("request_id", *spec.columns)
-            for table, rows in ((staging, valid), (quarantine, rejections(parsed))):
+            for table, rows in ((staging, valid), (quarantine, invalid_requests(parsed))):
                 append_new(table, rows, "request_id")
                 compact(table, ["request_id"])
 

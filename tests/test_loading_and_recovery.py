@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tablesync import ConstraintViolation, TableSyncError, VersionedTable
+from tablesync import ConstraintViolation, ControlTable, TableSyncError, VersionedTable
 from tablesync.jobs import loading, recovery, repair
 from tablesync.schemas import INSERT_REQUESTS, RUN_LOG, RUN_LOG_CHANGES, SYNC_CONTROL
 from tests.support import at, attempt, bag, frame, request, run, save, states, write
@@ -39,12 +39,13 @@ def tables(new_table):
 
 def test_install_loads_valid_rows_and_counts_them_as_updates(legacy, tables, new_table):
     source, replica, rejects = tables
-    first = loading.install(legacy, *tables, new_table("control"), RUN_LOG)
+    control = ControlTable(new_table("control"))
+    first = loading.install(legacy, *tables, control, RUN_LOG)
     assert (first.rows_inserted, first.rows_updated, first.rows_processed) == (0, 2, 3)
     assert states(source.read()) == LOADED
     assert bag(rejects.read(), "pipeline_run_id", "reason") == REJECTED
     assert bag(replica.read()) == bag(frame(source.spark, UNKEYED))
-    assert loading.install(legacy, *tables, new_table("control"), RUN_LOG).rows_processed == 0
+    assert loading.install(legacy, *tables, control, RUN_LOG).rows_processed == 0
 
 
 def test_a_strict_bootstrap_aborts_and_can_be_repeated_leniently_once(legacy, tables):
