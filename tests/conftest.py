@@ -1,3 +1,4 @@
+import gc
 import os
 from pathlib import Path
 
@@ -13,6 +14,11 @@ pytest.register_assert_rewrite("tests.support")
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
+def pytest_unconfigure():
+    """Hypothesis leaves a callback that keeps modules alive, which DuckDB reports as a leak."""
+    gc.callbacks.clear()
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, which no result may depend on."""
