@@ -4,6 +4,10 @@ By itself ``from_json`` is too forgiving for validation: it reads ``1`` and ``"1
 cannot tell an absent field from a null one, and ignores whatever follows the first value. So the
 text is marked first: every string gets a tilde behind its opening quote, and ``null`` becomes the
 string ``null~``. Each field is then read as a text *token* that shows which type it had.
+
+Two limits of the parser have no option: it refuses very long names, and very deep values as tokens.
+A text long enough to meet them has its long names turned into values and, once it has proved valid,
+its nested values emptied.
 """
 
 from collections.abc import Sequence
@@ -19,11 +23,20 @@ NULL_TOKEN = "null" + _MARK
 # A cut-off string matches too; otherwise each escaped quote in it would start another search.
 _STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.?)*+)"?|(null)(?!\s*:)'
 
+_ALWAYS_WITHIN_LIMITS = 1500
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_STRING = r'"(?:[^"\\]|\\.){0,%d}+"' % _ALWAYS_WITHIN_LIMITS
+_UP_TO_LONG_NAME = rf'(?s)\G((?:[^"]++|{_STRING}(?!\s*:)|{_SHORT_STRING})*+)({_STRING})'
+_UP_TO_BRACKET = rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})*+.'
+# A long name becomes the value of a field of its own, and its value that of the next one.
+_LONG_NAME, _LONG_NAMED = "name", "value"
+
 _UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
+    "maxNestingDepth": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
     "maxStringLen": _UNLIMITED,
 }
@@ -58,7 +71,11 @@ def all_tokens(text: Column) -> Column:
     """
 
     def backwards(fields: Column) -> Column:
-        return F.array(F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields)))
+        def full_name(name: Column, index: Column) -> Column:
+            return F.when(name == _LONG_NAMED, F.map_values(fields)[index - 1]).otherwise(name)
+
+        names = F.transform(F.map_keys(fields), full_name)
+        return F.array(F.reverse(names), F.reverse(F.map_values(fields)))
 
     def first_of_each(columns: Column) -> Column:
         names, tokens = columns[0], columns[1]
@@ -67,18 +84,45 @@ def all_tokens(text: Column) -> Column:
             token = F.element_at(tokens, F.array_position(names, name).cast("int"))
             return F.struct(token_value(name, "string").alias("name"), token.alias("token"))
 
-        return F.transform(F.array_distinct(names), entry)
+        return F.transform(F.array_remove(F.array_distinct(names), _LONG_NAME), entry)
 
     return let(let(_only_object(text, "map<string, string>"), backwards), first_of_each)
 
 
 def _only_object(text: Column, object_type: str) -> Column:
+    def shallow_if_valid(renamed: Column) -> Column:
+        return F.when(_parsed(renamed, "struct<`end`: string>").isNotNull(), _shallow(renamed))
+
+    marked = F.regexp_replace(text, _STRING_OR_NULL, f'"$2{_MARK}$1"')
+    renamed = F.regexp_replace(marked, _UP_TO_LONG_NAME, f'$1"{_LONG_NAME}":$2,"{_LONG_NAMED}"')
+    is_long = F.octet_length(text) > _ALWAYS_WITHIN_LIMITS
+    return _parsed(F.when(is_long, let(renamed, shallow_if_valid)).otherwise(marked), object_type)
+
+
+def _shallow(valid_object: Column) -> Column:
+    """The object with every array and object inside it emptied."""
+
+    def advance(state: Column, stretch: Column) -> Column:
+        bracket = F.right(stretch, F.lit(1))
+        depth = state.depth + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        text = (
+            F.when(state.depth <= 1, F.concat(state.text, stretch))
+            .when(depth == 1, F.concat(state.text, bracket))
+            .otherwise(state.text)
+        )
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    trimmed = F.btrim(valid_object, F.lit(" \t\r\n"))
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(trimmed, F.lit(_UP_TO_BRACKET), 0), start, advance).text
+
+
+def _parsed(marked: Column, object_type: str) -> Column:
     """Parse the marked text with a second object behind it.
 
     That one's field name has no mark, so the text cannot imitate it, and finding it in second
     place proves that the text held one value and nothing else.
     """
-    marked = F.regexp_replace(text, _STRING_OR_NULL, f'"$2{_MARK}$1"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":1}]}'))
 
     def first_item(parsed: Column) -> Column:

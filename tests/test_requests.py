@@ -14,6 +14,9 @@ from tests.support import at, frame, request
 
 IDS = '"pipeline_run_id": 1, "pipeline_id": 1, "domain_id": 1, "provider_source_id": 1'
 
+DEEP = '[{"a": ' * 2500 + '"]}"' + "}]" * 2500
+LONG_NAME = "n" * 100_000
+
 # Fields added behind the four ids, with the column to look at and the value or reason expected.
 CASES = [
     ('"adopter_id": 9223372036854775807', "adopter_id", 2**63 - 1),
@@ -26,6 +29,12 @@ CASES = [
     ('"adopter_id": {"a": 1, "a": 2}, "adopter_id": 4', "adopter_id", 4),
     ('"adopter_\\u0069d": 5', "adopter_id", 5),
     ('"Adopter_Id": "ignored", "nested": {"adopter_id": "too"}', "adopter_id", None),
+    (f'"deep": {DEEP}, "adopter_id": 6', "adopter_id", 6),
+    (f'"adopter_id": {DEEP}, "adopter_id": 7', "adopter_id", 7),
+    (f'"{LONG_NAME}" : {{"{LONG_NAME}": 1}}, "adopter_id": 8', "adopter_id", 8),
+    (f'"version_nm": {DEEP}', "reason", "unreadable"),
+    (f'"broken": {DEEP.replace("}]", "]}", 1)}', "reason", "unreadable"),
+    (f'"pipeline_exception_desc": "[{LONG_NAME}"', "pipeline_exception_desc", f"[{LONG_NAME}"),
     ('"domain_id": null', "reason", "not_null"),
     ('"version_nm": 1', "reason", "unreadable"),
     ('"version_nm": ["a"]', "reason", "unreadable"),
@@ -70,7 +79,7 @@ def parsed(spark):
     return {row.request_id: row for row in parse_requests(requests, RUN_LOG).collect()}
 
 
-@pytest.mark.parametrize("number", range(len(CASES)), ids=[case[0] for case in CASES])
+@pytest.mark.parametrize("number", range(len(CASES)), ids=[case[0][:60] for case in CASES])
 def test_field_is_read_strictly(parsed, number):
     _, column, expected = CASES[number]
     assert parsed[number][column] == expected
@@ -104,6 +113,9 @@ def test_damaged_payloads_are_judged_as_python_judges_them(spark):
 
     payloads = [
         *(damaged() for _ in range(4000)),
+        *(damaged() + " " * 2000 for _ in range(1000)),
+        *(damaged().replace("c", "c" * 2000).replace("d", "d" * 2000) for _ in range(1000)),
+        f'{{"{LONG_NAME}": 1, "name": {DEEP}, "{LONG_NAME}": [2], "value": {{"x": {DEEP}}}}}',
         *(sound + tail for tail in ("", " \n", " x", ",{}", "]}", ',{"end":null}]}', sound)),
         *('{"a": NaN}', '{"a": -Infinity}', "null", "", "1", '"{}"', f"[{sound}]"),
         "\ufeff" + sound,
