@@ -1,58 +1,49 @@
 """Successful syncs whose volume or duration is unusual for their table and time of day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.models.duration import timed_syncs
+from tablesync.functions.wallclock import seconds_between
+from tablesync.operators.capture import successful_runs
 from tablesync.operators.skew import lookup
 from tablesync.sources.scratch import materialize
 
 _HOURS_PER_SLOT = 3
+_NO_SLOT = -1
 _MIN_SLOT_RUNS = 5
-_MIN_TABLE_RUNS = 12
-# The median absolute deviation times this is the standard deviation of normal data.
-_DEVIATION_SCALE = 1.4826
+# How many of its own runs all tables together count for, in a table's level and in its spread.
+_POOLED_RUNS_IN_LEVEL = 0.25
+_POOLED_RUNS_IN_SPREAD = 8
+# Quantiles of the absolute value of a standard normal variable: the median, and that at 0.9.
+_MEDIAN_DEVIATION, _TAIL_DEVIATION = 0.6745, 1.645
+# In fewer runs than this, the tail could be the anomaly itself.
+_MIN_TAIL_RUNS = 20
 # The least deviation on the log scale, so that a quiet weekend is no anomaly in a regular table.
 _MIN_SPREAD = 0.3
 
+_KIND = ["metric", "is_idle"]
+_SERIES = [*_KIND, "table_name"]
+_SLOTS = [*_SERIES, "slot"]
+
 
 def sync_anomalies(control: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row per sync and ``metric`` that lies ``threshold`` deviations or more from normal.
 
     Normal is the table's median in that three-hour slot of the day, or its overall median where
     the slot has few runs. Medians on a log scale keep the anomalies themselves from bending it.
-    Tables with too few runs to have a normal are not rated. ``score`` is negative for low values.
+    Every table is rated: one with few runs leans on the level and spread of all tables together.
+
+    Each metric is judged wherever its own inputs are sound. Having nothing to copy is normal, so an
+    idle sync is rated only by its duration, among idle ones. ``score`` is negative for low values.
     """
-    series, slots = ["table_name", "metric"], ["table_name", "metric", "slot"]
-    measured = (
-        timed_syncs(control)
-        .withColumnsRenamed({"changes": "volume", "actual_sec": "duration"})
-        .unpivot(["sync_run_id", "table_name", "sync_start_timestamp"], None, "metric", "observed")
-        .withColumn("slot", F.floor(F.hour("sync_start_timestamp") / _HOURS_PER_SLOT))
-        .withColumn("level", F.log1p("observed"))
-    )
-    medians = materialize(
-        measured.groupingSets([series, slots], *slots).agg(
-            F.count("*").alias("runs"), F.percentile_approx("level", 0.5).alias("median")
-        )
-    )
-    tables = medians.where(F.isnull("slot") & (F.col("runs") >= _MIN_TABLE_RUNS))
-    normal = F.when(F.col("runs") >= _MIN_SLOT_RUNS, F.col("median")).otherwise(F.col("overall"))
-    normals = (
-        medians.where(F.isnotnull("slot"))
-        .join(tables.select(*series, F.col("median").alias("overall")), series)
-        .select(*slots, normal.alias("normal"))
-    )
-    compared = lookup(measured, normals, slots, "inner")
+    measured = _measured(control)
+    compared = lookup(measured, _normals(measured), _SLOTS, "inner")
     departure = F.col("level") - F.col("normal")
-    deviation = _DEVIATION_SCALE * F.percentile_approx(F.abs(departure), 0.5)
-    spreads = materialize(compared.groupBy(*series).agg(deviation.alias("spread")))
-
     # Small counts vary by about their square root from chance alone.
     chance = F.when(F.col("metric") == "volume", F.exp(-F.col("normal") / 2))
     score = departure / F.greatest("spread", chance, F.lit(_MIN_SPREAD))
     return (
-        lookup(compared, spreads, series, "inner", like=measured)
+        lookup(compared, _spreads(compared, F.abs(departure)), _SERIES, "inner", like=measured)
         .where(F.abs(score) >= threshold)
         .select(
             "sync_run_id",
@@ -64,3 +55,55 @@ def sync_anomalies(control: DataFrame, threshold: float = 4.0) -> DataFrame:
             F.round(score, 2).alias("score"),
         )
     )
+
+
+def _measured(control: DataFrame) -> DataFrame:
+    start, end = F.col("sync_start_timestamp"), F.col("sync_end_timestamp")
+    inserted, updated = F.col("rows_inserted"), F.col("rows_updated")
+    changes = F.when((inserted >= 0) & (updated >= 0), inserted.cast("double") + updated)
+    described = successful_runs(control).select(
+        F.when(changes > 0, changes).alias("volume"),
+        F.when(end >= start, seconds_between(start, end).cast("double")).alias("duration"),
+        "sync_run_id",
+        "table_name",
+        start,
+        changes.eqNullSafe(0).alias("is_idle"),
+        F.coalesce(F.floor(F.hour(start) / _HOURS_PER_SLOT), F.lit(_NO_SLOT)).alias("slot"),
+    )
+    return (
+        described.unpivot(described.columns[2:], None, "metric", "observed")
+        .where(F.isnotnull("observed"))
+        .withColumn("level", F.log1p("observed"))
+    )
+
+
+def _normals(measured: DataFrame) -> DataFrame:
+    medians = materialize(
+        measured.groupingSets([_KIND, _SERIES, _SLOTS], *_SLOTS).agg(
+            F.count("*").alias("runs"), F.percentile_approx("level", 0.5).alias("value")
+        )
+    )
+    tables = _pooled(medians.where(F.isnull("slot")), _POOLED_RUNS_IN_LEVEL, "overall")
+    normal = F.when(F.col("runs") >= _MIN_SLOT_RUNS, F.col("value")).otherwise(F.col("overall"))
+    slots = medians.where(F.isnotnull("slot")).join(tables, _SERIES)
+    return slots.select(*_SLOTS, normal.alias("normal"))
+
+
+def _spreads(compared: DataFrame, distance: Column) -> DataFrame:
+    """The standard deviation that the distances suggest, by their tail where that is the wider."""
+    runs = F.count("*")
+    by_median = F.percentile_approx(distance, 0.5) / _MEDIAN_DEVIATION
+    by_tail = F.when(runs >= _MIN_TAIL_RUNS, F.percentile_approx(distance, 0.9) / _TAIL_DEVIATION)
+    spreads = compared.groupingSets([_KIND, _SERIES], *_SERIES).agg(
+        runs.alias("runs"), F.greatest(by_median, by_tail).alias("value")
+    )
+    return _pooled(materialize(spreads), _POOLED_RUNS_IN_SPREAD, "spread")
+
+
+def _pooled(estimates: DataFrame, pooled_runs: float, name: str) -> DataFrame:
+    """Each table's ``value``, drawn towards that of all tables: one row for each of three kinds."""
+    pooled = estimates.where(F.isnull("table_name")).select(*_KIND, F.col("value").alias("pooled"))
+    runs = F.col("runs")
+    blend = (runs * F.col("value") + pooled_runs * F.col("pooled")) / (runs + pooled_runs)
+    tables = estimates.where(F.isnotnull("table_name")).join(F.broadcast(pooled), _KIND)
+    return tables.select(*_SERIES, blend.alias(name))

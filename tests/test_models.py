@@ -145,13 +145,20 @@ def test_anomalies_are_judged_by_table_and_time_of_day(spark):
     rows = [usual(hour) for hour in range(24 * 7)]
     rows[2]["rows_inserted"], rows[14]["rows_inserted"] = 100, 10_000
     rows[40]["sync_end_timestamp"] += timedelta(minutes=5)
-    rows += [timed(1000 + n, CUTOFF, 1, 1000**n, table_name="too new") for n in range(3)]
+    rows[60] |= {"rows_inserted": 1_000_000, "sync_end_timestamp": None}
+    rows[61] |= {"rows_inserted": None, "sync_end_timestamp": CUTOFF + timedelta(days=9)}
+    rows += [timed(500 + n, CUTOFF + timedelta(hours=5 * n), 0.2, 0) for n in range(8)]
+    few = [90, 100, 120, 900_000]
+    rows += [timed(1000 + n, CUTOFF, 5, size, table_name="new") for n, size in enumerate(few)]
 
     found = anomalies.sync_anomalies(frame(spark, rows, SYNC_CONTROL)).collect()
     assert {(row.sync_run_id, row.metric, row.score > 0) for row in found} == {
         (2, "volume", False),
         (14, "volume", True),
         (40, "duration", True),
+        (60, "volume", True),
+        (61, "duration", True),
+        (1003, "volume", True),
     }
 
 
