@@ -2,7 +2,7 @@
 
 Every pass at least doubles the distance covered, so a chain of a million links takes twenty passes
 at most. Each is written to the shared checkpoint folder, which keeps plans short and survives lost
-executors.
+executors, and is removed once the result stands.
 """
 
 from functools import reduce
@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.skew import fits_broadcast, lookup
-from tablesync.sources.scratch import Scratch
+from tablesync.operators.skew import fits_broadcast, join_many, lookup
+from tablesync.sources.scratch import Scratch, materialize
 
 # Joins to a broadcast table shuffle nothing and cost less than passes, so a pass makes several.
 _BROADCAST_JOINS_PER_PASS = 7
@@ -24,7 +24,11 @@ def follow_parents(links: DataFrame) -> DataFrame:
     ``label`` is handed down. Returns ``node, root, depth, label, ring``. A node that lies on or
     leads into a ring has no root, depth or label; ``ring`` is then the ring's lowest node.
     """
-    scratch = Scratch(links.sparkSession)
+    with Scratch(links.sparkSession) as scratch:
+        return materialize(_walked(links, scratch))
+
+
+def _walked(links: DataFrame, scratch: Scratch) -> DataFrame:
     walks = scratch.keep(
         links.select(
             "node",
@@ -80,19 +84,19 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     With all paths of up to n hops known, a shortest path of up to 2n hops is one of exactly n
     followed by a known one. Only those longest paths are extended, so no pair is derived anew.
     """
-    scratch = Scratch(edges.sparkSession)
     direct = edges.where("origin != target").distinct().withColumn("hops", F.lit(1))
-    known = longest = scratch.keep(direct)
-    reach = 1
-    while not longest.isEmpty():
-        onward = known.selectExpr("origin AS via", "target", "hops")
-        extended = (
-            lookup(longest.selectExpr("origin", "target AS via"), onward, ["via"], "inner")
-            .where("origin != target")
-            .groupBy("origin", "target")
-            .agg((F.min("hops") + reach).alias("hops"))
-        )
-        found = scratch.keep(extended.join(known, ["origin", "target"], "left_anti"))
-        reach *= 2
-        known, longest = known.union(found), found.where(F.col("hops") == reach)
-    return known
+    with Scratch(edges.sparkSession) as scratch:
+        known = longest = scratch.keep(direct)
+        reach = 1
+        while not longest.isEmpty():
+            onward = known.selectExpr("origin AS via", "target", "hops")
+            extended = (
+                join_many(longest.selectExpr("origin", "target AS via"), onward, "via")
+                .where("origin != target")
+                .groupBy("origin", "target")
+                .agg((F.min("hops") + reach).alias("hops"))
+            )
+            found = scratch.keep(extended.join(known, ["origin", "target"], "left_anti"))
+            reach *= 2
+            known, longest = known.union(found), found.where(F.col("hops") == reach)
+        return materialize(known)

@@ -89,6 +89,39 @@ def lookup(
     return divided.drop(_SHARES).join(copied.drop(_SHARES), [*keys, _SALT], how).drop(_SALT)
 
 
+def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which both sides repeat keys, so that its work is in the pairs it makes.
+
+    A key with more than a share of all pairs is dealt over a grid of tasks: its left rows by their
+    hash to the grid's rows, its right rows to the columns. Both sides should be stored tables.
+    """
+    spark = left.sparkSession
+    sizes = [rows.groupBy(key).count().toDF(key, n) for rows, n in ((left, "m"), (right, "n"))]
+    pairs = sizes[0].join(sizes[1], key).withColumn("pairs", F.col("m").cast("double") * F.col("n"))
+    fair = pairs.agg(F.sum("pairs") / max_shares(spark)).scalar()
+    cells = F.floor(F.col("pairs") / F.greatest(fair, F.lit(min_share(spark))))
+    height = F.least(F.ceil(F.sqrt(cells * F.col("m") / F.col("n"))), cells)
+    shape = height.alias("_height"), F.ceil(cells / height).alias("_width")
+    grids = settled(pairs.where(cells > 1).select(key, *shape))
+    if grids is None:
+        return left.join(right, key)
+
+    cell = [key, "_height", "_width"]
+
+    def dealt(rows: DataFrame, divided: str, copied: str) -> DataFrame:
+        return (
+            rows.join(grids, key, "left")
+            .fillna(1, [divided, copied])
+            .withColumn(divided, F.pmod(F.xxhash64(*rows.columns), divided))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+            # With the number given, Spark does not merge partitions that are small only on input.
+            .repartition(max_shares(spark), *cell)
+        )
+
+    joined = dealt(left, "_height", "_width").join(dealt(right, "_width", "_height"), cell)
+    return joined.drop("_height", "_width")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """An anti join with distinct ``keys``, salted like ``lookup``."""
     marked = lookup(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)

@@ -25,7 +25,7 @@ EXPORT_TIME = datetime(2024, 3, 18)
 class Dataset(TableSet):
     @cached_property
     def workspace(self) -> str:
-        return Scratch(self.spark).path
+        return Scratch(self.spark).until_exit().path
 
     def watermark(self, spec: TableSpec = RUN_LOG) -> datetime:
         return last_watermark(self.read(SYNC_CONTROL), spec.name)

@@ -86,3 +86,7 @@ class OwnFolder(Folder):
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

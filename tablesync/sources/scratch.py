@@ -16,6 +16,8 @@ from tablesync.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_lasting: list[OwnFolder] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may go without one."""
@@ -45,6 +47,12 @@ class Scratch(OwnFolder):
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def until_exit(self) -> "Scratch":
+        """Keep the folder for lazy results, until the application ends or calls ``release``."""
+        self.discard_at_exit()
+        _lasting.append(self)
+        return self
+
     def __enter__(self) -> "Scratch":
         return self
 
@@ -53,5 +61,11 @@ class Scratch(OwnFolder):
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for a lazy result to read later. Like a checkpoint, the files stay."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute ``rows`` once for a lazy result to read later; see ``Scratch.until_exit``."""
+    return Scratch(rows.sparkSession).until_exit().keep(rows)
+
+
+def release() -> None:
+    """Remove the files behind all results so far, once a long-lived application has used them."""
+    while _lasting:
+        _lasting.pop().discard()

@@ -10,7 +10,7 @@ from tablesync.operators.as_of import AsOfJoin
 from tablesync.operators.graphs import follow_parents, shortest_paths
 from tablesync.operators.intervals import coverage
 from tablesync.operators.ordered import adjacent, in_order, largest, nearest, smallest, total
-from tablesync.operators.skew import MIN_SHARE_SETTING, lookup
+from tablesync.operators.skew import MIN_SHARE_SETTING, join_many, lookup
 from tests.support import bag
 
 
@@ -82,6 +82,18 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, operator):
     assert max(rows for _, rows in per_task) < 0.1 * 90_000
 
 
+@pytest.mark.parametrize(("parents", "children"), [(1000, 1000), (4, 250_000)])
+def test_the_pairs_of_a_hub_are_spread_over_tasks(spark, parents, children):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left = session.range(parents + 5).selectExpr("if(id < 5, id, -1) AS via", "id AS origin")
+    right = session.range(children + 3).selectExpr("if(id < 3, id, -1) AS via", "id AS target")
+    pairs = join_many(left, right, "via")
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == parents * children + 3
+    assert max(per_task) < 0.35 * sum(per_task)
+
+
 def test_coverage_equals_testing_every_interval(session):
     chance = random.Random(2)
     bounds = [None, *range(150), *[0] * 70]
@@ -121,6 +133,7 @@ def test_shortest_paths_equal_a_breadth_first_search(session):
     chance = random.Random(4)
     edges = [(n, n + 1) for n in range(40)] + [(5, 5), (30, 10), (3, 7)]
     edges += [(chance.randrange(40, 70), chance.randrange(40, 70)) for _ in range(45)]
+    edges += [(n, 100) for n in range(70, 100)] + [(100, n) for n in range(101, 130)]
 
     def by_hand(origin):
         seen, frontier, hops = {origin}, {origin}, 0
@@ -129,4 +142,4 @@ def test_shortest_paths_equal_a_breadth_first_search(session):
             yield from ((origin, target, hops) for target in frontier)
 
     result = shortest_paths(session.createDataFrame(edges, "origin int, target int"))
-    assert bag(result) == Counter(path for origin in range(70) for path in by_hand(origin))
+    assert bag(result) == Counter(path for origin in range(130) for path in by_hand(origin))
