@@ -14,9 +14,11 @@ def finish(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     its largest step instead of all. Rows kept in a ``scratch`` folder last as long as it does.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_CLEANUP_SETTING)
-    settings.set(_CLEANUP_SETTING, True)
+    was_off = settings.get(_CLEANUP_SETTING).lower() != "true"
+    if was_off:
+        settings.set(_CLEANUP_SETTING, True)
     try:
         return scratch.keep(rows) if scratch else materialize(rows)
     finally:
-        settings.set(_CLEANUP_SETTING, before)
+        if was_off:
+            settings.set(_CLEANUP_SETTING, False)
