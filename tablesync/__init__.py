@@ -3,7 +3,7 @@
 from tablesync.errors import ConstraintViolation, SchemaMismatch, TableSyncError, WriteConflict
 from tablesync.jobs.control import ControlTable, SyncRun, init_control
 from tablesync.jobs.sync import TablePair, sync_once
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 from tablesync.spec import Field, Generated, TableSpec
 
 __all__ = [
@@ -13,10 +13,10 @@ __all__ = [
     "Generated",
     "SchemaMismatch",
     "SyncRun",
+    "Table",
     "TablePair",
     "TableSpec",
     "TableSyncError",
-    "VersionedTable",
     "WriteConflict",
     "init_control",
     "sync_once",

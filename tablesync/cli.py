@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 from tablesync.errors import TableSyncError
 from tablesync.functions.wallclock import utc_now
 from tablesync.jobs import control_upkeep, loading, recovery, repair, sync
-from tablesync.jobs.compaction import compact, superseded_paths
+from tablesync.jobs.arranging import compact, divide_by_key
 from tablesync.jobs.control import ControlTable, SyncRun, init_control
+from tablesync.jobs.rollback import roll_back
 from tablesync.jobs.tasks import alter_task, read_task
 from tablesync.plans.catalog import all_plans
 from tablesync.schemas import (
@@ -27,14 +28,16 @@ from tablesync.schemas import (
     SYNC_JOURNAL,
     SYNC_TASKS,
     change_feed_of,
+    event_feed_of,
 )
 from tablesync.session import session_builder
 from tablesync.sources.feeds import read_feed
 from tablesync.sources.table_set import TableSet
-from tablesync.sources.typed import read_parquet
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.typed import read_parquet, typed_scan, with_found_columns
+from tablesync.sources.table import Table
 from tablesync.spec import TableSpec
 from tablesync.streaming import attempts
+from tablesync.streaming.events import sync_events
 from tablesync.streaming.replication import sync_stream
 from tablesync.streaming.sinks import StreamOptions
 
@@ -52,9 +55,9 @@ class Deployment(TableSet):
         self.tasks = self.table(SYNC_TASKS.name)
 
 
-def _stream_options(target: VersionedTable, args: argparse.Namespace) -> StreamOptions:
+def _stream_options(target: Table, args: argparse.Namespace) -> StreamOptions:
     interval = None if args.catch_up else timedelta(seconds=args.every)
-    return StreamOptions(f"{target.path}/stream-progress", interval)
+    return StreamOptions(f"{target.path}/_stream-progress", interval)
 
 
 def _print_runs(runs: Iterable[SyncRun]) -> int:
@@ -98,8 +101,7 @@ def _sync(site: Deployment, args: argparse.Namespace) -> int:
         return _print_runs([sync.sync_once(pair, site.control)])
 
     task = partial(read_task, site.tasks, site.spec.name)
-    minutes = task().schedule_minutes
-    ticks = sync.every(timedelta(minutes=minutes)) if minutes else range(1)
+    ticks = sync.every(lambda: timedelta(minutes=task().schedule_minutes or 0))
     runs = sync.sync_on_schedule(pair, site.control, ticks, lambda: task().is_suspended)
     return _print_runs(runs)
 
@@ -113,9 +115,16 @@ def _task(site: Deployment, args: argparse.Namespace) -> None:
 
 def _stream(site: Deployment, args: argparse.Namespace) -> None:
     """Keep the replica current from a folder in which the feed of writes arrives."""
-    feed = read_feed(site.spark, args.feed, change_feed_of(site.spec), args.files_per_batch)
-    options = _stream_options(site.replica, args)
-    sync_stream(feed, site.replica, site.control, site.spec, options).awaitTermination()
+    declared = (event_feed_of if args.with_deletes else change_feed_of)(site.spec)
+    feed = read_feed(site.spark, args.feed, declared, args.files_per_batch)
+    if args.with_deletes:
+        ledger = site.table(f"{site.spec.name}_last_events")
+        options = _stream_options(ledger, args)
+        query = sync_events(feed, site.replica, ledger, site.control, site.spec, options)
+    else:
+        options = _stream_options(site.replica, args)
+        query = sync_stream(feed, site.replica, site.control, site.spec, options)
+    query.awaitTermination()
 
 
 def _watch(site: Deployment, args: argparse.Namespace) -> None:
@@ -162,9 +171,16 @@ def _rewind(site: Deployment, args: argparse.Namespace) -> None:
     recovery.restore_point_in_time(args.feed, site.table(args.into), site.spec, args.moment)
 
 
+def _rollback(site: Deployment, args: argparse.Namespace) -> None:
+    """Set the replica and its watermark back to before a faulty sync."""
+    roll_back(site.replica, site.control, site.spec, args.sync_run_id)
+
+
 def _repair(site: Deployment, args: argparse.Namespace) -> None:
     """Bring the replica in line with the source by comparing their content."""
-    log = repair.repair_replica(site.read(site.spec), site.replica, site.spec)
+    source = site.scan(site.spec.name)
+    source = typed_scan(source, with_found_columns(site.spec, source.schema))
+    log = repair.repair_replica(source, site.replica, site.spec)
     log.groupBy("repair").count().show()
 
 
@@ -174,7 +190,7 @@ def _deduplicate(site: Deployment, args: argparse.Namespace) -> None:
 
 
 def _upkeep(site: Deployment, args: argparse.Namespace) -> None:
-    """Apply a journal, close abandoned attempts, archive old ones and merge small files."""
+    """Apply a journal, close abandoned attempts, archive old ones and rearrange files."""
     if args.journal:
         journal = read_parquet(site.spark, args.journal, SYNC_JOURNAL)
         control_upkeep.apply_control_journal(site.control, journal)
@@ -184,17 +200,12 @@ def _upkeep(site: Deployment, args: argparse.Namespace) -> None:
     for table in (site.control.table, archive):
         compact(table, SYNC_CONTROL.keys)
     for table in (site.source, site.replica):
+        divide_by_key(table, site.spec.keys)
         compact(table, site.spec.keys)
 
 
-def _superseded(site: Deployment, args: argparse.Namespace) -> None:
-    """List the files and folders of a table that its latest versions no longer use."""
-    for path in sorted(superseded_paths(site.table(args.table), args.keep_versions)):
-        print(path)
-
-
 def _query(site: Deployment, args: argparse.Namespace) -> None:
-    """Run a report, or rehearse a job on copies. No table under ROOT is changed."""
+    """Run a report on the run log, or rehearse a job on copies. No table under ROOT is changed."""
     plan = all_plans()[args.name]
     takes_now = "now" in inspect.signature(plan).parameters
     result = plan(site.spark, site.folder, **({"now": args.now or utc_now()} if takes_now else {}))
@@ -212,11 +223,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tablesync", description="Audited table replication.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable) -> argparse.ArgumentParser:
+    def command(run: Callable, for_any_table: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, spec=RUN_LOG)
         sub.add_argument("root", metavar="ROOT", help="folder of the deployment's tables")
-        sub.add_argument("--spec", type=_spec_file, default=RUN_LOG, help="JSON table declaration")
+        if for_any_table:
+            sub.add_argument("--spec", type=_spec_file, help="JSON table declaration")
         return sub
 
     def streaming_command(run: Callable) -> argparse.ArgumentParser:
@@ -254,6 +266,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = streaming_command(_stream)
     sub.add_argument("--feed", required=True, help=feed_help)
+    sub.add_argument("--with-deletes", action="store_true", help="the feed is one of events")
     sub.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
 
     streaming_command(_watch)
@@ -270,6 +283,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--moment", required=True, type=datetime.fromisoformat, help="commit time")
     sub.add_argument("--into", required=True, help="name of the new table under ROOT")
 
+    sub = command(_rollback)
+    sub.add_argument("sync_run_id", type=int, help="the first sync to undo")
+
     command(_repair)
     command(_deduplicate)
 
@@ -278,11 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--patience-minutes", type=float, default=60, help="age of abandoned attempts")
     sub.add_argument("--keep-days", type=float, default=14, help="age of attempts to archive")
 
-    sub = command(_superseded)
-    sub.add_argument("table", help="name of a table under ROOT")
-    sub.add_argument("--keep-versions", type=int, default=1000, help="versions to keep readable")
-
-    sub = command(_query)
+    sub = command(_query, for_any_table=False)
     sub.add_argument("name", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--now", type=datetime.fromisoformat, help="by default the time in UTC")
     sub.add_argument("--output", help="write the whole result to this new Parquet folder")

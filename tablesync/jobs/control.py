@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import random
+import time
+from collections.abc import Callable, Collection, Iterator
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import cache
+from itertools import count, islice
+from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
 
@@ -13,17 +19,21 @@ from pyspark.sql import functions as F
 
 from tablesync.errors import TableSyncError, WriteConflict
 from tablesync.functions.messages import FAILURE_MESSAGE, SUCCESS_MESSAGE, message_text
-from tablesync.functions.wallclock import utc_now
+from tablesync.functions.wallclock import ntz, utc_now
+from tablesync.jobs.arranging import REARRANGED
 from tablesync.jobs.merging import MergeResult
-from tablesync.operators.capture import last_watermark, next_run
+from tablesync.operators.capture import next_run
 from tablesync.schemas import FAILED, RUNNING, SUCCESS, SYNC_CONTROL
+from tablesync.sources.table import IDENTITY, Table, TableState, met_a_write
 from tablesync.sources.typed import single_row
-from tablesync.sources.versioned import Snapshot, VersionedTable
 
 T = TypeVar("T")
 
-# Every conflict means that another writer got through, so this many can write at the same time.
-_WRITE_TRIES = 100
+# Notes of the control table.
+ROLLBACKS = "rollbacks"
+_LAST_ID = "last_run_id"
+
+_FIRST_PAUSE_SEC, _LONGEST_PAUSE_SEC = 0.05, 5.0
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -54,15 +64,19 @@ class SyncRun:
 
 @dataclass(frozen=True)
 class OpenRun:
-    """A running attempt, with the version and the file in which its row was written."""
+    """A running attempt: its row, the row's file, and the version that its watermark came from.
+
+    The ``era`` changes whenever watermarks are set back, by a reset or a rollback.
+    """
 
     run: SyncRun
+    files: Collection[str]
     version: int
-    files: frozenset[str]
+    era: list
 
 
 def init_control(
-    table: VersionedTable, replace: bool = False, clock: Callable[[], datetime] = utc_now
+    table: Table, replace: bool = False, clock: Callable[[], datetime] = utc_now
 ) -> ControlTable:
     """Create the empty control table unless it exists.
 
@@ -72,7 +86,7 @@ def init_control(
     if not table.exists():
         table.create_empty(SYNC_CONTROL.ddl)
     elif replace:
-        table.snapshot().truncate()
+        table.state().truncate()
     return ControlTable(table, clock)
 
 
@@ -80,37 +94,44 @@ def init_control(
 class ControlTable:
     """Opens and closes attempts. Any number of threads and applications may share the table.
 
+    An attempt costs one scan, for its watermark. Its row is a small file of its own that takes no
+    Spark job. A writer that loses a race reads the winner's record and tries again, without limit.
+
     With ``feed_path``, every open and close is also dropped into a folder of its own there. The
     streams that watch attempts can read ``<feed_path>/*`` as a journal or as control rows.
     """
 
-    table: VersionedTable
+    table: Table
     clock: Callable[[], datetime] = utc_now
     feed_path: str | None = None
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def update(self, write: Callable[[Snapshot], T]) -> T:
-        """Call ``write`` on the latest version, and again whenever another writer was faster."""
-        for _ in range(_WRITE_TRIES - 1):
+    def update(self, work: Callable[[TableState], T]) -> T:
+        """Call ``work`` on the current state, and again if another writer got in its way."""
+        for _ in _tries():
+            base = self.table.state()
             try:
-                return write(self.table.snapshot())
-            except WriteConflict:
-                continue
-        return write(self.table.snapshot())
+                return work(base)
+            except Exception as error:
+                if not met_a_write(error) or self.table.version() == base.version:
+                    raise
+
+    def watermark(self, table_name: str) -> datetime:
+        return self._look(table_name)[2]
 
     def audited(
-        self, table_name: str, work: Callable[[datetime], MergeResult], raise_on_error: bool = False
+        self, table_name: str, work: Callable[[OpenRun], MergeResult], raise_on_error: bool = False
     ) -> SyncRun:
-        """Log one attempt around ``work``, which gets the table's watermark.
+        """Log one attempt around ``work``.
 
         An error is recorded and returned as a failed run; with ``raise_on_error`` it is raised too.
         """
         attempt = self.open_run(table_name)
         self._announce(attempt.run)
         try:
-            run = self.close_run_success(attempt, work(attempt.run.watermark_from))
+            run = self.close_run_success(attempt, work(attempt))
         except Exception as error:
             run = self.close_run_failure(attempt, str(error) or type(error).__name__)
             if raise_on_error:
@@ -121,19 +142,29 @@ class ControlTable:
 
     def open_run(self, table_name: str) -> OpenRun:
         """Add a running attempt. Its id is unique, since it is taken and written in one step."""
-
-        def write(base: Snapshot) -> OpenRun:
-            run_id, watermark = next_run(base.read(), table_name).first()
-            run = SyncRun(
-                sync_run_id=run_id,
-                table_name=table_name,
-                sync_start_timestamp=self.clock(),
-                watermark_from=watermark,
-            )
-            written = base.append(self._row(run))
-            return OpenRun(run, written.version, frozenset(written.files) - set(base.files))
-
-        return self.update(write)
+        while True:
+            version, run_id, watermark = self._look(table_name)
+            with _turns(self.table.path):
+                for base in self._undisturbed(version, table_name):
+                    run = SyncRun(
+                        sync_run_id=max(run_id, base.notes.get(_LAST_ID, run_id - 1) + 1),
+                        table_name=table_name,
+                        sync_start_timestamp=self.clock(),
+                        watermark_from=watermark,
+                    )
+                    with suppress(WriteConflict):
+                        written = _write_row(base, (), run, {_LAST_ID: run.sync_run_id})
+                        era = [base.notes[IDENTITY], base.notes.get(ROLLBACKS, 0)]
+                        return OpenRun(run, written.added, version, era)
+
+    def confirm(self, attempt: OpenRun) -> OpenRun:
+        """Fail if another sync has moved the attempt's watermark; else note that it still holds."""
+        for base in self._undisturbed(attempt.version, attempt.run.table_name):
+            return replace(attempt, version=base.version)
+        version, _, watermark = self._look(attempt.run.table_name)
+        if watermark != attempt.run.watermark_from:
+            raise TableSyncError(f"Another sync has moved the watermark to {watermark}")
+        return replace(attempt, version=version)
 
     def close_run_success(self, attempt: OpenRun, result: MergeResult) -> SyncRun:
         """Record the counters and the new watermark. Nothing else advances a watermark.
@@ -158,21 +189,36 @@ class ControlTable:
     def _close(self, attempt: OpenRun, **outcome: object) -> SyncRun:
         end = max(self.clock(), attempt.run.sync_start_timestamp)
         run = replace(attempt.run, sync_end_timestamp=end, **outcome)
-
-        def write(base: Snapshot) -> Snapshot:
-            if base.version == attempt.version:
-                return base.rewrite(attempt.files, self._row(run))
+        while True:
             if run.succeeded:
-                _require_same_watermark(base, run)
-            is_own = F.col("sync_run_id") == run.sync_run_id
-            is_own &= F.col("table_name") == run.table_name
-            files = base.files_of(base.located().where(is_own))
-            if not files:
-                raise TableSyncError(f"Attempt {run.sync_run_id} is gone from the control table")
-            return base.rewrite(files, base.read(files).where(~is_own).unionByName(self._row(run)))
-
-        self.update(write)
-        return run
+                attempt = self.confirm(attempt)
+            version = attempt.version if run.succeeded else self.table.version()
+            with _turns(self.table.path):
+                for base in self._undisturbed(version, run.table_name):
+                    with suppress(WriteConflict):
+                        if base.existing(attempt.files):
+                            _write_row(base, attempt.files, run)
+                        else:
+                            _replace_moved_row(base, run)
+                        return run
+
+    def _look(self, table_name: str) -> tuple[int, int, datetime]:
+        """A version, with the next id and the table's watermark by its closed attempts."""
+        return self.update(
+            lambda base: (base.version, *next_run(base.read(short_lived=False), table_name).first())
+        )
+
+    def _undisturbed(self, version: int, table_name: str) -> Iterator[TableState]:
+        """The current state, again and again, while a scan of ``version`` remains valid."""
+        moves_watermark = _label(table_name, SUCCESS)
+        for _ in _tries():
+            base = self.table.state()
+            labels = [write.label for write in islice(base.writes(), base.version - version)]
+            is_known = [label == REARRANGED or "sync_status" in label for label in labels]
+            if sum(is_known) < base.version - version or moves_watermark in labels:
+                return
+            version = base.version
+            yield base
 
     def _announce(self, run: SyncRun) -> None:
         if self.feed_path:
@@ -181,13 +227,40 @@ class ControlTable:
                 "entry_id": 2 * F.col("sync_run_id") + int(run.sync_status != RUNNING),
                 "written_at": F.coalesce("sync_end_timestamp", "sync_start_timestamp"),
             }
-            self._row(run).withColumns(entry).write.parquet(f"{self.feed_path}/{uuid4().hex}")
+            row = single_row(self.table.spark, asdict(run), SYNC_CONTROL)
+            row.withColumns(entry).write.parquet(f"{self.feed_path}/{uuid4().hex}")
+
+
+@cache
+def _turns(path: str) -> Lock:
+    """The threads of one application queue for a table instead of racing each other."""
+    return Lock()
+
+
+def _tries() -> Iterator[None]:
+    """Endless tries, with random and growing pauses between them."""
+    for number in count():
+        yield
+        time.sleep(random.random() * min(_FIRST_PAUSE_SEC * (number + 1) ** 2, _LONGEST_PAUSE_SEC))
+
+
+def _label(table_name: str, status: str) -> dict[str, str]:
+    return {"table_name": table_name, "sync_status": status}
+
 
-    def _row(self, run: SyncRun) -> DataFrame:
-        return single_row(self.table.spark, asdict(run), SYNC_CONTROL)
+def _write_row(
+    base: TableState, replaced: Collection[str], run: SyncRun, notes: dict | None = None
+) -> TableState:
+    label, is_running = _label(run.table_name, run.sync_status), run.sync_status == RUNNING
+    return base.rewrite(replaced, [asdict(run)], notes, label, short_lived=is_running)
 
 
-def _require_same_watermark(control: Snapshot, run: SyncRun) -> None:
-    watermark = last_watermark(control.read(), run.table_name)
-    if watermark != run.watermark_from:
-        raise TableSyncError(f"Another sync has moved the watermark to {watermark}")
+def _replace_moved_row(base: TableState, run: SyncRun) -> None:
+    """Close an attempt whose row housekeeping has meanwhile put into a file with others."""
+    is_own = (F.col("sync_run_id") == run.sync_run_id) & (F.col("table_name") == run.table_name)
+    is_own &= F.col("sync_start_timestamp").eqNullSafe(ntz(run.sync_start_timestamp))
+    files = base.files_of(base.located(short_lived=False).where(is_own))
+    if not files:
+        raise TableSyncError(f"Attempt {run.sync_run_id} is gone from the control table")
+    row = single_row(base.table.spark, asdict(run), SYNC_CONTROL)
+    base.rewrite(files, base.read(files).where(~is_own).unionByName(row))

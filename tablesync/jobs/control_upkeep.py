@@ -8,7 +8,7 @@ from tablesync.jobs.control import ControlTable
 from tablesync.jobs.editing import append_new, files_holding
 from tablesync.operators import control_rows
 from tablesync.sources.scratch import Scratch
-from tablesync.sources.versioned import FILE, Snapshot, VersionedTable
+from tablesync.sources.table import FILE, Table, TableState
 
 
 def apply_control_journal(control: ControlTable, journal: DataFrame) -> None:
@@ -16,7 +16,7 @@ def apply_control_journal(control: ControlTable, journal: DataFrame) -> None:
     with Scratch(control.table.spark) as scratch:
         effects = scratch.keep(control_rows.journal_effects(journal))
 
-        def write(base: Snapshot) -> None:
+        def write(base: TableState) -> None:
             files = files_holding(base, effects.select("sync_run_id"))
             base.rewrite(files, control_rows.apply_journal(base.read(files), effects))
 
@@ -27,27 +27,31 @@ def close_abandoned_runs(control: ControlTable, patience: timedelta = timedelta(
     """Close as failed the attempts that crashed and would otherwise look busy for ever."""
     now = control.clock()
 
-    def write(base: Snapshot) -> None:
+    def write(base: TableState) -> None:
         if files := base.files_of(base.located().where(control_rows.is_abandoned(now, patience))):
-            base.rewrite(files, control_rows.close_abandoned(base.read(files), now, patience))
+            closed = control_rows.close_abandoned(base.read(files), now, patience)
+            base.rewrite(files, closed, self_contained=True)
 
     control.update(write)
 
 
 def archive_old_runs(
-    control: ControlTable, archive: VersionedTable, keep: timedelta = timedelta(days=14)
+    control: ControlTable, archive: Table, keep: timedelta = timedelta(days=14)
 ) -> None:
     """Move finished attempts older than ``keep`` to an archive; watermarks and ids carry on.
 
-    The archive is written first and takes no id twice, so a crash in between loses nothing.
+    The archive is written first and takes no row twice, so a crash in between loses nothing. It
+    compares whole rows, since ids start again when the control table is replaced.
     """
     cutoff = control.clock() - keep
 
-    def write(base: Snapshot) -> None:
+    def write(base: TableState) -> None:
         with Scratch(control.table.spark) as scratch:
-            expired = scratch.keep(control_rows.expired_runs(base.located(), cutoff))
+            closed = base.located(short_lived=False)
+            expired = scratch.keep(control_rows.expired_runs(closed, cutoff))
             if files := base.files_of(expired):
-                append_new(archive, expired.drop(FILE), "sync_run_id")
-                base.rewrite(files, base.read(files).join(expired, "sync_run_id", "left_anti"))
+                append_new(archive, expired.drop(FILE), base.schema.names)
+                remaining = base.read(files).join(expired, "sync_run_id", "left_anti")
+                base.rewrite(files, remaining, self_contained=True)
 
     control.update(write)

@@ -1,53 +1,50 @@
 """Changing some keys of a table while reading and rewriting as few of its files as possible."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tablesync.operators.skew import fits_broadcast, join_null_safe
-from tablesync.sources.key_ranges import KeyRange, rows_within, with_key_ranges
-from tablesync.sources.versioned import FILE, Snapshot, VersionedTable
+from tablesync.sources.key_ranges import rows_around
+from tablesync.sources.table import FILE, Table, TableState
 
-# Up to this size, handling a whole table is cheaper than a job that finds the part that matters.
-_TINY_TABLE_BYTES = 1 << 20
 
+def _is_tiny(base: TableState) -> bool:
+    """Whether handling the whole table is cheaper than a job that finds the part that matters."""
+    return not base.folders and fits_broadcast(base.read())
 
-def _is_tiny(base: Snapshot) -> bool:
-    return sum(base.files.values()) <= _TINY_TABLE_BYTES
 
+def located_near(base: TableState, keys: DataFrame) -> DataFrame:
+    """Rows of ``base.located()``, among them all with one of these keys."""
+    return base.located() if _is_tiny(base) else rows_around(base, keys)
 
-def _within_range(base: Snapshot, keys: DataFrame) -> DataFrame:
-    leading = keys.columns[0]
-    return rows_within(base, leading, KeyRange.of(keys, leading))
 
-
-def rows_near(base: Snapshot, keys: DataFrame) -> DataFrame:
+def rows_near(base: TableState, keys: DataFrame) -> DataFrame:
     """All rows with one of these keys, and as few others as can be had without a shuffle."""
     if _is_tiny(base):
         return base.read()
-    rows = _within_range(base, keys).drop(FILE)
+    rows = rows_around(base, keys).drop(FILE)
     return join_null_safe(rows, keys, keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
-def files_holding(base: Snapshot, keys: DataFrame) -> set[str]:
+def files_holding(base: TableState, keys: DataFrame) -> set[str]:
     """Files that between them hold every row with one of these keys; null matches null."""
-    if _is_tiny(base) and not base.days:
-        return set(base.files)
-    return base.files_of(join_null_safe(_within_range(base, keys), keys, keys.columns, "left_semi"))
+    if _is_tiny(base):
+        return base.all_files()
+    return base.files_of(join_null_safe(rows_around(base, keys), keys, keys.columns, "left_semi"))
 
 
 def replace_keys(
-    base: Snapshot, keys: DataFrame, rows: DataFrame, progress: Mapping[str, int] | None = None
+    base: TableState, keys: DataFrame, rows: DataFrame, notes: Mapping | None = None
 ) -> None:
     """In one write, remove all rows with one of the distinct ``keys`` and add ``rows``."""
-    base = with_key_ranges(base, keys.columns[0])
     files = files_holding(base, keys)
     others = join_null_safe(base.read(files), keys, keys.columns, "left_anti")
-    base.rewrite(files, others.unionByName(rows, allowMissingColumns=True), progress)
+    base.rewrite(files, others.unionByName(rows, allowMissingColumns=True), notes)
 
 
-def append_new(table: VersionedTable, rows: DataFrame, key: str) -> None:
-    """Append the rows whose key the table lacks, so that doing it again adds nothing."""
-    base = with_key_ranges(table.snapshot_or_empty(rows.schema), key)
-    unseen = rows.join(rows_near(base, rows.select(key)), key, "left_anti")
-    base.append(unseen.select(*rows.columns))
+def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose values in ``keys`` the table lacks, so doing it again adds nothing."""
+    base = table.state_or_empty(rows.schema)
+    known = rows_near(base, rows.select(keys[0])).select(*keys)
+    base.append(join_null_safe(rows, known, keys, "left_anti"))

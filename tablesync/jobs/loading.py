@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame
 
 from tablesync.errors import ConstraintViolation, TableSyncError
+from tablesync.jobs.arranging import adopt
 from tablesync.jobs.control import ControlTable, SyncRun, init_control
 from tablesync.jobs.editing import append_new, rows_near
 from tablesync.jobs.sync import TablePair, sync_once
 from tablesync.operators.constraints import screen
 from tablesync.operators.requests import parse_requests, rejected_requests
-from tablesync.sources.key_ranges import with_key_ranges
+from tablesync.sources.layout import clustered
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.typed import typed_scan
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 from tablesync.spec import TableSpec
 
 
 def load_keyed(
     rows: DataFrame,
-    target: VersionedTable,
-    rejects: VersionedTable,
+    target: Table,
+    rejects: Table,
     spec: TableSpec,
     strict: bool = False,
 ) -> None:
@@ -32,30 +33,32 @@ def load_keyed(
         rejected = rejects.overwrite(screened.rejected)
         if strict and (count := rejected.read().count()):
             raise ConstraintViolation(f"{spec.name} refuses {count} rows; see {rejects.path}")
-        target.overwrite(screened.accepted)
+        base = target.state_or_empty(rows.schema)
+        in_order = clustered(screened.accepted, spec.keys) if base.folders else screened.accepted
+        base.replace_all(in_order)
 
 
 def bootstrap(
     legacy_path: str,
-    source: VersionedTable,
-    replica: VersionedTable,
-    rejects: VersionedTable,
+    source: Table,
+    replica: Table,
+    rejects: Table,
     spec: TableSpec,
     strict: bool = False,
 ) -> None:
-    """Adopt the old table, unchanged and uncopied, as the replica; fill a new source from it."""
+    """Adopt the old table, unchanged, as the replica, and fill a new source from it."""
     if source.exists():
         raise TableSyncError(f"There is a source at {source.path} already")
     if not replica.exists():
-        replica.adopt(legacy_path)
+        adopt(replica, legacy_path, spec.keys)
     load_keyed(typed_scan(replica.read(), spec), source, rejects, spec, strict)
 
 
 def install(
     legacy_path: str,
-    source: VersionedTable,
-    replica: VersionedTable,
-    rejects: VersionedTable,
+    source: Table,
+    replica: Table,
+    rejects: Table,
     control: ControlTable,
     spec: TableSpec,
     strict: bool = False,
@@ -72,19 +75,19 @@ def install(
 
 
 def load_requests(
-    requests: DataFrame, source: VersionedTable, rejects: VersionedTable, spec: TableSpec
+    requests: DataFrame, source: Table, rejects: Table, spec: TableSpec
 ) -> DataFrame:
     """Append the first valid request for each new key to the source; return the appended rows.
 
     All other requests go to ``rejects`` with their reason. Existing rows never change, and if the
     source is written meanwhile the load fails rather than risk a repeated key.
     """
-    base = with_key_ranges(source.snapshot(), spec.keys[0])
+    base = source.state()
     with Scratch(source.spark) as scratch:
         parsed = scratch.keep(parse_requests(requests, spec))
         existing = rows_near(base, parsed.where("reason IS NULL").select(*spec.keys))
         rejected = scratch.keep(rejected_requests(parsed, existing, spec))
-        append_new(rejects, rejected, "request_id")
+        append_new(rejects, rejected, ["request_id"])
         accepted = parsed.join(rejected, "request_id", "left_anti").select(*spec.columns)
         loaded = base.append(accepted.to(base.schema))
-    return loaded.read(loaded.files.keys() - base.files.keys())
+    return loaded.read(loaded.added)

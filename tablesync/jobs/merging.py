@@ -1,21 +1,24 @@
 """Merging a change set into a stored replica, all or nothing."""
 
-from collections.abc import Callable, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tablesync.errors import ConstraintViolation
+from tablesync.jobs.editing import located_near
 from tablesync.operators.constraints import has_key
 from tablesync.operators.merge import OVERWRITTEN, match_changes, merge_upsert
 from tablesync.operators.skew import fits_broadcast, without_keys
-from tablesync.sources.key_ranges import KeyRange, rows_within, with_key_ranges
+from tablesync.schemas import BOOKKEEPING
 from tablesync.sources.layout import clustered
 from tablesync.sources.scratch import Scratch
-from tablesync.sources.versioned import FILE, Snapshot
+from tablesync.sources.table import FILE, TableState
 from tablesync.spec import TableSpec
 
 
@@ -23,10 +26,18 @@ from tablesync.spec import TableSpec
 class MergeResult:
     """New keys, overwritten keys, rows written counting every copy, and the largest stamp seen."""
 
-    rows_inserted: int
-    rows_updated: int
-    rows_processed: int
-    latest_stamp: datetime | None
+    rows_inserted: int = 0
+    rows_updated: int = 0
+    rows_processed: int = 0
+    latest_stamp: datetime | None = None
+
+    def __add__(self, other: MergeResult) -> MergeResult:
+        return MergeResult(
+            self.rows_inserted + other.rows_inserted,
+            self.rows_updated + other.rows_updated,
+            self.rows_processed + other.rows_processed,
+            max(filter(None, (self.latest_stamp, other.latest_stamp)), default=None),
+        )
 
 
 @dataclass(frozen=True)
@@ -36,43 +47,54 @@ class Amendment:
     columns: Sequence[StructField]
     apply: Callable[[DataFrame], DataFrame]
 
-    def outdated_files(self, base: Snapshot) -> set[str]:
+    def outdated_files(self, base: TableState) -> set[str]:
         values = F.struct(*(column.name for column in self.columns))
         amended = self.apply(base.located().withColumn("_stored", values))
         return base.files_of(amended.where(~values.eqNullSafe(F.col("_stored"))))
 
 
+def with_bookkeeping(rows: DataFrame, replica: StructType) -> DataFrame:
+    """Give source rows the library's own columns that this replica has, at their defaults."""
+    absent = (f for f in BOOKKEEPING if f.name in replica.names and f.name not in rows.columns)
+    return rows.withColumns({field.name: F.lit(field.default).cast(field.type) for field in absent})
+
+
 def merge_into(
-    replica: Snapshot,
+    replica: TableState,
     changes: DataFrame,
     spec: TableSpec,
     newer_by: Sequence[str] = (),
     amendments: Sequence[Amendment] = (),
+    sign: Callable[[MergeResult], tuple[Mapping, Mapping]] = lambda _: ({}, {}),
 ) -> MergeResult:
-    """Upsert ``changes``, rewriting only the files that hold one of their keys.
+    """Upsert ``changes``, rewriting only the files in which they overwrite a row.
 
     The changes are stored first, so the checks, the counters, the watermark and the merge all see
     the same rows even if their source moves on. Without anything to do, nothing is written.
+    ``sign`` gives the notes and the label to publish with the rows.
     """
     base = replica.widened(column for amendment in amendments for column in amendment.columns)
+    gains_columns = base.schema != replica.schema
     with Scratch(base.table.spark) as scratch:
-        changes = scratch.keep(changes)
-        profile = _checked_profile(changes, spec)
-        if profile.rows:
-            base = with_key_ranges(base, spec.keys[0])
-        result, files = _plan(base, changes, profile, spec, newer_by)
-        outdated = {path for amendment in amendments for path in amendment.outdated_files(base)}
-        if not (result.rows_processed or outdated or base.schema != replica.schema):
+        changes = scratch.keep(with_bookkeeping(changes, base.schema))
+        result, files, changes = _plan(base, changes, spec, newer_by, scratch)
+        if gains_columns:
+            files = base.all_files()
+        else:
+            files = files.union(*(amendment.outdated_files(base) for amendment in amendments))
+        if not (result.rows_processed or files or gains_columns):
             return result
 
-        files = _whole_days(base, files | outdated, changes) if base.days else files | outdated
-        if fits_broadcast(changes):
+        if is_small := fits_broadcast(changes):
             rows = merge_upsert(base.read(files), changes, spec, newer_by)
         else:
             rows = _merge_in_bulk(base.read(files), changes, spec, newer_by, scratch)
         for amendment in amendments:
             rows = amendment.apply(rows).select(*base.schema.names)
-        base.rewrite(files, rows)
+        if not is_small or (amendments and not fits_broadcast(base.read(files))):
+            # Joins have scattered the rows; left so, every later merge would touch all their files.
+            rows = clustered(rows, spec.keys)
+        base.rewrite(files, rows, *sign(result))
     return result
 
 
@@ -96,11 +118,7 @@ def _merge_in_bulk(
     )
     regular = changes.join(irregular_keys, list(spec.keys), "left_anti")
     irregular = scratch.keep(changes.join(irregular_keys, list(spec.keys), "left_semi"))
-    replaced_keys = regular.select(*spec.keys)
-    rest = merge_upsert(without_keys(stored, replaced_keys), irregular, spec, newer_by)
-    if not fits_broadcast(replaced_keys):
-        # The join has scattered the rows; left so, every later merge would touch all their files.
-        rest = clustered(rest, spec.keys)
+    rest = merge_upsert(without_keys(stored, regular.select(*spec.keys)), irregular, spec, newer_by)
     return rest.unionByName(regular, allowMissingColumns=True)
 
 
@@ -112,39 +130,43 @@ def _matches(
 
 
 def _plan(
-    base: Snapshot, changes: DataFrame, profile: Row, spec: TableSpec, newer_by: Sequence[str]
-) -> tuple[MergeResult, set[str]]:
-    """What the merge will do and to which files, from one scan of the replica's keys."""
-    if not profile.rows or not base.files:
-        return MergeResult(profile.rows, 0, profile.rows, profile.latest_stamp), set()
-
-    in_range = rows_within(base, spec.keys[0], KeyRange(*profile.key_range))
+    base: TableState, changes: DataFrame, spec: TableSpec, newer_by: Sequence[str], scratch: Scratch
+) -> tuple[MergeResult, set[str], DataFrame]:
+    """What the merge will do, to which files, and with which changes, from the replica's keys."""
+    profile = _checked_profile(changes, spec)
+    if not profile.rows:
+        return MergeResult(), set(), changes
+
+    matches = _matches(located_near(base, changes.select(*spec.keys)), changes, spec, newer_by)
     is_key, overwritten = F.isnull(FILE), F.col("overwritten")
-    matches = (
-        _matches(in_range, changes, spec, newer_by)
-        .groupingSets([spec.keys, [FILE]], *spec.keys, FILE)
+    found = (
+        matches.groupingSets([spec.keys, [FILE]], *spec.keys, FILE)
         .agg(F.count_if(OVERWRITTEN).alias("overwritten"))
         .agg(
             F.count_if(is_key).alias("known_keys"),
             F.count_if(is_key & (overwritten > 0)).alias("updated_keys"),
             F.zeroifnull(F.sum(F.when(is_key, overwritten))).alias("updated_rows"),
-            F.collect_list(FILE).alias("files"),
+            F.collect_list(F.when(overwritten > 0, F.col(FILE))).alias("files"),
         )
         .first()
     )
-    inserted = profile.rows - matches.known_keys
-    processed = inserted + matches.updated_rows
-    result = MergeResult(inserted, matches.updated_keys, processed, profile.latest_stamp)
-    return result, set(map(base.listed_path, matches.files))
+    if found.updated_keys < found.known_keys:
+        # The files of these keys stay closed, so their outdated changes would pass for inserts.
+        wins = matches.groupBy(*spec.keys).agg(F.bool_or(OVERWRITTEN).alias("wins"))
+        outdated = wins.where("NOT wins").select(*spec.keys)
+        changes = scratch.keep(changes.join(outdated, list(spec.keys), "left_anti"))
+    inserted = profile.rows - found.known_keys
+    processed = inserted + found.updated_rows
+    result = MergeResult(inserted, found.updated_keys, processed, profile.latest_stamp)
+    return result, base.names_of(found.files), changes
 
 
 def _checked_profile(changes: DataFrame, spec: TableSpec) -> Row:
-    """The changes' number, key range and latest stamp. Null or repeated keys are an error."""
+    """The changes' number and latest stamp. Null or repeated keys are an error."""
     profile = changes.agg(
         F.count("*").alias("rows"),
         F.count_if(has_key(spec)).alias("keyed"),
         F.count_distinct(*spec.keys).alias("distinct"),
-        KeyRange.aggregate(spec.keys[0]).alias("key_range"),
         F.max(spec.stamp).alias("latest_stamp"),
     ).first()
     if profile.distinct < profile.rows:
@@ -153,9 +175,3 @@ def _checked_profile(changes: DataFrame, spec: TableSpec) -> Row:
             f"and {profile.keyed - profile.distinct} repeat a key"
         )
     return profile
-
-
-def _whole_days(base: Snapshot, files: set[str], changes: DataFrame) -> set[str]:
-    """All files of the days that lose or gain a row, so that each day remains one folder."""
-    days = set(map(base.days.day_of_file, files)) | base.days.days_of_rows(changes)
-    return {path for path in base.files if base.days.day_of_file(path) in days}

@@ -12,38 +12,39 @@ from tablesync.operators.capture import last_watermark
 from tablesync.operators.constraints import has_real_key
 from tablesync.operators.history import latest_writes, state_as_of
 from tablesync.operators.skew import without_keys
-from tablesync.schemas import change_feed_of
+from tablesync.schemas import IS_DELETED, change_feed_of
 from tablesync.sources.files import Folder
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.table_set import Stored, scan
 from tablesync.sources.time_window import TimeWindow
-from tablesync.sources.typed import typed_scan
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.typed import typed_scan, with_found_columns
+from tablesync.sources.table import Table
 from tablesync.spec import TableSpec
 
 
 def restore(
-    replica: VersionedTable,
-    source: VersionedTable,
-    rejects: VersionedTable,
+    replica: Table,
+    source: Table,
+    rejects: Table,
     spec: TableSpec,
     strict: bool = False,
 ) -> None:
     """After a failover, replace all rows of the source by the replica's valid ones.
 
-    The old rows go and the new ones come in one step, after validation. Changes made since the
-    last sync are lost; ``restore_and_roll_forward`` wins them back.
+    The old rows go and the new ones come in one step, after validation. Columns that the replica
+    has gained come along, and rows that it marks as deleted do not. Changes made since the last
+    sync are lost; ``restore_and_roll_forward`` wins them back.
     """
     _require_apart(replica, source, rejects)
-    load_keyed(typed_scan(replica.read(), spec), source, rejects, spec, strict)
+    load_keyed(_saved_rows(replica, spec), source, rejects, spec, strict)
 
 
 def restore_and_roll_forward(
-    replica: VersionedTable,
+    replica: Table,
     feed: Stored,
     control: DataFrame,
-    source: VersionedTable,
-    rejects: VersionedTable,
+    source: Table,
+    rejects: Table,
     spec: TableSpec,
     strict: bool = False,
 ) -> None:
@@ -55,18 +56,18 @@ def restore_and_roll_forward(
     watermark = last_watermark(control, spec.name)
     recent = _writes(source.spark, feed, spec, TimeWindow("committed_at", first=watermark))
     unsynced = recent.where(F.col("committed_at") > ntz(watermark))
-    saved = typed_scan(replica.read(), spec).where(has_real_key(spec))
+    saved = _saved_rows(replica, spec).where(has_real_key(spec))
     with Scratch(source.spark) as scratch:
         replayed = scratch.keep(latest_writes(unsynced, spec))
         untouched = without_keys(saved, replayed.select(*spec.keys))
-        rows = replayed.withColumn("origin", F.lit("feed")).unionByName(
-            untouched.withColumn("origin", F.lit("replica"))
+        rows = untouched.withColumn("origin", F.lit("replica")).unionByName(
+            replayed.withColumn("origin", F.lit("feed")), allowMissingColumns=True
         )
         load_keyed(rows, source, rejects, spec, strict)
 
 
 def restore_point_in_time(
-    feed: Stored, target: VersionedTable, spec: TableSpec, moment: datetime
+    feed: Stored, target: Table, spec: TableSpec, moment: datetime
 ) -> None:
     """Write the table as it stood at ``moment`` to ``target``, which must not exist yet."""
     if target.exists():
@@ -75,14 +76,22 @@ def restore_point_in_time(
     target.create(state_as_of(earlier, spec, moment))
 
 
+def _saved_rows(replica: Table, spec: TableSpec) -> DataFrame:
+    rows = replica.read()
+    if IS_DELETED in rows.columns and IS_DELETED not in spec.columns:
+        rows = rows.where(~F.col(IS_DELETED).eqNullSafe(True))
+    return typed_scan(rows, with_found_columns(spec, rows.schema))
+
+
 def _writes(spark: SparkSession, feed: Stored, spec: TableSpec, window: TimeWindow) -> DataFrame:
-    return typed_scan(scan(spark, feed, window), change_feed_of(spec))
+    rows = scan(spark, feed, window)
+    return typed_scan(rows, with_found_columns(change_feed_of(spec), rows.schema))
 
 
-def _require_apart(replica: VersionedTable, *written: VersionedTable) -> None:
+def _require_apart(replica: Table, *written: Table) -> None:
     """The replica is the only copy left, so no table that is written may share its location."""
 
-    def location(table: VersionedTable) -> str:
+    def location(table: Table) -> str:
         return Folder(table.spark, table.path).qualified() + "/"
 
     saved = location(replica)

@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.rows import first_label
 from tablesync.jobs.editing import replace_keys
+from tablesync.jobs.merging import with_bookkeeping
 from tablesync.operators.constraints import has_real_key
 from tablesync.operators.history import greatest_per_key
 from tablesync.operators.merge import COPIES, copies_per_key
 from tablesync.operators.reconcile import with_copies
 from tablesync.operators.skew import lookup
 from tablesync.sources.scratch import Scratch, materialize
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import IDENTITY, Table
 from tablesync.spec import TableSpec
 
 
-def deduplicate_replica(replica: VersionedTable, removed: VersionedTable, spec: TableSpec) -> None:
+def deduplicate_replica(replica: Table, removed: Table, spec: TableSpec) -> None:
     """Leave one whole row per real key: the latest by stamp, and of equals the greatest.
 
     Each distinct row that goes is first added to ``removed``, with its ``removed_copies``.
     Only the rows of repeated keys are compared, and only their files are rewritten.
     """
-    base = replica.snapshot()
+    base = replica.state()
     columns, is_real = base.schema.names, has_real_key(spec)
     in_question = ~is_real | F.isnotnull(COPIES)
     with Scratch(replica.spark) as scratch:
@@ -35,20 +36,21 @@ def deduplicate_replica(replica: VersionedTable, removed: VersionedTable, spec:
         candidates = variants.where(is_real).drop(COPIES)
         winners = greatest_per_key(candidates, spec.keys, [spec.stamp, *columns])
 
-        aside = removed.snapshot_or_empty(variants.schema)
-        if not aside.has_applied(replica.path, base.version):
-            balance = variants.unionByName(winners.withColumn(COPIES, F.lit(-1)))
-            surplus = balance.groupBy(*columns).agg(F.sum(COPIES).alias("removed_copies"))
-            aside.append(surplus.where("removed_copies > 0"), {replica.path: base.version})
+        balance = variants.unionByName(winners.withColumn(COPIES, F.lit(-1)))
+        surplus = balance.groupBy(*columns).agg(F.sum(COPIES).alias("removed_copies"))
+        aside, upstream = removed.state_or_empty(surplus.schema), base.notes[IDENTITY]
+        if not aside.has_applied(upstream, base.version):
+            aside.append(surplus.where("removed_copies > 0"), {upstream: base.version})
         base.rewrite(files, rows.where(~in_question).select(*columns).unionByName(winners))
 
 
-def repair_replica(source: DataFrame, replica: VersionedTable, spec: TableSpec) -> DataFrame:
+def repair_replica(source: DataFrame, replica: Table, spec: TableSpec) -> DataFrame:
     """Give every source key exactly one replica row, equal to the source's. Other rows stay.
 
-    Returns each source key with its ``repair``: inserted, collapsed, updated or none.
+    Returns each source key with its ``repair``: inserted, collapsed, updated or none. The declared
+    columns are compared; a repaired row also takes any further ones that both tables have.
     """
-    base = replica.snapshot()
+    base = replica.state()
     repairs = {
         "inserted": F.col(COPIES) == 0,
         "collapsed": F.col(COPIES) > 1,
@@ -58,5 +60,6 @@ def repair_replica(source: DataFrame, replica: VersionedTable, spec: TableSpec)
     log = materialize(with_copies(source, base.read(), spec).select(*spec.keys, repair))
     faulty = log.where(F.col("repair") != "none").select(*spec.keys)
     if not faulty.isEmpty():
-        replace_keys(base, faulty, source.join(faulty, list(spec.keys), "left_semi"))
+        sound = source.join(faulty, list(spec.keys), "left_semi")
+        replace_keys(base, faulty, with_bookkeeping(sound, base.schema).to(base.schema))
     return log

@@ -1,6 +1,7 @@
 """A daily summary of the run log's replica, kept current without summarising all of it again."""
 
 from datetime import date, datetime, time
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,9 @@ from pyspark.sql import functions as F
 from tablesync.jobs.editing import replace_keys
 from tablesync.operators.skew import join_null_safe
 from tablesync.schemas import RUN_LOG
-from tablesync.sources.key_ranges import KeyRange
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.time_window import TimeWindow
-from tablesync.sources.versioned import Snapshot, VersionedTable
+from tablesync.sources.table import IDENTITY, Table, net_effect
 
 _GROUPS = ("start_date", "domain_id", "pipeline_run_status")
 _START = "pipeline_start_dt"
@@ -30,36 +30,37 @@ def summarise(runs: DataFrame) -> DataFrame:
     )
 
 
-def refresh_summary(replica: VersionedTable, summary: VersionedTable) -> None:
+def refresh_summary(replica: Table, summary: Table) -> None:
     """Bring the summary up to the replica's latest version, building it if there is none.
 
     The summary remembers which version it reflects, so one call catches up on any number of syncs.
     Affected groups are counted afresh, as a latest stamp cannot be subtracted when its row leaves.
     """
-    current = replica.snapshot()
-    everything = summarise(current.read())
-    base = summary.snapshot_or_empty(everything.schema)
-    reflected, progress = base.progress.get(replica.path), {replica.path: current.version}
-    if reflected is None or not replica.has_version(reflected):
-        base.rewrite(base.files, everything, progress)
-    elif reflected < current.version:
+    current = replica.state()
+    base = summary.state_or_empty(summarise(current.read(files=())).schema)
+    upstream = current.notes[IDENTITY]
+    behind, notes = current.version - base.notes.get(upstream, 0), {upstream: current.version}
+    writes = list(islice(current.writes(), behind)) if upstream in base.notes else []
+    if len(writes) < behind:
+        base.replace_all(summarise(current.read()), notes)
+    elif writes:
         with Scratch(summary.spark) as scratch:
-            affected = scratch.keep(_affected_groups(replica.snapshot(reflected), current))
+            affected = scratch.keep(_affected_groups(*map(current.read, net_effect(writes))))
             nearby = summarise(current.read(window=_days_of(affected)))
             recounted = join_null_safe(nearby, affected, _GROUPS, "left_semi")
-            replace_keys(base, affected, recounted, progress)
+            replace_keys(base, affected, recounted, notes)
 
 
-def _affected_groups(old: Snapshot, new: Snapshot) -> DataFrame:
+def _affected_groups(went: DataFrame, came: DataFrame) -> DataFrame:
     """The groups whose figures differ between the files that went and the files that came."""
-    went = summarise(old.read(old.files.keys() - new.files.keys()))
-    came = summarise(new.read(new.files.keys() - old.files.keys()))
-    unmatched = went.union(came).groupBy(*went.columns).count().where("count = 1")
+    figures = summarise(went).union(summarise(came))
+    unmatched = figures.groupBy(*figures.columns).count().where("count = 1")
     return unmatched.select(*_GROUPS).distinct()
 
 
 def _days_of(groups: DataFrame) -> TimeWindow:
-    days = KeyRange.of(groups, "start_date")
-    first = datetime.combine(days.low or date.min, time.min)
-    last = datetime.combine(days.high or date.min, time.max)
-    return TimeWindow(_START, first, last, days.has_null)
+    day = F.col("start_date")
+    low, high, has_null = groups.agg(F.min(day), F.max(day), F.count_if(day.isNull()) > 0).first()
+    first = datetime.combine(low or date.min, time.min)
+    last = datetime.combine(high or date.min, time.max)
+    return TimeWindow(_START, first, last, has_null)

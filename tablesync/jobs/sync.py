@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tablesync.functions.wallclock import ntz
-from tablesync.jobs.compaction import compact
-from tablesync.jobs.control import ControlTable, SyncRun
+from tablesync.jobs.arranging import compact
+from tablesync.jobs.control import ControlTable, OpenRun, SyncRun
 from tablesync.jobs.merging import Amendment, MergeResult, merge_into
+from tablesync.jobs.receipts import Receipt, unlogged_merges
 from tablesync.operators.batching import batch_ends
-from tablesync.operators.capture import changed_rows, last_watermark
+from tablesync.operators.capture import changed_rows
 from tablesync.operators.constraints import has_real_key
 from tablesync.operators.merge import COPIES, copies_per_key
 from tablesync.operators.skew import lookup
+from tablesync.schemas import IS_DELETED
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.table_set import Stored, scan
 from tablesync.sources.time_window import TimeWindow
-from tablesync.sources.typed import column_types, require_columns, typed_scan
-from tablesync.sources.versioned import Snapshot, VersionedTable
-from tablesync.spec import Field, TableSpec
-
-IS_DELETED = "is_deleted"
+from tablesync.sources.typed import require_columns, typed_scan, with_found_columns
+from tablesync.sources.table import Table, TableState
+from tablesync.spec import TableSpec
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class TablePair:
 
     spec: TableSpec
     source: Stored | Callable[[], DataFrame]
-    replica: VersionedTable
+    replica: Table
     lookback: timedelta = timedelta(0)
     settle: timedelta | None = None
     mark_deletes: bool = False
@@ -56,62 +56,69 @@ class TablePair:
         if self.lookback < timedelta(0):
             raise ValueError("A negative look-back would skip changes")
 
-    def read_source(self, since: datetime | None = None) -> DataFrame:
-        """The source as it is now. Rows stamped before ``since``, or not at all, may be skipped."""
+    def read_source(self, window: TimeWindow | None = None) -> DataFrame:
+        """The source as it is now. Rows outside the window may be skipped."""
         if callable(self.source):
             return self.source()
-        window = None if since is None else TimeWindow(self.spec.stamp, first=since)
         return scan(self.replica.spark, self.source, window)
 
 
 def sync_once(
     pair: TablePair,
     control: ControlTable,
-    until: datetime | None = None,
+    until: datetime = datetime.max,
     raise_on_error: bool = False,
 ) -> SyncRun:
-    """Run one audited sync, of the changes stamped up to ``until`` if that is given.
+    """Run one audited sync, of the changes stamped up to ``until``.
 
-    The replica is written before the watermark moves and merging twice does no harm, so after a
-    crash at any point the next call simply starts again from the stored watermark.
+    The replica is written before the watermark moves, together with a receipt. So after a crash at
+    any point, or beside an overlapping call, a call merges only what the replica still lacks.
     """
-    # Noted before the watermark is read: of two overlapping calls, only one can then publish.
-    version = pair.replica.latest_version()
-
-    def copy_changes(watermark: datetime) -> MergeResult:
-        replica = pair.replica.snapshot(version)
-        since = watermark - pair.lookback
-        source = _read_source(pair, replica, since)
-        changes = changed_rows(source, pair.spec, ntz(since))
-        settled = None if pair.settle is None else control.clock() - pair.settle
-        for limit in filter(None, (until, settled)):
-            changes = changes.where(F.col(pair.spec.stamp) <= ntz(limit))
-        gained = [name for name in source.columns if name not in replica.schema.names]
-        with Scratch(source.sparkSession) as scratch:
-            amendments = [_backfill(source, pair.spec, gained)] if gained else []
-            if pair.mark_deletes:
-                amendments.append(_delete_marks(source, replica, pair.spec, scratch))
-            return merge_into(replica, changes, pair.spec, amendments=amendments)
+
+    def copy_changes(attempt: OpenRun) -> MergeResult:
+        replica = pair.replica.state()
+        control.confirm(attempt)
+        merged = unlogged_merges(replica, attempt)
+        start = merged[-1].watermark_to if merged else attempt.run.watermark_from
+        end = until if pair.settle is None else min(until, control.clock() - pair.settle)
+        window = TimeWindow(pair.spec.stamp, start if merged else start - pair.lookback, end)
+
+        def sign(result: MergeResult) -> tuple[dict, dict]:
+            return Receipt(attempt.era, attempt.run.sync_run_id, start, result).signature(merged)
+
+        return sum((receipt.result for receipt in merged), _merge(pair, replica, window, sign))
 
     return control.audited(pair.spec.name, copy_changes, raise_on_error)
 
 
-def _read_source(pair: TablePair, replica: Snapshot, since: datetime) -> DataFrame:
-    """The source columns to copy, checked against the replica's."""
-    needs_all_rows = pair.add_columns or pair.mark_deletes
-    found = pair.read_source(None if needs_all_rows else since)
-    undeclared = tuple(
-        Field(name, sql_type)
-        for name, sql_type in column_types(found.schema).items()
-        if name not in pair.spec.columns and (pair.add_columns or name in replica.schema.names)
-    )
-    source = typed_scan(found, replace(pair.spec, fields=pair.spec.fields + undeclared))
-    if pair.add_columns:
-        copied = StructType([column for column in replica.schema if column.name != IS_DELETED])
-        require_columns(copied, found.schema)
-    else:
+def _merge(pair: TablePair, replica: TableState, window: TimeWindow, sign: Callable) -> MergeResult:
+    """Merge the changes in a window. Beyond it, only keys and new columns are ever read."""
+    recent = pair.read_source(window)
+    copied = _copied_columns(pair, recent.schema, replica.schema)
+    source = typed_scan(recent, copied)
+    if not pair.add_columns:
         require_columns(source.schema, replica.schema)
-    return source
+    changes = changed_rows(source, pair.spec, ntz(window.first))
+    changes = changes.where(F.col(window.column) <= ntz(window.last))
+
+    gained = [name for name in copied.columns if name not in replica.schema.names]
+    if (gained or pair.mark_deletes) and not callable(pair.source):
+        source = typed_scan(pair.read_source(), copied)
+    with Scratch(source.sparkSession) as scratch:
+        amendments = [_backfill(source, pair.spec, gained)] if gained else []
+        if pair.mark_deletes:
+            amendments.append(_delete_marks(source, replica, pair.spec, scratch))
+        return merge_into(replica, changes, pair.spec, amendments=amendments, sign=sign)
+
+
+def _copied_columns(pair: TablePair, source: StructType, replica: StructType) -> TableSpec:
+    """The declared columns, with those that the replica has gained or is to gain."""
+    if pair.add_columns:
+        replicated = with_found_columns(pair.spec, replica).columns
+        require_columns(StructType([c for c in replica if c.name in replicated]), source)
+        return with_found_columns(pair.spec, source)
+    shared = [column for column in source if column.name.lower() in replica.names]
+    return with_found_columns(pair.spec, StructType(shared))
 
 
 def _backfill(source: DataFrame, spec: TableSpec, columns: Sequence[str]) -> Amendment:
@@ -124,7 +131,7 @@ def _backfill(source: DataFrame, spec: TableSpec, columns: Sequence[str]) -> Ame
 
 
 def _delete_marks(
-    source: DataFrame, replica: Snapshot, spec: TableSpec, scratch: Scratch
+    source: DataFrame, replica: TableState, spec: TableSpec, scratch: Scratch
 ) -> Amendment:
     """Keys are compared once; rows are then marked from the short list of the deleted ones.
 
@@ -154,8 +161,8 @@ def sync_in_batches(
     Each batch is a sync of its own and moves the watermark. The job stops at the first failure,
     and the next call divides up only what is left.
     """
-    watermark = last_watermark(control.read(), pair.spec.name)
-    source = typed_scan(pair.read_source(since=watermark), pair.spec)
+    watermark = control.watermark(pair.spec.name)
+    source = typed_scan(pair.read_source(TimeWindow(pair.spec.stamp, watermark)), pair.spec)
     backlog = changed_rows(source, pair.spec, ntz(watermark))
     runs = {}
     for number, until in sorted(batch_ends(backlog, pair.spec, batches).collect()):
@@ -184,9 +191,14 @@ def sync_on_schedule(
             yield run
 
 
-def every(interval: timedelta) -> Iterator[None]:
-    """Tick now and then once per interval. Ticks that fall due during a long sync are skipped."""
-    period, start = interval.total_seconds(), time.monotonic()
-    while True:
+def every(interval: Callable[[], timedelta]) -> Iterator[None]:
+    """Tick now and then once per interval, which is asked for each time; an empty one ends them.
+
+    Ticks that fall due during a long sync are skipped.
+    """
+    last = time.monotonic()
+    yield
+    while period := interval().total_seconds():
+        time.sleep(period - (time.monotonic() - last) % period)
+        last = time.monotonic()
         yield
-        time.sleep(period - (time.monotonic() - start) % period)

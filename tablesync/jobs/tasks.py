@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tablesync.jobs.editing import replace_keys
 from tablesync.schemas import STARTED, SUSPENDED, SYNC_TASKS
 from tablesync.sources.typed import single_row
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -24,15 +24,15 @@ class Task:
         return self.task_state == SUSPENDED
 
 
-def read_task(tasks: VersionedTable, table_name: str) -> Task:
+def read_task(tasks: Table, table_name: str) -> Task:
     """A table's task as stored, else the default one."""
     stored = tasks.exists() and tasks.read().where(F.col("table_name") == table_name).first()
     return Task(**stored.asDict()) if stored else Task(table_name)
 
 
-def alter_task(tasks: VersionedTable, table_name: str, **changes: object) -> Task:
+def alter_task(tasks: Table, table_name: str, **changes: object) -> Task:
     """Store a table's task with some fields changed, creating what does not exist yet."""
-    base = tasks.snapshot_or_empty(SYNC_TASKS.ddl)
+    base = tasks.state_or_empty(SYNC_TASKS.ddl)
     task = replace(read_task(tasks, table_name), **changes)
     row = single_row(tasks.spark, asdict(task), SYNC_TASKS)
     replace_keys(base, row.select("table_name"), row)

@@ -22,19 +22,14 @@ def coverage(intervals: DataFrame) -> DataFrame:
         .groupBy("low", "high")
         .agg(F.count("*").alias("intervals"), F.min("id").alias("lowest_id"))
     )
-    ends = intervals.where("low < high").select(F.explode(F.array("low", "high")).alias("bound"))
-    numbered = in_order(ends.distinct(), [], ["bound"], like=ends)
-    stretches = materialize(numbered.looking_back(stretch=total(F.lit(1))).rows)
-    for end, number in (("low", "first"), ("high", "stop")):
-        spans = lookup(spans, stretches.toDF(end, number), [end], "inner", like=intervals)
-
-    pieces = materialize(_aligned_pieces(spans))
-    top_level = pieces.agg(F.max("level")).first()[0] or 0
-    enclosing = stretches.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(top_level))).alias("level")
-    ).withColumn("piece", F.expr("shiftright(stretch, level)"))
+    stretches = numbered_stretches(intervals)
+    pieces = materialize(
+        aligned_pieces(spans, stretches)
+        .groupBy("level", "piece")
+        .agg(F.sum("intervals").alias("intervals"), F.min("lowest_id").alias("lowest_id"))
+    )
     return (
-        lookup(enclosing, pieces, ["level", "piece"])
+        lookup(enclosing_pieces(stretches, pieces), pieces, ["level", "piece"])
         .groupBy("bound")
         .agg(
             F.zeroifnull(F.sum("intervals")).alias("intervals"),
@@ -43,20 +38,36 @@ def coverage(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _aligned_pieces(spans: DataFrame) -> DataFrame:
-    """Split the stretch numbers ``first`` to ``stop - 1`` into the largest aligned pieces.
+def numbered_stretches(intervals: DataFrame) -> DataFrame:
+    """Each distinct ``bound`` of the proper intervals, with the ``stretch`` that it opens."""
+    ends = intervals.where("low < high").select(F.explode(F.array("low", "high")).alias("bound"))
+    numbered = in_order(ends.distinct(), [], ["bound"], like=ends)
+    return materialize(numbered.looking_back(stretch=total(F.lit(1))).rows)
+
+
+def enclosing_pieces(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each row with the ``piece`` around its ``stretch``, on every ``level`` that is in use."""
+    levels = [level for (level,) in pieces.select("level").distinct().collect()]
+    leveled = rows.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+    return leveled.withColumn("piece", F.expr("shiftright(stretch, level)"))
+
+
+def aligned_pieces(spans: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Split the stretches from each ``low`` to its ``high`` into the largest aligned pieces.
 
     Piece ``p`` of level ``l`` holds the 2^l stretches from ``p * 2^l``. Of the pieces of a level
     that lie within a span, only the outermost two can lack the sibling to form a larger one with.
     """
+    numbered = spans.where("low < high")
+    for end, number in (("low", "first"), ("high", "stop")):
+        numbered = lookup(numbered, stretches.toDF(end, number), [end], "inner", like=spans)
     outermost = "array(if(begin % 2 = 1, begin, NULL), if(end % 2 = 1, end - 1, NULL))"
     return (
-        spans.withColumn("level", F.expr("explode(sequence(0, length(bin(stop - first)) - 1))"))
+        numbered.withColumn("level", F.expr("explode(sequence(0, length(bin(stop - first)) - 1))"))
         .withColumn("begin", F.expr("shiftright(first - 1, level) + 1"))
         .withColumn("end", F.expr("shiftright(stop, level)"))
         .where("begin < end")
         .withColumn("piece", F.explode(F.expr(outermost)))
         .where("piece IS NOT NULL")
-        .groupBy("level", "piece")
-        .agg(F.sum("intervals").alias("intervals"), F.min("lowest_id").alias("lowest_id"))
+        .select(*spans.columns, "level", "piece")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.rows import all_of
+from tablesync.sources.layout import size_in_bytes
 
 MIN_SHARE_SETTING = "spark.tablesync.minShareRows"
 SAMPLED_PER_SHARE = 8
@@ -51,8 +52,7 @@ def settled(findings: DataFrame) -> DataFrame | None:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the size up to which Spark broadcasts one side of a join."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesync.operators import audits
+from tablesync.operators import audits, recount
 from tablesync.plans.dataset import EXPORT_TIME, Dataset
-from tablesync.schemas import SYNC_CONTROL, SYNC_TASKS
+from tablesync.schemas import RUN_LOG, RUN_LOG_CHANGES, SYNC_CONTROL, SYNC_TASKS
 
 
 def watermark_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,12 @@ def control_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.control_row_audit(Dataset(spark, data_dir).read(SYNC_CONTROL))
 
 
+def reconcile_sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each successful sync of the run log counted the rows that the feed says it had."""
+    data = Dataset(spark, data_dir)
+    return recount.recount_syncs(data.read(SYNC_CONTROL), data.read(RUN_LOG_CHANGES), RUN_LOG)
+
+
 def overlapping_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts that began while another on the same table was at work."""
     return audits.overlapping_syncs(Dataset(spark, data_dir).read(SYNC_CONTROL))

@@ -1,6 +1,6 @@
 """The results of ``audits`` in plain SQL."""
 
-from tablesync.plans.shared_sql import NO_WATERMARK, NOW
+from tablesync.plans.shared_sql import NO_WATERMARK, NOW, RUN_LOG_SYNCS, WRITES
 
 WATERMARK_CHAIN_AUDIT_SQL = f"""
 SELECT sync_run_id, table_name,
@@ -90,3 +90,22 @@ SELECT min(sync_run_id) AS first_run_id, table_name, max(sync_run_id) AS last_ru
     bool_or(is_last) AS ongoing
 FROM successes WHERE idle GROUP BY table_name, moves HAVING idle_runs >= 5
 """
+
+RECONCILE_SYNC_COUNTS_SQL = f"""
+WITH held AS (
+    SELECT sync_run_id, count(*) AS n
+    FROM {RUN_LOG_SYNCS} s JOIN {WRITES} w
+        ON w.last_update_date > s.watermark_from AND w.last_update_date <= s.watermark_to
+    WHERE w.committed_at <= s.sync_start_timestamp AND NOT EXISTS (
+        FROM run_log_changes later
+        WHERE later.pipeline_run_id = w.pipeline_run_id AND later.change_id > w.change_id
+            AND later.committed_at <= s.sync_start_timestamp)
+    GROUP BY sync_run_id)
+SELECT sync_run_id,
+    CASE WHEN sync_start_timestamp IS NOT NULL AND watermark_from IS NOT NULL
+        AND watermark_to IS NOT NULL THEN coalesce(n, 0) END AS expected_rows,
+    rows_inserted + rows_updated AS logged_rows,
+    CASE WHEN logged_rows = expected_rows THEN 'match' WHEN logged_rows < expected_rows THEN 'short'
+        WHEN logged_rows > expected_rows THEN 'excess' ELSE 'unknown' END AS finding
+FROM {RUN_LOG_SYNCS} LEFT JOIN held USING (sync_run_id)
+"""

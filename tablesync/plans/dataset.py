@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tablesync.functions.wallclock import utc_now
+from tablesync.jobs.arranging import copy_into
 from tablesync.jobs.control import ControlTable
 from tablesync.jobs.sync import TablePair
 from tablesync.operators.capture import last_watermark
@@ -14,7 +15,7 @@ from tablesync.schemas import RUN_LOG, RUN_LOG_REPLICA, SYNC_CONTROL
 from tablesync.sources.feeds import replay_table
 from tablesync.sources.scratch import Scratch
 from tablesync.sources.table_set import TableSet
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 from tablesync.spec import TableSpec
 from tablesync.streaming.sinks import StreamOptions
 
@@ -30,16 +31,14 @@ class Dataset(TableSet):
     def watermark(self, spec: TableSpec = RUN_LOG) -> datetime:
         return last_watermark(self.read(SYNC_CONTROL), spec.name)
 
-    def new_table(self, name: str) -> VersionedTable:
+    def new_table(self, name: str) -> Table:
         """The place in the workspace for a table that does not exist yet."""
-        return VersionedTable(self.spark, f"{self.workspace}/{name}")
-
-    def writable(self, spec: TableSpec) -> VersionedTable:
-        """A copy of a table. It shares the original's files until it is written."""
-        original, copy = self.table(spec.name), self.new_table(spec.name)
-        if original.exists():
-            return copy.clone(original.snapshot())
-        return copy.adopt(self.parquet_path(spec.name))
+        return Table(self.spark, f"{self.workspace}/{name}")
+
+    def writable(self, spec: TableSpec) -> Table:
+        """A copy of a table, laid out for merging if it is one of a synced pair."""
+        keys = spec.keys if spec.stamp else ()
+        return copy_into(self.new_table(spec.name), self.scan(spec.name), keys)
 
     def control(self, clock: Callable[[], datetime] = utc_now) -> ControlTable:
         return ControlTable(self.writable(SYNC_CONTROL), clock)

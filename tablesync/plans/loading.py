@@ -16,10 +16,10 @@ from tablesync.schemas import (
     SYNC_CONTROL,
 )
 from tablesync.sources.scratch import materialize
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 
 
-def _new_deployment(data: Dataset) -> tuple[str, VersionedTable, VersionedTable, VersionedTable]:
+def _new_deployment(data: Dataset) -> tuple[str, Table, Table, Table]:
     """The old table's path, and places for the source, the replica and the rejected rows."""
     new_tables = map(data.new_table, (RUN_LOG.name, RUN_LOG_REPLICA.name, "rejects"))
     return data.parquet_path(RUN_LOG_LEGACY.name), *new_tables

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.operators import monitoring
 from tablesync.plans.dataset import EXPORT_TIME, Dataset
-from tablesync.schemas import RUN_LOG, SYNC_CONTROL, SYNC_TASKS
+from tablesync.schemas import INITIAL_WATERMARK, RUN_LOG, SYNC_CONTROL, SYNC_TASKS
 from tablesync.sources.time_window import TimeWindow
 
 
@@ -60,7 +60,10 @@ def current_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of run log rows beyond the furthest watermark."""
     data = Dataset(spark, data_dir)
-    return monitoring.pending_backlog(data.read(RUN_LOG), data.read(SYNC_CONTROL), RUN_LOG)
+    control = data.read(SYNC_CONTROL)
+    watermark = monitoring.current_watermark(control).first()[0] or INITIAL_WATERMARK
+    unsynced = data.read(RUN_LOG, TimeWindow(RUN_LOG.stamp, first=watermark))
+    return monitoring.pending_backlog(unsynced, control, RUN_LOG)
 
 
 def sync_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:

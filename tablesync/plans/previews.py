@@ -6,6 +6,7 @@ from tablesync.functions.wallclock import ntz
 from tablesync.operators import capture, merge
 from tablesync.plans.dataset import Dataset
 from tablesync.schemas import RUN_LOG, RUN_LOG_REPLICA, SYNC_CONTROL
+from tablesync.sources.scratch import materialize
 from tablesync.sources.time_window import TimeWindow
 
 
@@ -63,4 +64,4 @@ def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica as the sync would leave it."""
     sync = _NextSync(spark, data_dir)
-    return merge.merge_upsert(sync.replica, sync.changes, RUN_LOG)
+    return merge.merge_upsert(sync.replica, materialize(sync.changes), RUN_LOG)

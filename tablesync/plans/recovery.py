@@ -1,14 +1,19 @@
 """Restoring the source, and putting the replica right."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.functions.wallclock import ntz
 from tablesync.jobs import recovery, repair
+from tablesync.jobs.rollback import roll_back
+from tablesync.jobs.sync import sync_once
+from tablesync.operators.capture import changed_rows
 from tablesync.operators.skew import lookup
 from tablesync.plans.dataset import Dataset
 from tablesync.schemas import RUN_LOG, RUN_LOG_CHANGES, RUN_LOG_REPLICA, SYNC_CONTROL
+from tablesync.sources.time_window import TimeWindow
 
 
 def restore_after_failover(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -44,6 +49,29 @@ def restore_point_in_time(
     return restored.read()
 
 
+def replica_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: tuple[datetime, ...] = (datetime(2024, 3, 15), datetime(2024, 3, 17)),
+) -> DataFrame:
+    """The replica after syncing up to each cut and to the end, and undoing all but the first sync.
+
+    Each row comes with the ``watermark`` now stored, and says whether it was ``restored``: those
+    are the rows that the next sync will overwrite again.
+    """
+    data = Dataset(spark, data_dir)
+    pair, control = data.pair(), data.control()
+    limits = [*(cut - timedelta.resolution for cut in cuts), datetime.max]
+    runs = [sync_once(pair, control, until, raise_on_error=True) for until in limits]
+    roll_back(pair.replica, control, RUN_LOG, runs[1].sync_run_id)
+
+    unsynced = TimeWindow(RUN_LOG.stamp, first=control.watermark(RUN_LOG.name))
+    undone = changed_rows(data.read(RUN_LOG, unsynced), RUN_LOG, ntz(unsynced.first))
+    undone = undone.select(RUN_LOG.key, F.lit(True).alias("restored"))
+    marked = lookup(pair.replica.read(), undone, RUN_LOG.keys).fillna({"restored": False})
+    return marked.withColumn("watermark", ntz(unsynced.first))
+
+
 def replica_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica reduced to one row per key, each with the number of ``copies`` the key had."""
     data = Dataset(spark, data_dir)

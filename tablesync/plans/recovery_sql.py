@@ -1,6 +1,14 @@
 """The results of ``recovery`` in plain SQL."""
 
-from tablesync.plans.shared_sql import COMPARED, RUN_COLUMN_NAMES, RUN_COLUMNS, WATERMARK, loadable
+from tablesync.plans.shared_sql import (
+    CHANGES,
+    COMPARED,
+    RUN_COLUMN_NAMES,
+    RUN_COLUMNS,
+    WATERMARK,
+    loadable,
+    merged,
+)
 
 _LAST_WRITE = "row_number() OVER (PARTITION BY pipeline_run_id ORDER BY change_id DESC) = 1"
 
@@ -38,3 +46,13 @@ FROM {COMPARED}
 UNION ALL
 SELECT *, 'kept' FROM run_log_replica ANTI JOIN run_log USING (pipeline_run_id)
 """
+
+_IN_FIRST_SYNC = "last_update_date < TIMESTAMP '2024-03-15'"
+
+REPLICA_ROLLBACK_SQL = f"""
+WITH kept AS (SELECT * FROM {CHANGES} WHERE {_IN_FIRST_SYNC}),
+undone AS (SELECT pipeline_run_id FROM {CHANGES} WHERE NOT {_IN_FIRST_SYNC})
+SELECT *, coalesce(pipeline_run_id IN (FROM undone), false) AS restored,
+    (SELECT coalesce(max(last_update_date), {WATERMARK}) FROM kept) AS watermark
+FROM ({merged("kept")})
+"""

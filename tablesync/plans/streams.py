@@ -8,12 +8,13 @@ from tablesync.schemas import (
     INSERT_REQUESTS,
     RUN_LOG,
     RUN_LOG_CHANGES,
+    RUN_LOG_EVENTS,
     RUN_LOG_REPLICA,
     SYNC_CONTROL,
     SYNC_JOURNAL,
     SYNC_TASKS,
 )
-from tablesync.streaming import attempts, replication, requests, writes
+from tablesync.streaming import attempts, events, replication, requests, writes
 
 
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,15 @@ def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read().select(*RUN_LOG.columns)
 
 
+def sync_stream_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica after the whole feed of inserts, updates and deletes was applied to it."""
+    data = Dataset(spark, data_dir)
+    feed, replica = data.stream(RUN_LOG_EVENTS), data.writable(RUN_LOG_REPLICA)
+    ledger, control = data.new_table("last_events"), init_control(data.new_table(SYNC_CONTROL.name))
+    events.sync_events(feed, replica, ledger, control, RUN_LOG, data.catch_up).awaitTermination()
+    return replica.read().select(*RUN_LOG.columns)
+
+
 def stream_load_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid insert requests, staged once each as typed rows."""
     data = Dataset(spark, data_dir)

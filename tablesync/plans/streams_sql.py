@@ -79,3 +79,16 @@ SELECT change_id, pipeline_run_id, committed_at, last_update_date,
 FROM {WRITES} w ASOF LEFT JOIN reached ON w.committed_at > reached.started
 WHERE (last_update_date > watermark) IS NOT TRUE
 """
+
+SYNC_STREAM_DELETES_SQL = f"""
+WITH latest AS (
+    SELECT * FROM run_log_events WHERE operation IN ('INSERT', 'UPDATE', 'DELETE')
+    QUALIFY 1 = row_number() OVER (PARTITION BY pipeline_run_id ORDER BY event_id DESC)),
+never_deleted AS (
+    SELECT pipeline_run_id FROM run_log_replica
+    ANTI JOIN (FROM run_log_events WHERE operation = 'DELETE') USING (pipeline_run_id))
+SELECT r.* FROM run_log_replica r ANTI JOIN latest USING (pipeline_run_id)
+UNION ALL
+SELECT {RUN_COLUMNS} FROM latest LEFT JOIN never_deleted USING (pipeline_run_id)
+WHERE operation <> 'DELETE'
+"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,17 @@ from tablesync.schemas import (
     RUNNING,
     SYNC_CONTROL,
 )
-from tablesync.sources.layout import DailyFolders
-from tablesync.sources.versioned import FILE, VersionedTable
+from tablesync.sources.layout import Folders
+from tablesync.sources.scratch import materialize
+from tablesync.sources.table import FILE, Table
+from tablesync.sources.time_window import TimeWindow
+from tablesync.spec import TableSpec
 
 OUTCOME_COLUMNS = ("watermark_from", "watermark_to", *COUNTERS)
 
 
-def row_count(table: VersionedTable) -> Column:
-    return table.read().agg(F.count("*")).scalar()
+def row_count(table: Table) -> Column:
+    return F.lit(table.read().count()).cast("bigint")
 
 
 def logged_rows(control: ControlTable, runs: Iterable[SyncRun]) -> DataFrame:
@@ -130,24 +134,61 @@ def sync_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_partitioned_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """For a replica in daily folders: each day's rows around a sync, and if its files changed."""
     data = Dataset(spark, data_dir)
-    days = DailyFolders(time="pipeline_start_dt", name="start_date")
+    days = Folders.daily(time="pipeline_start_dt", name="start_date")
     replica = data.new_table(RUN_LOG_REPLICA.name).create(data.read(RUN_LOG_REPLICA), days)
-    before = replica.snapshot()
+
+    def rows_per_file(name: str) -> DataFrame:
+        stored = spark.read.schema(f"{RUN_LOG.ddl}, {days.name} date").parquet(replica.path)
+        by_file = stored.groupBy(days.name, F.col("_metadata.file_name").alias(FILE))
+        return materialize(by_file.agg(F.count("*").alias(name)))
+
+    before = rows_per_file("rows_before")
     pair = sync.TablePair(RUN_LOG, data.find(RUN_LOG.name), replica)
     sync.sync_once(pair, data.control(), raise_on_error=True)
 
-    old, new = (
-        snapshot.located().select(days.day(), FILE, F.lit(is_after).alias("is_after"))
-        for snapshot, is_after in ((before, False), (replica.snapshot(), True))
-    )
-    per_file = old.union(new).groupBy(days.name, FILE).agg(
-        F.count_if(~F.col("is_after")).alias("rows_before"),
-        F.count_if("is_after").alias("rows_after"),
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")]
+    return (
+        before.unionByName(rows_per_file("rows_after"), allowMissingColumns=True)
+        .groupBy(days.name, FILE)
+        .agg(*sums)
+        .groupBy(days.name)
+        .agg(*sums, F.bool_or(F.col("rows_before") != F.col("rows_after")).alias("rewritten"))
     )
-    return per_file.groupBy(days.name).agg(
-        F.sum("rows_before").alias("rows_before"),
-        F.sum("rows_after").alias("rows_after"),
-        F.bool_or(F.col("rows_before") != F.col("rows_after")).alias("rewritten"),
+
+
+def publish_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ordinary SQL sees under each table's lasting path before, during and after a sync."""
+    data = Dataset(spark, data_dir)
+    tables = {spec: data.writable(spec) for spec in (RUN_LOG, RUN_LOG_REPLICA, SYNC_CONTROL)}
+    paths = {spec: table.plain_path() for spec, table in tables.items()}
+    watermark, seen = data.watermark(), []
+
+    def look(stage: str) -> None:
+        figures = (_figures_by_sql(spark, spec, path, watermark) for spec, path in paths.items())
+        stacked = reduce(DataFrame.union, figures)
+        seen.append(materialize(stacked.select(F.lit(stage).alias("stage"), "*")))
+
+    def look_and_read_source() -> DataFrame:
+        look("running")
+        return tables[RUN_LOG].read(TimeWindow(RUN_LOG.stamp, first=watermark))
+
+    look("before")
+    pair = sync.TablePair(RUN_LOG, look_and_read_source, tables[RUN_LOG_REPLICA])
+    sync.sync_once(pair, ControlTable(tables[SYNC_CONTROL]), raise_on_error=True)
+    look("after")
+    return reduce(DataFrame.union, seen)
+
+
+def _figures_by_sql(
+    spark: SparkSession, spec: TableSpec, path: str, watermark: datetime
+) -> DataFrame:
+    stamp = spec.stamp or "watermark_to"
+    return spark.sql(f"SELECT * FROM parquet.`{path.replace('`', '``')}`").agg(
+        F.lit(spec.name).alias("table_name"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct(spec.key).alias("n_keys"),
+        F.max(stamp).alias("latest_stamp"),
+        F.count_if(F.col(stamp) > ntz(watermark)).alias("newer_rows"),
     )
 
 

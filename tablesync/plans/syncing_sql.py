@@ -105,3 +105,24 @@ SELECT pipeline_start_dt::DATE AS start_date, domain_id, pipeline_run_status,
     count(*) AS n_rows, count(pipeline_end_dt) AS n_ended, max(last_update_date) AS latest_change
 FROM ({SYNC_ONCE_SQL}) GROUP BY ALL
 """
+
+PUBLISH_SQL_TABLES_SQL = f"""
+WITH stages(stage) AS (VALUES ('before'), ('running'), ('after')),
+tables(table_name) AS (VALUES ('run_log'), ('run_log_replica'), ('sync_control')),
+seen(stage, table_name, id, stamp) AS (
+    SELECT stage, 'run_log', pipeline_run_id, last_update_date FROM stages, run_log
+    UNION ALL
+    SELECT stage, 'run_log_replica', pipeline_run_id, last_update_date
+    FROM stages, run_log_replica WHERE stage <> 'after'
+    UNION ALL
+    SELECT 'after', 'run_log_replica', pipeline_run_id, last_update_date FROM ({SYNC_ONCE_SQL})
+    UNION ALL
+    SELECT stage, 'sync_control', sync_run_id, watermark_to FROM stages, sync_control
+    UNION ALL
+    SELECT stage, 'sync_control', {NEXT_RUN_ID}, if(stage = 'after', watermark_to, NULL)
+    FROM stages, {NEXT_SYNC} WHERE stage <> 'before')
+SELECT stage, table_name, count(seen.stage) AS n_rows, count(DISTINCT id) AS n_keys,
+    max(stamp) AS latest_stamp, count(*) FILTER (stamp > {WATERMARK}) AS newer_rows
+FROM stages CROSS JOIN tables LEFT JOIN seen USING (stage, table_name)
+GROUP BY stage, table_name
+"""

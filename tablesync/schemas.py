@@ -9,12 +9,21 @@ from tablesync.spec import Field, Generated, TableSpec
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+ROLLED_BACK = "ROLLED_BACK"
 
 # The watermark of a table that has never been synced.
 INITIAL_WATERMARK = datetime(1900, 1, 1)
 
 COUNTERS = ("rows_inserted", "rows_updated", "rows_processed")
 
+# The columns that the library itself may add to a replica, with their value in a row fresh from the
+# source. They are never expected of a source, and never restored into one.
+IS_DELETED = "is_deleted"
+BOOKKEEPING = (Field(IS_DELETED, "boolean", default=False), Field("change_id", "bigint"))
+
+# The operations of an event feed.
+INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
+
 # The run log's columns in table order, with their length limits and defaults.
 RUN_LOG = TableSpec(
     name="run_log",
@@ -140,4 +149,15 @@ def change_feed_of(spec: TableSpec) -> TableSpec:
     return TableSpec(f"{spec.name}_changes", envelope + spec.fields, ("change_id",), spec.stamp)
 
 
+def event_feed_of(spec: TableSpec) -> TableSpec:
+    """A feed that also has deletes. A higher ``event_id`` is a later event."""
+    envelope = (
+        Field("event_id", "bigint", required=True),
+        Field("committed_at", "timestamp_ntz", required=True),
+        Field("operation", "string"),
+    )
+    return TableSpec(f"{spec.name}_events", envelope + spec.fields, ("event_id",), spec.stamp)
+
+
 RUN_LOG_CHANGES = change_feed_of(RUN_LOG)
+RUN_LOG_EVENTS = event_feed_of(RUN_LOG)

@@ -6,6 +6,7 @@ from contextlib import closing
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,67 +22,93 @@ def without_globbing(path: str) -> str:
 
 
 class Folder:
-    """A path on a Hadoop-compatible file system."""
+    """A path on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+    def exists(self, name: str = ".") -> bool:
+        return self._fs.exists(self._child(name))
 
     def qualified(self) -> str:
         return plain_path(self._fs.makeQualified(self._path).toUri().toString())
 
     def data_files(self) -> dict[str, int]:
-        """The size of each file at or below this path, without the hidden ones that Spark skips."""
-        return dict(self._walk(self._path))
+        """The size of each file below this path, without the hidden ones that Spark skips."""
+        return dict(self._walk(self._path, "")) if self.exists() else {}
 
-    def _walk(self, path) -> Iterator[tuple[str, int]]:
-        statuses = self._fs.listStatus(path)
-        for index in range(len(statuses)):
-            status = statuses[index]
-            child = plain_path(status.getPath().toUri().toString())
-            if child.rpartition("/")[2].startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from self._walk(status.getPath())
-            else:
-                yield child, status.getLen()
+    def is_empty(self, name: str) -> bool:
+        return not self._fs.globStatus(self._pattern(f"{without_globbing(name)}/*"))
 
     def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the children that match a glob pattern."""
-        matches = self._fs.globStatus(self._new_path(self._path, pattern))
+        """The name that sorts last among those that match a glob pattern."""
+        matches = self._fs.globStatus(self._pattern(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
-        with closing(self._fs.open(self._new_path(self._path, name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def create_exclusively(self, name: str, text: str) -> bool:
-        """Create this folder with one file in it, atomically; False if someone else did first.
+    def read(self, name: str) -> bytes:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, name: str, content: bytes) -> None:
+        with closing(self._fs.create(self._child(name), True)) as stream:
+            stream.write(content)
+
+    def move_once(self, name: str, new_name: str) -> None:
+        """Move a file or folder, unless another caller has done so or does so meanwhile."""
+        source, target = self._child(name), self._child(new_name)
+        if not self._fs.exists(source) or self._fs.exists(target):
+            return
+        failure = None
+        try:
+            self._fs.mkdirs(target.getParent())
+            self._fs.rename(source, target)
+        except Py4JJavaError as error:
+            failure = error
+        if self._fs.exists(source):
+            raise OSError(f"Cannot move {source} to {target}") from failure
+
+    def create_exclusively(self, name: str, file: str, content: bytes) -> bool:
+        """Create a folder with one file in it, atomically; False if someone else did first.
 
         The folder is prepared under another name and renamed. A rename onto an existing folder
         either fails or moves the draft inside it, so of several racing callers exactly one wins.
         """
-        draft_name = f"draft-{uuid4().hex}"
-        draft = self._new_path(self._path.getParent(), draft_name)
-        with closing(self._fs.create(self._new_path(draft, name), False)) as stream:
-            stream.write(text.encode())
-        renamed = self._fs.rename(draft, self._path)
-        leftover = self._new_path(self._path, draft_name) if renamed else draft
-        if renamed and not self._fs.exists(leftover):
+        draft = f"_draft-{uuid4().hex}"
+        self.write(f"{draft}/{file}", content)
+        renamed = self._fs.rename(self._child(draft), self._child(name))
+        leftover = f"{name}/{draft}" if renamed else draft
+        if renamed and not self.exists(leftover):
             return True
-        self._fs.delete(leftover, True)
+        self._fs.delete(self._child(leftover), True)
         return False
 
+    def _child(self, name: str):
+        return self._new_path(self._path, name)
+
+    def _pattern(self, pattern: str):
+        return self._new_path(f"{without_globbing(self._path.toString())}/{pattern}")
+
+    def _walk(self, path, prefix: str) -> Iterator[tuple[str, int]]:
+        statuses = self._fs.listStatus(path)
+        for index in range(len(statuses)):
+            status = statuses[index]
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from self._walk(status.getPath(), f"{prefix}{name}/")
+            else:
+                yield prefix + name, status.getLen()
+
 
 class OwnFolder(Folder):
     """A folder under a new, unique name: the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.path)
 
     def discard(self) -> None:

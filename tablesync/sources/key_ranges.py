@@ -1,71 +1,45 @@
-"""Reading a range of keys without opening the files that cannot hold it.
-
-Parquet's own statistics skip rows, but only after each file was listed and its footer read, which
-for a table of very many files takes longer than a sync's interval. So the range of each file is
-measured once and noted in the table's versions.
-"""
-
-from __future__ import annotations
-
-from dataclasses import dataclass, replace
+"""Reading only the parts of a table that can hold some keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tablesync.functions.rows import literal
-from tablesync.sources.versioned import FILE, Snapshot
-
-# So few files are opened faster than they are measured.
-_UNMEASURED_FILES = 32
-# The types whose values keep their order when noted as a JSON number or text.
-_NOTABLE_TYPES = ("bigint", "int", "string", "date", "timestamp_ntz")
-
-
-@dataclass(frozen=True)
-class KeyRange:
-    """The lowest and highest value of a column, None if it has none, and whether null occurs."""
+from tablesync.functions.rows import any_of, literal
+from tablesync.sources.table import TableState
 
-    low: object
-    high: object
-    has_null: bool = False
+_STRETCHES = 1024
+_RANGES = 16
 
-    @staticmethod
-    def aggregate(column: str) -> Column:
-        return F.struct(F.min(column), F.max(column), F.count_if(F.isnull(column)) > 0)
 
-    @classmethod
-    def of(cls, rows: DataFrame, column: str) -> KeyRange:
-        return cls(*rows.agg(cls.aggregate(column)).first()[0])
+def rows_around(base: TableState, keys: DataFrame) -> DataFrame:
+    """Rows of ``base.located()``, among them all that match the first column of ``keys``.
 
-    def noted(self) -> list:
-        bounds = (v if v is None or isinstance(v, int) else str(v) for v in (self.low, self.high))
-        return [*bounds, self.has_null]
+    Of a table in folders by that key, only the keys' folders are listed. Within them, a filter on a
+    few ranges lets Parquet skip files and pages by their statistics.
+    """
+    column, folders = keys.columns[0], base.folders
+    names = base.existing(folders.holding(keys)) if folders and folders.key == column else None
+    return base.located(names).where(_covering(keys, column))
 
-    def overlaps(self, other: KeyRange) -> bool:
-        if self.has_null and other.has_null:
-            return True
-        has_values = self.low is not None and other.low is not None
-        return has_values and self.low <= other.high and other.low <= self.high
 
+def _covering(keys: DataFrame, column: str) -> Column:
+    """Ranges around the keys that leave out the widest gaps, so one old key costs little."""
+    key, stretch = F.col(column), F.isnull(column)
+    if isinstance(keys.schema[column].dataType, NumericType):
+        lowest, highest = (keys.agg(end(column)).scalar() for end in (F.min, F.max))
+        share = F.try_divide(_distance(lowest, key), _distance(lowest, highest))
+        stretch = F.struct(stretch, F.floor(share * _STRETCHES))
+    found = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    ranges = sorted([low, high] for _, low, high in found if low is not None)
 
-def with_key_ranges(base: Snapshot, column: str) -> Snapshot:
-    """``base`` with its files' ranges measured. They are stored by the next write from it."""
-    known = base.key_ranges.get(column, {})
-    unknown = base.files.keys() - known.keys()
-    is_notable = base.schema[column].dataType.simpleString() in _NOTABLE_TYPES
-    if len(unknown) <= _UNMEASURED_FILES or not is_notable:
-        return base
-    found = base.located(unknown).groupBy(FILE).agg(KeyRange.aggregate(column)).collect()
-    measured = {base.listed_path(path): KeyRange(*bounds).noted() for path, bounds in found}
-    empty = dict.fromkeys(unknown, KeyRange(None, None).noted())
-    return replace(base, key_ranges={**base.key_ranges, column: {**known, **empty, **measured}})
+    gaps = range(1, len(ranges))
+    if len(ranges) > _RANGES:
+        gaps = sorted(sorted(gaps, key=lambda n: ranges[n][0] - ranges[n - 1][1])[1 - _RANGES :])
+    spans = zip([0, *gaps], [*gaps, len(ranges)]) if ranges else ()
+    tests = [key.between(literal(ranges[a][0]), literal(ranges[b - 1][1])) for a, b in spans]
+    return any_of([*tests, key.isNull()] if len(ranges) < len(found) else tests)
 
 
-def rows_within(base: Snapshot, column: str, wanted: KeyRange) -> DataFrame:
-    """The rows of ``base.located()`` whose ``column`` lies in the range."""
-    known, noted = base.key_ranges.get(column, {}), KeyRange(*wanted.noted())
-    outside = {path for path, bounds in known.items() if not KeyRange(*bounds).overlaps(noted)}
-    inside = F.col(column).between(literal(wanted.low), literal(wanted.high))
-    if wanted.has_null:
-        inside |= F.isnull(column)
-    return base.located(base.files.keys() - outside).where(inside)
+def _distance(low: Column, high: Column) -> Column:
+    """Exact unless that overflows, since doubles cannot tell neighbouring wide keys apart."""
+    return F.coalesce(F.try_subtract(high, low).cast("double"), high.cast("double") - low)

@@ -1,14 +1,28 @@
-"""How rows are arranged in files, so that later reads and merges touch few of them."""
+"""How rows are arranged in folders and files, so that later reads and merges touch few of them."""
 
+from __future__ import annotations
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
+
+FOLDER_BYTES_SETTING = "spark.tablesync.folderBytes"
 
+_DEFAULT_FOLDER_BYTES = str(16 << 30)
 # Spark's folder name for a null partition value.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Keys this many times the table's span beyond it are strays, and share a folder at each end.
+_ROOM_TO_GROW = 100
+_SAMPLED_KEYS = 200
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which for stored rows is the size of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def clustered(rows: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
@@ -24,23 +38,56 @@ def clustered(rows: DataFrame, keys: Sequence[str], files: int | None = None) ->
 
 
 @dataclass(frozen=True)
-class DailyFolders:
-    """One folder, ``<name>=<date>``, per date of the column ``time``; null is a date of its own."""
+class Folders:
+    """One folder, ``<name>=<value>``, per value of a SQL expression; null is a value of its own.
+
+    If the expression depends on the column ``key`` alone, a merge opens only its changes' folders.
+    """
 
-    time: str
     name: str
+    expression: str
+    key: str | None = None
 
-    def day(self) -> Column:
-        return F.col(self.time).cast("date").alias(self.name)
+    @classmethod
+    def daily(cls, time: str, name: str) -> Folders:
+        return cls(name, f"CAST(`{time}` AS DATE)")
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gathers each day in few files, and splits a day too large for one task."""
-        by_day = rows.select("*", self.day()).hint("rebalance", self.name)
-        return by_day.write.partitionBy(self.name)
+    @classmethod
+    def by_key(cls, rows: DataFrame, key: str) -> Folders | None:
+        """Equally wide ranges of a whole-number key, of about ``spark.tablesync.folderBytes`` each.
+
+        None if the rows fit in one folder or the key is of another type.
+        """
+        budget = int(rows.sparkSession.conf.get(FOLDER_BYTES_SETTING, _DEFAULT_FOLDER_BYTES))
+        count, kind = math.ceil(size_in_bytes(rows) / budget), rows.schema[key].dataType
+        is_whole = isinstance(kind, IntegralType | DecimalType) and not getattr(kind, "scale", 0)
+        if count < 2 or not is_whole:
+            return None
+        # The middle of the distinct keys is measured, which neither placeholders nor strays move.
+        sample = rows.select(key).dropna().distinct().orderBy(F.xxhash64(key)).limit(_SAMPLED_KEYS)
+        values = sorted(int(value) for (value,) in sample.collect())
+        if len(values) < 2:
+            return None
+        low, high = values[len(values) // 4], values[3 * len(values) // 4]
+        width, room = min(-(2 * (low - high) // count), 10**37), _ROOM_TO_GROW * 2 * (high - low)
+        limits = max(low - room, 1 - 10**38), min(high + room, 10**38 - 1)
+        bounded = f"least(greatest(`{key}`, {limits[0]}), {limits[1]})"
+        return cls("key_bucket", f"{bounded} - {bounded} % {width}", key)
+
+    def value(self) -> Column:
+        return F.expr(self.expression).alias(self.name)
 
-    def day_of_file(self, path: str) -> date | None:
-        value = path.rsplit("/", 2)[1].partition("=")[2]
-        return None if value == _NO_DAY else date.fromisoformat(value)
+    def named(self, value: str | None) -> str:
+        return f"{self.name}={_NO_VALUE if value is None else value}"
 
-    def days_of_rows(self, rows: DataFrame) -> set[date | None]:
-        return {row[0] for row in rows.select(self.day()).distinct().collect()}
+    def holding(self, rows: DataFrame) -> set[str]:
+        """The names of the folders that these rows belong in."""
+        values = rows.select(self.value().cast("string")).distinct().collect()
+        return {self.named(value) for (value,) in values}
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Folders by key expect rows in key order. Others are gathered or split by rebalancing."""
+        rows = rows.select("*", self.value())
+        if self.key:
+            return rows.sortWithinPartitions(self.name, self.key).write.partitionBy(self.name)
+        return rows.hint("rebalance", self.name).write.partitionBy(self.name)

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesync.sources.files import Folder, without_globbing
 from tablesync.sources.time_window import TimeWindow, scan_parquet
 from tablesync.sources.typed import typed_scan
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 from tablesync.spec import TableSpec
 
 # A writable table, or the path of plain Parquet files.
-Stored = VersionedTable | str
+Stored = Table | str
 
 
 def scan(spark: SparkSession, table: Stored, window: TimeWindow | None = None) -> DataFrame:
@@ -23,8 +23,8 @@ class TableSet:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}")
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}")
 
     def parquet_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

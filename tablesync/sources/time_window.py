@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.functions.wallclock import EPOCH
 
@@ -36,7 +37,13 @@ class TimeWindow:
     def spellings(self) -> set[str]:
         return {self.column.lower(), self.column.upper()}
 
-    def reader_options(self, spark: SparkSession) -> dict[str, str]:
+    def scan(self, spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        # Any filter that Spark pushes itself would replace the predicate. It pushes none past a
+        # condition that is not deterministic, while it still prunes the columns.
+        rows = reader.options(**self._reader_options(spark)).parquet(*paths)
+        return rows.where(F.spark_partition_id() >= 0)
+
+    def _reader_options(self, spark: SparkSession) -> dict[str, str]:
         api = getattr(spark._jvm, "org.apache.parquet.filter2.predicate.FilterApi")
         both, either = getattr(api, "and"), getattr(api, "or")
         columns = [api.longColumn(name) for name in sorted(self.spellings)]
@@ -66,7 +73,7 @@ def scan_parquet(spark: SparkSession, path: str, window: TimeWindow | None = Non
     rows = spark.read.parquet(path)
     if window is None or not _stores_wall_clock(rows, window):
         return rows
-    return spark.read.schema(rows.schema).options(**window.reader_options(spark)).parquet(path)
+    return window.scan(spark, spark.read.schema(rows.schema), [path])
 
 
 def _stores_wall_clock(rows: DataFrame, window: TimeWindow) -> bool:

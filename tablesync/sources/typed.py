@@ -2,20 +2,29 @@
 
 import json
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from tablesync.errors import SchemaMismatch
+from tablesync.schemas import BOOKKEEPING
 from tablesync.sources.time_window import TimeWindow, scan_parquet
 from tablesync.spec import Field, Generated, TableSpec
 
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+_WIDENINGS = {
+    ("date", "timestamp_ntz"),
+    *((narrow, "double") for narrow in ("tinyint", "smallint", "int", "float")),
+}
+
 
 def typed_scan(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The declared columns in their order and types, matched by name whatever its case.
 
-    Other columns are left out. A missing one is an error, never a column of nulls.
+    Other columns are left out. A missing one is an error, never a column of nulls, and so is one
+    whose type cannot be widened to the declared one without loss.
     """
     if rows.dtypes == [(field.name, field.type) for field in spec.fields]:
         return rows
@@ -23,11 +32,35 @@ def typed_scan(rows: DataFrame, spec: TableSpec) -> DataFrame:
     missing = [name for name in spec.columns if name not in found]
     if missing:
         raise SchemaMismatch(f"{spec.name} lacks declared columns: {', '.join(missing)}")
+    lossy = [
+        f"{field.name} should be {field.type} but is {stored.simpleString()}"
+        for field, declared in zip(spec.fields, StructType.fromDDL(spec.ddl))
+        if not _widens(stored := rows.schema[found[field.name]].dataType, declared.dataType)
+    ]
+    if lossy:
+        raise SchemaMismatch(f"{spec.name} does not have its declared types: {'; '.join(lossy)}")
     return rows.selectExpr(
         *(f"CAST(`{found[field.name]}` AS {field.type}) AS `{field.name}`" for field in spec.fields)
     )
 
 
+def _widens(stored: DataType, declared: DataType) -> bool:
+    """Whether every value of the stored type is a value of the declared one."""
+    names = stored.simpleString(), declared.simpleString()
+    if names[0] in (names[1], "void") or names in _WIDENINGS:
+        return True
+    sizes = _capacity(stored), _capacity(declared)
+    return all(sizes) and all(narrow <= wide for narrow, wide in zip(*sizes))
+
+
+def _capacity(kind: DataType) -> tuple[int, int] | None:
+    """For an exact number type, its largest whole value and its digits after the point."""
+    if isinstance(kind, DecimalType):
+        return 10 ** (kind.precision - kind.scale) - 1, kind.scale
+    bits = _INTEGER_BITS.get(kind.simpleString())
+    return bits and (2 ** (bits - 1), 0)
+
+
 def read_parquet(
     spark: SparkSession, path: str, spec: TableSpec, window: TimeWindow | None = None
 ) -> DataFrame:
@@ -66,6 +99,13 @@ def column_types(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
 
+def with_found_columns(spec: TableSpec, found: StructType) -> TableSpec:
+    """The spec with the undeclared columns of a table added, but for the library's own."""
+    known = {*spec.columns, *(field.name for field in BOOKKEEPING)}
+    added = (Field(name, kind) for name, kind in column_types(found).items() if name not in known)
+    return replace(spec, fields=(*spec.fields, *added))
+
+
 def require_columns(needed: StructType, found: StructType) -> None:
     """Fail unless ``found`` has every column of ``needed``, in the same type."""
     types = column_types(found)

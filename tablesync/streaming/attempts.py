@@ -1,16 +1,16 @@
 """Watching sync attempts as they are logged: alerts, overdue attempts, incidents, daily figures."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.functions.messages import FAILURE_MESSAGE, message_column
 from tablesync.functions.rows import first_label
-from tablesync.jobs.compaction import compact
-from tablesync.jobs.editing import files_holding
+from tablesync.functions.wallclock import ntz
+from tablesync.jobs.arranging import compact
 from tablesync.operators.capture import has_status
 from tablesync.operators.control_rows import first_entry
 from tablesync.operators.monitoring import stats_per_day
@@ -18,14 +18,14 @@ from tablesync.operators.ordered import in_order, largest, total
 from tablesync.operators.skew import lookup
 from tablesync.schemas import FAILED, RUNNING, SUCCESS
 from tablesync.sources.scratch import Scratch
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 from tablesync.streaming.sinks import Batch, StreamOptions, for_each_batch, keep_current
 
 UNASSIGNED = "unassigned"
 
 
 def track_daily_stats(
-    control: DataFrame, report: VersionedTable, options: StreamOptions
+    control: DataFrame, report: Table, options: StreamOptions
 ) -> StreamingQuery:
     """Keep the daily report current, per table, from a stream of finished control rows."""
     stats = stats_per_day(control, by=["table_name"])
@@ -35,7 +35,7 @@ def track_daily_stats(
 def raise_failure_alerts(
     journal: DataFrame,
     read_tasks: Callable[[], DataFrame],
-    alerts: VersionedTable,
+    alerts: Table,
     options: StreamOptions,
 ) -> StreamingQuery:
     """Keep exactly one alert per failed attempt, addressed to the team that owns its table.
@@ -67,7 +67,7 @@ def raise_failure_alerts(
 
 def track_overdue_runs(
     journal: DataFrame,
-    overdue: VersionedTable,
+    overdue: Table,
     options: StreamOptions,
     allowed: timedelta = timedelta(minutes=1),
 ) -> StreamingQuery:
@@ -97,7 +97,7 @@ def track_overdue_runs(
 
 def track_failure_bursts(
     control: DataFrame,
-    incidents: VersionedTable,
+    incidents: Table,
     options: StreamOptions,
     quiet: timedelta = timedelta(minutes=30),
 ) -> StreamingQuery:
@@ -108,14 +108,18 @@ def track_failure_bursts(
     """
 
     def merge_failures(batch: Batch) -> None:
-        base = incidents.snapshot_or_empty(batch.rows.schema)
+        base = incidents.state_or_empty(batch.rows.schema)
         if batch.is_applied_to(base):
             return
         with Scratch(incidents.spark) as scratch:
             new = scratch.keep(batch.rows)
-            files = files_holding(base, new.select("table_name").distinct())
-            base.rewrite(files, merge_incidents(base.read(files).union(new), quiet), batch.progress)
-        compact(incidents, ["table_name"])
+            earliest, latest = new.agg(F.min("first_failure"), F.max("last_failure")).first()
+            is_near = _within_reach(earliest, latest, quiet) if earliest else F.lit(False)
+            files = base.files_of(base.located().where(is_near))
+            stored = base.read(files)
+            merged = merge_incidents(stored.where(is_near).union(new), quiet)
+            base.rewrite(files, stored.where(~is_near).union(merged), batch.progress)
+        compact(incidents, ["last_failure"])
 
     failures = control.where(has_status(FAILED) & F.isnotnull("sync_start_timestamp")).selectExpr(
         "table_name",
@@ -127,6 +131,12 @@ def track_failure_bursts(
     return for_each_batch(failures, merge_failures, options)
 
 
+def _within_reach(earliest: datetime, latest: datetime, quiet: timedelta) -> Column:
+    """Whether failures in a period could belong to a stored incident."""
+    ends_late_enough = ntz(earliest) - F.col("last_failure") < F.lit(quiet)
+    return ends_late_enough & (F.col("first_failure") - ntz(latest) < F.lit(quiet))
+
+
 def merge_incidents(incidents: DataFrame, quiet: timedelta) -> DataFrame:
     """Merge the incidents of a table that overlap or are less than ``quiet`` apart."""
     continues = F.col("first_failure") - F.col("reach") < F.lit(quiet)

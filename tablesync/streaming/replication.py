@@ -1,24 +1,22 @@
 """Keeping a replica current from the feed of writes instead of by polling."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.jobs.compaction import compact
-from tablesync.jobs.control import ControlTable
+from tablesync.jobs.arranging import compact
+from tablesync.jobs.control import ControlTable, OpenRun
 from tablesync.jobs.merging import MergeResult, merge_into
 from tablesync.operators.history import greatest_per_key
 from tablesync.sources.typed import require_columns
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 from tablesync.spec import TableSpec
 from tablesync.streaming.sinks import Batch, StreamOptions, for_each_batch
 
 
 def sync_stream(
     feed: DataFrame,
-    replica: VersionedTable,
+    replica: Table,
     control: ControlTable,
     spec: TableSpec,
     options: StreamOptions,
@@ -33,9 +31,9 @@ def sync_stream(
     order = [spec.stamp, "change_id"]
 
     def upsert(batch: Batch) -> None:
-        def merge(_: datetime) -> MergeResult:
+        def merge(_: OpenRun) -> MergeResult:
             stamped = batch.rows.where(F.isnotnull(spec.stamp)).select(*spec.columns, "change_id")
-            base = replica.snapshot().widened([feed.schema["change_id"]])
+            base = replica.state().widened([feed.schema["change_id"]])
             require_columns(stamped.schema, base.schema)
             return merge_into(base, greatest_per_key(stamped, spec.keys, order), spec, order)
 

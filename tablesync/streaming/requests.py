@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.jobs.compaction import compact
+from tablesync.jobs.arranging import compact
 from tablesync.jobs.editing import append_new
 from tablesync.operators.requests import invalid_requests, parse_requests
 from tablesync.sources.scratch import Scratch
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 from tablesync.spec import TableSpec
 from tablesync.streaming.sinks import Batch, StreamOptions, for_each_batch
 
 
 def stage_requests(
     requests: DataFrame,
-    staging: VersionedTable,
-    quarantine: VersionedTable,
+    staging: Table,
+    quarantine: Table,
     spec: TableSpec,
     options: StreamOptions,
 ) -> StreamingQuery:
@@ -29,7 +29,7 @@ def stage_requests(
             parsed = scratch.keep(parse_requests(batch.rows, spec))
             valid = parsed.where("reason IS NULL").select("request_id", *spec.columns)
             for table, rows in ((staging, valid), (quarantine, invalid_requests(parsed))):
-                append_new(table, rows, "request_id")
+                append_new(table, rows, ["request_id"])
                 compact(table, ["request_id"])
 
     return for_each_batch(requests, sort_out, options)

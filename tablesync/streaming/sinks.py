@@ -8,10 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.jobs.compaction import compact
+from tablesync.jobs.arranging import compact
 from tablesync.jobs.editing import replace_keys
 from tablesync.sources.scratch import Scratch
-from tablesync.sources.versioned import Snapshot, VersionedTable
+from tablesync.sources.table import Table, TableState
 
 # State is never evicted, so it must not live on the heap or be uploaded whole after each batch.
 _ROCKSDB = {
@@ -47,7 +47,7 @@ class Batch:
         """The note to publish with a write that must not happen twice."""
         return {self.stream_id: self.number}
 
-    def is_applied_to(self, table: Snapshot) -> bool:
+    def is_applied_to(self, table: TableState) -> bool:
         return table.has_applied(self.stream_id, self.number)
 
 
@@ -75,7 +75,7 @@ def for_each_batch(
 
 def keep_current(
     aggregate: DataFrame,
-    table: VersionedTable,
+    table: Table,
     keys: Sequence[str],
     options: StreamOptions,
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
@@ -89,7 +89,7 @@ def keep_current(
         with Scratch(table.spark) as scratch:
             updated = scratch.keep(batch.rows)
             rows = present(updated)
-            replace_keys(table.snapshot_or_empty(rows.schema), updated.select(*keys), rows)
+            replace_keys(table.state_or_empty(rows.schema), updated.select(*keys), rows)
         compact(table, keys)
 
     with _state_on_disk(aggregate.sparkSession):

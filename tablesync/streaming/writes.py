@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.functions.wallclock import hour_start
-from tablesync.jobs.compaction import compact
+from tablesync.jobs.arranging import compact
 from tablesync.jobs.editing import append_new, files_holding, rows_near
 from tablesync.operators.lag import late_stamps, watermark_history
 from tablesync.operators.skew import join_null_safe
-from tablesync.sources.key_ranges import with_key_ranges
 from tablesync.sources.scratch import Scratch
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.table import Table
 from tablesync.spec import TableSpec
 from tablesync.streaming.sinks import Batch, StreamOptions, for_each_batch
 
@@ -21,7 +20,7 @@ from tablesync.streaming.sinks import Batch, StreamOptions, for_each_batch
 def flag_late_stamps(
     feed: DataFrame,
     read_control: Callable[[], DataFrame],
-    flagged: VersionedTable,
+    flagged: Table,
     spec: TableSpec,
     options: StreamOptions,
 ) -> StreamingQuery:
@@ -31,7 +30,7 @@ def flag_late_stamps(
         with Scratch(flagged.spark) as scratch:
             watermarks = scratch.keep(watermark_history(read_control(), spec))
             late = scratch.keep(late_stamps(batch.rows, watermarks, spec))
-            append_new(flagged, late, "change_id")
+            append_new(flagged, late, ["change_id"])
         compact(flagged, ["change_id"])
 
     stamps = feed.select("change_id", "committed_at", *spec.keys, spec.stamp)
@@ -40,8 +39,8 @@ def flag_late_stamps(
 
 def track_change_volume(
     feed: DataFrame,
-    report: VersionedTable,
-    ledger: VersionedTable,
+    report: Table,
+    ledger: Table,
     spec: TableSpec,
     by: str,
     options: StreamOptions,
@@ -75,12 +74,12 @@ def track_change_volume(
         return parts.groupBy(*groups).agg(*sums, F.max("latest_stamp").alias("latest_stamp"))
 
     def count(batch: Batch) -> None:
-        counted = with_key_ranges(ledger.snapshot_or_empty(batch.rows.schema), "hour_start")
+        counted = ledger.state_or_empty(batch.rows.schema)
         known = rows_near(counted, batch.rows.select(*row_in_group))
         with Scratch(report.spark) as scratch:
             fresh = scratch.keep(batch.rows.distinct().join(known, "change_id", "left_anti"))
             gain = figures(fresh, known)
-            base = report.snapshot_or_empty(gain.schema)
+            base = report.state_or_empty(gain.schema)
             if not batch.is_applied_to(base):
                 files = files_holding(base, fresh.select(*groups).distinct())
                 base.rewrite(files, added_up(base.read(files).unionByName(gain)), batch.progress)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tablesync.operators.skew import MIN_SHARE_SETTING
-from tablesync.sources.versioned import VersionedTable
+from tablesync.sources.layout import FOLDER_BYTES_SETTING
+from tablesync.sources.table import Table
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -40,9 +41,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session that treats small data as large: it splits hot groups and broadcasts no table."""
+    """A session that takes small data for large: it splits groups and tables, broadcasts none."""
     session = spark.newSession()
     session.conf.set(MIN_SHARE_SETTING, "1")
+    session.conf.set(FOLDER_BYTES_SETTING, "4000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
@@ -50,9 +52,11 @@ def strained_spark(spark):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def new_table(spark, tmp_path):
-    return lambda name: VersionedTable(spark, str(tmp_path / name))
+    return lambda name: Table(spark, str(tmp_path / name))

@@ -109,6 +109,14 @@ class _Maker:
             rows.append({"change_id": change_id, "committed_at": self.time(), **latest[key]})
         return self.redelivered(rows)
 
+    def events(self) -> list[dict]:
+        operations = ["INSERT", "UPDATE", "UPDATE", "DELETE", "DELETE", "delete", None]
+        envelopes = (
+            {"event_id": number, "committed_at": self.time(), "operation": self.pick(operations)}
+            for number in range(-10, 400)
+        )
+        return self.redelivered([envelope | self.run(self.key()) for envelope in envelopes])
+
     def request(self, request_id: int) -> dict:
         fields = {k: v for k, v in self.run(self.key() + 100).items() if self.maybe(True, 0.95)}
         odd_value = self.pick([None, 1.0, 2**63, "1", True, [], {"a": 1}, "2023-02-29 00:00:00"])
@@ -172,6 +180,7 @@ def hostile_tables(seed: int) -> dict[TableSpec, list[dict]]:
         schemas.SYNC_CONTROL: [make.attempt(i) for i in make.random.sample(range(-20, 300), 300)],
         schemas.SYNC_JOURNAL: make.redelivered([make.entry(i) for i in range(400)]),
         schemas.SYNC_TASKS: [dict(zip(schemas.SYNC_TASKS.columns, task)) for task in _TASKS],
+        schemas.RUN_LOG_EVENTS: make.events(),
     }
 
 

@@ -44,7 +44,12 @@ def test_install_load_sync_report_and_restore(call, site, tmp_path):
         call(command)
     both = Counter([(1, "A"), (2, "B")])
     assert states(site.scan("run_log")) == states(site.scan("run_log_replica")) == both
-    assert "legacy" not in call("superseded", "run_log_replica", "--keep-versions", 1)
+    assert "Another job has written" in call("rollback", 2, status=1)
+
+
+def test_a_query_refuses_a_spec_that_it_would_not_use(site):
+    with pytest.raises(SystemExit):
+        main(["query", site.folder, "daily_stats", "--spec", "prices.json"])
 
 
 def test_stream_and_rewind(call, site, tmp_path):

@@ -1,12 +1,17 @@
 """The control table under housekeeping and under several writers."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
 from tablesync import ControlTable, TableSyncError, init_control
+from tablesync.jobs import control as control_job
 from tablesync.jobs import control_upkeep
-from tablesync.jobs.compaction import compact
+from tablesync.jobs.arranging import compact
 from tablesync.jobs.merging import MergeResult
 from tablesync.operators.capture import last_watermarks
 from tablesync.schemas import SYNC_CONTROL, SYNC_JOURNAL
@@ -26,7 +31,7 @@ def control(spark, new_table):
 def test_an_attempt_can_be_closed_after_its_row_was_moved(new_table):
     control = init_control(new_table("control"))
     first, second = control.open_run("a"), control.open_run("b")
-    compact(control.table, SYNC_CONTROL.keys, tolerated=1)
+    control.table.overwrite(control.read().coalesce(1))
     control.close_run_success(first, RESULT)
     control.close_run_failure(second, 'two\nlines, "quoted" \\ 🛑')
     assert bag(control.read(), "sync_run_id", "sync_status", "watermark_to", "error_message") == {
@@ -55,14 +60,14 @@ def test_closing_abandoned_attempts_moves_no_watermark_and_is_done_once(control)
     watermarks = bag(last_watermarks(control.read()))
     for _ in range(2):
         control_upkeep.close_abandoned_runs(control)
-    assert control.table.latest_version() == 2
+    assert control.table.version() == 2
     assert bag(last_watermarks(control.read())) == watermarks
 
 
 def test_archiving_loses_and_doubles_nothing_even_after_a_crash(control, new_table):
-    before, archive = control.table.snapshot(), new_table("archive")
+    before, archive = new_table("before").create(control.read()), new_table("archive")
     # Archiving from a copy fills the archive but not the original: the state after a crash.
-    copy = ControlTable(new_table("copy").clone(before), control.clock)
+    copy = ControlTable(new_table("copy").create(before.read()), control.clock)
     for table in (copy, control, control):
         control_upkeep.archive_old_runs(table, archive)
 
@@ -72,3 +77,32 @@ def test_archiving_loses_and_doubles_nothing_even_after_a_crash(control, new_tab
     watermark = dict(last_watermarks(before.read()).collect())["run_log"]
     opened = control.open_run("run_log").run
     assert (opened.sync_run_id, opened.watermark_from) == (highest + 1, watermark)
+
+
+def test_archiving_after_a_reset_keeps_the_rows_whose_ids_recur(new_table):
+    archive = new_table("archive")
+    for name in ("before", "after"):
+        control = init_control(new_table("control"), replace=True, clock=lambda: at("10:00"))
+        for _ in range(3):
+            control.close_run_failure(control.open_run(name), "failed")
+        control_upkeep.archive_old_runs(replace(control, clock=datetime.now), archive)
+    archived = bag(archive.read(), "table_name", "sync_run_id")
+    assert archived == {(name, n): 1 for name in ("before", "after") for n in (1, 2)}
+
+
+@pytest.mark.parametrize("as_separate_applications", [False, True])
+def test_simultaneous_attempts_scan_once_each_and_get_distinct_ids(
+    new_table, monkeypatch, as_separate_applications
+):
+    scans = Mock(wraps=control_job.next_run)
+    monkeypatch.setattr(control_job, "next_run", scans)
+    if as_separate_applications:
+        monkeypatch.setattr(control_job, "_turns", nullcontext)
+    control, names = init_control(new_table("control")), [f"table {n}" for n in range(16)]
+    with ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(lambda name: control.audited(name, lambda _: RESULT, True), names))
+
+    assert scans.call_count <= 1.25 * len(names)
+    compact(control.table, SYNC_CONTROL.keys)
+    logged = bag(control.read(), "sync_run_id", "sync_status")
+    assert logged == {(n + 1, "SUCCESS"): 1 for n in range(len(names))}

@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
-from tablesync import ConstraintViolation, ControlTable, TableSyncError, VersionedTable
+from tablesync import ConstraintViolation, ControlTable, Table, TableSyncError
 from tablesync.jobs import loading, recovery, repair
+from tablesync.jobs.arranging import adopt
 from tablesync.schemas import INSERT_REQUESTS, RUN_LOG, RUN_LOG_CHANGES, SYNC_CONTROL
 from tests.support import at, attempt, bag, frame, request, run, save, states, write
 
@@ -59,23 +60,23 @@ def test_a_strict_bootstrap_aborts_and_can_be_repeated_leniently_once(legacy, ta
 
 def test_restore_replaces_the_source_and_never_writes_the_replica(spark, legacy, tables):
     source, replica, rejects = tables
-    replica.adopt(legacy)
+    adopt(replica, legacy, RUN_LOG.keys)
     source.create(frame(spark, [run(1, "stale"), run(99)]))
     with pytest.raises(ConstraintViolation):
         recovery.restore(replica, source, rejects, RUN_LOG, strict=True)
-    assert source.latest_version() == 1
+    assert source.version() == 1
 
     for _ in range(2):
         recovery.restore(replica, source, rejects, RUN_LOG)
         assert states(source.read()) == LOADED
         assert bag(rejects.read(), "pipeline_run_id", "reason") == REJECTED
-    assert replica.latest_version() == 1
+    assert replica.version() == 1
 
 
 @pytest.mark.parametrize("spelling", ["{}", "file://{}/", "{}/../replica", "{}/inside", "{}/.."])
 def test_restore_refuses_the_location_of_the_replica(spark, legacy, tables, spelling):
     _, replica, rejects = tables
-    same_place = VersionedTable(spark, spelling.format(replica.adopt(legacy).path))
+    same_place = Table(spark, spelling.format(adopt(replica, legacy, RUN_LOG.keys).path))
     with pytest.raises(TableSyncError, match="would write to the replica"):
         recovery.restore(replica, same_place, rejects, RUN_LOG)
 
@@ -92,7 +93,7 @@ def test_rolling_forward_prefers_writes_committed_after_the_watermark(
     ]
     feed = save(writes, tmp_path / "feed.parquet", RUN_LOG_CHANGES)
     control = frame(spark, [attempt(1, "SUCCESS", watermark_to=at("10:00"))], SYNC_CONTROL)
-    replica.adopt(legacy)
+    adopt(replica, legacy, RUN_LOG.keys)
     recovery.restore_and_roll_forward(replica, feed, control, source, rejects, RUN_LOG)
     rebuilt = bag(source.read(), "pipeline_run_id", "pipeline_run_status", "origin")
     assert rebuilt == Counter([(1, "A", "replica"), (3, "last", "feed")])
@@ -127,7 +128,7 @@ def test_each_new_key_is_loaded_from_its_first_valid_request(spark, tables):
 
 
 def test_deduplication_accounts_for_every_row_it_removes(legacy, new_table):
-    replica, removed = new_table("replica").adopt(legacy), new_table("removed")
+    replica, removed = adopt(new_table("replica"), legacy, RUN_LOG.keys), new_table("removed")
     for _ in range(2):
         repair.deduplicate_replica(replica, removed, RUN_LOG)
     assert states(replica.read()) == Counter([(1, "A"), (2, "A"), (3, "a"), (4, "A"), (5, "A")])
@@ -136,9 +137,9 @@ def test_deduplication_accounts_for_every_row_it_removes(legacy, new_table):
 
 
 def test_a_second_repair_finds_nothing_to_do(spark, legacy, new_table):
-    replica = new_table("replica").adopt(legacy)
+    replica = adopt(new_table("replica"), legacy, RUN_LOG.keys)
     source = frame(spark, [UNKEYED[3], UNKEYED[4], run(4), run(6)])
     log = repair.repair_replica(source, replica, RUN_LOG)
     assert dict(log.collect()) == {1: "none", 2: "collapsed", 4: "updated", 6: "inserted"}
     assert bag(repair.repair_replica(source, replica, RUN_LOG), "repair") == {("none",): 4}
-    assert replica.latest_version() == 2
+    assert replica.version() == 2

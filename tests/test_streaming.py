@@ -8,11 +8,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablesync import ControlTable, init_control, schemas
+from tablesync import ControlTable, Table, init_control, schemas
 from tablesync.schemas import RUN_LOG
 from tablesync.sources.feeds import read_feed
-from tablesync.sources.versioned import Snapshot
-from tablesync.streaming import attempts, requests, writes
+from tablesync.sources.publishing import WriteLog
+from tablesync.streaming import attempts, events, requests, writes
 from tablesync.streaming.replication import sync_stream
 from tablesync.streaming.sinks import StreamOptions
 from tests.support import at, attempt, bag, frame, request, run, save, states, write
@@ -33,22 +33,28 @@ class Inbox:
 
     def deliver_twice(self, *rows):
         """Let the batch fail right after its first write, so that it is processed again."""
-        publish = Snapshot.publish
+        decide = WriteLog.decide
 
-        def publish_and_fail(snapshot):
-            publish(snapshot)
+        def decide_and_fail(log, write):
+            decide(log, write)
             raise OSError("lost after the write")
 
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(Snapshot, "publish", publish_and_fail)
+            patch.setattr(WriteLog, "decide", decide_and_fail)
             with pytest.raises(StreamingQueryException, match="lost after the write"):
                 self.deliver(*rows)
         self.deliver()
 
 
 @pytest.fixture
-def inbox(spark, tmp_path):
-    return lambda spec, start: Inbox(spark, tmp_path, spec, start)
+def inbox(strained_spark, tmp_path):
+    return lambda spec, start: Inbox(strained_spark, tmp_path, spec, start)
+
+
+@pytest.fixture
+def new_table(strained_spark, tmp_path):
+    """Tables that are edited as large ones are, file by file."""
+    return lambda name: Table(strained_spark, str(tmp_path / name))
 
 
 def entry(entry_id, run_id, status, written, **others):
@@ -88,6 +94,38 @@ def test_the_replica_ends_the_same_whatever_the_order_and_a_failed_batch_is_redo
     ]
 
 
+def test_repeated_deliveries_leave_their_files_alone(inbox, new_table):
+    replica, control = new_table("replica").create_empty(RUN_LOG.ddl), new_table("control")
+    feed = inbox(
+        schemas.RUN_LOG_CHANGES,
+        lambda rows, options: sync_stream(rows, replica, init_control(control), RUN_LOG, options),
+    )
+    known = [write(key, "10:00", run(key, "A", "10:00")) for key in range(1, 41)]
+    feed.deliver(*known)
+    before = replica.state().all_files()
+    feed.deliver(*known, write(41, "11:00", run(41, "B", "11:00")))
+    assert before < replica.state().all_files()
+    assert bag(replica.read(), "pipeline_run_status") == {("A",): 40, ("B",): 1}
+
+
+def test_deletes_hold_against_late_events_and_a_restart(spark, inbox, new_table, monkeypatch):
+    replica = new_table("replica").create(frame(spark, map(run, [1, 1, 2, 2, 3, 3, None])))
+    tables = replica, new_table("ledger"), init_control(new_table("control"))
+    feed = inbox(
+        schemas.RUN_LOG_EVENTS,
+        lambda rows, options: events.sync_events(rows, *tables, RUN_LOG, options),
+    )
+
+    def event(event_id, operation, key):
+        return run(key, str(event_id), event_id=event_id, operation=operation)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(events, "replace_keys", lambda *_: 1 / 0)
+        feed.deliver(event(7, "DELETE", 1), event(8, "UPDATE", 2), event(9, "INSERT", 3))
+    feed.deliver(event(1, "INSERT", 1), event(2, "DELETE", 2), event(10, "LOCK", 3))
+    assert states(replica.read()) == Counter([(2, "8"), (3, "9"), (3, "9"), (None, "A")])
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, new_table):
     replica = new_table("replica").create_empty(RUN_LOG.ddl)
     first = write(1, "10:00", run(1, "A", "10:00"))

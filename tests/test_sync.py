@@ -4,19 +4,28 @@ import threading
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablesync import ControlTable, SchemaMismatch, TablePair, VersionedTable, init_control
+from tablesync import ControlTable, Field, Table, TablePair, TableSpec, init_control
+from tablesync.errors import SchemaMismatch, TableSyncError
+from tablesync.functions.wallclock import ntz
 from tablesync.jobs import sync
+from tablesync.jobs.arranging import copy_into, divide_by_key
+from tablesync.jobs.merging import MergeResult
+from tablesync.jobs.recovery import restore
+from tablesync.jobs.rollback import roll_back
 from tablesync.jobs.summary import refresh_summary, summarise
 from tablesync.operators.monitoring import run_summary
-from tablesync.schemas import INITIAL_WATERMARK, RUN_LOG, SYNC_CONTROL
-from tablesync.sources.layout import DailyFolders
+from tablesync.schemas import COUNTERS, INITIAL_WATERMARK, RUN_LOG, SYNC_CONTROL
+from tablesync.sources.layout import Folders
+from tablesync.sources.table import FILE
 from tests.support import at, attempt, bag, frame, run, states
 
 
@@ -25,10 +34,10 @@ class Site:
 
     def __init__(self, spark, folder, replica=(), watermark=None, days=None):
         self.spark, self.rows = spark, []
-        self.replica = VersionedTable(spark, f"{folder}/replica")
+        self.replica = Table(spark, f"{folder}/replica")
         self.replica.create(frame(spark, replica), days)
         history = [attempt(1, "SUCCESS", watermark_to=at(watermark))] if watermark else []
-        control = VersionedTable(spark, f"{folder}/control")
+        control = Table(spark, f"{folder}/control")
         self.control = ControlTable(control.create(frame(spark, history, SYNC_CONTROL)))
         self.pair = TablePair(RUN_LOG, lambda: frame(spark, self.rows), self.replica)
 
@@ -73,7 +82,7 @@ def test_tied_late_and_null_stamps_make_an_idle_sync_that_writes_no_replica(site
     site = site(run(1), watermark="10:12")
     idle = site.sync(run(4, "A", "10:12"), run(5, "A", "09:00"), run(6, "A", None))
     assert (idle.succeeded, counts(idle), idle.watermark_to) == (True, (0, 0, 0), at("10:12"))
-    assert site.replica.latest_version() == 1
+    assert site.replica.version() == 1
     assert counts(site.sync(run(7, "A", "10:12:00.000001"))) == (1, 0, 1)
 
 
@@ -97,7 +106,7 @@ def test_bad_keys_among_the_changes_fail_the_sync_and_change_nothing(site, keys)
     failed = site.sync(*(run(key, "B", "11:00") for key in keys))
     assert (failed.sync_status, counts(failed), failed.watermark_to) == ("FAILED", (0, 0, 0), None)
     assert failed.message.startswith("Sync failed. Run ID: 2. Error: Of the changes to run_log")
-    assert site.replica.latest_version() == 1
+    assert site.replica.version() == 1
     assert site.sync(run(9, "B", "11:00")).watermark_from == at("10:00")
 
 
@@ -116,7 +125,9 @@ def test_a_restart_after_a_crash_doubles_nothing(site):
     site.rows = [run(1, "B", "11:00"), run(2, "B", "11:00")]
     with pytest.raises(Killed):
         sync.sync_once(site.pair, DyingControl(site.control.table))
-    assert site.sync().watermark_from == at("10:00")
+    restart = site.sync()
+    assert (restart.watermark_from, counts(restart)) == (at("10:00"), (1, 1, 2))
+    assert site.replica.version() == 2
     assert states(site.replica.read()) == Counter([(1, "B"), (2, "B")])
     statuses = dict(site.control.read().select("sync_run_id", "sync_status").collect())
     assert statuses == {1: "SUCCESS", 2: "RUNNING", 3: "SUCCESS"}
@@ -136,6 +147,28 @@ def test_of_overlapping_calls_exactly_one_merges(site):
     assert states(site.replica.read()) == Counter([(1, "B"), (2, "B")])
 
 
+@pytest.mark.parametrize("closing_order", [(0, 1), (1, 0)])
+def test_a_call_that_starts_after_the_replica_write_counts_nothing_twice(site, closing_order):
+    site, unclosed = site(run(1)), []
+
+    class SlowControl(ControlTable):
+        def close_run_success(self, attempt, result):
+            unclosed.append((attempt, result))
+            raise Killed
+
+    for rows in ([run(1, "B", "11:00"), run(2, "B", "11:00")], [run(3, "B", "12:00")]):
+        site.rows += rows
+        with pytest.raises(Killed):
+            sync.sync_once(site.pair, SlowControl(site.control.table))
+    site.control.close_run_success(*unclosed[closing_order[0]])
+    with pytest.raises(TableSyncError, match="moved the watermark"):
+        site.control.close_run_success(*unclosed[closing_order[1]])
+
+    assert site.sync().watermark_to == at("12:00")
+    assert site.control.read().agg(*map(F.sum, COUNTERS)).first() == (2, 1, 3)
+    assert site.replica.version() == 3
+
+
 def test_one_failing_pair_stops_no_other(site, new_table):
     site = site()
     site.rows = [run(1, "A", "10:00")]
@@ -148,20 +181,76 @@ def test_one_failing_pair_stops_no_other(site, new_table):
 
 def test_only_files_with_changed_keys_are_rewritten(site):
     site = site(run(1))
-    before = site.replica.snapshot()
-    with_second = before.append(frame(site.spark, [run(2)]).coalesce(1))
+    first = site.replica.state()
+    second = first.append(frame(site.spark, [run(2)]).coalesce(1))
     site.sync(run(2, "B", "11:00"))
-    assert with_second.files.keys() & site.replica.snapshot().files.keys() == before.files.keys()
+    assert (first.added | second.added) & site.replica.state().all_files() == first.added
+
+
+def test_a_large_replica_is_merged_without_a_look_at_other_folders(strained_spark, tmp_path):
+    site = Site(strained_spark, tmp_path, map(run, range(1, 2001)))
+    divide_by_key(site.replica, RUN_LOG.keys)
+    state = site.replica.state()
+    # Made-up damage in the middle of the table, which the sync must not notice.
+    (middle,) = state.folders.holding(frame(strained_spark, [run(1000)]))
+    Path(site.replica.path, middle, "damaged.parquet").write_text("not Parquet")
+    assert counts(site.sync(*(run(key, "B", "11:00") for key in (1, 2000, 2**62)))) == (1, 2, 3)
+
+
+def test_a_bulk_merge_writes_files_with_disjoint_key_ranges(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    site = Site(session, tmp_path, map(run, range(1, 400, 3)))
+    site.sync(*(run(key, "B", "11:00") for key in range(1, 400, 2)))
+    by_file = site.replica.state().located().groupBy(FILE)
+    ranges = by_file.agg(F.min(RUN_LOG.key), F.max(RUN_LOG.key)).drop(FILE).collect()
+    assert len(ranges) > 4 and all(a[1] < b[0] for a, b in pairwise(sorted(ranges)))
+
+
+def test_keys_of_38_digits_stay_apart(strained_spark, tmp_path):
+    fields = Field("id", "decimal(38,0)"), Field("at", "timestamp_ntz")
+
+    def rows(first, stop, stamp):
+        return strained_spark.range(first, stop).select(
+            F.expr(f"{10**38 - 1000} + id").alias("id"), ntz(at(stamp)).alias("at")
+        )
+
+    replica = copy_into(Table(strained_spark, f"{tmp_path}/wide"), rows(0, 900, "09:00"), ["id"])
+    spec = TableSpec("wide", fields, ("id",), "at")
+    control = init_control(Table(strained_spark, f"{tmp_path}/control"))
+    done = sync.sync_once(TablePair(spec, lambda: rows(899, 1000, "10:00"), replica), control)
+    assert replica.state().folders and counts(done) == (100, 1, 101)
+    assert sorted(int(row.id) - 10**38 for row in replica.read().collect()) == [*range(-1000, 0)]
 
 
-def test_a_replica_of_many_files_is_merged_through_its_key_ranges(site):
+def test_a_column_that_would_lose_precision_fails_the_sync(site):
+    site = site(run(1))
+    retyped = frame(site.spark, [run(1, "B", "11:00")]).withColumn(RUN_LOG.key, F.lit(1.7))
+    assert "should be bigint but is double" in site.sync(source=lambda: retyped).error_message
+    assert site.replica.version() == 1
+
+
+def test_all_kinds_of_sync_and_a_restore_can_follow_each_other(site, new_table):
     site = site()
-    rows = frame(site.spark, map(run, range(1, 201))).repartitionByRange(40, "pipeline_run_id")
-    site.replica.overwrite(rows)
-    assert counts(site.sync(run(200, "B", "10:00"))) == (0, 1, 1)
-    assert len(site.replica.snapshot().key_ranges["pipeline_run_id"]) == 39
-    assert counts(site.sync(*(run(key, "C", "11:00") for key in (150, 200, 201)))) == (1, 2, 3)
-    assert bag(site.replica.read(), "pipeline_run_status") == {("A",): 198, ("C",): 3}
+    streamed = frame(site.spark, [run(1), run(2)]).withColumn("change_id", F.lit(5).cast("bigint"))
+    site.replica.overwrite(streamed)
+
+    def sync_with_cost(*rows, **options):
+        source = frame(site.spark, rows).withColumn("cost", F.lit(7))
+        assert site.sync(source=lambda: source, **options).succeeded
+
+    sync_with_cost(run(1), mark_deletes=True)
+    sync_with_cost(run(1), add_columns=True)
+    sync_with_cost(run(1, "B", "11:00"), run(3, "B", "11:00"))
+    marks = bag(site.replica.read(), RUN_LOG.key, "is_deleted")
+    assert marks == Counter([(1, False), (2, True), (3, False)])
+
+    source = new_table("source")
+    restore(site.replica, source, new_table("rejects"), RUN_LOG)
+    assert source.read().columns == [*RUN_LOG.columns, "cost"]
+    assert bag(source.read(), RUN_LOG.key, "cost") == Counter([(1, 7), (3, 7)])
+    assert site.sync(source=source, add_columns=True).succeeded
 
 
 def test_lookback_catches_late_rows_and_never_lowers_the_watermark(site):
@@ -192,9 +281,9 @@ def test_delete_marks_follow_the_source_even_without_changes(site):
     assert marked() == {(2,): 2}
     site.sync(run(2), mark_deletes=True)
     assert marked() == {(1,): 1}
-    version = site.replica.latest_version()
+    version = site.replica.version()
     site.sync(mark_deletes=True)
-    assert site.replica.latest_version() == version
+    assert site.replica.version() == version
 
 
 def test_added_columns_are_accepted_but_lost_or_retyped_ones_are_not(site):
@@ -252,26 +341,31 @@ def test_the_control_table_is_replaced_only_on_request(site):
     assert (full.sync_run_id, full.watermark_from) == (1, INITIAL_WATERMARK)
     assert counts(full) == (1, 0, 1)
     assert site.replica.read().count() == 2
+    init_control(site.control.table, replace=True)
+    assert counts(site.sync(*site.rows, run(3, "A", "08:00"))) == (1, 1, 2)
 
 
 def test_daily_folders_move_rows_and_leave_other_days_alone(site):
     def started(key, day, stamp=None):
         return run(key, "A", stamp, pipeline_start_dt=day and datetime(2024, 1, day))
 
-    days = DailyFolders("pipeline_start_dt", "start_date")
+    days = Folders.daily("pipeline_start_dt", "start_date")
     site = site(started(1, 1), started(2, 2), started(3, 3), started(4, None), days=days)
-    before = site.replica.snapshot().files.keys()
+    root = Path(site.replica.path)
+    before = set(root.glob("start_date=*/*.parquet"))
     site.sync(started(1, 2, "11:00"))
 
-    after = site.replica.snapshot().files.keys()
-    assert set(map(days.day_of_file, after & before)) == {date(2024, 1, 3), None}
-    assert [Path(path).parent.name for path in after - before] == ["start_date=2024-01-02"]
-    assert bag(site.replica.read(), "pipeline_run_id") == Counter([(1,), (2,), (3,), (4,)])
+    gone = before - set(root.glob("start_date=*/*.parquet"))
+    assert {path.parent.name for path in gone} == {"start_date=2024-01-01"}
+    assert len(list(root.glob("start_date=*"))) == 3
+    stored = bag(site.spark.read.parquet(str(root)), "pipeline_run_id", "start_date")
+    second, third = date(2024, 1, 2), date(2024, 1, 3)
+    assert stored == Counter([(1, second), (2, second), (3, third), (4, None)])
 
 
-def test_the_summary_follows_rows_that_leave_their_group(site, new_table):
-    site = site(run(1, "A", "01:00"), run(2, "A", "02:00"), run(3, "B", "03:00"))
-    summary = new_table("summary")
+def test_the_summary_follows_rows_that_leave_their_group(strained_spark, tmp_path):
+    rows = run(1, "A", "01:00"), run(2, "A", "02:00"), run(3, "B", "03:00")
+    site, summary = Site(strained_spark, tmp_path, rows), Table(strained_spark, f"{tmp_path}/sums")
     refresh_summary(site.replica, summary)
     site.sync(run(2, "C", "11:00"))
     site.sync(run(3, None, "12:00"))
@@ -280,6 +374,42 @@ def test_the_summary_follows_rows_that_leave_their_group(site, new_table):
     assert (None, 1, "A", 1, 0, at("01:00")) in bag(summary.read())
 
 
+def test_a_rollback_restores_every_copy_once_and_the_changes_come_again(site):
+    site = site(run(1, "X"), run(1, None))
+    site.sync(run(2, "A", "10:00"))
+    sound = bag(site.replica.read())
+    faulty = site.sync(run(1, "bad", "11:00"))
+    site.sync(run(1, "bad", "11:00"), run(3, "B", "12:00"))
+
+    roll_back(site.replica, site.control, RUN_LOG, faulty.sync_run_id)
+    assert bag(site.replica.read()) == sound
+    logged = bag(site.control.read(), "sync_status", "rows_processed")
+    assert logged == Counter([("SUCCESS", 1), ("ROLLED_BACK", 2), ("ROLLED_BACK", 1)])
+    assert counts(site.sync()) == (1, 1, 3)
+    roll_back(site.replica, site.control, RUN_LOG, faulty.sync_run_id)
+    assert site.control.watermark(RUN_LOG.name) == at("12:00")
+    roll_back(site.replica, site.control, RUN_LOG, 1)
+    assert states(site.replica.read()) == Counter([(1, "X"), (1, None)])
+
+
+@pytest.mark.parametrize(("run_id", "complaint"), [(1, "no longer has"), (9, "not a successful")])
+def test_a_sync_that_cannot_be_undone_is_refused(site, run_id, complaint):
+    site = site()
+    site.control.audited(RUN_LOG.name, lambda _: MergeResult(5, 0, 5, at("09:00")))
+    site.sync(run(1, "A", "10:00"))
+    versions = site.replica.version(), site.control.table.version()
+    with pytest.raises(TableSyncError, match=complaint):
+        roll_back(site.replica, site.control, RUN_LOG, run_id)
+    assert (site.replica.version(), site.control.table.version()) == versions
+
+
+def test_ticks_follow_a_changed_interval(monkeypatch):
+    pauses, minutes = [], iter([1, 5, 0])
+    monkeypatch.setattr(sync, "time", SimpleNamespace(monotonic=lambda: 0, sleep=pauses.append))
+    assert len(list(sync.every(lambda: timedelta(minutes=next(minutes))))) == 3
+    assert pauses == [60, 300]
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(1, 6), max_size=5), min_size=2, max_size=4))
 def test_with_rising_stamps_the_replica_equals_the_source(strained_spark, tmp_path_factory, polls):

@@ -7,8 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync import Field, TablePair, TableSpec, init_control, sync_once
+from tablesync import Field, Table, TablePair, TableSpec, init_control, sync_once
+from tablesync.jobs.arranging import adopt
+from tablesync.plans import monitoring, previews, syncing
+from tablesync.plans.dataset import Dataset
+from tablesync.schemas import RUN_LOG, SYNC_CONTROL
 from tablesync.sources.time_window import TimeWindow, scan_parquet
+from tests.support import arrow_table, attempt, run, save
 
 START = datetime(2024, 1, 1)
 TICKS = TableSpec("ticks", (Field("id", "bigint"), Field("at", "timestamp_ntz")), ("id",), "at")
@@ -33,10 +38,16 @@ def ids(rows):
 
 @pytest.mark.parametrize("name", ["at", "AT"])
 @pytest.mark.parametrize("unit", ["us", "ms"])
-def test_only_row_groups_that_touch_the_window_are_read(spark, tmp_path, new_table, name, unit):
+def test_only_row_groups_that_touch_the_window_are_read(spark, tmp_path, name, unit):
     path, window = save_ticks(tmp_path / "t.parquet", name, pa.timestamp(unit)), minutes(299, 400)
     assert ids(scan_parquet(spark, path, window)) == list(range(200, 500))
-    assert ids(new_table("adopted").adopt(path).read(window)) == list(range(200, 500))
+    in_place = adopt(Table(spark, str(tmp_path)), str(tmp_path), TICKS.keys)
+    assert ids(in_place.read(window)) == list(range(200, 500))
+
+
+def test_another_filter_does_not_displace_the_window(spark, tmp_path):
+    rows = scan_parquet(spark, save_ticks(tmp_path / "t.parquet"), minutes(299, 400))
+    assert ids(rows.where("id IS NOT NULL AND id < 900")) == list(range(200, 500))
 
 
 def test_null_times_are_read_on_request(spark, tmp_path):
@@ -62,7 +73,7 @@ def test_times_before_and_around_1970_are_found(spark, tmp_path, start):
 def test_columns_stored_in_other_ways_are_read_whole(spark, tmp_path, new_table, storage):
     path, window = save_ticks(tmp_path / "t.parquet", **storage), minutes(299, 400)
     assert len(ids(scan_parquet(spark, path, window))) == 1000
-    assert len(ids(new_table("adopted").adopt(path).read(window))) == 1000
+    assert len(ids(adopt(new_table("adopted"), path, TICKS.keys).read(window))) == 1000
 
 
 def test_times_that_are_folder_names_are_read_whole(spark, tmp_path):
@@ -84,3 +95,39 @@ def test_a_sync_does_not_read_the_row_groups_before_its_watermark(tmp_path, new_
     path.write_bytes(content[:4] + b"\xff" * 200 + content[204:])
     assert sync_once(pair, control, raise_on_error=True).rows_inserted == 499
     assert not sync_once(pair, init_control(control.table, replace=True)).succeeded
+
+
+def export_readable_only_in(folder, row_groups: range) -> str:
+    """A thousand runs a minute apart, synced up to the 500th, in ten row groups.
+
+    Outside the given row groups all but the keys is destroyed on purpose, so reading it would fail.
+    """
+    rows = [run(n + 1, last_update_date=START + timedelta(minutes=n)) for n in range(1000)]
+    synced = attempt(1, "SUCCESS", watermark_to=rows[500]["last_update_date"])
+    save([synced], folder / "sync_control.parquet", SYNC_CONTROL)
+    save(rows[:501], folder / "run_log_replica.parquet")
+    path = folder / "run_log.parquet"
+    pq.write_table(arrow_table(rows, RUN_LOG), path, row_group_size=100, use_dictionary=False)
+    content, footer = bytearray(path.read_bytes()), pq.read_metadata(path)
+    for group in set(range(10)) - set(row_groups):
+        for column in range(1, footer.num_columns):
+            start = footer.row_group(group).column(column).data_page_offset
+            content[start : start + 16] = b"\xff" * 16
+    path.write_bytes(content)
+    return str(folder)
+
+
+def test_no_incremental_scan_reads_before_the_watermark(spark, tmp_path):
+    folder = export_readable_only_in(tmp_path, range(5, 10))
+    assert monitoring.pending_backlog(spark, folder).first() == (499,)
+    for plan in (previews.merge_upsert, syncing.sync_with_deletes):
+        assert len(plan(spark, folder).collect()) == 1000
+    data = Dataset(spark, folder)
+    assert sync_once(data.pair(add_columns=True), data.control()).rows_inserted == 499
+
+
+def test_a_batch_does_not_read_the_rest_of_the_backlog(spark, tmp_path):
+    data = Dataset(spark, export_readable_only_in(tmp_path, range(5, 7)))
+    pair, control = data.pair(), data.control()
+    assert sync_once(pair, control, until=START + timedelta(minutes=650)).rows_inserted == 150
+    assert not sync_once(pair, control).succeeded

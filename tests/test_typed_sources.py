@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import nullcontext
 from datetime import datetime
 
 import pytest
@@ -18,12 +19,33 @@ NOTES = TableSpec("notes", (Field("id", "bigint"), Field("text", "string")), key
 
 
 def test_columns_are_matched_by_name_and_cast(spark):
-    found = spark.sql("SELECT 'a' AS TEXT, true AS extra, '7' AS Id")
+    found = spark.sql("SELECT 'a' AS TEXT, true AS extra, 7 AS Id")
     assert typed_scan(found, NOTES).collect() == [(7, "a")]
     with pytest.raises(SchemaMismatch, match="text"):
         typed_scan(found.drop("text"), NOTES)
 
 
+@pytest.mark.parametrize(
+    ("stored", "declared", "is_lossless"),
+    [
+        ("bigint", "decimal(19,0)", True),
+        ("decimal(18,0)", "bigint", True),
+        ("float", "double", True),
+        ("bigint", "decimal(18,0)", False),
+        ("decimal(19,0)", "bigint", False),
+        ("decimal(5,1)", "decimal(38,0)", False),
+        ("bigint", "double", False),
+        ("bigint", "int", False),
+        ("string", "bigint", False),
+        ("timestamp", "timestamp_ntz", False),
+    ],
+)
+def test_only_lossless_widening_is_accepted(spark, stored, declared, is_lossless):
+    spec = TableSpec("t", (Field("id", declared),), ("id",))
+    with nullcontext() if is_lossless else pytest.raises(SchemaMismatch, match="declared types"):
+        typed_scan(spark.sql(f"SELECT CAST(NULL AS {stored}) AS id"), spec)
+
+
 def test_defaults_fill_absent_columns_but_not_explicit_nulls(spark):
     partial = spark.sql("SELECT 1 AS sync_run_id, 't' AS table_name, NULL AS rows_updated")
     filled = apply_defaults(partial, SYNC_CONTROL, now=ntz(at("10:00")))
