@@ -1,40 +1,29 @@
 """Near-duplicate documents: a self-join on the Jaccard similarity of word n-grams (shingles).
 
-1. Documents with equal shingle sets collapse into one *node*, so copies cost no pairs.
+1. Documents with equal shingle sets collapse into one *node*, so exact copies cost no pairs.
 2. A Chosen Path search connects the nodes that may be similar into *neighbourhoods*.
-3. Within each neighbourhood, similarities are computed exactly from the shingles. A large one is
-   cut into tiles of bounded size. Tiles return link counts and spanning edges, not pairs.
+3. Within each neighbourhood, similarities are computed from the shingles, so no link is false.
 4. The classes are the connected components of the verified links.
-
-No link is ever false. The work of step 3 grows with the square of the number of *different* texts
-in one neighbourhood, as counting their links must, but it is spread evenly over tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.arrays import offsets_of, owners_of
-from tablesync.llm.batches import Columns, as_struct, batch_udf, lengths_of, map_batches
+from tablesync.llm.batches import as_struct, batch_udf
 from tablesync.llm.chosen_path import ChosenPath, signature_of
-from tablesync.llm.components import connected_components, spanning_stars
+from tablesync.llm.components import connected_components
+from tablesync.llm.shingles import shingle_sets
 from tablesync.llm.steps import finish
-from tablesync.llm.words import split_words, window_hashes
+from tablesync.llm.tiles import ExactCheck
 from tablesync.operators.skew import lookup
 from tablesync.sources.scratch import Scratch
 
-# A tile compares two blocks of a neighbourhood, each of about this many nodes and shingles at most.
-BLOCK_NODES = 512
-BLOCK_SHINGLES = 400_000
-
-_SHINGLES_PER_PRODUCT = 4096
-_SKETCH = "struct<set_key: binary, n_shingles: bigint, signature: binary>"
+_SKETCH = "struct<set_key: binary, has_words: boolean, signature: binary>"
 
 
 def jaccard_join(
@@ -51,19 +40,37 @@ def jaccard_join(
     share an id are one document, with the text whose hash is lowest. Rows without an id are left
     out, and other columns are ignored.
     """
-    if shingle_words < 1:
+    return _joined(docs, search, shingle_words, ExactCheck.all_links)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, search: ChosenPath = ChosenPath(), shingle_words: int = 5
+) -> DataFrame:
+    """One row, unchanged, for each class of ``jaccard_join``: that with the smallest ``doc_id``.
+
+    Links are not counted, so even a huge group of near copies costs only in proportion to its size.
+    Of rows that share an id one stays at most. Rows without an id are not compared, and all stay.
+    """
+    classes = _joined(docs, search, shingle_words, ExactCheck.connecting_links)
+    leaders = classes.where("doc_id = class_id").select("doc_id")
+    identified = _first_by_id(docs.where(F.isnotnull("doc_id")), F.xxhash64("text"))
+    kept = identified.join(leaders, "doc_id", "left_semi").select("row.*")
+    return kept.union(docs.where(F.isnull("doc_id")))
+
+
+def _joined(
+    docs: DataFrame, search: ChosenPath, width: int, verify: Callable[[ExactCheck], DataFrame]
+) -> DataFrame:
+    if width < 1:
         raise ValueError("A shingle has at least one word")
-    texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), "text")
-    sketch = batch_udf(docs.sparkSession, partial(_sketch, shingle_words), _SKETCH)
-    sketches = texts.select("doc_id", F.xxhash64("text").alias("hash"), sketch("text").alias("of"))
+    docs = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), "text")
+    texts = _first_by_id(docs, F.xxhash64("text")).selectExpr("doc_id AS node", "row.text")
     with Scratch(docs.sparkSession) as scratch:
-        sketches = _first_by_id(sketches, F.col("hash")).select("doc_id", "row.of.*")
-        sketches = finish(sketches, scratch)
+        sketches = finish(_sketches(docs, width), scratch)
         nodes = finish(_distinct_sets(sketches), scratch)
         candidates = connected_components(search.candidate_edges(nodes, scratch), scratch)
-        tiles = _tiles(finish(_blocks(candidates, nodes), scratch), texts)
-        verify = partial(_verify_tiles, search.threshold, shingle_words)
-        links = finish(map_batches(tiles, verify, "node long, other long, n_links long"), scratch)
+        members = finish(_members(candidates, nodes), scratch)
+        links = verify(ExactCheck(members, texts, search.threshold, width, scratch))
         classes = connected_components(links, scratch)
 
         link_counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -77,19 +84,6 @@ def jaccard_join(
         )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, search: ChosenPath = ChosenPath(), shingle_words: int = 5
-) -> DataFrame:
-    """One row, unchanged, for each class of ``jaccard_join``: that with the smallest ``doc_id``.
-
-    Of rows that share an id one stays at most. Rows without an id are not compared, and all stay.
-    """
-    leaders = jaccard_join(docs, search, shingle_words).where("doc_id = class_id").select("doc_id")
-    identified = _first_by_id(docs.where(F.isnotnull("doc_id")), F.xxhash64("text"))
-    kept = identified.join(leaders, "doc_id", "left_semi").select("row.*")
-    return kept.union(docs.where(F.isnull("doc_id")))
-
-
 def _first_by_id(rows: DataFrame, order: Column) -> DataFrame:
     """Each ``doc_id`` with one ``row``. Spark thins a repeated id out before it shuffles."""
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(order))
@@ -97,101 +91,33 @@ def _first_by_id(rows: DataFrame, order: Column) -> DataFrame:
     return ranked.where("rank = 1").drop("rank")
 
 
-def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    return (
-        sketches.where("n_shingles > 0")
-        .groupBy("set_key", "n_shingles", "signature")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    )
-
-
-def _blocks(candidates: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Deal the nodes of each neighbourhood, named ``root``, into as many blocks as it needs."""
-    roots = candidates.select("root").distinct().selectExpr("root AS node", "root")
-    members = candidates.union(roots).join(nodes.select("node", "copies", "n_shingles"), "node")
-    needed = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = members.groupBy("root").agg(F.least(F.ceil(needed), F.count("*")).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("node"), "n_blocks").alias("block")
-    members = lookup(members, sizes, ["root"], "inner", like=candidates)
-    return members.select("node", "root", "copies", "n_blocks", block)
-
-
-def _tiles(blocks: DataFrame, texts: DataFrame) -> DataFrame:
-    """A row for each pair of blocks of one neighbourhood, with the texts of both."""
-    texts = _first_by_id(texts, F.xxhash64("text")).selectExpr("doc_id AS node", "row.text")
-    member = F.struct("node", "copies", F.expr("block > partner AS in_second"), "text")
-    return (
-        blocks.join(texts, "node")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition("root", "low", "high")
-        .groupBy("root", "low", "high")
-        .agg(F.collect_list(member).alias("members"))
-        .selectExpr("low = high AS is_diagonal", "members")
+def _sketches(docs: DataFrame, width: int) -> DataFrame:
+    sketch = batch_udf(docs.sparkSession, partial(_sketch, width), _SKETCH)("text")
+    described = docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("hash"),
+        F.octet_length("text").alias("n_bytes"),
+        sketch.alias("sketch"),
     )
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted, distinct 64-bit shingle hashes of each text."""
-    words = split_words(texts)
-    hashes, starts = words.hashes(), np.flatnonzero(words.begins_window(width))
-    shingles = window_hashes(hashes, starts, width)
-    for row, (start, stop) in enumerate(pairwise(np.searchsorted(starts, words.offsets))):
-        if 0 < words.counts[row] < width:
-            yield window_hashes(hashes, words.offsets[row : row + 1], words.counts[row])
-        else:
-            ordered = np.sort(shingles[start:stop])
-            yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+    return _first_by_id(described, F.col("hash")).select("doc_id", "row.n_bytes", "row.sketch.*")
 
 
 def _sketch(width: int, texts: pa.Array) -> pa.StructArray:
-    sets = list(_shingle_sets(texts, width))
+    sets = list(shingle_sets(texts, width))
     return as_struct(
         set_key=[xxhash.xxh3_128_digest(shingles) for shingles in sets],
-        n_shingles=[len(shingles) for shingles in sets],
+        has_words=[len(shingles) > 0 for shingles in sets],
         signature=[signature_of(shingles) for shingles in sets],
     )
 
 
-def _verify_tiles(
-    threshold: float, width: int, are_diagonal: pa.Array, tiles: pa.ListArray
-) -> Columns:
-    """Each linked ``node`` with the documents that it links to here, and a spanning edge."""
-    *numbers, texts = tiles.flatten().flatten()
-    nodes, copies, in_second = (column.to_numpy(zero_copy_only=False) for column in numbers)
-    sets = list(_shingle_sets(texts, width))
-    pairs = []
-    for span, is_diagonal in zip(pairwise(offsets_of(lengths_of(tiles))), are_diagonal.to_pylist()):
-        tile = slice(*span)
-        first = np.flatnonzero(~in_second[tile])
-        second = first if is_diagonal else np.flatnonzero(in_second[tile])
-        is_linked = _similarities(sets[tile], first, second) >= threshold
-        rows, columns = np.nonzero(np.triu(is_linked, 1) if is_diagonal else is_linked)
-        pairs.append(np.stack([first[rows], second[columns]]) + tile.start)
-
-    left, right = np.concatenate(pairs, axis=1)
-    linked, others = spanning_stars(nodes[left], nodes[right])
-    n_links = np.zeros(len(linked), np.int64)
-    for near, far in ((left, right), (right, left)):
-        np.add.at(n_links, np.searchsorted(linked, nodes[near]), copies[far])
-    return {"node": linked, "other": others, "n_links": n_links}
-
-
-def _similarities(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of different sets, from products of set-by-shingle matrices."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    repeats = np.append(np.diff(shingles[order]) == 0, False)
-    follows = np.roll(repeats, 1)
-    # A shingle that only one set has adds to no intersection, and gets no column.
-    owners = owners_of(sizes)[order][repeats | follows]
-    columns = np.cumsum(repeats & ~follows)[repeats | follows] - 1
-
-    common = np.zeros((len(first), len(second)))
-    for lowest in range(0, columns.max(initial=-1) + 1, _SHINGLES_PER_PRODUCT):
-        entries = slice(*np.searchsorted(columns, [lowest, lowest + _SHINGLES_PER_PRODUCT]))
-        has = np.zeros((len(sets), columns[entries][-1] + 1 - lowest), np.float32)
-        has[owners[entries], columns[entries] - lowest] = 1
-        common += has[first] @ has[second].T
-    return common / (sizes[first, None] + sizes[second] - common)
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    copies, size = F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes")
+    by_set = sketches.where("has_words").groupBy("set_key", "signature")
+    return by_set.agg(F.min("doc_id").alias("node"), copies, size)
+
+
+def _members(candidates: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that have a candidate, each with the ``root`` that names its neighbourhood."""
+    roots = candidates.select("root").distinct().selectExpr("root AS node", "root")
+    return candidates.union(roots).join(nodes.select("node", "copies", "n_bytes"), "node")

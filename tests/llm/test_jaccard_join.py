@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tablesync.llm import jaccard_join as joining
+from tablesync.llm import tiles
 from tablesync.llm.chosen_path import SIGNATURE_SIZE, ChosenPath, signature_of
 from tablesync.llm.components import connected_components
 from tablesync.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -43,7 +43,7 @@ def edited(words: list[str], edits: int, seed: int) -> str:
 
 
 def test_large_groups_chains_and_shared_passages_equal_brute_force(strained_spark, monkeypatch):
-    monkeypatch.setattr(joining, "BLOCK_NODES", 40)
+    monkeypatch.setattr(tiles, "BLOCK_NODES", 40)
     base, strip, passage = random_words(200, 1), random_words(700, 2), random_words(70, 3)
     texts = [edited(base, n % 4, n) for n in range(240)]
     texts += [" ".join(strip[8 * n : 8 * n + 150]) for n in range(60)]
@@ -94,6 +94,15 @@ def test_one_row_of_each_class_stays_unchanged(spark):
     assert set(kept) <= set(docs.collect())
 
 
+def test_dropping_without_comparing_all_pairs_keeps_the_same_documents(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_NODES", 6)
+    base, strip = random_words(200, 1), random_words(500, 2)
+    texts = [edited(base, n % 6, n) for n in range(120)]
+    texts += [" ".join(strip[15 * n : 15 * n + 150]) for n in range(24)]
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), ChosenPath(recall=0.9999))
+    assert {row.doc_id for row in kept.collect()} == {row[1] for row in brute_force(texts)}
+
+
 def test_no_documents_give_no_classes(spark):
     assert joined(spark, []) == []
 
