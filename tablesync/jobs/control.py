@@ -30,8 +30,8 @@ from tablesync.sources.typed import single_row
 T = TypeVar("T")
 
 # Notes of the control table.
-ROLLBACKS = "rollbacks"
 _LAST_ID = "last_run_id"
+_SETBACKS = "setbacks"
 
 _FIRST_PAUSE_SEC, _LONGEST_PAUSE_SEC = 0.05, 5.0
 
@@ -66,7 +66,7 @@ class SyncRun:
 class OpenRun:
     """A running attempt: its row, the row's file, and the version that its watermark came from.
 
-    The ``era`` changes whenever watermarks are set back, by a reset or a rollback.
+    The ``era`` changes whenever watermarks may have been set back; see ``new_era``.
     """
 
     run: SyncRun
@@ -154,7 +154,7 @@ class ControlTable:
                     )
                     with suppress(WriteConflict):
                         written = _write_row(base, (), run, {_LAST_ID: run.sync_run_id})
-                        era = [base.notes[IDENTITY], base.notes.get(ROLLBACKS, 0)]
+                        era = [base.notes[IDENTITY], base.notes.get(_SETBACKS, 0)]
                         return OpenRun(run, written.added, version, era)
 
     def confirm(self, attempt: OpenRun) -> OpenRun:
@@ -231,6 +231,11 @@ class ControlTable:
             row.withColumns(entry).write.parquet(f"{self.feed_path}/{uuid4().hex}")
 
 
+def new_era(control: TableState) -> dict[str, int]:
+    """The notes for a write that may set watermarks back, so that their ranges are merged anew."""
+    return {_SETBACKS: control.notes.get(_SETBACKS, 0) + 1}
+
+
 @cache
 def _turns(path: str) -> Lock:
     """The threads of one application queue for a table instead of racing each other."""

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tablesync.jobs.control import ControlTable
+from tablesync.jobs.control import ControlTable, new_era
 from tablesync.jobs.editing import append_new, files_holding
 from tablesync.operators import control_rows
 from tablesync.sources.scratch import Scratch
@@ -18,7 +18,8 @@ def apply_control_journal(control: ControlTable, journal: DataFrame) -> None:
 
         def write(base: TableState) -> None:
             files = files_holding(base, effects.select("sync_run_id"))
-            base.rewrite(files, control_rows.apply_journal(base.read(files), effects))
+            applied = control_rows.apply_journal(base.read(files), effects)
+            base.rewrite(files, applied, new_era(base))
 
         control.update(write)
 

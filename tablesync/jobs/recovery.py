@@ -23,7 +23,7 @@ from tablesync.spec import TableSpec
 
 
 def restore(
-    replica: Table,
+    replica: Stored,
     source: Table,
     rejects: Table,
     spec: TableSpec,
@@ -36,11 +36,11 @@ def restore(
     sync are lost; ``restore_and_roll_forward`` wins them back.
     """
     _require_apart(replica, source, rejects)
-    load_keyed(_saved_rows(replica, spec), source, rejects, spec, strict)
+    load_keyed(_saved_rows(source.spark, replica, spec), source, rejects, spec, strict)
 
 
 def restore_and_roll_forward(
-    replica: Table,
+    replica: Stored,
     feed: Stored,
     control: DataFrame,
     source: Table,
@@ -56,7 +56,7 @@ def restore_and_roll_forward(
     watermark = last_watermark(control, spec.name)
     recent = _writes(source.spark, feed, spec, TimeWindow("committed_at", first=watermark))
     unsynced = recent.where(F.col("committed_at") > ntz(watermark))
-    saved = _saved_rows(replica, spec).where(has_real_key(spec))
+    saved = _saved_rows(source.spark, replica, spec).where(has_real_key(spec))
     with Scratch(source.spark) as scratch:
         replayed = scratch.keep(latest_writes(unsynced, spec))
         untouched = without_keys(saved, replayed.select(*spec.keys))
@@ -76,8 +76,8 @@ def restore_point_in_time(
     target.create(state_as_of(earlier, spec, moment))
 
 
-def _saved_rows(replica: Table, spec: TableSpec) -> DataFrame:
-    rows = replica.read()
+def _saved_rows(spark: SparkSession, replica: Stored, spec: TableSpec) -> DataFrame:
+    rows = scan(spark, replica)
     if IS_DELETED in rows.columns and IS_DELETED not in spec.columns:
         rows = rows.where(~F.col(IS_DELETED).eqNullSafe(True))
     return typed_scan(rows, with_found_columns(spec, rows.schema))
@@ -88,11 +88,12 @@ def _writes(spark: SparkSession, feed: Stored, spec: TableSpec, window: TimeWind
     return typed_scan(rows, with_found_columns(change_feed_of(spec), rows.schema))
 
 
-def _require_apart(replica: Table, *written: Table) -> None:
+def _require_apart(replica: Stored, *written: Table) -> None:
     """The replica is the only copy left, so no table that is written may share its location."""
 
-    def location(table: Table) -> str:
-        return Folder(table.spark, table.path).qualified() + "/"
+    def location(table: Stored) -> str:
+        path = table if isinstance(table, str) else table.path
+        return Folder(written[0].spark, path).qualified() + "/"
 
     saved = location(replica)
     for place in map(location, written):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablesync.errors import TableSyncError
 from tablesync.jobs.arranging import REARRANGED
-from tablesync.jobs.control import ROLLBACKS, ControlTable
+from tablesync.jobs.control import ControlTable, new_era
 from tablesync.jobs.receipts import UNLOGGED, Receipt
 from tablesync.operators.capture import has_status
 from tablesync.schemas import ROLLED_BACK, SUCCESS
@@ -53,8 +53,8 @@ def roll_back(replica: Table, control: ControlTable, spec: TableSpec, sync_run_i
         is_marked = is_undone & has_status(SUCCESS)
         if files := current.files_of(current.located().where(is_marked)):
             status = F.when(is_marked, ROLLED_BACK).otherwise(F.col("sync_status"))
-            notes = {ROLLBACKS: current.notes.get(ROLLBACKS, 0) + 1}
-            current.rewrite(files, current.read(files).withColumn("sync_status", status), notes)
+            marked = current.read(files).withColumn("sync_status", status)
+            current.rewrite(files, marked, new_era(current))
 
     control.update(mark)
     notes = {UNLOGGED: [], _LAST_ROLLBACK: [identity, last_id]}

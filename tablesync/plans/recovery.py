@@ -19,7 +19,7 @@ from tablesync.sources.time_window import TimeWindow
 def restore_after_failover(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The source after all its rows were replaced by the replica's valid ones."""
     data = Dataset(spark, data_dir)
-    replica, source = data.writable(RUN_LOG_REPLICA), data.writable(RUN_LOG)
+    replica, source = data.find(RUN_LOG_REPLICA.name), data.writable(RUN_LOG)
     recovery.restore(replica, source, data.new_table("rejects"), RUN_LOG, strict)
     return source.read()
 
@@ -29,7 +29,7 @@ def restore_and_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     source = data.new_table(RUN_LOG.name)
     recovery.restore_and_roll_forward(
-        replica=data.writable(RUN_LOG_REPLICA),
+        replica=data.find(RUN_LOG_REPLICA.name),
         feed=data.find(RUN_LOG_CHANGES.name),
         control=data.read(SYNC_CONTROL),
         source=source,

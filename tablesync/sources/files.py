@@ -1,7 +1,8 @@
 """The few file operations that the DataFrame API lacks, on whatever storage Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -9,6 +10,8 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 def plain_path(uri: str) -> str:
     """One spelling for a file's URI, whether it came from a listing or from ``_metadata``."""
@@ -69,6 +72,12 @@ class Folder:
         if self._fs.exists(source):
             raise OSError(f"Cannot move {source} to {target}") from failure
 
+    def move_all(self, new_names: Mapping[str, str]) -> None:
+        """``move_once`` for each name. Many go side by side, since each waits for the storage."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            for_each = pool.map if len(new_names) > 4 * _MOVES_AT_ONCE else map
+            list(for_each(self.move_once, new_names, new_names.values()))
+
     def create_exclusively(self, name: str, file: str, content: bytes) -> bool:
         """Create a folder with one file in it, atomically; False if someone else did first.
 

@@ -29,7 +29,7 @@ from tablesync.sources.time_window import TimeWindow
 from tablesync.sources.typed import require_columns
 
 FILE = "_file"
-# The note that tells a table from an earlier one at its path, or from itself before truncation.
+# The note that tells a table from an earlier one at its path. Replacing all rows renews it.
 IDENTITY = "identity"
 
 _HAS_SHORT_LIVED = "has_short_lived_files"
@@ -39,6 +39,10 @@ _MARKER = "write-in-progress"
 Rows = DataFrame | Sequence[Mapping[str, object]]
 
 
+def _new_notes() -> dict[str, object]:
+    return {IDENTITY: uuid4().hex}
+
+
 @dataclass(frozen=True)
 class Table:
     """A writable table at ``path``. The handle holds no state; everything is read from storage."""
@@ -98,18 +102,18 @@ class Table:
         if is_mixed_case or Folder(self.spark, self.path).last_name("*=*"):
             raise TableSyncError(f"{self.path} is partitioned or has mixed-case names; copy it")
         schema = rows.toDF(*map(str.lower, rows.columns)).schema
-        TableState(self, 0, schema, notes={IDENTITY: uuid4().hex}).append([])
+        TableState(self, 0, schema).append([])
         return self
 
     def overwrite(self, rows: DataFrame) -> TableState:
-        """Make ``rows`` the table's whole content, creating it if need be."""
-        return self.state_or_empty(rows.schema).replace_all(rows)
+        """Make ``rows`` the table's whole content, creating it if need be. Notes are forgotten."""
+        return replace(self.state_or_empty(rows.schema), notes=_new_notes()).replace_all(rows)
 
     def _unborn(self, schema: StructType | str) -> TableState:
-        if Folder(self.spark, self.path).last_name("*.parquet") and not self.exists():
-            raise TableSyncError(f"{self.path} holds other Parquet files")
+        if Folder(self.spark, self.path).last_name("[!_.]*") and not self.exists():
+            raise TableSyncError(f"{self.path} holds other files")
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return TableState(self, 0, schema, notes={IDENTITY: uuid4().hex})
+        return TableState(self, 0, schema)
 
 
 @dataclass(frozen=True)
@@ -124,7 +128,7 @@ class TableState:
     version: int
     schema: StructType
     folders: Folders | None = None
-    notes: Mapping[str, object] = field(default_factory=dict)
+    notes: Mapping[str, object] = field(default_factory=_new_notes)
     added: Collection[str] = ()
 
     @classmethod
@@ -212,7 +216,7 @@ class TableState:
 
     def truncate(self) -> TableState:
         """Remove all rows, and forget all notes."""
-        return replace(self, notes={IDENTITY: uuid4().hex}).rewrite(self.all_files(), [])
+        return replace(self, notes=_new_notes()).rewrite(self.all_files(), [])
 
     def rewrite(
         self,

@@ -135,7 +135,7 @@ def test_adopted_files_stay_untouched(spark, new_table, tmp_path, partitioned):
 def test_files_at_the_path_of_a_new_table_must_be_adopted(spark, new_table):
     table = new_table("t")
     spark.range(3).write.parquet(table.path)
-    with pytest.raises(TableSyncError, match="other Parquet files"):
+    with pytest.raises(TableSyncError, match="holds other files"):
         table.create_empty("id bigint")
     assert ids(adopt(table, table.path, ["id"]).read()) == [0, 1, 2]
 
