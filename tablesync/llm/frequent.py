@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 _LEVELS_PER_DOUBLING = 8
 
 
-def most_frequent(counts: DataFrame, count: Column, size: Column, budget: int) -> DataFrame:
-    """The rows with the highest positive ``count`` whose ``size`` adds up to ``budget`` at most.
+def most_frequent(counts: DataFrame, frequency: Column, size: Column, budget: int) -> DataFrame:
+    """The rows of highest positive ``frequency`` whose ``size`` adds up to ``budget`` at most.
 
     The cut is read off a logarithmic histogram of at most 512 rows, so nothing is sorted. Rows with
-    equal counts stay or go together.
+    equal frequencies stay or go together.
     """
-    level = F.floor(F.log2(count) * _LEVELS_PER_DOUBLING)
+    level = F.floor(F.log2(frequency) * _LEVELS_PER_DOUBLING)
     histogram = counts.groupBy(level).agg(F.sum(size)).collect()
     for height, total in sorted(histogram, reverse=True):
         budget -= total

@@ -66,8 +66,8 @@ def train_language_model(
     """Learn from ``text`` and ``lang``, skipping rows without a language or with an empty text.
 
     A language with more than ``docs_per_language`` documents is learned from a sample of about that
-    many, chosen by a hash. Beyond ``max_grams`` counts in all the rarest are left out, which bounds
-    the model; it takes about 100 bytes for each in a Python worker.
+    many, chosen by a hash. Beyond ``max_grams`` counts in all, those rarest within their language
+    are left out. That bounds the model, which takes about 100 bytes for each in a Python worker.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
@@ -76,7 +76,10 @@ def train_language_model(
     counted = map_batches(sample, partial(_count_grams, order), "lang string, gram long, n long")
     with Scratch(docs.sparkSession) as scratch:
         counts = finish(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), scratch)
-        kept = most_frequent(counts, F.col("n"), F.lit(1), max_grams).toArrow().to_pandas()
+        # There are MAX_LANGUAGES totals at most.
+        totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+        kept = most_frequent(counts.join(totals, "lang"), F.expr("n / total"), F.lit(1), max_grams)
+        kept = kept.drop("total").toArrow().to_pandas()
     trees = {
         lang: ContextTree(rows["gram"].to_numpy(), rows["n"].to_numpy(), order)
         for lang, rows in kept.groupby("lang")

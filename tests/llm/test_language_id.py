@@ -8,7 +8,7 @@ import pytest
 from tablesync.llm import language_id
 from tablesync.llm.language_id import identify_languages, keep_identified, train_language_model
 from tablesync.llm.queries import predicted_languages, read_table
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, random_words, with_clashing_columns
 
 TEXTS = {
     "de": ["der schnelle Fuchs springt über den müden Hund", "die Häuser sind schön und größer"],
@@ -87,6 +87,13 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert {(row.lang_pred, row.score) for row in found.collect()} == {("aa", 0.5)}
 
 
+def test_a_small_language_survives_sampling_and_pruning(spark):
+    rows = [(n, " ".join(random_words(50, n)), "large") for n in range(300)]
+    docs = documents(spark, [*rows, (300, TEXTS["de"][0], "small")])
+    bounded = train_language_model(docs, docs_per_language=100, max_grams=500)
+    assert identify_languages(docs, bounded).where("lang_pred != lang").isEmpty()
+
+
 def test_without_training_everything_is_undetermined(spark):
     blank = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, [(1, "text")]), blank).first().lang_pred == "und"
