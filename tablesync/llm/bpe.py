@@ -16,11 +16,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tablesync.llm.arrays import offsets_of
-from tablesync.llm.batches import as_lists, batch_udf, lengths_of
+from tablesync.llm.batches import as_lists, as_struct, batch_udf, lengths_of
 from tablesync.llm.merge_table import MergeTable
 from tablesync.llm.words import IS_WHITESPACE, byte_table, cut_at, split_between, text_bytes
 
@@ -49,6 +49,10 @@ def _byte_spellings() -> list[str]:
     return [chr(byte if byte in _PRINTABLE_BYTES else next(spare)) for byte in range(256)]
 
 
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    return cut_at(ids.astype(_ID).view(np.uint8), offsets * _ID.itemsize)
+
+
 class BpeCodec:
     """The vocabulary of one file. Raises ``ValueError`` for options that it cannot reproduce."""
 
@@ -111,8 +115,7 @@ class BpeCodec:
         symbols[lasts[list(added)]] = list(added.values())
 
         tokens, counts = self.table.encode(symbols, lengths)
-        offsets = offsets_of(counts)[offsets_of([len(words) for words in parts])]
-        return cut_at(tokens.astype(_ID).view(np.uint8), offsets * _ID.itemsize)
+        return _packed(tokens, offsets_of(counts)[offsets_of([len(words) for words in parts])])
 
     def _parts(self, chunk: str) -> list[str | int]:
         """A chunk's words in byte-level spelling, and the ids of added tokens among them."""
@@ -207,11 +210,18 @@ def decode(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
     return encoded.withColumn("decoded", decoded)
 
 
-def packed_ids(spark: SparkSession, ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form in which data loaders map them."""
+def round_trip(docs: DataFrame, codec: BpeCodec) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, which also adds or replaces ``packed_ids``.
+
+    Those are the ids as little-endian unsigned 32-bit integers, as data loaders map them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
 
-    def pack_ids(lists: pa.ListArray) -> pa.LargeBinaryArray:
-        data = lists.flatten().to_numpy().astype(_ID).view(np.uint8)
-        return cut_at(data, offsets_of(lengths_of(lists)) * _ID.itemsize)
+    def bpe_round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        packed = _packed(ids.values.to_numpy(), offsets_of(lengths_of(ids)))
+        return as_struct(ids=ids, packed_ids=packed, decoded=shared.value.decode(ids))
 
-    return batch_udf(spark, pack_ids, "binary")(ids)
+    returns = "struct<ids: array<int>, packed_ids: binary, decoded: string>"
+    made = batch_udf(docs.sparkSession, bpe_round_trip, returns)("text")
+    return docs.withColumns({name: made[name] for name in ("ids", "packed_ids", "decoded")})

@@ -17,6 +17,11 @@ import pandas as pd
 from tablesync.llm.arrays import offsets_of, owners_of
 
 _NONE = -1
+# Merging in step takes as many steps as the longest word has symbols.
+_LONGEST_IN_STEP = 64
+
+# The tokens of words laid end to end, and how many each word has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def _packed(first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray | int:
@@ -36,28 +41,26 @@ class MergeTable:
             raise ValueError("Every merge must make a new token out of earlier ones")
         self._pairs = pd.Index(_packed(left, right))
         self._rank_of_pair = dict(zip(self._pairs.tolist(), ranks.tolist()))
-        self._merged = merged.tolist()
+        self._merged = merged
         self._build_trie(merges, self.compatible(left, right, ranks))
 
-    def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of non-empty words laid end to end, and how many each word has."""
+    def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> Encoded:
+        """Encode non-empty words, given end to end."""
         tokens, owners = self.propose(symbols, lengths)
         inner = np.flatnonzero(owners[1:] == owners[:-1])
         fits = self.compatible(tokens[inner], tokens[inner + 1])
         failed = np.zeros(len(lengths), bool)
         failed[owners[inner[~fits]]] = True
 
-        again = symbols[np.repeat(failed, lengths)].tolist()
-        spans = pairwise(offsets_of(lengths[failed]).tolist())
-        exact = [self.merge(again[start:stop]) for start, stop in spans]
-
+        parts = [(tokens[~failed[owners]], owners[~failed[owners]])]
+        is_long = lengths > _LONGEST_IN_STEP
+        for words, merge in ((~is_long, self.merge_in_step), (is_long, self.merge_singly)):
+            words = words & failed
+            tokens, counts = merge(symbols[np.repeat(words, lengths)], lengths[words])
+            parts.append((tokens, np.repeat(np.flatnonzero(words), counts)))
+        tokens, owners = map(np.concatenate, zip(*parts))
         counts = np.bincount(owners, minlength=len(lengths))
-        counts[failed] = [len(word) for word in exact]
-        is_exact = np.repeat(failed, counts)
-        encoded = np.empty(len(is_exact), np.int32)
-        encoded[~is_exact] = tokens[~failed[owners]]
-        encoded[is_exact] = list(chain.from_iterable(exact))
-        return encoded, counts
+        return tokens[np.argsort(owners, kind="stable")], counts
 
     def propose(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of a greedy longest match, and the word of each."""
@@ -91,8 +94,7 @@ class MergeTable:
         fits, pairs = np.ones(len(left), bool), np.arange(len(left))
         limit = np.full(len(left), len(self._pairs)) if before is None else before
         while len(pairs):
-            crossing = self._pairs.get_indexer(_packed(left, right))
-            crosses = (crossing != _NONE) & (crossing < limit)
+            crosses = self._ranks_of(left, right) < limit
             fits[pairs[crosses]] = False
             goes_on = ~crosses & (np.maximum(self._rank[left], self._rank[right]) != _NONE)
             pairs, left, right = pairs[goes_on], left[goes_on], right[goes_on]
@@ -103,8 +105,36 @@ class MergeTable:
             right = np.where(undo_left, right, self._left[right])
         return fits
 
-    def merge(self, symbols: list[int]) -> list[int]:
-        """Encode one word exactly, in O(n log n): always merge the leftmost pair of lowest rank."""
+    def merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> Encoded:
+        """Encode short words exactly: in each step, all merge their first pair of lowest rank."""
+        # A gap after each word, which merges with nothing, keeps the words apart.
+        tokens, sizes = np.insert(symbols, lengths.cumsum(), _NONE), lengths + 1
+        ranks = self._ranks_of(tokens, np.roll(tokens, -1))
+        while len(tokens):
+            choices = _packed(ranks, np.arange(len(ranks)))
+            best = np.minimum.reduceat(choices, offsets_of(sizes)[:-1])
+            merges = best >> 32 < len(self._pairs)
+            if not merges.any():
+                break
+            at = best[merges] % 2**32
+            tokens[at] = self._merged[ranks[at]]
+            ranks[at - 1] = self._ranks_of(tokens[at - 1], tokens[at])
+            ranks[at] = self._ranks_of(tokens[at], tokens[at + 2])
+            tokens, ranks = np.delete(tokens, at + 1), np.delete(ranks, at + 1)
+            sizes = sizes - merges
+        return tokens[tokens != _NONE], sizes - 1
+
+    def merge_singly(self, symbols: np.ndarray, lengths: np.ndarray) -> Encoded:
+        """Encode long words exactly, each in O(n log n) through a queue of its pairs."""
+        words = [self._merge(symbols[a:b].tolist()) for a, b in pairwise(offsets_of(lengths))]
+        return np.fromiter(chain(*words), np.int64), np.fromiter(map(len, words), np.int64)
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or one beyond the last if it has none."""
+        ranks = self._pairs.get_indexer(_packed(left, right))
+        return np.where(ranks == _NONE, len(self._pairs), ranks)
+
+    def _merge(self, symbols: list[int]) -> list[int]:
         rank_of = self._rank_of_pair.get
         tokens = [*symbols, _NONE]
         after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(symbols)))
@@ -115,7 +145,7 @@ class MergeTable:
             absorbed = after[at]
             if rank_of(tokens[at] << 32 | tokens[absorbed]) != rank:
                 continue
-            tokens[at], tokens[absorbed] = self._merged[rank], _NONE
+            tokens[at], tokens[absorbed] = int(self._merged[rank]), _NONE
             after[at] = after[absorbed]
             before[after[at]] = at
             for start, end in ((before[at], at), (at, after[at])):

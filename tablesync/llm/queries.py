@@ -79,10 +79,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids, with their number and digests of them and of their decoding."""
     codec = bpe.BpeCodec(tokenizer_file(BPE_VOCABULARY, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), codec), codec).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), codec).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(docs.sparkSession, F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

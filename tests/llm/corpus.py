@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "日本語のテキスト、한국어 👩‍👩‍👧‍👦 🙂",
     "It's they'RE we'll 'd ''s <|endoftext|>a<|startoftext|> <|ENDOFTEXT|> <s></s><unk>",
     "nul\x00byte \x7f \ufeff \ufffd ▁marked▁▁ <0x0A>",
-    "a" * 5000,
+    "a" * 5000 + "thtionthe" * 500,
     "ab " * 3000,
 ]
 # Names that the operators use for their own working columns and results.

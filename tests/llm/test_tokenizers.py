@@ -2,6 +2,7 @@ import hashlib
 import json
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,10 @@ def plain_merge(word: list[int], merges: list[tuple[int, int, int]]) -> list[int
     return word
 
 
+def as_words(values: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
+    return [list(word) for word in np.split(values, lengths.cumsum())[:-1]]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_exactly_the_wrong_proposals_are_merged_again(seed, monkeypatch):
     """Random merges of three symbols have many ties and tokens that can never arise."""
@@ -62,16 +67,14 @@ def test_exactly_the_wrong_proposals_are_merged_again(seed, monkeypatch):
     table = MergeTable(merges, 28)
     words = [draw.choices(range(3), k=draw.randint(1, 12)) for _ in range(300)]
     expected = [plain_merge(word, merges) for word in words]
-    assert [table.merge(word) for word in words] == expected
-
     symbols, lengths = np.concatenate(words), np.array([len(word) for word in words])
+    monkeypatch.setattr(table, "merge_in_step", Mock(wraps=table.merge_in_step))
+    for encode in (table.merge_singly, table.merge_in_step, table.encode):
+        assert as_words(*encode(symbols, lengths)) == expected
+
     proposed, owners = table.propose(symbols, lengths)
     wrong = [word for n, word in enumerate(words) if list(proposed[owners == n]) != expected[n]]
-    again = []
-    monkeypatch.setattr(table, "merge", lambda w: again.append(w) or plain_merge(w, merges))
-    tokens, counts = table.encode(symbols, lengths)
-    assert [list(word) for word in np.split(tokens, counts.cumsum()[:-1])] == expected
-    assert again == wrong
+    assert as_words(*table.merge_in_step.call_args.args) == wrong
 
 
 @settings(max_examples=150, deadline=None)
@@ -93,7 +96,8 @@ def test_odd_rows_are_encoded_and_decoded(spark, codecs):
     for row in found:
         assert row.ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == library.decode(row.ids, skip_special_tokens=False)
-    assert bpe.decode(bpe.encode(documents(spark, []), codec), codec).collect() == []
+    assert bpe.round_trip(docs, codec).drop("packed_ids").collect() == found
+    assert bpe.round_trip(documents(spark, []), codec).collect() == []
 
 
 def test_unknown_ids_are_skipped_and_broken_characters_replaced(codecs):
