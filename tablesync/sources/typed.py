@@ -28,20 +28,22 @@ def typed_scan(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     if rows.dtypes == [(field.name, field.type) for field in spec.fields]:
         return rows
-    found = {name.lower(): name for name in rows.columns}
+    found = {column.name.lower(): column.dataType for column in rows.schema}
     missing = [name for name in spec.columns if name not in found]
     if missing:
         raise SchemaMismatch(f"{spec.name} lacks declared columns: {', '.join(missing)}")
+    declared = StructType.fromDDL(spec.ddl)
     lossy = [
-        f"{field.name} should be {field.type} but is {stored.simpleString()}"
-        for field, declared in zip(spec.fields, StructType.fromDDL(spec.ddl))
-        if not _widens(stored := rows.schema[found[field.name]].dataType, declared.dataType)
+        f"{column.name} should be {column.dataType.simpleString()} but is {stored.simpleString()}"
+        for column in declared
+        if not _widens(stored := found[column.name], column.dataType)
     ]
     if lossy:
         raise SchemaMismatch(f"{spec.name} does not have its declared types: {'; '.join(lossy)}")
-    return rows.selectExpr(
-        *(f"CAST(`{found[field.name]}` AS {field.type}) AS `{field.name}`" for field in spec.fields)
-    )
+    # Each alias doubles the optimizer's work on a filter over many columns, so none is made idly.
+    selected = rows.select(*(f"`{name}`" for name in spec.columns))
+    narrow = (column for column in declared if column.dataType != found[column.name])
+    return selected.withColumns({c.name: selected[f"`{c.name}`"].cast(c.dataType) for c in narrow})
 
 
 def _widens(stored: DataType, declared: DataType) -> bool:

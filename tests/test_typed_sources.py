@@ -20,7 +20,7 @@ NOTES = TableSpec("notes", (Field("id", "bigint"), Field("text", "string")), key
 
 def test_columns_are_matched_by_name_and_cast(spark):
     found = spark.sql("SELECT 'a' AS TEXT, true AS extra, 7 AS Id")
-    assert typed_scan(found, NOTES).collect() == [(7, "a")]
+    assert typed_scan(found, NOTES).first().asDict() == {"id": 7, "text": "a"}
     with pytest.raises(SchemaMismatch, match="text"):
         typed_scan(found.drop("text"), NOTES)
 
