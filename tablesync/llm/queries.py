@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm import bpe
+from tablesync.llm.batches import BATCH_BYTES
 from tablesync.llm.decontamination import find_leaks
 from tablesync.llm.jaccard_join import jaccard_join
 from tablesync.llm.language_id import identify_languages, train_language_model
@@ -19,6 +20,7 @@ from tablesync.llm.sharding import assign_shards
 from tablesync.llm.substring_dedup import remove_repeats
 from tablesync.llm.token_counts import PieceCounter, count_tokens
 from tablesync.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from tablesync.sources.layout import size_in_bytes
 
 BPE_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -35,6 +37,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out to all cores if they are too few for their scan to occupy them."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if size_in_bytes(docs) < cores * 2 * BATCH_BYTES else docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary in a local folder, by default the one that ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
@@ -65,13 +73,13 @@ def shuffled_shards(
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, for five-word shingles and a similarity of 0.8."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard_join(read_documents(spark, data_dir))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third is ``held_out`` of training, as a test set."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     predicted = identify_languages(docs, train_language_model(docs.where("NOT held_out")))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
@@ -90,7 +98,7 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests to check its encoding and decoding against."""
-    return round_trip(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return round_trip(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def token_counts(
@@ -98,13 +106,13 @@ def token_counts(
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     counter = PieceCounter(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    counts = count_tokens(read_table(spark, data_dir, "documents"), counter)
+    counts = count_tokens(read_documents(spark, data_dir), counter)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether it is fit for training."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     return judge_quality(docs, labels).select(
         "doc_id",
         "n_words",
@@ -126,7 +134,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, how many, and the closest with its edits."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     closest = F.get("leaks", 0)
     return find_leaks(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
@@ -139,7 +147,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier runs of 20, with a digest of those it keeps."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", digest)
