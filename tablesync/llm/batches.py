@@ -98,7 +98,7 @@ def prepare_workers(spark: SparkSession) -> None:
     is installed on the executors or sent with ``--py-files``.
     """
     if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, 4 * BATCH_BYTES)
+        spark.conf.set(_TRANSFER_SETTING, 2 * BATCH_BYTES)
     environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if _PACKAGE_PARENT not in folders:
