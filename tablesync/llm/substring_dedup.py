@@ -26,6 +26,8 @@ from tablesync.llm.arrays import covered, offsets_of, owners_of, sums_between
 from tablesync.llm.batches import Columns, as_lists, as_struct, batch_udf, lengths_of, map_batches
 from tablesync.llm.steps import finish
 from tablesync.llm.words import WHITESPACE, Words, split_words, window_hashes
+from tablesync.operators.skew import lookup
+from tablesync.sources.scratch import Scratch
 
 # Perfect difference sets by period: every remainder is the difference of two members.
 DIFFERENCE_COVERS = {
@@ -39,9 +41,10 @@ DIFFERENCE_COVERS = {
 }
 # Shorter anchors repeat by chance, and then spare no work.
 _MIN_ANCHOR_WORDS = 8
-# A place is a word's position in its low bits, under a checksum that tells texts of one id apart.
-_POSITION_BITS = 32
 _LAST_ID = 2**63 - 1
+# What names a document: the variant tells different texts under one id apart.
+_DOCUMENT = ["doc_id", "variant"]
+_PLACE = "doc_id long, variant long, position int"
 _OUTCOME = """struct<
     n_words: bigint,
     n_removed: bigint,
@@ -61,7 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     Every row is returned with its ``text`` rewritten, and with ``n_words``, ``n_removed`` and
     ``removed_spans`` (half-open ranges of word positions) added or replaced. A null text has no
     words and stays null. Rows with the same id and text are one document and get the same result;
-    different texts under one id are ordered by their CRC-32. Null ids come last.
+    different texts under one id are ordered by a 64-bit hash. Null ids come last.
     """
     return _rewritten(_with_outcome(docs, window), "n_words", "n_removed", "removed_spans")
 
@@ -80,43 +83,44 @@ def _rewritten(outcomes: DataFrame, *added: str) -> DataFrame:
 
 
 def _with_outcome(docs: DataFrame, window: int) -> DataFrame:
-    anchoring = _Anchoring.for_window(window)
-    rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc_id"),
-        F.shiftright(F.crc32(F.col("text").cast("binary")), 1).alias("checksum"),
-        "text",
-        F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
-    )
-    key = ["doc_id", "checksum"]
-    texts = rows.select(*key, "text")
-
-    anchors = map_batches(texts, anchoring.anchors, "anchor long, place long, doc_id long")
-    lone = anchors.groupBy("anchor").agg(
-        F.min("place").alias("place"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n")
-    )
-    lone = finish(_bitmaps(lone.where("n = 1"), "lone"))
-
-    windows = map_batches(
-        texts.join(lone, key, "left"),
-        anchoring.extend_anchors,
-        "high long, low long, place long, doc_id long",
-    )
-    first = windows.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    first = finish(_bitmaps(first.select("first.*"), "first"))
+    anchoring, rows = _Anchoring.for_window(window), _identified(docs)
+    texts, place = rows.select(*_DOCUMENT, "text"), [*_DOCUMENT, "position"]
+
+    anchors = map_batches(texts, anchoring.anchors, f"anchor long, {_PLACE}")
+    only_place = (F.min(name).alias(name) for name in place)
+    lone = anchors.groupBy("anchor").agg(*only_place, F.count("*").alias("n")).where("n = 1")
+    with Scratch(docs.sparkSession) as scratch:
+        lone = finish(_bitmaps(lone, "lone"), scratch)
+        anchored = lookup(texts, lone, _DOCUMENT)
+        windows = map_batches(anchored, anchoring.extend_anchors, f"high long, low long, {_PLACE}")
+        first = windows.groupBy("high", "low").agg(F.min(F.struct(*place)).alias("first"))
+        marks = finish(lone.join(_bitmaps(first.select("first.*"), "first"), _DOCUMENT, "full"))
 
     cut = batch_udf(docs.sparkSession, anchoring.cut_repeats, _OUTCOME)
     # Behind a generator, the outcome is computed once even if it is both filtered on and returned.
     outcome = F.explode(F.array(cut("text", "lone", "first"))).alias("outcome")
-    return rows.join(lone, key, "left").join(first, key, "left").select("row", outcome)
+    return lookup(rows, marks, _DOCUMENT).select("row", outcome)
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with its document's name. If no id repeats, no hash has to be shuffled."""
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc_id")
+    is_unique = docs.groupBy(doc_id).count().where("count > 1").count() == 0
+    return docs.select(
+        doc_id,
+        (F.lit(0).cast("bigint") if is_unique else F.xxhash64("text")).alias("variant"),
+        "text",
+        F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
+    )
 
 
 def _bitmaps(places: DataFrame, name: str) -> DataFrame:
-    """Gather each document's places as blocks of 64 bits, by which they travel with its text."""
+    """Gather each document's positions as blocks of 64 bits, by which they travel with its text."""
     return (
-        places.repartition("doc_id")
-        .groupBy("doc_id", F.shiftright("place", 6).alias("block"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits"))
-        .groupBy("doc_id", F.shiftright("block", _POSITION_BITS - 6).alias("checksum"))
+        places.repartition(*_DOCUMENT)
+        .groupBy(*_DOCUMENT, F.shiftright("position", 6).alias("block"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, position & 63)")).alias("bits"))
+        .groupBy(*_DOCUMENT)
         .agg(F.collect_list(F.struct("block", "bits")).alias(name))
     )
 
@@ -124,17 +128,16 @@ def _bitmaps(places: DataFrame, name: str) -> DataFrame:
 def _marked(words: Words, bitmaps: pa.ListArray) -> np.ndarray:
     """For each word, whether the bitmap of its text has its position."""
     blocks, bits = (field.to_numpy() for field in bitmaps.flatten().flatten())
-    first_words = words.offsets[owners_of(lengths_of(bitmaps))] + (blocks << 6) % 2**_POSITION_BITS
+    first_words = words.offsets[owners_of(lengths_of(bitmaps))] + (blocks << 6)
     set_bits = np.flatnonzero(np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little"))
     marked = np.zeros(len(words), bool)
     marked[first_words[set_bits >> 6] + (set_bits & 63)] = True
     return marked
 
 
-def _located(words: Words, starts: np.ndarray, doc_ids: pa.Array, checksums: pa.Array) -> Columns:
-    owners = words.owners[starts]
-    places = checksums.fill_null(0).to_numpy()[owners] << _POSITION_BITS | words.positions[starts]
-    return {"place": places, "doc_id": doc_ids.take(owners)}
+def _located(words: Words, starts: np.ndarray, doc_ids: pa.Array, variants: pa.Array) -> Columns:
+    owners, positions = words.owners[starts], words.positions[starts]
+    return {"doc_id": doc_ids.take(owners), "variant": variants.take(owners), "position": positions}
 
 
 @dataclass(frozen=True)
@@ -155,14 +158,14 @@ class _Anchoring:
     def anchor_words(self) -> int:
         return self.window + 1 - self.period
 
-    def anchors(self, doc_ids: pa.Array, checksums: pa.Array, texts: pa.Array) -> Columns:
+    def anchors(self, doc_ids: pa.Array, variants: pa.Array, texts: pa.Array) -> Columns:
         words = split_words(texts)
         starts = np.flatnonzero(self._begins_anchor(words))
         hashes = window_hashes(words.hashes(), starts, self.anchor_words)
-        return {"anchor": hashes.view(np.int64), **_located(words, starts, doc_ids, checksums)}
+        return {"anchor": hashes.view(np.int64), **_located(words, starts, doc_ids, variants)}
 
     def extend_anchors(
-        self, doc_ids: pa.Array, checksums: pa.Array, texts: pa.Array, lone: pa.ListArray
+        self, doc_ids: pa.Array, variants: pa.Array, texts: pa.Array, lone: pa.ListArray
     ) -> Columns:
         words = split_words(texts)
         starts = np.flatnonzero(self._begins_candidate(words, lone))
@@ -170,7 +173,7 @@ class _Anchoring:
             half: window_hashes(words.hashes(seed), starts, self.window).view(np.int64)
             for seed, half in enumerate(("high", "low"))
         }
-        return {**hashes, **_located(words, starts, doc_ids, checksums)}
+        return {**hashes, **_located(words, starts, doc_ids, variants)}
 
     def cut_repeats(self, texts: pa.Array, lone: pa.ListArray, first: pa.ListArray) -> pa.Array:
         words = split_words(texts)

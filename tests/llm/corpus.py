@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.operators.skew import MIN_SHARE_SETTING
+
 ODD_TEXTS = [
     None,
     "",
@@ -27,7 +29,7 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
-    "row rank key tie hash of node root first lone checksum outcome digest further count n "
+    "row rank key tie hash of node root first lone variant outcome digest further count n "
     "set_key class_id n_links pre_token n_words score leaks ids host slot _block a.b"
 ).split()
 
@@ -48,5 +50,14 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return spark.createDataFrame(table).coalesce(partitions)
 
 
+def unmerged_tasks(spark: SparkSession) -> SparkSession:
+    """A session that shows how rows are dealt: it splits small groups, and merges no small tasks."""
+    session = spark.newSession()
+    session.conf.set(MIN_SHARE_SETTING, "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})

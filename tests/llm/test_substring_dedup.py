@@ -1,12 +1,21 @@
 import random
+import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablesync.llm.queries import repeated_passages
 from tablesync.llm.queries_sql import REPEATED_PASSAGES_SQL
 from tablesync.llm.substring_dedup import DIFFERENCE_COVERS, drop_repeats, remove_repeats
-from tests.llm.corpus import ODD_TEXTS, documents, random_words, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    random_words,
+    unmerged_tasks,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import Result, assert_matches_sql, bag
 
 
@@ -60,6 +69,26 @@ def test_layout_is_kept_and_emptied_rows_go(strained_spark):
     assert bag(kept, "doc_id", "text") == Counter(expected)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_under_one_id_are_told_apart_even_if_their_checksums_are_equal(spark, doc_id):
+    words = [f"w{n}" for n in range(100)]
+    long, short = " ".join(["2a912ac1", *words]), " ".join(["0cca4a4c", *words[:3]])
+    assert zlib.crc32(long.encode()) == zlib.crc32(short.encode())
+    rows = [(1, " ".join(words[40:70])), (doc_id, long), (doc_id, short)]
+    found = remove_repeats(documents(spark, rows))
+    assert bag(found, "n_words", "n_removed") == Counter([(30, 0), (101, 30), (4, 0)])
+
+
+def test_a_row_that_is_repeated_very_often_is_spread_over_tasks(spark):
+    session = unmerged_tasks(spark)
+    passage = " ".join(random_words(25, 0))
+    rows = [(n, " ".join(random_words(25, n))) for n in range(600)] + [(900, f"{passage} x")] * 3000
+    found = remove_repeats(documents(session, rows)).withColumn("task", F.spark_partition_id())
+    copies = [row for row in found.collect() if row.doc_id == 900]
+    assert Counter(row.text for row in copies) == {"x": 3000}
+    assert max(Counter(row.task for row in copies).values()) < 2000
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
