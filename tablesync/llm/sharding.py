@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.arrays import GOLDEN, mix
 from tablesync.llm.batches import batch_udf
+from tablesync.llm.steps import finish
 from tablesync.operators.ordered import in_order, total
+from tablesync.operators.skew import SAMPLED_PER_SHARE, share_sample
 
 _FEISTEL_STEPS = 8
 
@@ -68,7 +70,7 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0, key: str = "doc
     Shards differ by at most one row, and slots count from 0 without gaps. The result depends on the
     rows and the seed, not on how the input is ordered or partitioned. Null keys are numbered first.
     Rows with equal keys are ordered by a hash of their content, and every copy of a repeated row
-    gets its own slot. An empty input gives an empty result.
+    gets its own slot; very many copies are spread over tasks. An empty input gives no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
@@ -99,4 +101,17 @@ def _numbered(rows: DataFrame, key: str) -> DataFrame:
     """Each ``row`` with its ``row_number``, counted in blocks of consecutive keys."""
     content = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"}))
     keyed = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), content.alias("tie"))
-    return in_order(keyed, [], ["key", "tie"]).looking_back(row_number=total(F.lit(1))).rows
+    order = ["key", "tie"]
+    if _has_crowded_key(keyed.select("key")):
+        # A block can end amid identical rows only if they differ in some way. Any order among them
+        # gives the same result, but it must be stored, so that a task that runs again sees the same.
+        keyed = finish(keyed.withColumn("copy", F.monotonically_increasing_id()))
+        order.append("copy")
+    return in_order(keyed, [], order).looking_back(row_number=total(F.lit(1))).rows
+
+
+def _has_crowded_key(keys: DataFrame) -> bool:
+    """Whether some ``key`` has more rows than one task should take."""
+    if (sample := share_sample(keys)) is None:
+        return False
+    return sample.groupBy("key").count().where(F.col("count") > SAMPLED_PER_SHARE).count() > 0

@@ -3,10 +3,11 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablesync.llm.queries import shuffled_shards
 from tablesync.llm.sharding import FeistelPermutation, assign_shards, write_shards
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, unmerged_tasks, with_clashing_columns
 from tests.support import bag, sql_rows
 
 
@@ -48,6 +49,16 @@ def test_null_and_repeated_rows_each_get_a_slot(strained_spark):
     assert sorted(4 * row.slot + row.shard for row in sharded.collect()) == list(range(len(rows)))
 
 
+def test_a_row_that_is_repeated_very_often_is_numbered_by_many_tasks(spark):
+    ids = [*range(500), *[500] * 6000, *range(501, 1000)]
+    docs = documents(unmerged_tasks(spark), [(n, "same") for n in reversed(ids)])
+    rows = assign_shards(docs, 8).withColumn("task", F.spark_partition_id()).collect()
+    positions = FeistelPermutation(len(ids)).apply(np.arange(len(ids)))
+    placed = Counter((row.doc_id, 8 * row.slot + row.shard) for row in rows)
+    assert placed == Counter(zip(ids, positions))
+    assert max(Counter(row.task for row in rows).values()) < 4000
+
+
 def test_no_rows_give_no_shards(spark):
     assert assign_shards(documents(spark, []), 8).collect() == []
 
