@@ -4,9 +4,11 @@ A record is its ``headers``, names and values in their original order, and its `
 Files are read and written by Spark's own sources, so they can lie on any storage that it reaches.
 """
 
+import gzip
 import io
 import string
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import groupby
 from uuid import NAMESPACE_URL
 
@@ -17,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from tablesync.functions.rows import let
-from tablesync.llm.batches import BATCH_BYTES, prepare_workers
+from tablesync.llm.batches import BATCH_BYTES, batch_udf, prepare_workers
 from tablesync.llm.web_content import Headers, read_headers
+from tablesync.sources.files import Folder
 
 HEADERS = "array<struct<name: string, value: string>>"
 
@@ -77,11 +80,11 @@ def new_record(kind: str, own_id: Column, headers: Mapping[str, Column], block:
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
-    """Write records to a new folder, one archive per partition, named as Spark names text files.
+    """Write records to a new folder, one ``*.warc.gz`` or ``*.warc`` file per partition.
 
     ``Content-Length`` is always set from the block; a null block is empty. Headers with a null name
-    or value are left out, and line breaks inside a header become spaces. A compressed archive is
-    one gzip stream, which can be read through but not entered at a record.
+    or value are left out, and line breaks inside a header become spaces. Each record is compressed
+    by itself, as the standard advises, so that indexing tools can enter an archive at any record.
     """
     block = F.coalesce("block", F.lit(b""))
     headers = F.filter("headers", lambda entry: F.lower(entry["name"]) != "content-length")
@@ -92,10 +95,26 @@ def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
         F.transform(lines, lambda line: F.regexp_replace(line, "[\r\n]+", " ")),
         F.concat(F.lit("Content-Length: "), F.octet_length(block), F.lit("\r\n\r\n")),
     )
+    spark, serialised = records.sparkSession, F.concat(head.cast("binary"), block)
+    if compress:
+        serialised = batch_udf(spark, _gzip_members, "binary")(serialised)
+    ending, suffix = ("\0", ".warc.gz") if compress else (_RECORD_END, ".warc")
     # The text sink writes a string's bytes as they are, whether or not they are UTF-8.
-    serialised = records.select(F.concat(head.cast("binary"), block).cast("string"))
-    writer = serialised.write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression="gzip" if compress else "none", lineSep=_RECORD_END)
+    writer = records.select(serialised.cast("string")).write
+    writer.text(path, compression="none", lineSep=ending)
+    folder = Folder(spark, path)
+    folder.move_all({name: name.removesuffix(".txt") + suffix for name in folder.data_files()})
+
+
+def _gzip_members(records: pa.Array) -> list[bytes]:
+    """Each record ended and compressed, but for a last zero byte, which the sink adds as separator.
+
+    A member ends with the highest byte of its length. Where that is not zero, from 16 MiB on, an
+    empty member follows.
+    """
+    pack, end = partial(gzip.compress, compresslevel=1, mtime=0), _RECORD_END.encode()
+    members = (pack(record + end) for record in records.to_pylist())
+    return [(member + pack(b"") if member[-1] else member)[:-1] for member in members]
 
 
 def read_warc(spark: SparkSession, path: str, compressed: bool = True) -> DataFrame:

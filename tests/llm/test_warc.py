@@ -110,6 +110,22 @@ def test_any_block_survives_writing_and_reading(spark, tmp_path, compress):
     assert read_warc(spark, str(tmp_path / "empty"), compress).collect() == []
 
 
+def test_each_record_of_an_archive_can_be_decompressed_alone(spark, tmp_path):
+    blocks = [b"one", b"", b"long " * (4 << 20), b"\0last\0"]
+    rows = [([("N", str(n))], block) for n, block in enumerate(blocks)]
+    write_warc(records_of(spark, rows).coalesce(1), str(tmp_path / "out"))
+    (archive,) = tmp_path.glob("out/part-*.warc.gz")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    expected = [record(block, f"N: {n}").replace(b"1.0", b"1.1") for n, block in enumerate(blocks)]
+    assert list(filter(None, members)) == expected
+    assert [row.block for row in read_warc(spark, str(tmp_path / "out")).collect()] == blocks
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     parts = [b"junk\r\nmore\r\n", record(b"one", "A: folded", "\tvalue")]
     parts += [b"WARC/1.0\r\nContent-Length: many\r\n\r\nlost\r\n", record(b"two")]
